@@ -14,11 +14,14 @@ PRECISE_PROFILE = "PPP.conf"
 MAP_CELL_DEGREES = 5
 # Estimated percentiles are off by at most one part in this many of the rows.
 PERCENTILE_ACCURACY = 1_000
+# 95 percent of normal errors have a squared Mahalanobis distance up to these, in one and two dimensions.
+CHI_SQUARE_95 = {"vertical": 3.841, "horizontal": 5.991}
 
 
 def daily_station_positions(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """One mean offset per station, profile and day, weighted by the reported precision, with its sigma."""
-    weights = {direction: f"pow(sd{direction[0]}_m, -2)" for direction in DIRECTIONS}
+    deviations = {"north": "sdn_m", "east": "sde_m", "up": "sdu_m"}
+    weights = {direction: f"try_divide(1, {name} * {name})" for direction, name in deviations.items()}
     means = (f"try_divide(sum({name} * {weight}), sum({weight})) AS {name}_m" for name, weight in weights.items())
     sigmas = (f"pow(sum({weight}), -0.5) AS sigma_{name}_m" for name, weight in weights.items())
     return (
@@ -51,10 +54,11 @@ def profile_comparison(positions: DataFrame, baseline: str = PRECISE_PROFILE) ->
     epoch = ["stem", "timestamp"]
     precise = named.where(F.col("profile") == baseline).groupBy(epoch).agg(F.expr(f"min({BEST_FIX}) AS precise"))
     others = named.where(F.col("profile") != baseline).groupBy(*epoch, "station", "profile")
+    distance = distance_m("other.latitude", "other.longitude", "precise.latitude", "precise.longitude")
     return (
         others.agg(F.expr(f"min({BEST_FIX}) AS other"))
         .join(precise, epoch)
-        .withColumn("distance", distance_m("other.latitude", "other.longitude", "precise.latitude", "precise.longitude"))
+        .withColumn("distance", distance)
         .withColumn("rise", F.expr("other.height - precise.height"))
         .groupBy("station", "profile")
         .agg(
@@ -123,3 +127,25 @@ def error_percentiles(positions: DataFrame, stations: DataFrame) -> DataFrame:
         .groupBy("profile", "day")
         .agg(F.count("*").alias("fixes"), *(estimates[place].alias(f"p{p}_m") for place, p in enumerate(percents)))
     )
+
+
+def precision_calibration(positions: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each profile and kind of solution: the share of fixes within the 95 percent bounds that they report.
+
+    Shares well below 0.95 mean that the solver is too sure of itself, and that weights and thresholds built
+    on its deviations mislead. Fixes whose reported covariance is impossible count as `unusable` only.
+    """
+    determinant = "pow(sdn_m * sde_m, 2) - pow(covariance, 2)"
+    in_ellipse = "pow(north * sde_m, 2) - 2 * covariance * north * east + pow(east * sdn_m, 2)"
+    distances = {"horizontal": f"({in_ellipse}) / ({determinant})", "vertical": "pow(up / sdu_m, 2)"}
+    shares = (
+        F.expr(f"avg(if(usable, int({distance} <= {CHI_SQUARE_95[name]}), NULL)) AS {name}_share")
+        for name, distance in distances.items()
+    )
+    return (
+        offsets(positions, stations)
+        .withColumn("covariance", F.expr("sdne_m * abs(sdne_m)"))
+        .withColumn("usable", F.expr(f"least(sdn_m, sde_m, sdu_m, {determinant}) > 0"))
+        .groupBy("profile", "q")
+        .agg(F.expr("count(*) AS fixes"), F.expr("count_if(NOT usable) AS unusable"), *shares)
+    )

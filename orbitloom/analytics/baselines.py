@@ -16,35 +16,42 @@ MAX_BASELINE_M = 20_000.0
 # Below this, the cubes that stand for groups of stations could no longer be numbered in a BIGINT.
 _SHORTEST_LINK_M = 20.0
 
+_SESSION = ["name", "day"]
+_PLACE = ["latitude", "longitude"]
 
-def nearest_reference_station(
-    positions: DataFrame, stations: DataFrame, radius_m: float = MAX_BASELINE_M, max_sites: int = MAX_SITES_PER_CUBE
-) -> DataFrame:
-    """For each name and day: the other surveyed stations within the radius of its first fix, and the nearest."""
-    session, known = ["name", "day"], surveyed(stations)
+
+def _session_starts(positions: DataFrame, known: DataFrame, radius_m: float) -> DataFrame:
+    """The place of each name's first fix of a day, and whether its own station is in reach from there."""
     starts = (
         fixes(positions)
-        .groupBy(*session, "station")
+        .groupBy(*_SESSION, "station")
         .agg(F.expr(f"min(struct(timestamp, {BEST_FIX} AS fix)).fix AS fix"))
-        .select(*session, "station", "fix.latitude", "fix.longitude")
+        .select(*_SESSION, "station", "fix.latitude", "fix.longitude")
     )
     own_places = known.selectExpr("station", "struct(latitude, longitude) AS own")
-    own_in_reach = F.col("own").isNotNull() & (distance_m("latitude", "longitude", "own.latitude", "own.longitude") <= radius_m)
-    places = materialise(lookup(starts, own_places, ["station"], "left").withColumn("own", own_in_reach))
+    in_reach = F.col("own").isNotNull() & (distance_m(*_PLACE, "own.latitude", "own.longitude") <= radius_m)
+    return lookup(starts, own_places, ["station"], "left").withColumn("own_in_reach", in_reach).drop("own")
 
-    near = stations_near(places, session, known, radius_m, max_sites).selectExpr(
-        *session, "stations", "distance_m", "if(site.code = station, site.second_code, site.code) AS reference_station"
+
+def nearest_reference_station(
+    positions: DataFrame, stations: DataFrame, radius_m: float = MAX_BASELINE_M, max_sites: int = MAX_SITES_PER_CUBE
+) -> DataFrame:
+    """For each name and day: the other surveyed stations within the radius of its first fix, and the nearest."""
+    known = surveyed(stations)
+    places = materialise(_session_starts(positions, known, radius_m))
+    near = stations_near(places, _SESSION, known, radius_m, max_sites).selectExpr(
+        *_SESSION, "stations", "distance_m", "if(site.code = station, site.second_code, site.code) AS code"
     )
     # One more row per session takes its own station out of the count, and keeps sessions that have none near.
-    corrections = places.selectExpr(*session, "-bigint(own) AS stations")
+    corrections = places.selectExpr(*_SESSION, "-bigint(own_in_reach) AS stations")
     return (
         near.unionByName(corrections, allowMissingColumns=True)
-        .groupBy(session)
+        .groupBy(_SESSION)
         .agg(
             F.expr("sum(stations) AS candidates"),
-            F.expr("min(struct(distance_m, reference_station)) FILTER (WHERE reference_station IS NOT NULL) AS nearest"),
+            F.expr("min(struct(distance_m, code)) FILTER (WHERE code IS NOT NULL) AS nearest"),
         )
-        .select(*session, "candidates", "nearest.reference_station", "nearest.distance_m")
+        .selectExpr(*_SESSION, "candidates", "nearest.code AS reference_station", "nearest.distance_m")
     )
 
 
@@ -65,16 +72,16 @@ def station_subnetworks(
     """
     if radius_m < _SHORTEST_LINK_M:
         raise ValueError(f"the radius must be at least {_SHORTEST_LINK_M} m")
-    place = ["latitude", "longitude"]
-    known = surveyed(stations).select("station", *place)
+    known = surveyed(stations).select("station", *_PLACE)
     linked = materialise(
         stations_near(known, ["station"], known, radius_m, max_sites)
-        .groupBy("station", _clique(*place, radius_m).alias("source"))
+        .groupBy("station", _clique(*_PLACE, radius_m).alias("source"))
         .agg(
             F.expr("sum(stations) - 1 AS neighbours"),
             F.collect_set(_clique("site.latitude", "site.longitude", radius_m)).alias("targets"),
         )
     )
-    grouped = with_components(linked.drop("targets"), "source", linked.selectExpr("source", "explode(targets) AS target"))
+    edges = linked.selectExpr("source", "explode(targets) AS target")
+    grouped = with_components(linked.drop("targets"), "source", edges)
     subnetworks = grouped.groupBy("component").agg(F.min("station").alias("subnetwork"), F.count("*").alias("members"))
     return lookup(grouped, subnetworks, ["component"]).select("station", "subnetwork", "members", "neighbours")

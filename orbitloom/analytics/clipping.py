@@ -1,15 +1,16 @@
 """Sigma clipping: a station's mean position and repeatability once no outlier is left.
 
 A pass drops every fix that lies too many deviations from the mean of those still kept, and passes go on
-until one drops nothing. A series that fits into a task goes through all of its passes there. Longer
+until one drops nothing. Series that fit into a task go through all of their passes there. Longer
 series are clipped together, with one aggregate over the cluster for each pass.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.analytics.offsets import DIRECTIONS, labelled, offsets
@@ -18,57 +19,80 @@ from orbitloom.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from orbitloom.sources.scratch import materialise
 
 MAX_DEVIATIONS = 3
-# Keeps rounding errors from clipping a series of equal values.
+# Keeps floating-point errors from clipping a series of equal values.
 SLACK_M = 1e-6
 
 _SERIES = ["station", "profile"]
 _STATISTICS = [f"{prefix}{direction}_m" for prefix in ("", "sd_") for direction in DIRECTIONS]
-_CLIPPED = schema_of(station=STRING, profile=STRING, fixes=LONG, kept=LONG, rounds=INT, **dict.fromkeys(_STATISTICS, DOUBLE))
+_CLIPPED = schema_of(
+    station=STRING, profile=STRING, fixes=LONG, kept=LONG, rounds=INT, **dict.fromkeys(_STATISTICS, DOUBLE)
+)
 
 
-def _clip_in_task(series: pa.Table) -> pa.Table:
-    kept, passes = np.stack([series[direction].to_numpy() for direction in DIRECTIONS]), 0
-    while True:
-        mean, deviation = kept.mean(axis=1, keepdims=True), kept.std(axis=1, keepdims=True)
-        outside = (np.abs(kept - mean) > MAX_DEVIATIONS * deviation + SLACK_M).any(axis=0)
-        if not outside.any():
-            break
-        kept, passes = kept[:, ~outside], passes + 1
-    counts = {"fixes": [series.num_rows], "kept": [kept.shape[1]], "rounds": pa.array([passes], pa.int32())}
-    statistics = dict(zip(_STATISTICS, np.concatenate([mean, deviation])))
-    return pa.table({key: series[key][:1] for key in _SERIES} | counts | statistics)
+def _clip_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Clip all series of a batch side by side. Their fixes lie end to end, one row of three offsets each."""
+    values = batch["offsets"].flatten().to_numpy().reshape(-1, len(DIRECTIONS))
+    kept, passes = batch["fixes"].to_numpy().copy(), np.zeros(batch.num_rows, np.int32)
+    statistics = np.empty((batch.num_rows, len(_STATISTICS)))
+    unsettled = np.arange(batch.num_rows)
+    while len(unsettled):
+        sizes = kept[unsettled]
+        starts = np.cumsum(sizes) - sizes
+        means = np.add.reduceat(values, starts) / sizes[:, None]
+        distances = np.abs(values - means.repeat(sizes, axis=0))
+        deviations = np.sqrt(np.add.reduceat(distances**2, starts) / sizes[:, None])
+        statistics[unsettled] = np.hstack([means, deviations])
+
+        outside = (distances > (MAX_DEVIATIONS * deviations + SLACK_M).repeat(sizes, axis=0)).any(axis=1)
+        dropped = np.add.reduceat(outside, starts)
+        kept[unsettled] -= dropped
+        values, unsettled = values[~outside & (dropped > 0).repeat(sizes)], unsettled[dropped > 0]
+        passes[unsettled] += 1
+    return pa.record_batch([*batch.select([*_SERIES, "fixes"]).columns, kept, passes, *statistics.T], _CLIPPED.names)
+
+
+def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_clip_batch, batches)
+
+
+def _clip_in_tasks(rows: DataFrame) -> DataFrame:
+    packed = F.flatten(F.collect_list(F.array(*DIRECTIONS))).alias("offsets")
+    return rows.groupBy(_SERIES).agg(F.count("*").alias("fixes"), packed).mapInArrow(_clip_batches, _CLIPPED)
+
+
+def _statistics() -> list[Column]:
+    means = (F.avg(direction).alias(f"{direction}_m") for direction in DIRECTIONS)
+    deviations = (F.stddev_pop(direction).alias(f"sd_{direction}_m") for direction in DIRECTIONS)
+    return [F.count("*").alias("kept"), *means, *deviations]
+
+
+def _smaller_box() -> Iterator[str]:
+    """The bounds of the next pass: those so far, narrowed to the reach of the latest mean."""
+    for direction in DIRECTIONS:
+        reach = f"({MAX_DEVIATIONS} * sd_{direction}_m + {SLACK_M})"
+        yield f"greatest(low_{direction}, nanvl({direction}_m - {reach}, NULL)) AS low_{direction}"
+        yield f"least(high_{direction}, {direction}_m + {reach}) AS high_{direction}"
 
 
 def _clip_in_passes(rows: DataFrame) -> DataFrame:
     """Dropped fixes never return, so the kept ones are those inside a box that only shrinks."""
-    box = [f"{end}_{direction}" for end in ("low", "high") for direction in DIRECTIONS]
-    statistics = [
-        F.expr("count(*) AS kept"),
-        *(F.expr(f"avg({direction}) AS {direction}_m") for direction in DIRECTIONS),
-        *(F.expr(f"stddev_pop({direction}) AS sd_{direction}_m") for direction in DIRECTIONS),
-    ]
-    reach = f"({MAX_DEVIATIONS} * sd_{{0}}_m + {SLACK_M})"
-    smaller_box = [
-        *(f"greatest(low_{d}, nanvl({d}_m - {reach.format(d)}, NULL)) AS low_{d}" for d in DIRECTIONS),
-        *(f"least(high_{d}, {d}_m + {reach.format(d)}) AS high_{d}" for d in DIRECTIONS),
-    ]
-    outside = " OR ".join(f"{d} < low_{d} OR {d} > high_{d}" for d in DIRECTIONS)
-
-    state = rows.groupBy(_SERIES).agg(*statistics)
-    state = state.selectExpr("*", "kept AS fixes", "0 AS rounds", "true AS open", *(f"double(NULL) AS {end}" for end in box))
+    no_bounds = (f"double(NULL) AS {end}_{direction}" for direction in DIRECTIONS for end in ("low", "high"))
+    outside = " OR ".join(f"{name} < low_{name} OR {name} > high_{name}" for name in DIRECTIONS)
+    state = rows.groupBy(_SERIES).agg(*_statistics())
+    state = state.selectExpr("*", "kept AS fixes", "0 AS rounds", "true AS unsettled", *no_bounds)
     finished = []
     while True:
         state = materialise(state)
-        finished.append(state.where("NOT open").select(_CLIPPED.names))
-        if state.where("open").isEmpty():
+        finished.append(state.where("NOT unsettled").select(_CLIPPED.names))
+        boxes = state.where("unsettled").selectExpr(*_SERIES, "fixes", "rounds", "kept AS before", *_smaller_box())
+        if boxes.isEmpty():
             return reduce(DataFrame.union, finished)
-        boxes = state.where("open").selectExpr(*_SERIES, "fixes", "rounds", "kept AS kept_before", *smaller_box)
         state = (
             lookup(rows, boxes, _SERIES)
             .where(f"({outside}) IS NOT TRUE")
             .groupBy(boxes.columns)
-            .agg(*statistics)
-            .withColumns({"open": F.expr("kept < kept_before"), "rounds": F.expr("rounds + int(kept < kept_before)")})
+            .agg(*_statistics())
+            .withColumns({"unsettled": F.expr("kept < before"), "rounds": F.expr("rounds + int(kept < before)")})
         )
 
 
@@ -76,5 +100,5 @@ def clipped_station_offsets(positions: DataFrame, stations: DataFrame) -> DataFr
     """For each station and profile: the fixes kept, the passes that dropped some, and the final statistics."""
     rows = offsets(positions, stations).select(*_SERIES, *DIRECTIONS)
     small, large = split_by_group_size(rows, _SERIES, superset=labelled(positions))
-    clipped = small.groupBy(_SERIES).applyInArrow(_clip_in_task, _CLIPPED)
+    clipped = _clip_in_tasks(small)
     return clipped if large is None else clipped.union(_clip_in_passes(large))

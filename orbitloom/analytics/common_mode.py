@@ -12,17 +12,20 @@ is solved there; larger ones take the same steps as aggregates over the cluster.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitloom.analytics.offsets import DIRECTIONS, daily_offsets
 from orbitloom.operators.skew import lookup, split_by_group_size
+from orbitloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
 from orbitloom.sources.scratch import materialise
 
 TOLERANCE_M = 1e-8
 
 _COMMON = {direction: f"common_{direction}_m" for direction in DIRECTIONS}
-_SCHEMA = f"network STRING, day DATE, stations BIGINT, {', '.join(f'{name} DOUBLE' for name in _COMMON.values())}"
+_COMMON_MODE = schema_of(network=STRING, day=DATE, stations=LONG, **dict.fromkeys(_COMMON.values(), DOUBLE))
+# Each network and direction is one system of equations, with one unknown per day.
+_SYSTEM = ["network", "direction"]
 
 
 def _solve_in_task(network: pa.Table) -> pa.Table:
@@ -44,45 +47,54 @@ def _solve_in_task(network: pa.Table) -> pa.Table:
             common, residual = common + step * heading, residual - step * response
         return common
 
-    solved = {name: solve(network[direction].to_numpy()) for direction, name in _COMMON.items()}
-    labels = {"network": network["network"][: len(days.dictionary)], "day": days.dictionary, "stations": stations_per_day}
-    return pa.table(labels | solved)
+    labels = [network["network"][: len(days.dictionary)], days.dictionary, stations_per_day]
+    return pa.table([*labels, *(solve(network[name].to_numpy()) for name in DIRECTIONS)], _COMMON_MODE.names)
 
 
-def _solve_in_passes(daily: DataFrame) -> DataFrame:
-    """Each network and direction is one system; the state has one row per system and day."""
-    system = ["network", "direction"]
-    values = daily.unpivot(["network", "station", "day"], list(DIRECTIONS), "direction", "value")
+def _centred_sums(values: DataFrame) -> DataFrame:
+    """For each system and day: the `total` of the values less their station's mean. A station has one per day."""
+    centred = F.col("value") - F.avg("value").over(Window.partitionBy(*_SYSTEM, "station"))
+    per_day = values.withColumn("value", centred).groupBy(*_SYSTEM, "day")
+    return per_day.agg(F.sum("value").alias("total"), F.count("*").alias("stations"))
 
-    def centred_sums(rows: DataFrame) -> DataFrame:
-        centred = F.col("value") - F.avg("value").over(Window.partitionBy(*system, "station"))
-        per_day = rows.withColumn("value", centred).groupBy(*system, "day")
-        return per_day.agg(F.sum("value").alias("total"), F.count("*").alias("stations"))
 
-    def dot(product: str) -> str:
-        return f"sum({product}) OVER (PARTITION BY {', '.join(system)})"
+def _over_days(term: str) -> Column:
+    return F.sum(F.expr(term)).over(Window.partitionBy(_SYSTEM))
 
-    state = centred_sums(values).selectExpr(
-        *system, "day", "stations", "total AS residual", "0D AS common", "0D AS heading", "1D AS weight"
-    )
-    while True:
-        weight = dot("residual * residual / (stations + 1)")
-        turned = {
-            "heading": F.expr(f"residual / (stations + 1) + zeroifnull(try_divide({weight}, weight)) * heading"),
-            "weight": F.expr(weight),
-            "open": F.expr(f"nanvl({dot('residual * residual')}, 0) > {TOLERANCE_M**2}"),
+
+def _turn(state: DataFrame) -> DataFrame:
+    """Choose each system's next heading, and mark the systems that are still `unsolved`."""
+    weight = _over_days("residual * residual / (stations + 1)")
+    carried = F.zeroifnull(F.try_divide(weight, "weight")) * F.col("heading")
+    return state.withColumns(
+        {
+            "heading": F.expr("residual / (stations + 1)") + carried,
+            "weight": weight,
+            "unsolved": F.nanvl(_over_days("residual * residual"), F.lit(0.0)) > TOLERANCE_M**2,
         }
-        state = materialise(state.withColumns(turned))
-        if state.where("open").isEmpty():
-            break
-        spread = lookup(values.drop("value"), state.selectExpr(*system, "day", "heading AS value"), [*system, "day"])
-        state = (
-            state.join(centred_sums(spread).drop("stations"), [*system, "day"])
-            .selectExpr("*", "heading + total AS response")
-            .selectExpr("*", f"if(open, try_divide(weight, {dot('heading * response')}), 0) AS step")
-            .withColumns({"common": F.expr("common + step * heading"), "residual": F.expr("residual - step * response")})
-            .select(state.columns)
-        )
+    )
+
+
+def _advance(state: DataFrame, station_days: DataFrame) -> DataFrame:
+    """Go along the heading to where the sum of squares is least."""
+    unknown = [*_SYSTEM, "day"]
+    headings = lookup(station_days, state.selectExpr(*unknown, "heading AS value"), unknown)
+    step = F.when(F.col("unsolved"), F.try_divide("weight", _over_days("heading * response"))).otherwise(0)
+    return (
+        state.join(_centred_sums(headings).drop("stations"), unknown)
+        .withColumn("response", F.expr("heading + total"))
+        .withColumn("step", step)
+        .withColumns({"common": F.expr("common + step * heading"), "residual": F.expr("residual - step * response")})
+        .select(state.columns)
+    )
+
+
+def _solve_in_passes(daily: DataFrame) -> DataFrame:
+    values = daily.unpivot(["network", "station", "day"], list(DIRECTIONS), "direction", "value")
+    start = ("total AS residual", "0D AS common", "0D AS heading", "1D AS weight")
+    state = materialise(_turn(_centred_sums(values).selectExpr(*_SYSTEM, "day", "stations", *start)))
+    while not state.where("unsolved").isEmpty():
+        state = materialise(_turn(_advance(state, values.drop("value"))))
     wide = state.groupBy("network", "day", "stations").pivot("direction", list(DIRECTIONS)).sum("common")
     return wide.withColumnsRenamed(_COMMON)
 
@@ -92,5 +104,5 @@ def network_common_mode(positions: DataFrame, stations: DataFrame) -> DataFrame:
     members = stations.where("network IS NOT NULL")
     daily = materialise(daily_offsets(positions, members).join(members.select("station", "network"), "station"))
     small, large = split_by_group_size(daily, ["network"])
-    common = small.groupBy("network").applyInArrow(_solve_in_task, _SCHEMA)
+    common = small.groupBy("network").applyInArrow(_solve_in_task, _COMMON_MODE)
     return common if large is None else common.unionByName(_solve_in_passes(large))

@@ -1,39 +1,48 @@
-"""Checks on delivered files. Work on a file's records stays inside its row, in arrays."""
+"""Checks on delivered files. Work on a file's records stays inside its row, so no text is shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.functions import records
-from orbitloom.functions.names import base_name
+from orbitloom.functions.geodesy import earth_fixed, separation_m
+from orbitloom.functions.names import base_name, station_of
+from orbitloom.functions.sql import all_finite, let
+from orbitloom.functions.times import date_of
+from orbitloom.operators import measurements
 from orbitloom.operators.coverage import NAVIGATION_SECTIONS, with_coverage
+from orbitloom.operators.quantiles import median, percentile, summarise
+from orbitloom.operators.skew import lookup
 from orbitloom.schemas import FILE_IDENTITY
+from orbitloom.sources.scratch import materialise
+
+# A rough position, as headers and single-point fixes give it, that is further off than this is wrong.
+MAX_PLACE_ERROR_M = 1_000
+
+
+def with_station(files: DataFrame) -> DataFrame:
+    """Add the `station` that a delivery's name claims."""
+    return files.withColumn("station", station_of(base_name("source_path")))
 
 
 def navigation_section_spans(files: DataFrame) -> DataFrame:
     """The span and size of each navigation section of each file, and which one `decides` the catalog span."""
     sections = F.array_compact(F.array(*(records.section("content", kind) for kind in NAVIGATION_SECTIONS)))
-    return (
-        files.where(records.may_have("content", *NAVIGATION_SECTIONS))
-        .select("delivery_id", F.posexplode(sections).alias("rank", "found"))
-        .selectExpr("delivery_id", "found.*", "rank = 0 AS decides")
-    )
+    found = F.posexplode(F.when(records.may_have("content", *NAVIGATION_SECTIONS), sections)).alias("rank", "found")
+    return files.select("delivery_id", found).selectExpr("delivery_id", "found.*", "rank = 0 AS decides")
 
 
-def conflicting_deliveries(files: DataFrame) -> DataFrame:
-    """The files delivered more than once, with the number of different `versions` of their content.
+def _identified(files: DataFrame) -> DataFrame:
+    return with_coverage(files).where("type IS NOT NULL").withColumn("name", base_name("source_path"))
 
-    Contents are told apart by their SHA-256, so no text is shuffled.
-    """
+
+def conflicting_deliveries(files: DataFrame) -> DataFrame:
+    """The files delivered more than once, with the number of `versions` of their content, told by SHA-256."""
     arrival = F.struct("arrived_at", "delivery_id")
-    versions = (
-        with_coverage(files)
-        .where("type IS NOT NULL")
-        .withColumns({"name": base_name("source_path"), "digest": F.unhex(F.sha2("content", 256))})
-        .groupBy(*FILE_IDENTITY, "digest")
-        .agg(F.count("*").alias("deliveries"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-    )
     return (
-        versions.groupBy(FILE_IDENTITY)
+        _identified(files)
+        .groupBy(*FILE_IDENTITY, F.unhex(F.sha2("content", 256)).alias("digest"))
+        .agg(F.count("*").alias("deliveries"), F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        .groupBy(FILE_IDENTITY)
         .agg(
             F.expr("sum(deliveries) AS deliveries"),
             F.expr("count(*) AS versions"),
@@ -44,26 +53,40 @@ def conflicting_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def delivery_latency(files: DataFrame) -> DataFrame:
+    """For each type and day of arrival: how many seconds after their last record the files first arrived.
+
+    A run can use only what has come, so the slowest type sets the earliest useful start of processing.
+    """
+    delays = materialise(
+        _identified(files)
+        .groupBy(FILE_IDENTITY)
+        .agg(F.unix_seconds(F.min("arrived_at")).alias("arrival"))
+        .select("type", date_of("arrival").alias("day"), F.expr("double(arrival - time_end) AS delay"))
+    )
+    quantiles = {"median_delay_s": median("delay"), "p95_delay_s": percentile("delay", 95)}
+    return summarise(delays, ["type", "day"], quantiles, others=[F.count("*").alias("files")])
+
+
+def _last_of_commonest(values: str) -> str:
+    """SQL for the last index of the commonest value of a sorted array; of the smallest value, if several tie."""
+    run_ends = f"array_compact(transform({values}, (value, i) -> if(value <=> get({values}, i + 1), NULL, i)))"
+    runs = "transform(ends, (last, i) -> named_struct('rarity', coalesce(get(ends, i - 1), -1) - last, 'last', last))"
+    return let("ends", run_ends, f"array_min({runs}).last")
+
+
 def observation_file_quality(files: DataFrame) -> DataFrame:
     """For each file with observation records: sampling interval, gaps, disorder and satellites in view.
 
     The interval is the commonest step between distinct times; a gap is any longer step.
     """
-    found = F.struct(
-        records.times("content", "observation").alias("times"), records.satellite_counts("content").alias("counts")
-    )
+    times, counts = records.times("content", "observation"), records.satellite_counts("content")
     return (
-        files.select("delivery_id", F.inline(F.array(found)))
+        files.select("delivery_id", F.inline(F.array(F.struct(times.alias("times"), counts.alias("counts")))))
         .where("size(times) > 0")
         .selectExpr("*", "sort_array(array_distinct(times)) AS epochs")
         .selectExpr("*", "sort_array(transform(slice(epochs, 2, size(epochs)), (t, i) -> t - epochs[i])) AS steps")
-        # Equal steps now stand together; the places where their runs end give their frequencies.
-        .selectExpr("*", "array_compact(transform(steps, (s, i) -> if(s <=> get(steps, i + 1), NULL, i))) AS ends")
-        .selectExpr(
-            "*",
-            """array_min(transform(ends, (last, i) ->
-                named_struct('rarity', coalesce(get(ends, i - 1), -1) - last, 'last', last))).last AS usual""",
-        )
+        .selectExpr("*", f"{_last_of_commonest('steps')} AS usual")
         .selectExpr(
             "delivery_id",
             "bigint(size(times)) AS records",
@@ -75,3 +98,66 @@ def observation_file_quality(files: DataFrame) -> DataFrame:
             "try_divide(aggregate(counts, 0D, (total, n) -> total + n), size(counts)) AS mean_satellites",
         )
     )
+
+
+def _headers(files: DataFrame) -> DataFrame:
+    """What the header of each observation file states. Absent, blank and unreadable fields are null."""
+    marker, equipment, place = (
+        records.header_field("content", label) for label in ("MARKER NAME", "REC # / TYPE", "APPROX POSITION XYZ")
+    )
+    return (
+        with_station(with_coverage(files).where("type = 'obs'"))
+        .withColumns({"marker": marker, "equipment": equipment, "place": place})
+        .select(
+            "delivery_id",
+            "station",
+            F.expr("nullif(trim(marker), '') AS marker"),
+            F.expr("nullif(trim(substr(equipment, 21, 20)), '') AS stated_receiver"),
+            F.expr("transform(array(1, 15, 29), start -> try_cast(substr(place, start, 14) AS DOUBLE)) AS place"),
+            (records.header_time("content", "TIME OF FIRST OBS") - F.col("time_start")).alias("start_error_s"),
+        )
+    )
+
+
+def header_audit(files: DataFrame, stations: DataFrame) -> DataFrame:
+    """The observation files whose header disagrees with their name, their records or the station register."""
+    known_place = F.when(
+        F.expr(all_finite("latitude", "longitude", "height")), earth_fixed("latitude", "longitude", "height")
+    )
+    register = stations.select("station", "receiver", known_place.alias("known_place"), F.lit(True).alias("listed"))
+    checks = {
+        "unlisted_station": F.col("listed").isNull(),
+        "other_marker": station_of("marker") != F.col("station"),
+        "other_receiver": F.col("stated_receiver") != F.col("receiver"),
+        "other_place": F.col("place_error_m") > MAX_PLACE_ERROR_M,
+        "other_start": F.col("start_error_s") != 0,
+    }
+    return (
+        lookup(_headers(files), register, ["station"], "left")
+        .withColumn("place_error_m", separation_m("place", "known_place"))
+        .withColumn("problems", F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items()))))
+        .where("size(problems) > 0")
+        .select("delivery_id", "station", "problems", "marker", "stated_receiver", "place_error_m", "start_error_s")
+    )
+
+
+def satellite_coverage(files: DataFrame) -> DataFrame:
+    """For each day and satellite: who tracked it, and at how many times its orbit and clock are known.
+
+    Ranges to a satellite without orbits or clocks are of no use to a precise solution.
+    """
+    keys = [date_of("timestamp").alias("day"), "satellite"]
+    tracked = (
+        measurements.ranges(measurements.observation_records(with_station(files), "station"))
+        .where("satellite RLIKE r'^[A-Z ][ \\d]\\d\\z'")
+        .groupBy(keys)
+        .agg(F.count_distinct("station").alias("stations"), F.count("*").alias("ranges"))
+    )
+    described = (
+        measurements.orbit_lines(files)
+        .groupBy("timestamp", "satellite")
+        .agg(F.expr("count(clock_us) > 0 AS has_clock"))
+        .groupBy(keys)
+        .agg(F.count("*").alias("orbit_epochs"), F.count_if("has_clock").alias("clock_epochs"))
+    )
+    return tracked.join(described, ["day", "satellite"], "full").fillna(0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orbitloom.functions import geodesy
 from orbitloom.functions.names import profile_of, station_of
 from orbitloom.functions.solutions import is_fix, is_precise
+from orbitloom.functions.sql import all_finite
 from orbitloom.functions.times import date_of
 from orbitloom.operators.quantiles import median, summarise
 from orbitloom.operators.skew import lookup
@@ -19,10 +20,13 @@ DIRECTIONS = ("north", "east", "up")
 # Among several fixes of one second, the smallest of these is the one to trust.
 BEST_FIX = "struct(sdu_m, latitude, longitude, height)"
 
+_COORDINATES = ("latitude", "longitude", "height")
+
 
 def labelled(positions: DataFrame) -> DataFrame:
     """Add the `station` and `profile` that a position's name holds, and the `day` of its time."""
-    return positions.withColumns({"station": station_of("name"), "profile": profile_of("name"), "day": date_of("timestamp")})
+    labels = {"station": station_of("name"), "profile": profile_of("name"), "day": date_of("timestamp")}
+    return positions.withColumns(labels)
 
 
 def fixes(positions: DataFrame) -> DataFrame:
@@ -32,12 +36,12 @@ def fixes(positions: DataFrame) -> DataFrame:
 
 def surveyed(stations: DataFrame) -> DataFrame:
     """The stations with a known place."""
-    return stations.where(" AND ".join(f"abs({name}) < double('inf')" for name in ("latitude", "longitude", "height")))
+    return stations.where(all_finite(*_COORDINATES))
 
 
 def offsets(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """The fixes of surveyed stations with `north`, `east`, `up` and `horizontal`, and the register's columns."""
-    places = surveyed(stations).withColumnsRenamed({name: f"station_{name}" for name in ("latitude", "longitude", "height")})
+    places = surveyed(stations).withColumnsRenamed({name: f"station_{name}" for name in _COORDINATES})
     directions = {
         "north": geodesy.north_m("latitude", "station_latitude"),
         "east": geodesy.east_m("longitude", "station_longitude", "station_latitude"),

@@ -37,7 +37,7 @@ def plan_counts(catalog: DataFrame, profiles: DataFrame, slots: int = DEFAULT_SL
     return (
         tallies.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in tallies.columns))
         .selectExpr("*", "job_inputs * profiles AS jobs")
-        .selectExpr("*", f"least({slots}, nullif(jobs, 0) DIV {JOBS_PER_WORK_UNIT} + 1) AS work_units")
+        .selectExpr("*", f"if(jobs = 0, {slots}, least({slots}, jobs DIV {JOBS_PER_WORK_UNIT} + 1)) AS work_units")
     )
 
 
@@ -85,21 +85,6 @@ def pending_jobs(catalog: DataFrame, configs: Sequence[str], runs: DataFrame) ->
     )
 
 
-def best_job_inputs(catalog: DataFrame) -> DataFrame:
-    """For each observation file, the one set of inputs with the longest window; ties go by path."""
-    preference = """struct(
-        bigint(rover_time_start) - rover_time_end AS shortness,
-        nav_path, clk_path, sp3_path, ionex_path, name, rover_time_start, rover_time_end)"""
-    return (
-        matching.counted_job_inputs(catalog)
-        .where("rover_time_start <= rover_time_end")
-        .groupBy("obs_path")
-        .agg(F.expr(f"min({preference}) AS best"), F.expr("count(*) AS candidates"))
-        .select("obs_path", "best.*", "candidates")
-        .select(*matching.JOB_INPUT, "candidates")
-    )
-
-
 def unplanned_observations(catalog: DataFrame) -> DataFrame:
     """The observation files that get no job, with the reason: `no_time`, `no_navigation` or `no_products`."""
     paired = matching.paired_spans(catalog).selectExpr(*_SPAN, "false AS planned")

@@ -11,15 +11,16 @@ from orbitloom.operators.skew import lookup
 # A run that takes more than this many times the median of its peers is a straggler.
 STRAGGLER_FACTOR = 3
 
+_WORK = ["obs_path", "config"]
+
 
 def solver_failures(runs: DataFrame) -> DataFrame:
     """The attempts that were `lost`, `killed` or `failed`, their last error, and whether a later one succeeded."""
-    work = ["obs_path", "config"]
-    successes = runs.where("exit_code = 0").groupBy(work).agg(F.max("started_at").alias("last_success"))
+    successes = runs.where("exit_code = 0").groupBy(_WORK).agg(F.max("started_at").alias("last_success"))
     failures = runs.where("NOT exit_code <=> 0").withColumn("message", last_error("console"))
-    return lookup(failures, successes, work, "left").selectExpr(
+    return lookup(failures, successes, _WORK, "left").selectExpr(
         "run_id",
-        *work,
+        *_WORK,
         "host",
         "exit_code",
         "CASE WHEN exit_code IS NULL THEN 'lost' WHEN exit_code < 0 THEN 'killed' ELSE 'failed' END AS status",
@@ -30,7 +31,7 @@ def solver_failures(runs: DataFrame) -> DataFrame:
 
 def run_metrics(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """For each submission: attempts, successes, result rows, solver time, wall time and their ratio."""
-    rows_per_run = lines.where(is_solution_line("line")).groupBy("run_id").agg(F.count("*").alias("solutions"))
+    rows_per_run = lines.groupBy("run_id").agg(F.count_if(is_solution_line("line")).alias("solutions"))
     return (
         runs.join(rows_per_run, "run_id", "left")
         .selectExpr("*", "unix_micros(started_at) AS start", "coalesce(run_seconds, 0) AS seconds")
@@ -61,3 +62,26 @@ def solver_stragglers(runs: DataFrame) -> DataFrame:
         .where(f"run_seconds > {STRAGGLER_FACTOR} * median_seconds")
         .selectExpr(*timed.columns, "median_seconds", "run_seconds / median_seconds AS slowdown")
     )
+
+
+def wasted_solver_time(runs: DataFrame) -> DataFrame:
+    """For each submission and profile: the solver's seconds that gave new results, repeated old ones or failed.
+
+    Only the first success for an observation file and profile is useful. The rest is what skipping
+    finished work and checking risky jobs beforehand could save.
+    """
+    attempt = F.struct("started_at", "run_id")
+    firsts = runs.where("exit_code = 0").groupBy(_WORK).agg(F.min(attempt)["run_id"].alias("first_success"))
+    use = "CASE WHEN run_id = first_success THEN 'useful' WHEN exit_code = 0 THEN 'repeated' ELSE 'failed' END"
+    seconds = (
+        F.expr(f"sum(if(use = '{name}', coalesce(run_seconds, 0), 0)) AS {name}_seconds")
+        for name in ("useful", "repeated", "failed")
+    )
+    wasted = F.expr("repeated_seconds + failed_seconds")
+    return (
+        lookup(runs, firsts, _WORK, "left")
+        .withColumn("use", F.expr(use))
+        .groupBy("batch_id", "config")
+        .agg(F.count("*").alias("attempts"), *seconds)
+        .withColumn("wasted_share", F.try_divide(wasted, wasted + F.col("useful_seconds")))
+    )

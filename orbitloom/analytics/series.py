@@ -4,27 +4,16 @@ Wherever order in time matters, fixes are first reduced to one row per second an
 so the busiest receiver puts no more than 86,400 rows into a window.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitloom.analytics.catalog import observation_files
-from orbitloom.analytics.offsets import BEST_FIX, fixes, labelled, surveyed
+from orbitloom.analytics.offsets import BEST_FIX, fixes, surveyed
 from orbitloom.functions.geodesy import distance_m
-from orbitloom.functions.names import stem, stem_of
 from orbitloom.functions.solutions import KINDS_BY_QUALITY
-from orbitloom.functions.times import HOUR, period_of, periods_between
-from orbitloom.operators.quantiles import by_histograms, median
-from orbitloom.operators.skew import lookup, split_by_group_size
+from orbitloom.operators.skew import lookup
 
 SETTLED_DEVIATION_M = 0.1
 
-# The median absolute deviation times this estimates the standard deviation of normal errors.
-MAD_TO_SIGMA = 1.4826
-OUTLIER_SCORE = 5
-MIN_SERIES_FIXES = 8
-
 _SERIES = ["name", "day"]
 
 
@@ -56,35 +45,6 @@ def convergence_times(positions: DataFrame) -> DataFrame:
     )
 
 
-def _median_in_window(rows: DataFrame, column: str, name: str) -> DataFrame:
-    series = Window.partitionBy(_SERIES)
-    return rows.withColumns({name: F.median(column).over(series), "fixes": F.count("*").over(series)})
-
-
-def _median_by_histograms(rows: DataFrame, column: str, name: str) -> DataFrame:
-    sizes = rows.groupBy(_SERIES).agg(F.count("*").alias("fixes"))
-    medians = by_histograms(rows, _SERIES, {name: median(column)}).join(sizes, _SERIES)
-    return lookup(rows.drop("fixes"), medians, _SERIES)
-
-
-def _outliers(heights: DataFrame, with_median: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
-    centred = with_median(heights, "height", "median_height").selectExpr("*", "abs(height - median_height) AS deviation")
-    return (
-        with_median(centred, "deviation", "mad")
-        .selectExpr("*", f"try_divide(height - median_height, {MAD_TO_SIGMA}D * mad) AS score")
-        .where(f"fixes >= {MIN_SERIES_FIXES} AND abs(score) > {OUTLIER_SCORE}")
-        .select("name", "timestamp", "height", "median_height", "score")
-    )
-
-
-def position_outliers(positions: DataFrame) -> DataFrame:
-    """The fixes whose height lies more than five robust deviations from the median of their name and day."""
-    heights = fixes(positions).select(*_SERIES, "timestamp", "height")
-    small, large = split_by_group_size(heights, _SERIES, superset=labelled(positions))
-    outliers = _outliers(small, _median_in_window)
-    return outliers if large is None else outliers.union(_outliers(large, _median_by_histograms))
-
-
 def best_epoch_solutions(positions: DataFrame) -> DataFrame:
     """One fix per station and second: the best kind of solution, and of those the most precise in height."""
     ranks = " ".join(f"WHEN {kind} THEN {rank}" for rank, kind in enumerate(KINDS_BY_QUALITY))
@@ -101,7 +61,8 @@ def best_epoch_solutions(positions: DataFrame) -> DataFrame:
 def track_summaries(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """Points, duration, length and top speed of each daily track of a receiver without a known place."""
     moving = lookup(fixes(positions), surveyed(stations).select("station"), ["station"], "left_anti")
-    previous = F.lag(F.struct("timestamp", "latitude", "longitude")).over(Window.partitionBy(_SERIES).orderBy("timestamp"))
+    in_order = Window.partitionBy(_SERIES).orderBy("timestamp")
+    previous = F.lag(F.struct("timestamp", "latitude", "longitude")).over(in_order)
     leg = distance_m("previous.latitude", "previous.longitude", "latitude", "longitude")
     return (
         moving.groupBy(*_SERIES, "timestamp")
@@ -117,52 +78,3 @@ def track_summaries(positions: DataFrame, stations: DataFrame) -> DataFrame:
             F.expr("max(leg / (timestamp - previous.timestamp)) AS max_speed_mps"),
         )
     )
-
-
-def solution_availability(catalog: DataFrame, positions: DataFrame) -> DataFrame:
-    """For each observation file: the profiles and seconds with a fix in its span, and the longest gap.
-
-    Many files can share a stem and overlap, so files are not joined to fixes. Each stem's fixes are packed
-    by the hour, and a file meets one row per hour of its span. It takes whole hours from their summary,
-    and looks into only the first and the last.
-    """
-    file = ["name", "path", "time_start", "time_end"]
-
-    def summary(solved: str) -> str:
-        return f"""transform(array({solved}), s -> named_struct(
-            'profiles', array_distinct(s.profile),
-            'seconds', size(array_distinct(s.timestamp)),
-            'first', array_min(s.timestamp),
-            'last', array_max(s.timestamp),
-            'inner_gap', array_max(transform(s, (fix, i) -> fix.timestamp - get(s, i - 1).timestamp))))[0]"""
-
-    hours = (
-        fixes(positions)
-        .groupBy(stem_of("name").alias("stem"), period_of("timestamp", HOUR).alias("hour"))
-        .agg(F.expr("sort_array(collect_set(struct(timestamp, profile))) AS solved"))
-        .selectExpr("*", f"{summary('solved')} AS whole")
-    )
-    # Spans are clipped to the time in which their stem has positions, so a wild one costs nothing.
-    extents = positions.groupBy(stem_of("name").alias("stem")).agg(
-        F.expr("min(timestamp) AS earliest"), F.expr("max(timestamp) AS latest")
-    )
-    overlap = periods_between(F.greatest("time_start", "earliest"), F.least("time_end", "latest"), HOUR)
-    file_hours = lookup(observation_files(catalog).withColumn("stem", stem("name")), extents, ["stem"], "left").select(
-        *file, "stem", F.explode_outer(F.when(F.expr("time_start <= latest AND earliest <= time_end"), overlap)).alias("hour")
-    )
-    clipped = summary("filter(solved, fix -> fix.timestamp >= time_start AND fix.timestamp <= time_end)")
-    earlier = Window.partitionBy(file).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lookup(file_hours, hours, ["stem", "hour"], "left")
-        .selectExpr(*file, "hour", f"if(whole.first < time_start OR whole.last > time_end, {clipped}, whole) AS part")
-        .withColumn("reached", F.coalesce(F.max("part.last").over(earlier), "time_start"))
-        .groupBy(file)
-        .agg(
-            F.expr("bigint(size(array_distinct(flatten(collect_set(part.profiles))))) AS profiles"),
-            F.expr("coalesce(sum(part.seconds), 0) AS solved_seconds"),
-            F.expr(
-                """greatest(max(part.inner_gap), max(part.first - reached), time_end - coalesce(max(part.last), time_start))
-                AS longest_gap_s"""
-            ),
-        )
-    )

@@ -10,22 +10,38 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitloom.analytics.catalog import audit, listing
-from orbitloom.operators import registration
+from orbitloom.operators import matching, registration
 from orbitloom.operators.solvers import ExternalSolver, RecordedSolver, Solver
 from orbitloom.plans.ingest import ingest_paths
+from orbitloom.plans.merge import merge_output_files
 from orbitloom.plans.nightly import ingest_and_process
-from orbitloom.plans.processing import process
+from orbitloom.plans.processing import RunOptions, process
 from orbitloom.plans.timing import store_timings
 from orbitloom.queries import all_queries
 from orbitloom.session import build_session
 from orbitloom.sources import catalog
-from orbitloom.sources.datasets import read_tables
+from orbitloom.sources.datasets import DEFAULT_BATCH_BYTES, read_tables, watch_table
 from orbitloom.sources.deliveries import Deliveries
+from orbitloom.sources.files import watch_files
+from orbitloom.sources.folders import Folder
 from orbitloom.sources.side_files import read_local_profiles
 from orbitloom.sources.warehouse import Warehouse
+from orbitloom.streaming import alerts, intake, monitors
+from orbitloom.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
 
+_INPUT_CHOICES = {"all": matching.job_inputs, "best": matching.best_job_inputs}
+_STREAM_JOBS = {
+    "job-queue": intake.JobQueue,
+    "positions": intake.PositionStream,
+    "hourly-quality": monitors.HourlyQuality,
+    "latest-positions": monitors.LatestPositions,
+    "tracking-sessions": monitors.TrackingSessions,
+    "solver-health": monitors.SolverHealth,
+    "displacement-alerts": alerts.DisplacementAlerts,
+}
+
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database, args.path_root)
@@ -39,6 +55,10 @@ def _solver(spark: SparkSession, args: Arguments) -> Solver:
     return ExternalSolver(shlex.split(args.solver), args.timeout)
 
 
+def _run_options(args: Arguments) -> RunOptions:
+    return RunOptions(args.run_name, args.waves, args.jobs_per_task, _INPUT_CHOICES[args.inputs])
+
+
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -46,6 +66,11 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.rows, truncate=False)
 
 
+def _keep_running(job: StreamJob, streams: Sequence[DataFrame], args: Arguments) -> None:
+    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
+    job.start(*streams, **trigger).awaitTermination()
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Detect, land and register files."""
     warehouse = _warehouse(spark, args)
@@ -57,7 +82,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _process(spark: SparkSession, args: Arguments) -> None:
     """Solve the whole catalog under some profiles and replace the results table."""
     warehouse, settings = _warehouse(spark, args), read_local_profiles(spark, args.profiles)
-    report = process(warehouse, _solver(spark, args), *settings, args.run_name, args.waves)
+    report = process(warehouse, _solver(spark, args), *settings, _run_options(args))
     store_timings(warehouse, processing=report.seconds)
     print(json.dumps(asdict(report)))
 
@@ -66,14 +91,20 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     """Ingest files, then process the enlarged catalog."""
     deliveries, settings = Deliveries.from_paths(spark, args.files), read_local_profiles(spark, args.profiles)
     ingested, processed = ingest_and_process(
-        _warehouse(spark, args), deliveries, _solver(spark, args), *settings, args.run_name, args.waves
+        _warehouse(spark, args), deliveries, _solver(spark, args), *settings, _run_options(args)
     )
     print(json.dumps({"ingest": asdict(ingested), "processing": asdict(processed)}))
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Merge a solver's .pos files into the results table."""
+    print(json.dumps({"revision": merge_output_files(_warehouse(spark, args), args.files)}))
+
+
 def _detect(spark: SparkSession, args: Arguments) -> None:
     """Show the type and time span of files, without storing anything."""
-    examined = registration.examine(registration.payloads(Deliveries.from_paths(spark, args.files)))
+    deliveries = Deliveries.from_paths(spark, args.files)
+    examined = registration.examine(registration.payloads(deliveries.files, deliveries.unpacked()))
     _deliver(examined.select("source_path", "type", "time_start", "time_end", "reason"), args)
 
 
@@ -88,6 +119,11 @@ def _audit(spark: SparkSession, args: Arguments) -> None:
     _deliver(audit(warehouse.catalog.read(), warehouse.path_root), args)
 
 
+def _results(spark: SparkSession, args: Arguments) -> None:
+    """Show the stored positions."""
+    _deliver(_warehouse(spark, args).results.read(), args)
+
+
 def _import_catalog(spark: SparkSession, args: Arguments) -> None:
     """Append a folder of comma-delimited catalog text to the catalog."""
     _warehouse(spark, args).catalog.append(catalog.read_text(spark, args.folder))
@@ -105,6 +141,19 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     catalog.compact(warehouse.catalog.read(), warehouse.table_name(args.table), location, args.buckets)
 
 
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Ingest the files that appear in a folder, going on from saved progress."""
+    job = intake.IngestStream(_warehouse(spark, args), Deliveries.from_whole_files)
+    _keep_running(job, [watch_files(spark, args.folder, args.batch_bytes)], args)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table current with the Parquet files that appear in a dataset's table folders."""
+    job_class = _STREAM_JOBS[args.job]
+    job = job_class(Folder(spark, args.folder), *read_tables(spark, args.data, *job_class.static))
+    _keep_running(job, [watch_table(spark, args.data, table, args.batch_bytes) for table in job.streamed], args)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a dataset folder."""
     _deliver(all_queries()[args.name](spark, args.data), args)
@@ -118,7 +167,7 @@ def _warehouse_options() -> argparse.ArgumentParser:
     return options
 
 
-def _solver_options() -> argparse.ArgumentParser:
+def _processing_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     choice = options.add_mutually_exclusive_group(required=True)
     choice.add_argument("--solver", metavar="COMMAND", help="solver that is installed on the workers")
@@ -126,7 +175,9 @@ def _solver_options() -> argparse.ArgumentParser:
     choice.add_argument("--recorded", metavar="DATASET", help="take the solver's answers from recorded runs")
     options.add_argument("--timeout", type=float, help="seconds after which a solver call is given up")
     options.add_argument("--run-name", help="name of the run; the name of a stopped run resumes it")
-    options.add_argument("--waves", type=int, default=1, help="parts whose outcomes are stored one by one")
+    options.add_argument("--waves", type=int, default=RunOptions.waves, help="parts that are stored one by one")
+    options.add_argument("--jobs-per-task", type=int, default=RunOptions.jobs_per_task, help="most jobs in a task")
+    options.add_argument("--inputs", choices=_INPUT_CHOICES, default="all", help="sets of inputs for an observation")
     return options
 
 
@@ -137,11 +188,21 @@ def _output_options() -> argparse.ArgumentParser:
     return options
 
 
+def _stream_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--once", action="store_true", help="stop when all that is there now has been handled")
+    options.add_argument("--interval", type=int, default=60, help="seconds between looks for new files")
+    options.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="input bytes for one batch")
+    return options
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands. Each sets `action` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="orbitloom", description="Batch processing of GNSS files on Spark.")
     parser.add_argument("--hive", action="store_true", help="keep table definitions in the Hive metastore")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    warehouse, solver, output = _warehouse_options(), _solver_options(), _output_options()
+    warehouse, processing = _warehouse_options(), _processing_options()
+    output, streaming = _output_options(), _stream_options()
 
     def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
@@ -150,29 +211,40 @@ def build_parser() -> argparse.ArgumentParser:
 
     files = {"nargs": "+", "metavar": "FILE", "help": "files, glob patterns or folders"}
     profiles = {"nargs": "+", "metavar": "PROFILE", "help": "solver option files ending in .conf"}
+    dataset = {"required": True, "help": "folder with one <table>.parquet for each table"}
 
     ingest = command("ingest", _ingest, warehouse)
     ingest.add_argument("files", **files)
     ingest.add_argument("--force", action="store_true", help="register files even if the catalog has them")
-    command("process", _process, warehouse, solver).add_argument("profiles", **profiles)
-    run = command("run", _run, warehouse, solver)
+    command("process", _process, warehouse, processing).add_argument("profiles", **profiles)
+    run = command("run", _run, warehouse, processing)
     run.add_argument("files", **files)
     run.add_argument("--profiles", required=True, **profiles)
+    command("merge", _merge, warehouse).add_argument("files", **files)
+
     command("detect", _detect, output).add_argument("files", **files)
     command("list", _list, warehouse, output)
     command("audit", _audit, warehouse, output)
+    command("results", _results, warehouse, output)
     command("import-catalog", _import_catalog, warehouse).add_argument("folder")
     command("export-catalog", _export_catalog, warehouse).add_argument("folder")
     compact = command("compact", _compact, warehouse)
     compact.add_argument("table", help="name of the new table")
     compact.add_argument("--buckets", type=int, default=catalog.DEFAULT_BUCKETS)
+
+    command("watch", _watch, warehouse, streaming).add_argument("folder", help="folder in which files arrive")
+    stream = command("stream", _stream, streaming)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("folder", help="shared folder for the job's tables and saved progress")
+    stream.add_argument("--data", **dataset)
     query = command("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder with one <table>.parquet for each table")
+    query.add_argument("--data", **dataset)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a new or the active Spark session."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("orbitloom").setLevel(logging.INFO)

@@ -1,4 +1,4 @@
-"""Distances and offsets on a spherical Earth. Angles are in degrees, lengths in metres."""
+"""Distances and offsets on the Earth, a sphere unless stated. Angles are in degrees, lengths in metres."""
 
 import math
 
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_320.0
 
+# The WGS 84 ellipsoid, to which orbits and file headers refer.
+EQUATORIAL_RADIUS_M = 6_378_137.0
+FLATTENING = 1 / 298.257223563
+
 
 def distance_m(latitude_a: str, longitude_a: str, latitude_b: str, longitude_b: str) -> Column:
     """The great-circle distance by the haversine formula, which stays accurate for millimetres."""
@@ -44,3 +48,18 @@ def cartesian(latitude: str, longitude: str) -> dict[str, Column]:
         "y": F.expr(f"{from_axis} * sin(radians({longitude}))"),
         "z": F.expr(f"{EARTH_RADIUS_M}D * sin(radians({latitude}))"),
     }
+
+
+def earth_fixed(latitude: str, longitude: str, height: str) -> Column:
+    """The array [x, y, z] of a place given above the WGS 84 ellipsoid."""
+    squash = (1 - FLATTENING) ** 2
+    sine, cosine = F.sin(F.radians(latitude)), F.cos(F.radians(latitude))
+    normal = EQUATORIAL_RADIUS_M / F.sqrt(cosine * cosine + squash * sine * sine)
+    from_axis, turn = (normal + F.col(height)) * cosine, F.radians(longitude)
+    return F.array(from_axis * F.cos(turn), from_axis * F.sin(turn), (squash * normal + F.col(height)) * sine)
+
+
+def separation_m(place_a: str, place_b: str) -> Column:
+    """The straight-line distance between two arrays [x, y, z]; null if a coordinate is missing."""
+    squares = (f"pow(get({place_a}, {axis}) - get({place_b}, {axis}), 2)" for axis in range(3))
+    return F.expr(f"sqrt({' + '.join(squares)})")

@@ -76,6 +76,11 @@ def output_name(name: Column | str, config: Column | str) -> Column:
     return F.concat(F.lit(JOB_FOLDER), bare, F.lit(OUTPUT_SUFFIX))
 
 
+def result_name_of_output(path: Column | str) -> Column:
+    """The result name that belongs to a file named by `output_name`."""
+    return F.concat(_drop_last(base_name(path), len(OUTPUT_SUFFIX)), F.lit(PROFILE_SUFFIX))
+
+
 def profile_of(result: Column | str) -> Column:
     """The profile part of a result name; the whole name if it has no underscore."""
     return _after_last(result, "_")

@@ -8,27 +8,30 @@ Functions take the name of the column to work on.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orbitloom.functions.times import DAY, HOUR, WEEK
+from orbitloom.functions.sql import let
+from orbitloom.functions.times import WEEK, seconds_since_1970
 
 # Start of GPS week 0 (1980-01-06) in seconds since 1970.
 GPS_EPOCH = 315_964_800
 # Two-digit years from this one on belong to the 20th century.
 CENTURY_PIVOT = 80
-# The largest week or second of the week in a broadcast record; also the mark of an unknown orbit clock.
-FIELD_LIMIT = 999_999
+# The largest week or second of the week in a broadcast record.
+MAX_BROADCAST_FIELD = 999_999
+# An orbit line gives this clock error, or a larger one, if it doesn't know it.
+UNKNOWN_CLOCK_US = 999_999
 
-DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 _MONTH_AND_DAY = (
-    r"(?:(?:0?[13578]|1[02]) ++(?:3[01]|[12]\d|0?[1-9])"
-    r"|(?:0?[469]|11) ++(?:30|[12]\d|0?[1-9])"
-    r"|0?2 ++(?:2[0-8]|1\d|0?[1-9]))"
+    r"(?:(?:0?[13578]|1[02]) +(?:3[01]|[12]\d|0?[1-9])"
+    r"|(?:0?[469]|11) +(?:30|[12]\d|0?[1-9])"
+    r"|0?2 +(?:2[0-8]|1\d|0?[1-9]))"
 )
 _MULTIPLE_OF_FOUR = r"(?:[02468][048]|[13579][26])"
 _LEAP_YEAR = rf"(?:\d\d(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
-_TIME_OF_DAY = r"(?:2[0-3]|[01]?\d) ++[0-5]?\d ++[0-5]?\d(?!\d)"
-_STAMP = rf"(?!0000)(?:\d{{4}} ++{_MONTH_AND_DAY}|{_LEAP_YEAR} ++0?2 ++29) ++{_TIME_OF_DAY}"
-_SHORT_STAMP = rf"(?:\d\d ++{_MONTH_AND_DAY}|{_MULTIPLE_OF_FOUR} ++0?2 ++29) ++{_TIME_OF_DAY}"
+_TIME_OF_DAY = r"(?:2[0-3]|[01]?\d) +[0-5]?\d +[0-5]?\d(?!\d)"
+_STAMP = rf"(?!0000)(?:\d{{4}} +{_MONTH_AND_DAY}|{_LEAP_YEAR} +0?2 +29) +{_TIME_OF_DAY}"
+_SHORT_STAMP = rf"(?:\d\d +{_MONTH_AND_DAY}|{_MULTIPLE_OF_FOUR} +0?2 +29) +{_TIME_OF_DAY}"
 
 # How each kind of record starts, up to the whole second. Second choices are the RINEX 2 layouts.
 _HEADS = {
@@ -36,8 +39,8 @@ _HEADS = {
     "sbas": rf"S\d\d {_STAMP}",
     "broadcast": rf"[GE]\d\d {_STAMP}|[ \d]\d {_SHORT_STAMP}(?=\.\d(?!\d))",
     "observation": rf"> {_STAMP}| {_SHORT_STAMP}(?=\.\d{{7}}(?!\d))",
-    "map": rf" *+{_STAMP}(?=(?:\.\d*+)? ++EPOCH OF CURRENT MAP)",
-    "clock": rf"AS +.{{3}} ++{_STAMP}",
+    "map": rf" *+{_STAMP}(?=(?:\.\d*)? +EPOCH OF CURRENT MAP)",
+    "clock": rf"AS ++.{{3}} ++{_STAMP}",
     "orbit": rf"\* ++{_STAMP}",
 }
 
@@ -45,61 +48,61 @@ _HEADS = {
 _LINE_START = "(?md)^"
 
 
-def _pattern(kind: str) -> str:
-    return f"{_LINE_START}(?:{_HEADS[kind]})"
+def _pattern(*kinds: str) -> str:
+    return f"{_LINE_START}(?:{'|'.join(_HEADS[kind] for kind in kinds)})"
+
+
+def _heads(content: str, kind: str) -> str:
+    return f"regexp_extract_all({content}, r'{_pattern(kind)}', 0)"
 
 
 def _decimal(text: str) -> str:
-    return f"try_cast(regexp_substr({text}, r'^ *+{DECIMAL} *+$') AS DOUBLE)"
+    return f"try_cast(regexp_substr({text}, r'^ *{DECIMAL} *$') AS DOUBLE)"
 
 
-def _printed_times(heads: str) -> str:
-    """SQL that turns an array of record heads into the times printed in their last six fields."""
-    year, month, day, hour, minute, second = (f"int(element_at(fields, {place}))" for place in range(-6, 0))
-    century = f"CASE WHEN len(element_at(fields, -6)) = 4 THEN 0 WHEN {year} < {CENTURY_PIVOT} THEN 2000 ELSE 1900 END"
-    days = f"bigint(unix_date(make_date({year} + {century}, {month}, {day})))"
-    seconds = f"{days} * {DAY} + {hour} * {HOUR} + {minute} * 60 + {second}"
-    return f"transform(transform({heads}, head -> array_remove(split(head, ' '), '')), fields -> {seconds})"
+def _printed_time(head: str) -> str:
+    """SQL for the time that the last six fields of a record's head give."""
+    year, month, day, *clock = (f"int(element_at(fields, {place}))" for place in range(-6, 0))
+    century = f"if(len(element_at(fields, -6)) = 4, 0, if({year} < {CENTURY_PIVOT}, 2000, 1900))"
+    seconds = seconds_since_1970(f"make_date({year} + {century}, {month}, {day})", *clock)
+    return let("fields", f"array_remove(split({head}, ' '), '')", seconds)
 
 
 def _broadcast_records(content: str) -> str:
     """SQL for the broadcast records as (satellite, time), timed by their GPS week and time of ephemeris."""
 
-    def field(line: int, start: int) -> str:
+    def field(lines_below: int, start: int) -> str:
         # The RINEX 2 layout has no system letter, which moves every field one place to the left.
-        text = f"substr(lines[{line}], {start} - int(left(lines[0], 1) NOT IN ('G', 'E')), 19)"
+        text = f"substr(lines[{lines_below}], {start} - int(left(lines[0], 1) NOT IN ('G', 'E')), 19)"
         return _decimal(f"replace({text}, 'D', 'E')")
 
-    blocks = rf"regexp_extract_all({content}, r'{_LINE_START}(?=((?:{_HEADS['broadcast']}).*(?:\n.*){{5}}))', 1)"
-    fields = f"""transform(
-        transform({blocks}, block -> split(block, '\\n')),
-        lines -> named_struct('satellite', left(lines[0], 3), 'toe', {field(3, 5)}, 'week', {field(5, 43)}))"""
+    # Looking ahead leaves the five lines below unconsumed, in case the record is cut short by the next.
+    six_lines = rf"{_LINE_START}(?=((?:{_HEADS['broadcast']}).*(?:\n.*){{5}}))"
+    fields = f"named_struct('satellite', left(lines[0], 3), 'toe', {field(3, 5)}, 'week', {field(5, 43)})"
+    parsed = let("lines", r"split(block, '\n')", fields)
+    candidates = f"transform(regexp_extract_all({content}, r'{six_lines}', 1), block -> {parsed})"
     return f"""transform(
-        filter({fields}, r -> r.toe >= 0 AND r.week >= 0 AND greatest(r.toe, r.week) <= {FIELD_LIMIT}),
+        filter({candidates}, r -> r.toe >= 0 AND r.week >= 0 AND greatest(r.toe, r.week) <= {MAX_BROADCAST_FIELD}),
         r -> named_struct('satellite', r.satellite, 'time', floor({GPS_EPOCH} + {WEEK} * r.week + r.toe)))"""
 
 
-def _heads(content: str, kind: str) -> str:
-    return f"regexp_extract_all({content}, r'{_pattern(kind)}', 0)"
-
-
 def _summary(content: str, kind: str, fields: str) -> Column:
     """A struct of `fields` and the times of the first and last record; null without records.
 
     The text is searched once; `fields` can refer to the array of records as `found`.
     """
+    first, last = "element_at(found, 1)", "element_at(found, -1)"
     if kind == "broadcast":
-        found, first, last = _broadcast_records(content), "found[0].time", "element_at(found, -1).time"
+        found, start, end = _broadcast_records(content), f"{first}.time", f"{last}.time"
     else:
-        found = _heads(content, kind)
-        first, last = (f"{_printed_times(f'slice(found, {place}, 1)')}[0]" for place in (1, -1))
-    summary = f"named_struct({fields}, 'time_start', {first}, 'time_end', {last})"
-    return F.expr(f"transform(array({found}), found -> if(size(found) > 0, {summary}, NULL))[0]")
+        found, start, end = _heads(content, kind), _printed_time(first), _printed_time(last)
+    summary = f"named_struct({fields}, 'time_start', {start}, 'time_end', {end})"
+    return F.expr(let("found", found, f"if(size(found) > 0, {summary}, NULL)"))
 
 
 def may_have(content: str, *kinds: str) -> Column:
     """Whether any line starts like a record of one of the kinds. It takes one pass over the text."""
-    return F.col(content).rlike(f"{_LINE_START}(?:{'|'.join(_HEADS[kind] for kind in kinds)})")
+    return F.col(content).rlike(_pattern(*kinds))
 
 
 def span(content: str, kind: str, label: str) -> Column:
@@ -116,7 +119,17 @@ def section(content: str, kind: str) -> Column:
 
 def times(content: str, kind: str) -> Column:
     """The times printed in all records of a kind, in file order."""
-    return F.expr(_printed_times(_heads(content, kind)))
+    return F.expr(f"transform({_heads(content, kind)}, head -> {_printed_time('head')})")
+
+
+def header_field(content: str, label: str) -> Column:
+    """The 60 characters before the first mention of a header label; null if there is no such line."""
+    return F.regexp_substr(content, F.lit(f"{_LINE_START}.{{60}}(?={label})"))
+
+
+def header_time(content: str, label: str) -> Column:
+    """The time that a header line with this label states; null if there is none or it isn't real."""
+    return F.expr(_printed_time(f"regexp_substr({content}, r'{_LINE_START}(?=.{{60}}{label}) *+{_STAMP}')"))
 
 
 def _satellite_count(line: str) -> str:
@@ -130,25 +143,28 @@ def satellite_counts(content: str) -> Column:
     return F.expr(f"array_compact(transform({lines}, line -> {_satellite_count('line')}))")
 
 
-def observation_records(lines: str) -> Column:
-    """From a file's array of lines: each observation record as (line_no, line, body of satellite lines)."""
-    body = f"slice({lines}, place + 2, coalesce({_satellite_count('line')}, 0))"
-    record = f"named_struct('line_no', place + 1, 'line', line, 'body', {body})"
-    is_record = f"line RLIKE r'^(?:{_HEADS['observation']})'"
-    return F.expr(f"array_compact(transform({lines}, (line, place) -> if({is_record}, {record}, NULL)))")
+def observation_records(content: str) -> Column:
+    """Each observation record as (timestamp, line_no, line, body), where the body is its satellite lines."""
+    record = f"""named_struct(
+        'timestamp', {_printed_time("head")},
+        'line_no', place + 1,
+        'line', line,
+        'body', slice(lines, place + 2, coalesce({_satellite_count("line")}, 0)))"""
+    head = f"regexp_substr(line, r'^(?:{_HEADS['observation']})')"
+    found = f"transform(lines, (line, place) -> {let('head', head, f'if(head IS NULL, NULL, {record})')})"
+    return F.expr(let("lines", rf"split({content}, '\n')", f"array_compact({found})"))
 
 
-def observed_range(line: str, entry: str, slot: str) -> dict[str, Column]:
-    """`satellite` and `range_m` of the entry at a zero-based slot below an observation record's line.
+def observed_range(line: str, entry: str, slot: str) -> Column:
+    """(satellite, range_m) of the entry at a zero-based slot below an observation record's line.
 
     The range is null if its field is cut short or holds no number.
     """
     new_layout = f"startswith({line}, '>')"
-    field = f"substr(rtrim('\\r', {entry}), if({new_layout}, 4, 1), 14)"
-    return {
-        "satellite": F.expr(f"if({new_layout}, left({entry}, 3), substr({line}, 33 + 3 * {slot}, 3))"),
-        "range_m": F.expr(f"if(len({field}) = 14, {_decimal(field)}, NULL)"),
-    }
+    satellite = f"if({new_layout}, left({entry}, 3), substr({line}, 33 + 3 * {slot}, 3))"
+    field = f"substr({entry}, if({new_layout}, 4, 1), 14)"
+    range_m = rf"if(len({field}) = 14 AND NOT endswith({field}, '\r'), {_decimal(field)}, NULL)"
+    return F.expr(f"named_struct('satellite', {satellite}, 'range_m', {range_m})")
 
 
 def orbit_blocks(content: str) -> Column:
@@ -156,14 +172,16 @@ def orbit_blocks(content: str) -> Column:
     return F.split(content, f"{_LINE_START}(?={_HEADS['orbit']})")
 
 
-def orbit_lines(block: str) -> Column:
-    """The lines of a text that give a satellite's position and clock error."""
-    return F.regexp_extract_all(block, F.lit(rf"{_LINE_START}P.{{3}}(?: ++{DECIMAL}){{4}}(?!\S)"), 0)
+def orbit_time(block: str) -> Column:
+    """The time of the orbit record with which a text starts; null if it starts otherwise."""
+    return F.expr(_printed_time(f"regexp_substr({block}, r'^{_HEADS['orbit']}')"))
 
 
-def orbit_state(line: str) -> dict[str, Column]:
-    """`satellite`, Earth-fixed `x_km`, `y_km`, `z_km` and the clock error `clock_us` of an orbit line."""
-    numbers = F.expr(f"array_remove(split(substr({line}, 5), ' '), '')")
-    names = ("x_km", "y_km", "z_km", "clock_us")
-    values = {name: numbers[place].cast("double") for place, name in enumerate(names)}
-    return {"satellite": F.substring(line, 2, 3), **values}
+def orbit_states(block: str) -> Column:
+    """The orbit lines of a text as (satellite, x_km, y_km, z_km, clock_us); an unknown clock error is null."""
+    lines = rf"regexp_extract_all({block}, r'{_LINE_START}P.{{3}}(?: +{DECIMAL}){{4}}(?!\S)', 0)"
+    x, y, z, clock = (f"double(numbers[{place}])" for place in range(4))
+    state = f"""named_struct('satellite', substr(line, 2, 3), 'x_km', {x}, 'y_km', {y}, 'z_km', {z},
+        'clock_us', if({clock} < {UNKNOWN_CLOCK_US}, {clock}, NULL))"""
+    parsed = let("numbers", "array_remove(split(substr(line, 5), ' '), '')", state)
+    return F.expr(f"transform({lines}, line -> {parsed})")

@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orbitloom.functions.records import DECIMAL
-from orbitloom.functions.times import DAY, HOUR
+from orbitloom.functions.sql import all_finite
+from orbitloom.functions.times import seconds_since_1970
 from orbitloom.schemas import SOLUTION_VALUES
 
 TOKENS_PER_LINE = 2 + len(SOLUTION_VALUES)
@@ -17,9 +18,9 @@ TOKENS_PER_LINE = 2 + len(SOLUTION_VALUES)
 KINDS_BY_QUALITY = (1, 6, 2, 4, 3, 5)
 PRECISE_KINDS = KINDS_BY_QUALITY[:2]
 
-_DATE_AND_TIME = r"^\s*+(?!0000)\d{4}/\d\d/\d\d\s++(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,6}+"
+_DATE_AND_TIME = r"^\s*(?!0000)\d{4}/\d\d/\d\d\s+(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,6}"
 _NUMBER = rf"(?:{DECIMAL}|[+-]?(?i:nan|infinity|inf))"
-_SOLUTION = rf"{_DATE_AND_TIME}(?:\s++{_NUMBER}){{{len(SOLUTION_VALUES)}}}\s*+\z"
+_SOLUTION = rf"{_DATE_AND_TIME}(?:\s+{_NUMBER}){{{len(SOLUTION_VALUES)}}}\s*\z"
 
 
 def _date(text: str) -> str:
@@ -44,7 +45,7 @@ def is_solution_line(line: str) -> Column:
 
 def tokens_of(line: str) -> Column:
     """The pieces of a line between white space."""
-    return F.regexp_extract_all(line, F.lit(r"\S++"), 0)
+    return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
 
 
 def fault_of(line: str) -> Column:
@@ -58,9 +59,8 @@ def fault_of(line: str) -> Column:
 
 def solution_columns(tokens: str) -> list[Column]:
     """`timestamp` (fraction dropped) and the 13 numbers from the tokens of a solution line, or nulls."""
-    hour, minute, second = (f"int(substr({tokens}[1], {start}, 2))" for start in (1, 4, 7))
-    days = f"bigint(unix_date({_date(f'{tokens}[0]')}))"
-    timestamp = F.expr(f"{days} * {DAY} + {hour} * {HOUR} + {minute} * 60 + {second} AS timestamp")
+    clock = (f"int(substr({tokens}[1], {start}, 2))" for start in (1, 4, 7))
+    timestamp = F.expr(seconds_since_1970(_date(f"{tokens}[0]"), *clock)).alias("timestamp")
     # A signed NaN, as C libraries print it, is the one valid number that the cast doesn't know.
     signed_nan = f"if({tokens} IS NULL, NULL, double('NaN'))"
     numbers = [
@@ -71,8 +71,8 @@ def solution_columns(tokens: str) -> list[Column]:
 
 
 def is_fix() -> Column:
-    """Whether a position row is free of NaN and infinities. (Spark orders NaN above infinity.)"""
-    return F.expr(f"greatest({', '.join(f'abs({name})' for name in SOLUTION_VALUES)}) < double('inf')")
+    """Whether a position row is free of NaN and infinities."""
+    return F.expr(all_finite(*SOLUTION_VALUES))
 
 
 def is_precise() -> Column:

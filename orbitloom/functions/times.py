@@ -9,6 +9,11 @@ WEEK = 7 * DAY
 MICROS = 1_000_000
 
 
+def seconds_since_1970(date: str, hour: str, minute: str, second: str) -> str:
+    """SQL for the time that SQL for a date and for the three parts of a time of day gives."""
+    return f"bigint(unix_date({date})) * {DAY} + {hour} * {HOUR} + {minute} * 60 + {second}"
+
+
 def period_of(seconds: Column | str, length: int) -> Column:
     """The number of the period of `length` seconds that holds a time; negative before 1970."""
     return F.floor(F.try_divide(seconds, F.lit(length)))

@@ -54,8 +54,8 @@ def station_noise_clusters(positions: DataFrame, stations: DataFrame) -> DataFra
         superset=labelled(precise),
     )
     logarithms = (F.ln(F.greatest(name, F.lit(SMALLEST_ERROR_M))) for name in ("horizontal_m", "vertical_m"))
-    points = materialise(noise.where(f"fixes >= {MIN_NOISE_FIXES}").withColumn("features", array_to_vector(F.array(*logarithms))))
-    return cluster_points(points, NOISE_CLASSES).select("station", "horizontal_m", "vertical_m", "cluster")
+    points = noise.where(f"fixes >= {MIN_NOISE_FIXES}").withColumn("features", array_to_vector(F.array(*logarithms)))
+    return cluster_points(materialise(points), NOISE_CLASSES).select("station", "horizontal_m", "vertical_m", "cluster")
 
 
 def cluster_points(points: DataFrame, clusters: int) -> DataFrame:

@@ -20,7 +20,9 @@ PRIOR_ROWS = 2.0
 _OPTIONS = {"weightCol": "rows", "standardization": False, "maxIter": 100, "tol": 1e-4}
 
 
-def _fit(cells: DataFrame, features: Sequence[str], learner: LinearRegression | LogisticRegression) -> PipelineModel | None:
+def _fit(
+    cells: DataFrame, features: Sequence[str], learner: LinearRegression | LogisticRegression
+) -> PipelineModel | None:
     """Fit on one weighted row per combination of features, so the training rows are read only once."""
     cells = materialise(cells)
     rows = cells.agg(F.sum("rows")).first()[0]

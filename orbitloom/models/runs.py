@@ -13,11 +13,13 @@ from orbitloom.operators.skew import lookup
 RUNTIME_FEATURES = ("config", "host", "span_class", "config_and_span")
 FAILURE_FEATURES = ("config", "host", "receiver", "span_fault", "config_and_receiver")
 
+_SPAN_IN_PATH = r"_(\d{1,10})_(\d{1,10})\.[^.]*$"
+
 
 def _with_span(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the observation file's `span_s`: from the catalog, or else from the times in its stored name."""
     spans = catalog.groupBy(F.col("path").alias("obs_path")).agg(F.expr("max(bigint(time_end) - time_start) AS span_s"))
-    start, end = (F.regexp_extract("obs_path", r"_(\d{1,10})_(\d{1,10})\.[^.]*$", group).try_cast("long") for group in (1, 2))
+    start, end = (F.regexp_extract("obs_path", _SPAN_IN_PATH, group).try_cast("long") for group in (1, 2))
     return lookup(runs, spans, ["obs_path"], "left").withColumn("span_s", F.coalesce("span_s", end - start))
 
 
@@ -50,7 +52,7 @@ def predict_runtimes(runs: DataFrame, catalog: DataFrame, cutoff: datetime) -> D
 
 
 def predict_failures(runs: DataFrame, catalog: DataFrame, stations: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the runs that ended before `cutoff`, and give each later one its outcome and predicted risk."""
+    """Learn from the runs started before `cutoff`, and give each later one its outcome and predicted risk."""
     ended = runs.where("exit_code IS NOT NULL").selectExpr("*", "exit_code != 0 AS failed")
     described = failure_features(ended, catalog, stations)
     earlier = F.col("started_at") < cutoff

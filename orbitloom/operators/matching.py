@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from orbitloom.functions.names import stem
 from orbitloom.functions.times import DAY, period_of, periods_between
-from orbitloom.operators.skew import lookup
+from orbitloom.operators.skew import lookup, lot_size, salted_join, spread
 from orbitloom.schemas import CATALOG, FILE_TYPES, INT, STRING, schema_of
 from orbitloom.sources.scratch import materialise
 
 # An observation file and its navigation file must end less than this many seconds apart.
 END_TOLERANCE_S = 3600
-# The files of one span are spread over this many join keys: one for each bit of a BIGINT.
-SALTS = 64
+# The files of one span are spread over at most this many join keys.
+SALTS = 256
 
 WINDOW = ["rover_time_start", "rover_time_end"]
 ROVER_PAIR = ["name", "nav_path", "obs_path", *WINDOW]
@@ -28,6 +28,7 @@ JOB_INPUT_SCHEMA = schema_of(**{name: INT if name in WINDOW else STRING for name
 
 _TYPE_OF_ROLE = {"obs": "obs", "nav": "rinex", "clk": "clk", "sp3": "sp3", "ionex": "ionex"}
 ROLES = tuple(_TYPE_OF_ROLE)
+_ROVER_ROLES = ("nav", "obs")
 
 
 def _entries(catalog: DataFrame, is_new: bool = False) -> DataFrame:
@@ -59,27 +60,29 @@ def _span_key(role: str) -> list[str]:
 
 
 def _spans(entries: DataFrame, role: str) -> DataFrame:
-    """The distinct spans of a role, each with its number of files and a bit for every salt they use."""
+    """The distinct spans of a role, each with its number of files and their salts, dealt into lots."""
+    lot_count = f"least({SALTS}, ceil(count(*) / {lot_size(entries.sparkSession)})) AS lot_count"
+    lots = "transform(sequence(0, lot_count - 1), lot -> filter(salts, salt -> salt % lot_count = lot))"
     return (
         _files(entries, role)
-        .groupBy(*_span_key(role))
-        .agg(
-            F.expr(f"sum({role}_copies) AS {role}_files"),
-            F.expr(f"bit_or(shiftleft(1L, {role}_salt)) AS {role}_salts"),
-        )
+        .groupBy(_span_key(role))
+        .agg(F.sum(f"{role}_copies").alias("files"), F.collect_set(f"{role}_salt").alias("salts"), F.expr(lot_count))
+        .selectExpr(*_span_key(role), f"files AS {role}_files", f"{lots} AS {role}_lots")
     )
 
 
 def _with_files(matches: DataFrame, entries: DataFrame) -> DataFrame:
     """Give matches of spans their navigation and observation files.
 
-    A match is repeated only for salts that its span uses, so salting never makes more rows than the
-    result has.
+    One match can stand for millions of pairs, so it is first cut into pairs of lots, which go to
+    different tasks. Only the salts in use are tried, so salting makes no more rows than the result has.
     """
-    for role in ("nav", "obs"):
-        salted = matches.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {role}_salt")
-        in_use = salted.where(f"bit_get({role}_salts, {role}_salt) = 1")
-        matches = _files(entries, role).join(in_use, [*_span_key(role), f"{role}_salt"])
+    for role in _ROVER_ROLES:
+        matches = matches.selectExpr(f"* EXCEPT ({role}_lots)", f"explode({role}_lots) AS {role}_lot")
+    matches = spread(matches)
+    for role in _ROVER_ROLES:
+        salted = matches.selectExpr(f"* EXCEPT ({role}_lot)", f"explode({role}_lot) AS {role}_salt")
+        matches = salted.join(_files(entries, role), [*_span_key(role), f"{role}_salt"])
     return matches.withColumnRenamed("obs_name", "name")
 
 
@@ -153,10 +156,11 @@ def rover_pairs(catalog: DataFrame) -> DataFrame:
 
 def rover_pairs_by_stem(catalog: DataFrame) -> DataFrame:
     """Each observation file with the navigation files of its own stem that start and end no earlier."""
-    entries = _entries(catalog)
+    observations, navigation = (
+        _files(_entries(catalog), role).withColumn("stem", stem(f"{role}_name")) for role in ("obs", "nav")
+    )
     return (
-        _files(entries, "obs")
-        .join(_files(entries, "nav"), stem("obs_name") == stem("nav_name"))
+        salted_join(observations, navigation, ["stem"])
         .where("obs_start <= nav_start AND obs_end <= nav_end")
         .select(F.col("obs_name").alias("name"), "nav_path", "obs_path", *_window())
     )
@@ -178,6 +182,24 @@ def counted_job_inputs(catalog: DataFrame) -> DataFrame:
     )
 
 
+def best_job_inputs(catalog: DataFrame) -> DataFrame:
+    """For each observation file, the one set of inputs with the longest window, and its number of `candidates`.
+
+    Ties go by path. Windows that start after their end are no candidates.
+    """
+    preference = """struct(
+        bigint(rover_time_start) - rover_time_end AS shortness,
+        nav_path, clk_path, sp3_path, ionex_path, name, rover_time_start, rover_time_end)"""
+    return (
+        counted_job_inputs(catalog)
+        .where("rover_time_start <= rover_time_end")
+        .groupBy("obs_path")
+        .agg(F.expr(f"min({preference}) AS best"), F.expr("count(*) AS candidates"))
+        .select("obs_path", "best.*", "candidates")
+        .select(*JOB_INPUT, "candidates")
+    )
+
+
 def job_inputs_using(added: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct job inputs of two catalogs together in which at least one file is from `added`.
 

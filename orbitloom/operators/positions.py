@@ -1,6 +1,6 @@
 """Turn the solver's text output into typed positions, and set malformed lines aside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.functions import solutions
@@ -8,21 +8,23 @@ from orbitloom.functions.names import result_name
 from orbitloom.schemas import POSITIONS
 
 
+def _only_if(condition: Column, value: Column) -> Column:
+    """An array of one value or none. Exploding it filters in place, while `where` would sink into the scan."""
+    return F.when(condition, F.array(value))
+
+
 def parse_solutions(lines: DataFrame) -> DataFrame:
     """Keep the rows whose `line` is a solution, and replace it with `timestamp` and the 13 numbers."""
     others = [name for name in lines.columns if name != "line"]
-    return (
-        lines.where(solutions.is_solution_line("line"))
-        .withColumn("tokens", solutions.tokens_of("line"))
-        .select(*others, *solutions.solution_columns("tokens"))
-    )
+    tokens = F.explode(_only_if(solutions.is_solution_line("line"), solutions.tokens_of("line")))
+    return lines.select(*others, tokens.alias("tokens")).select(*others, *solutions.solution_columns("tokens"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Keep the rows whose `line` looks like data but is no solution, and add `tokens` and `reason`."""
-    return lines.where(solutions.is_data_line("line") & ~solutions.is_solution_line("line")).withColumns(
-        {"tokens": F.size(solutions.tokens_of("line")), "reason": solutions.fault_of("line")}
-    )
+    is_rejected = solutions.is_data_line("line") & ~solutions.is_solution_line("line")
+    fault = F.struct(F.size(solutions.tokens_of("line")).alias("tokens"), solutions.fault_of("line").alias("reason"))
+    return lines.select("*", F.inline(_only_if(is_rejected, fault)))
 
 
 def latest_runs(runs: DataFrame, *columns: str) -> DataFrame:

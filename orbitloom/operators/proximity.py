@@ -1,12 +1,12 @@
 """Find the stations within a radius of many places, without comparing every place with every station.
 
 Space is cut into cubes in Earth-centred coordinates, which treats the poles and longitude 180 like
-anywhere else. A place is compared only with the stations in the eight cubes around it. A crowded cube is
-not opened: if its stations all lie within the radius they are counted at once, and it is halved further
-only where the radius cuts through it or the nearest station might be inside.
+anywhere else. A place sends a *probe* to each of the eight cubes around it, and is compared only with the
+stations there. A crowded cube is not opened: if its stations all lie within the radius they are counted at
+once, and it is halved further only where the radius cuts through it or the nearest station might be inside.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import product
 
@@ -22,53 +22,72 @@ MAX_SITES_PER_CUBE = 256
 # Decisions for a whole cube keep this clear of the radius, and cubes aren't cut finer than this.
 _MARGIN_M = 0.001
 
+_PLACE = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
 
 
-def _eight_cubes(lowest: Sequence[str]) -> Column:
+def _eight_cubes(lowest: Iterable[str]) -> Column:
     """A generator of the 2 x 2 x 2 cubes that start at the given indexes."""
-    corners = (", ".join(f"{index} + {step}" for index, step in zip(lowest, steps)) for steps in product((0, 1), repeat=3))
-    return F.expr(f"stack(8, {', '.join(corners)}) AS ({', '.join(_CUBE)})")
+    corners = product(*((index, f"{index} + 1") for index in lowest))
+    return F.stack(F.lit(8), *(F.expr(index) for corner in corners for index in corner)).alias(*_CUBE)
+
+
+def _length(components: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
 
 
 def _sites(stations: DataFrame) -> DataFrame:
     """Stations at exactly one place as one site, with their number and their two smallest codes."""
-    place = ["latitude", "longitude"]
-    firsts = stations.groupBy(place).agg(F.min("station").alias("code"))
+    firsts = stations.groupBy(_PLACE).agg(F.min("station").alias("code"))
     return (
-        lookup(stations.select("station", *place), firsts, place)
-        .groupBy(*place, "code")
+        lookup(stations.select("station", *_PLACE), firsts, _PLACE)
+        .groupBy(*_PLACE, "code")
         .agg(F.expr("min(nullif(station, code)) AS second_code"), F.expr("count(*) AS stations"))
         .select(
-            F.struct("code", "second_code", *place).alias("site"),
+            F.struct("code", "second_code", *_PLACE).alias("site"),
             "stations",
-            *(value.alias(f"site_{axis}") for axis, value in cartesian(*place).items()),
+            *(value.alias(f"site_{axis}") for axis, value in cartesian(*_PLACE).items()),
         )
     )
 
 
+def _sparse_and_crowded(sites: DataFrame, side_m: float, max_sites: int) -> tuple[DataFrame, DataFrame | None]:
+    """Put sites into cubes, and tell those of sparse cubes from those of crowded ones, if there are any."""
+    placed = sites.withColumns({f"cube_{axis}": F.floor(F.col(f"site_{axis}") / side_m) for axis in _AXES})
+    return split_by_group_size(placed, _CUBE, max_sites) if side_m > _MARGIN_M else (placed, None)
+
+
 def _against_boxes(probes: DataFrame, crowded: DataFrame, radius_m: float) -> DataFrame:
-    """Pair probes with the bounding boxes of their crowded cubes, as far as those are in reach."""
+    """Pair probes with the bounding boxes of their crowded cubes, as far as those are in reach.
+
+    A box is `inside` if all of it lies within the radius of the place, and of each of its own sites.
+    """
     bounds = (F.expr(f"{end}(site_{axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max"))
     boxes = crowded.groupBy(_CUBE).agg(F.min("site").alias("site"), F.sum("stations").alias("stations"), *bounds)
-
-    def length(along: str) -> str:
-        return f"sqrt({' + '.join(f'pow({along.format(axis)}, 2)' for axis in _AXES)})"
-
-    chord = chord_m(radius_m)
+    nearest = _length(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in _AXES)
+    farthest = _length(f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in _AXES)
+    diagonal = _length(f"max_{axis} - min_{axis}" for axis in _AXES)
     return (
         lookup(probes, boxes, _CUBE)
         .selectExpr(
             *probes.columns,
             "site",
             "stations",
-            f"{length('greatest(min_{0} - {0}, {0} - max_{0}, 0)')} - {_MARGIN_M} AS nearest",
-            f"{length('greatest({0} - min_{0}, max_{0} - {0})')} + {_MARGIN_M} AS farthest",
-            f"{length('max_{0} - min_{0}')} + {_MARGIN_M} AS diagonal",
+            f"{nearest} - {_MARGIN_M} AS nearest",
+            f"{farthest} + {_MARGIN_M} AS farthest",
+            f"greatest({farthest}, {diagonal}) + {_MARGIN_M} <= {chord_m(radius_m)} AS inside",
         )
-        .where(f"nearest <= {chord}")
-        .selectExpr("*", f"greatest(farthest, diagonal) <= {chord} AS inside")
+        .where(f"nearest <= {chord_m(radius_m)}")
+    )
+
+
+def _probes_of_halves(boxes: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
+    """Probes for the eighths of each box that the radius cuts, or that may hold one of the two nearest sites."""
+    return (
+        boxes.withColumn("nearest_at_most", F.min("farthest").over(Window.partitionBy(*keys)))
+        .where("NOT inside OR nearest <= nearest_at_most")
+        .select(*carried, F.col("inside").alias("counted"), _eight_cubes(f"2 * {index}" for index in _CUBE))
     )
 
 
@@ -82,25 +101,16 @@ def stations_near(
     (code, second_code, latitude, longitude) with its `distance_m`. A place's two nearest sites always get
     a row, with `stations` 0 if another row has counted them.
     """
-    side = 2 * radius_m
-    sites = _sites(stations)
-    carried = [*places.columns, *_AXES]
-    around = _eight_cubes([f"floor({axis} / {side} - 0.5)" for axis in _AXES])
-    probes = places.withColumns(cartesian("latitude", "longitude")).select("*", F.lit(False).alias("counted"), around)
-    found = []
-    while sites is not None:
-        sparse = sites.withColumns({f"cube_{axis}": F.expr(f"floor(site_{axis} / {side})") for axis in _AXES})
-        sparse, sites = split_by_group_size(sparse, _CUBE, max_sites) if side > _MARGIN_M else (sparse, None)
-        found.append(probes.join(sparse, _CUBE))
-        if sites is not None:
-            boxes = materialise(_against_boxes(probes, sites, radius_m))
-            found.append(boxes.where("inside AND NOT counted"))
-            probes = (
-                boxes.withColumn("nearest_at_most", F.min("farthest").over(Window.partitionBy(*keys)))
-                .where("NOT inside OR nearest <= nearest_at_most")
-                .select(*carried, F.col("inside").alias("counted"), _eight_cubes([f"2 * {index}" for index in _CUBE]))
-            )
-            side /= 2
+    side_m = 2 * radius_m
+    around = _eight_cubes(f"floor({axis} / {side_m} - 0.5)" for axis in _AXES)
+    probes = places.withColumns(cartesian(*_PLACE)).select("*", F.lit(False).alias("counted"), around)
+    sparse, crowded = _sparse_and_crowded(materialise(_sites(stations)), side_m, max_sites)
+    found = [probes.join(sparse, _CUBE)]
+    while crowded is not None:
+        boxes = materialise(_against_boxes(probes, crowded, radius_m))
+        probes, side_m = _probes_of_halves(boxes, keys, [*places.columns, *_AXES]), side_m / 2
+        sparse, crowded = _sparse_and_crowded(crowded, side_m, max_sites)
+        found += [boxes.where("inside AND NOT counted"), probes.join(sparse, _CUBE)]
     rows = (part.selectExpr(*places.columns, "site", "if(counted, 0, stations) AS stations") for part in found)
-    distance = distance_m("latitude", "longitude", "site.latitude", "site.longitude")
+    distance = distance_m(*_PLACE, "site.latitude", "site.longitude")
     return reduce(DataFrame.union, rows).withColumn("distance_m", distance).where(f"distance_m <= {radius_m}")

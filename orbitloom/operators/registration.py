@@ -7,17 +7,22 @@ from orbitloom.functions.names import CATALOG_ROOT, base_name, catalog_path
 from orbitloom.operators.coverage import with_coverage
 from orbitloom.operators.skew import lookup
 from orbitloom.schemas import FILE_IDENTITY
-from orbitloom.sources.archives import unpack
-from orbitloom.sources.deliveries import Deliveries
 from orbitloom.sources.scratch import materialise
 
 # What tells one delivery from another. Among copies of a file, the smallest of these is the one landed.
 DELIVERY_KEY = ["origin", "delivery_id", "source_path"]
 
 
-def plain_payloads(files: DataFrame) -> DataFrame:
-    """Plain deliveries as payloads: the delivery key, `name`, `readable` and the bytes as `data`."""
-    return files.select(
+def archive_payloads(unpacked: DataFrame) -> DataFrame:
+    """The rows of `archives.unpack` as `payloads`."""
+    return unpacked.selectExpr(
+        "'packed' AS origin", "archive_id AS delivery_id", "source_path", "name", "readable", "data"
+    )
+
+
+def payloads(files: DataFrame, unpacked: DataFrame | None = None) -> DataFrame:
+    """Plain files and unpacked archives in one shape: the delivery key, `name`, `readable` and the bytes as `data`."""
+    plain = files.select(
         F.lit("file").alias("origin"),
         "delivery_id",
         "source_path",
@@ -25,21 +30,7 @@ def plain_payloads(files: DataFrame) -> DataFrame:
         F.lit(True).alias("readable"),
         F.col("content").cast("binary").alias("data"),
     )
-
-
-def unpacked_payloads(unpacked: DataFrame) -> DataFrame:
-    """The rows of `archives.unpack` as payloads."""
-    return unpacked.selectExpr(
-        "'packed' AS origin", "archive_id AS delivery_id", "source_path", "name", "readable", "data"
-    )
-
-
-def payloads(deliveries: Deliveries) -> DataFrame:
-    """All deliveries as payloads. Archives are unpacked now and stored, so that it happens only once."""
-    plain = plain_payloads(deliveries.files)
-    if deliveries.archives is None:
-        return plain
-    return plain.unionByName(unpacked_payloads(materialise(unpack(deliveries.archives, deliveries.suffixes))))
+    return plain if unpacked is None else plain.unionByName(archive_payloads(unpacked))
 
 
 def examine(files: DataFrame) -> DataFrame:
@@ -81,7 +72,7 @@ def outcomes(files: DataFrame, catalog: DataFrame, path_root: str = CATALOG_ROOT
     The outcome is a reason for rejection, `present` (in the catalog), `repeat` (of a lower
     `delivery_id`) or `registered`.
     """
-    examined = materialise(examine(plain_payloads(files)).select("delivery_id", *FILE_IDENTITY, "reason"))
+    examined = materialise(examine(payloads(files)).select("delivery_id", *FILE_IDENTITY, "reason"))
     sightings = (
         examined.unionByName(catalog, allowMissingColumns=True)
         .groupBy(FILE_IDENTITY)

@@ -10,12 +10,28 @@ from orbitloom.sources.scratch import materialise
 GROUP_LIMIT_SETTING = "spark.orbitloom.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 500_000
 
+LOT_SIZE_SETTING = "spark.orbitloom.lotRows"
+DEFAULT_LOT_SIZE = 1_000
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one group that a task may hold in memory."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def lot_size(spark: SparkSession) -> int:
+    """Where each row of a key can have many partners, about this many rows are paired in one piece."""
+    return int(spark.conf.get(LOT_SIZE_SETTING, str(DEFAULT_LOT_SIZE)))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, evenly or by `keys`, before a step that makes many rows out of each.
+
+    Adaptive execution sizes tasks by the bytes that go in, and would leave such a step to very few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a table that has few rows for each key.
 
@@ -29,6 +45,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("key_hash")
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that can be common on both sides.
+
+    A common key's left rows are dealt into lots, and its right rows are repeated for each lot. Rare keys
+    have one lot, so nothing of theirs is repeated.
+    """
+    lots = F.ceil(F.count("*") / lot_size(left.sparkSession)).alias("lots")
+    common = left.groupBy(*keys).agg(lots).where("lots > 1")
+    dealt = lookup(left, common, keys, "left").selectExpr("* EXCEPT (lots)", "pmod(hash(*), nvl(lots, 1)) AS lot")
+    repeated = lookup(right, common, keys, "left").selectExpr(
+        "* EXCEPT (lots)", "explode(sequence(0, nvl(lots, 1) - 1)) AS lot"
+    )
+    salted = [*keys, "lot"]
+    return spread(dealt, *salted).join(spread(repeated, *salted), salted).drop("lot")
+
+
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], limit: int | None = None, superset: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -39,7 +71,8 @@ def split_by_group_size(
     are sized on that.
     """
     sizes = (rows if superset is None else superset).groupBy(*keys).count()
-    large = materialise(sizes.where(F.col("count") > (limit or group_limit(rows.sparkSession))).drop("count"))
+    large = sizes.where(F.col("count") > (limit or group_limit(rows.sparkSession))).drop("count")
     if large.isEmpty():
         return rows, None
+    large = materialise(large)
     return lookup(rows, large, keys, "left_anti"), materialise(lookup(rows, large, keys, "left_semi"))

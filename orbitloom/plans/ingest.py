@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from orbitloom.functions.names import base_name
 from orbitloom.operators import registration
 from orbitloom.plans.timing import Stopwatch
+from orbitloom.schemas import REJECTED_FILES
 from orbitloom.sources.deliveries import Deliveries
 from orbitloom.sources.files import is_storable, write_files
-from orbitloom.sources.scratch import materialise
-from orbitloom.sources.warehouse import REJECTED_FILES, Warehouse
+from orbitloom.sources.scratch import Steps
+from orbitloom.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -30,78 +31,97 @@ class IngestReport:
     seconds: dict[str, float]
 
 
-class IngestRun:
-    """One run, in two halves: `land` and then `register`. Most callers want `ingest`, which does both.
+@dataclass(frozen=True)
+class Counts:
+    """How many deliveries there are, and how many are rejected, new, and new with a name that can't be stored."""
 
-    With `force`, every good delivery is registered even if the catalog has it. A `batch` number names the
-    run's share of the quarantine, so that repeating the run doesn't record its rejects twice.
-    """
+    deliveries: int
+    rejected: int
+    new: int
+    unstorable: int
 
-    def __init__(self, warehouse: Warehouse, force: bool = False, batch: int | None = None):
-        self.warehouse = warehouse
-        self.force = force
-        self.batch = batch
-        self._watch = Stopwatch()
-        self._counts: dict[str, int] = {}
-
-    def land(self, deliveries: Deliveries) -> DataFrame:
-        """Store the new files, quarantine the bad ones, and return the catalog rows still to be added."""
-        with self._watch.stage("unpack"):
-            payloads = registration.payloads(deliveries)
-        with self._watch.stage("detect"):
-            examined = self._detect(payloads)
-        with self._watch.stage("look_up"):
-            new = self._look_up(examined)
-        with self._watch.stage("land"):
-            self._store(payloads, new)
-        with self._watch.stage("quarantine"):
-            self._quarantine(payloads, examined, new)
-        return new
-
-    def register(self, new: DataFrame) -> IngestReport:
-        """Append the rows that `land` returned to the catalog, in one write if there are any."""
-        delivered, rejected, registered = (self._counts[name] for name in ("deliveries", "rejected", "new"))
-        with self._watch.stage("insert"):
-            if registered:
-                self.warehouse.catalog.append(new)
-        return IngestReport(delivered, rejected, delivered - rejected - registered, registered, self._watch.seconds())
-
-    def _detect(self, payloads: DataFrame) -> DataFrame:
-        """Reduce each file to a short row, so that the look-up shuffles no content. Only rejects keep theirs."""
-        examined = materialise(registration.examine(payloads).withColumn("data", F.expr("if(reason IS NULL, NULL, data)")))
-        self._counts |= examined.selectExpr("count(*) AS deliveries", "count(reason) AS rejected").first().asDict()
-        return examined
-
-    def _look_up(self, examined: DataFrame) -> DataFrame:
-        catalog = self.warehouse.catalog.read()
-        if self.force:
-            new = registration.accepted_files(examined, self.warehouse.path_root)
-        else:
-            new = registration.new_files(examined, catalog, self.warehouse.path_root)
-        new = materialise(new.withColumn("storable", is_storable(base_name("path"))))
-        self._counts |= new.selectExpr("count(*) AS new", "count_if(NOT storable) AS unstorable").first().asDict()
-        return new
-
-    def _store(self, payloads: DataFrame, new: DataFrame) -> None:
-        if self._counts["new"]:
-            chosen = new.where("storable").groupBy("path").agg(F.min("delivery").alias("delivery"))
-            targets = chosen.select("delivery.*", base_name("path").alias("file_name"))
-            write_files(payloads.join(targets, registration.DELIVERY_KEY), self.warehouse.landing)
-
-    def _quarantine(self, payloads: DataFrame, examined: DataFrame, new: DataFrame) -> None:
-        rejected = examined.where("reason IS NOT NULL").select(REJECTED_FILES.names)
-        if self._counts["unstorable"]:
-            # A name that no file system takes is registered like any other; its content is kept here.
-            unlanded = new.where("NOT storable").selectExpr("delivery.*", "'unstorable_name' AS reason")
-            rejected = rejected.union(payloads.join(unlanded, registration.DELIVERY_KEY).select(REJECTED_FILES.names))
-        if self._counts["rejected"] or self._counts["unstorable"]:
-            self.warehouse.rejected_files.append(rejected, self.batch)
+
+@dataclass(frozen=True)
+class Landing:
+    """A run at its halfway point: the new files are in place, and their catalog `rows` are still to be added."""
+
+    warehouse: Warehouse
+    rows: DataFrame
+    counts: Counts
+    watch: Stopwatch
+    steps: Steps
+
+    def register(self) -> IngestReport:
+        """Append the rows to the catalog, in one write if there are any, and end the run."""
+        with self.watch.stage("insert"):
+            if self.counts.new:
+                self.warehouse.catalog.append(self.rows)
+        self.steps.release()
+        delivered, rejected, new = self.counts.deliveries, self.counts.rejected, self.counts.new
+        return IngestReport(delivered, rejected, delivered - rejected - new, new, self.watch.seconds())
+
+
+def _without_good_content(examined: DataFrame) -> DataFrame:
+    """Reduce each file to a short row, so that the look-up shuffles no content. Only rejects keep theirs."""
+    return examined.withColumn("data", F.expr("if(reason IS NULL, NULL, data)"))
+
+
+def _rows_to_register(warehouse: Warehouse, examined: DataFrame, force: bool) -> DataFrame:
+    catalog = warehouse.catalog.read()
+    if force:
+        rows = registration.accepted_files(examined, warehouse.path_root)
+    else:
+        rows = registration.new_files(examined, catalog, warehouse.path_root)
+    return rows.withColumn("storable", is_storable(base_name("path")))
+
+
+def _count(examined: DataFrame, new: DataFrame) -> Counts:
+    both = examined.select("origin", "reason").unionByName(new.select("storable"), allowMissingColumns=True)
+    return Counts(*both.selectExpr("count(origin)", "count(reason)", "count(storable)", "count_if(!storable)").first())
+
+
+def _files_to_land(payloads: DataFrame, new: DataFrame) -> DataFrame:
+    """The content of the first delivery for each new path."""
+    chosen = new.where("storable").groupBy("path").agg(F.min("delivery").alias("delivery"))
+    return payloads.join(chosen.select("delivery.*", base_name("path").alias("file_name")), registration.DELIVERY_KEY)
+
+
+def _files_to_quarantine(payloads: DataFrame, examined: DataFrame, new: DataFrame, counts: Counts) -> DataFrame:
+    rejected = examined.where("reason IS NOT NULL").select(REJECTED_FILES.names)
+    if not counts.unstorable:
+        return rejected
+    # A name that no file system takes is registered like any other; its content is kept here.
+    unlanded = new.where("NOT storable").selectExpr("delivery.*", "'unstorable_name' AS reason")
+    return rejected.union(payloads.join(unlanded, registration.DELIVERY_KEY).select(REJECTED_FILES.names))
+
+
+def land(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, batch: int | None = None) -> Landing:
+    """The first half of `ingest`: store the new files and quarantine the bad ones."""
+    watch, steps = Stopwatch(), Steps(warehouse.spark)
+    with watch.stage("unpack"):
+        unpacked = None if deliveries.archives is None else steps.materialise(deliveries.unpacked())
+        payloads = registration.payloads(deliveries.files, unpacked)
+    with watch.stage("detect"):
+        examined = steps.materialise(_without_good_content(registration.examine(payloads)))
+    with watch.stage("look_up"):
+        new = steps.materialise(_rows_to_register(warehouse, examined, force))
+        counts = _count(examined, new)
+    with watch.stage("land"):
+        if counts.new:
+            write_files(_files_to_land(payloads, new), warehouse.landing)
+    with watch.stage("quarantine"):
+        if counts.rejected or counts.unstorable:
+            warehouse.rejected_files.append(_files_to_quarantine(payloads, examined, new, counts), batch)
+    return Landing(warehouse, new, counts, watch, steps)
 
 
 def ingest(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, batch: int | None = None) -> IngestReport:
-    """Ingest deliveries into a warehouse. See `IngestRun` for `force` and `batch`."""
-    run = IngestRun(warehouse, force, batch)
-    return run.register(run.land(deliveries))
+    """Ingest deliveries into a warehouse.
+
+    With `force`, every good delivery is registered even if the catalog has it. A `batch` number names the
+    run's share of the quarantine, so that repeating the run doesn't record its rejects twice.
+    """
+    return land(warehouse, deliveries, force, batch).register()
 
 
 def ingest_paths(warehouse: Warehouse, paths: Sequence[str], force: bool = False) -> IngestReport:

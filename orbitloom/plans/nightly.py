@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from orbitloom.operators.solvers import Solver
 from orbitloom.plans.ingest import IngestReport, ingest
-from orbitloom.plans.processing import ProcessingReport, process
+from orbitloom.plans.processing import ProcessingReport, RunOptions, process
 from orbitloom.plans.timing import store_timings
 from orbitloom.sources.deliveries import Deliveries
 from orbitloom.sources.warehouse import Warehouse
@@ -16,11 +16,10 @@ def ingest_and_process(
     solver: Solver,
     profiles: DataFrame,
     side_files: DataFrame | None = None,
-    run_name: str | None = None,
-    waves: int = 1,
+    options: RunOptions | None = None,
 ) -> tuple[IngestReport, ProcessingReport]:
     """Ingest the deliveries, process the enlarged catalog, and store the seconds that each stage took."""
     ingested = ingest(warehouse, deliveries)
-    processed = process(warehouse, solver, profiles, side_files, run_name, waves)
+    processed = process(warehouse, solver, profiles, side_files, options)
     store_timings(warehouse, ingest=ingested.seconds, processing=processed.seconds)
     return ingested, processed

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitloom.analytics import deliveries
-from orbitloom.functions.times import DAY, date_of_day, period_of
+from orbitloom.analytics import deliveries, single_point
+from orbitloom.functions.times import date_of_day
 from orbitloom.operators import coverage, registration
-from orbitloom.plans.ingest import IngestRun, ingest
+from orbitloom.plans.ingest import ingest, land
 from orbitloom.sources.archives import unpack
+from orbitloom.sources.catalog import stored_in
 from orbitloom.sources.datasets import read_table, read_tables
-from orbitloom.sources.deliveries import Deliveries
-from orbitloom.sources.scratch import materialise
+from orbitloom.sources.deliveries import Deliveries, by_arrival_day
 from orbitloom.sources.warehouse import Warehouse
 
 
 def _catalog_after_ingest(catalog: DataFrame, waiting: Deliveries, force: bool) -> DataFrame:
     warehouse = Warehouse.scratch(catalog.sparkSession, catalog)
-    before = warehouse.catalog.file_names()
+    before = warehouse.catalog.data_files()
     ingest(warehouse, waiting, force)
-    return warehouse.catalog.read_marked(warehouse.catalog.file_names() - before)
+    return warehouse.catalog.read().withColumn("is_new", ~stored_in(before))
 
 
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,18 +40,13 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog, files = read_tables(spark, data_dir, "gnss_files", "incoming_files")
     warehouse = Warehouse.scratch(spark, catalog)
-    days = files.agg(F.collect_set(period_of(F.unix_seconds("arrived_at"), DAY))).first()[0]
-    run_days = dict.fromkeys(warehouse.catalog.file_names())
-    stopped = False
-    for day in sorted(days):
-        start, end = (F.timestamp_seconds(F.lit(midnight * DAY)) for midnight in (day, day + 1))
-        arrivals = Deliveries(files.where((files.arrived_at >= start) & (files.arrived_at < end)))
-        if not stopped:
-            stopped = not IngestRun(warehouse, batch=day).land(arrivals).isEmpty()
+    seen, has_stopped = warehouse.catalog.data_files(), False
+    run_day = F.when(stored_in(seen), F.lit(None).cast("date"))
+    for day, arrivals in by_arrival_day(files):
+        has_stopped = has_stopped or land(warehouse, arrivals, batch=day).counts.new > 0
         ingest(warehouse, arrivals, batch=day)
-        run_days = dict.fromkeys(warehouse.catalog.file_names(), day) | run_days
-    day_of_file = F.create_map(*(F.lit(item) for pair in run_days.items() if pair[1] is not None for item in pair))
-    run_day = date_of_day(day_of_file.cast("map<string, int>")[F.col("_metadata.file_name")])
+        added = warehouse.catalog.data_files() - seen
+        seen, run_day = seen | added, run_day.when(stored_in(added), date_of_day(F.lit(day)))
     return warehouse.catalog.read().withColumn("run_day", run_day).where("run_day IS NOT NULL")
 
 
@@ -67,9 +62,10 @@ def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack and store all archives and quarantine the damaged; return each one's codec, size and hash."""
-    stored = materialise(unpack(read_table(spark, data_dir, "incoming_archives")))
-    damaged = registration.unpacked_payloads(stored.where("NOT readable"))
-    Warehouse.scratch(spark).rejected_files.append(damaged.withColumn("reason", F.lit("unreadable")))
+    warehouse = Warehouse.scratch(spark)
+    stored = warehouse.store(unpack(read_table(spark, data_dir, "incoming_archives")), "unpacked_archives")
+    damaged = registration.archive_payloads(stored.where("NOT readable"))
+    warehouse.rejected_files.append(damaged.withColumn("reason", F.lit("unreadable")))
     return stored.selectExpr(
         "archive_id",
         "name",
@@ -93,3 +89,28 @@ def conflicting_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling interval, gaps, disorder and satellites in view for each delivered observation file."""
     return deliveries.observation_file_quality(read_table(spark, data_dir, "incoming_files"))
+
+
+def observation_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observation files whose header disagrees with their name, their records or the station register."""
+    return deliveries.header_audit(*read_tables(spark, data_dir, "incoming_files", "stations"))
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their last record the files of each type arrive, day by day."""
+    return deliveries.delivery_latency(read_table(spark, data_dir, "incoming_files"))
+
+
+def satellite_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day and satellite: the stations that tracked it, and its delivered orbits and clocks."""
+    return deliveries.satellite_coverage(read_table(spark, data_dir, "incoming_files"))
+
+
+def single_point_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rough positions computed straight from the delivered observations and orbits."""
+    return single_point.single_point_fixes(read_table(spark, data_dir, "incoming_files"))
+
+
+def single_point_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's rough positions lie from the station that its name claims."""
+    return single_point.single_point_offsets(*read_tables(spark, data_dir, "incoming_files", "stations"))

@@ -155,3 +155,106 @@ SELECT delivery_id, count(*) AS records, count(DISTINCT time) AS epochs, count(*
 FROM records JOIN spacing USING (delivery_id)
 GROUP BY ALL
 """
+
+DELIVERY_LATENCY = f"""
+SELECT type, make_timestamp(arrival * 1000000)::DATE AS day, count(*) AS files,
+    median((arrival - time_end)::DOUBLE) AS median_delay_s,
+    list_sort(list(arrival - time_end))[ceil(count(*) * 0.95)::BIGINT]::DOUBLE AS p95_delay_s
+FROM (
+    SELECT name, type, time_start, time_end, floor(epoch(min(arrived_at)))::BIGINT AS arrival
+    FROM ({_EXAMINED})
+    WHERE type IS NOT NULL
+    GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
+# Every station with its Earth-fixed x, y and z on the WGS 84 ellipsoid, if it is surveyed.
+EARTH_FIXED_STATIONS = """
+SELECT station, receiver,
+    if(isfinite(latitude + longitude + height), radians(latitude), NULL) AS phi,
+    if(phi IS NULL, NULL, radians(longitude)) AS turn,
+    6378137 / sqrt(1 - 0.0066943799901413165 * sin(phi) ** 2) AS normal,
+    (normal + height) * cos(phi) * cos(turn) AS x,
+    (normal + height) * cos(phi) * sin(turn) AS y,
+    (normal * (1 - 0.0066943799901413165) + height) * sin(phi) AS z
+FROM stations
+"""
+
+OBSERVATION_HEADER_AUDIT = rf"""
+WITH fields AS (
+    SELECT delivery_id,
+        arg_min(line[:60], line_no) FILTER (starts_with(line[61:], 'MARKER NAME')) AS marker_field,
+        arg_min(line[21:40], line_no) FILTER (starts_with(line[61:], 'REC # / TYPE')) AS receiver_field,
+        arg_min(line, line_no) FILTER (starts_with(line[61:], 'APPROX POSITION XYZ')) AS place,
+        arg_min(try_strptime(regexp_extract(line, '^ *(\d{{4}}{_STAMP_TAIL})', 1), '%Y %m %d %H %M %S'), line_no)
+            FILTER (starts_with(line[61:], 'TIME OF FIRST OBS')) AS first_time
+    FROM ({LINES})
+    GROUP BY ALL
+), compared AS (
+    SELECT *, lower(left(name, 4)) AS claimed,
+        nullif(trim(marker_field, ' '), '') AS marker, nullif(trim(receiver_field, ' '), '') AS stated_receiver,
+        sqrt(
+            (try_cast(place[1:14] AS DOUBLE) - x) ** 2 + (try_cast(place[15:28] AS DOUBLE) - y) ** 2
+            + (try_cast(place[29:42] AS DOUBLE) - z) ** 2
+        ) AS place_error_m,
+        epoch(first_time)::BIGINT - time_start AS start_error_s
+    FROM ({_EXAMINED}) JOIN fields USING (delivery_id)
+    LEFT JOIN ({EARTH_FIXED_STATIONS}) ON station = lower(left(name, 4))
+    WHERE type = 'obs'
+)
+SELECT delivery_id, claimed AS station,
+    [
+        problem FOR problem IN [
+            if(compared.station IS NULL, 'unlisted_station', NULL),
+            if(lower(left(marker, 4)) != claimed, 'other_marker', NULL),
+            if(stated_receiver != receiver, 'other_receiver', NULL),
+            if(place_error_m > 1000, 'other_place', NULL),
+            if(start_error_s != 0, 'other_start', NULL)
+        ] IF problem IS NOT NULL
+    ] AS problems,
+    marker, stated_receiver, place_error_m, start_error_s
+FROM compared
+WHERE len(problems) > 0
+"""
+
+# Every readable range, with the time and line of its record and its slot below that.
+RANGES = f"""
+SELECT delivery_id, time, record_no, slot,
+    if(shift = 0, line[:3], substr(record, 30 + 3 * slot, 3)) AS satellite,
+    try_cast(substr(line, 4 - 3 * shift, 14) AS DOUBLE) AS range_m
+FROM (
+    SELECT *, record_no + slot AS line_no
+    FROM (
+        SELECT delivery_id, time, shift, line AS record, line_no AS record_no,
+            unnest(generate_series(1, try_cast(substr(line, 33 - 3 * shift, 3) AS INT))) AS slot
+        FROM ({RECORDS})
+        WHERE kind = 'observation' AND length(line) >= 35 - 3 * shift
+    )
+)
+JOIN ({LINES}) USING (delivery_id, line_no)
+WHERE length(line) >= 17 - 3 * shift AND isfinite(range_m)
+"""
+
+# Every orbit line with its time, and with its four numbers as a list.
+ORBIT_LINES = rf"""
+SELECT l.delivery_id, l.line_no, time, l.line[2:4] AS satellite,
+    try_cast(regexp_extract_all(l.line[5:], '\S+')[:4] AS DOUBLE[]) AS numbers
+FROM ({LINES}) l
+ASOF JOIN (FROM ({RECORDS}) WHERE kind = 'orbit') r ON l.delivery_id = r.delivery_id AND l.line_no > r.line_no
+WHERE l.line LIKE 'P___ %' AND list_count(numbers) = 4
+"""
+
+SATELLITE_COVERAGE = rf"""
+SELECT make_timestamp(time * 1000000)::DATE AS day, satellite, count(DISTINCT station) AS stations,
+    count(station) AS ranges, count(DISTINCT time) FILTER (station IS NULL) AS orbit_epochs,
+    count(DISTINCT time) FILTER (numbers[4] < 999999) AS clock_epochs
+FROM (
+    SELECT time, satellite, lower(left(split_part(source_path, '/', -1), 4)) AS station
+    FROM ({RANGES}) JOIN incoming_files USING (delivery_id)
+    WHERE regexp_full_match(satellite, '[A-Z ][ \d]\d')
+    UNION ALL BY NAME
+    SELECT time, satellite, numbers FROM ({ORBIT_LINES})
+)
+GROUP BY ALL
+"""

@@ -46,7 +46,8 @@ def localised_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship the profiles' antenna and bias files; return the profiles rewritten to use the shipped copies."""
     profiles, side_files = read_tables(spark, data_dir, "profiles", "side_files")
     localised = localise(profiles, side_files)
-    ship(load_profiles(localised), side_files, scratch_folder(spark, "side-files"))
+    needed = (path for profile in load_profiles(localised) for path in profile.shipped)
+    ship(needed, side_files, scratch_folder(spark, "side-files"))
     return localised
 
 
@@ -74,7 +75,7 @@ def pending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_job_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of inputs for each observation file: the one with the longest window."""
-    return planning.best_job_inputs(read_table(spark, data_dir, "gnss_files"))
+    return matching.best_job_inputs(read_table(spark, data_dir, "gnss_files"))
 
 
 def unplanned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def unplanned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def jobs_unlocked_by_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job inputs that ingesting the plain deliveries would make possible, and why."""
     catalog, files = read_tables(spark, data_dir, "gnss_files", "incoming_files")
-    added = registration.new_files(registration.examine(registration.plain_payloads(files)), catalog)
+    added = registration.new_files(registration.examine(registration.payloads(files)), catalog)
     return matching.unlocked_job_inputs(materialise(added.drop("delivery")), catalog)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitloom.analytics import accuracy, baselines, clipping, common_mode, deformation, series, single_point
+from orbitloom.analytics import accuracy, availability, baselines, clipping, common_mode, deformation, outliers, series
 from orbitloom.sources.datasets import read_table, read_tables
 from orbitloom.sources.warehouse import Warehouse
 
@@ -41,6 +41,11 @@ def approx_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.error_percentiles(*_positions_and_stations(spark, data_dir))
 
 
+def precision_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the true error lies within the bounds that the solver reports, by profile and kind of solution."""
+    return accuracy.precision_calibration(*_positions_and_stations(spark, data_dir))
+
+
 def convergence_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each solution takes to settle at decimetre precision."""
     return series.convergence_times(read_table(spark, data_dir, "stored_positions"))
@@ -48,21 +53,18 @@ def convergence_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solutions whose height lies far from the rest of their day."""
-    return series.position_outliers(read_table(spark, data_dir, "stored_positions"))
+    return outliers.position_outliers(read_table(spark, data_dir, "stored_positions"))
 
 
 def best_epoch_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the best position of each station and second as a table; return that table."""
-    warehouse, table = Warehouse.scratch(spark), "best_epoch_solutions"
-    full_name = warehouse.table_name(table)
     best = series.best_epoch_solutions(read_table(spark, data_dir, "stored_positions"))
-    best.write.saveAsTable(full_name, format="parquet", path=(warehouse.folder / table).uri)
-    return spark.table(full_name)
+    return Warehouse.scratch(spark).store(best, "best_epoch_solutions")
 
 
 def solution_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each observation file's span has stored positions."""
-    return series.solution_availability(*read_tables(spark, data_dir, "gnss_files", "stored_positions"))
+    return availability.solution_availability(*read_tables(spark, data_dir, "gnss_files", "stored_positions"))
 
 
 def track_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +105,3 @@ def nearest_reference_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_subnetworks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stations that baselines of at most 20 km connect."""
     return baselines.station_subnetworks(read_table(spark, data_dir, "stations"))
-
-
-def single_point_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rough positions computed straight from the delivered observations and orbits."""
-    return single_point.single_point_fixes(read_table(spark, data_dir, "incoming_files"))

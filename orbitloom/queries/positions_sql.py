@@ -77,7 +77,8 @@ GROUP BY ALL
 """
 
 SOLUTION_QUALITY_ROLLUP = f"""
-SELECT CASE grouping(profile, day, q) WHEN 0 THEN 'kind' WHEN 1 THEN 'day' WHEN 3 THEN 'profile' ELSE 'all' END AS level,
+SELECT
+    CASE grouping(profile, day, q) WHEN 0 THEN 'kind' WHEN 1 THEN 'day' WHEN 3 THEN 'profile' ELSE 'all' END AS level,
     profile, day, q, count(*) AS fixes, count(DISTINCT station) AS stations,
     avg(ns) AS mean_satellites, avg(sdu_m) AS mean_sdu_m, avg((q IN (1, 6))::INT) AS precise_share
 FROM ({FIXES})
@@ -94,6 +95,18 @@ FROM ({OFFSETS}) JOIN stations s USING (station)
 GROUP BY ALL
 """
 
+PRECISION_CALIBRATION = f"""
+SELECT profile, q, count(*) AS fixes, count(*) FILTER (NOT usable) AS unusable,
+    avg(((n * n - 2 * rho * n * e + e * e) / (1 - rho * rho) <= 5.991)::INT) FILTER (usable) AS horizontal_share,
+    avg((up * up <= 3.841 * sdu_m * sdu_m)::INT) FILTER (usable) AS vertical_share
+FROM (
+    SELECT *, north / sdn_m AS n, east / sde_m AS e, sign(sdne_m) * sdne_m ** 2 / (sdn_m * sde_m) AS rho,
+        least(sdn_m, sde_m, sdu_m) > 0 AND abs(rho) < 1 AS usable
+    FROM ({OFFSETS})
+)
+GROUP BY ALL
+"""
+
 CONVERGENCE_TIMES = f"""
 SELECT name, day, count(*) AS fixes, min(timestamp) AS first_timestamp,
     min(timestamp) FILTER (stays_settled) AS converged_at, converged_at - first_timestamp AS convergence_s

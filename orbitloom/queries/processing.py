@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitloom.analytics import runs, series
-from orbitloom.operators import positions
+from orbitloom.operators import matching, positions
 from orbitloom.operators.solvers import RecordedSolver
+from orbitloom.plans.merge import merge_positions
 from orbitloom.plans.nightly import ingest_and_process
-from orbitloom.plans.processing import ProcessingRun, process
+from orbitloom.plans.processing import ProcessingRun, RunOptions, process
 from orbitloom.schemas import REJECTED_LINES
 from orbitloom.sources.datasets import read_table, read_tables
 from orbitloom.sources.deliveries import Deliveries
@@ -27,22 +28,31 @@ def _deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     return Deliveries(*read_tables(spark, data_dir, "incoming_files", "incoming_archives"))
 
 
+def _results_of_processing(spark: SparkSession, data_dir: str, options: RunOptions) -> DataFrame:
+    warehouse, settings = _warehouse(spark, data_dir), read_tables(spark, data_dir, "profiles", "side_files")
+    process(warehouse, _recorded_solver(spark, data_dir), *settings, options)
+    return warehouse.results.read()
+
+
 def process_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the whole catalog with the recorded solver runs; return the results table."""
-    warehouse = _warehouse(spark, data_dir)
-    process(warehouse, _recorded_solver(spark, data_dir), *read_tables(spark, data_dir, "profiles", "side_files"))
-    return warehouse.results.read()
+    return _results_of_processing(spark, data_dir, RunOptions())
+
+
+def process_best_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process each observation file with its best inputs only, so once per profile; return the results table."""
+    return _results_of_processing(spark, data_dir, RunOptions(inputs=matching.best_job_inputs))
 
 
 def process_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a processing run after half of its jobs and start it again; return what it stored for each file."""
     warehouse, solver = _warehouse(spark, data_dir), _recorded_solver(spark, data_dir)
-    profiles = read_table(spark, data_dir, "profiles")
-    stopped = ProcessingRun(warehouse)
-    stopped.plan(profiles, waves=2)
+    profiles, options = read_table(spark, data_dir, "profiles"), RunOptions(name="resumed", waves=2)
+    stopped = ProcessingRun(warehouse, options)
+    stopped.plan(profiles)
     stopped.solve(solver, max_waves=1)
-    process(warehouse, solver, profiles, run_name=stopped.name)
-    return stopped.progress()
+    process(warehouse, solver, profiles, options=options)
+    return stopped.journal.progress()
 
 
 def deliveries_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +75,7 @@ def merge_results(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, lines, solver_runs = read_tables(spark, data_dir, "stored_positions", "solver_lines", "solver_runs")
     results = Warehouse.scratch(spark).results
     results.replace(stored)
-    return results.read_marked(results.merge(positions.latest_positions_of_runs(lines, solver_runs)))
+    return results.read_marked(merge_positions(results, positions.latest_positions_of_runs(lines, solver_runs)))
 
 
 def parse_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +103,8 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def solver_stragglers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solver runs that took more than three times as long as their peers."""
     return runs.solver_stragglers(read_table(spark, data_dir, "solver_runs"))
+
+
+def wasted_solver_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The solver time that each submission and profile spent on repeats and failures."""
+    return runs.wasted_solver_time(read_table(spark, data_dir, "solver_runs"))

@@ -1,6 +1,6 @@
 """The processing queries in plain DuckDB SQL."""
 
-from orbitloom.queries.planning_sql import JOBS, RESULT_NAME
+from orbitloom.queries.planning_sql import BEST_JOB_INPUTS, CONFIGS, JOBS, RESULT_NAME
 from orbitloom.schemas import SOLUTION_VALUES
 
 _VALUES = ", ".join(SOLUTION_VALUES)
@@ -48,6 +48,12 @@ FROM ({JOBS}) JOIN ({_LAST_RUNS}) USING (obs_path, config) JOIN ({_SOLUTIONS}) U
 WHERE exit_code = 0
 """
 
+PROCESS_BEST_INPUTS = f"""
+SELECT {RESULT_NAME} AS name, timestamp, {_VALUES}
+FROM ({BEST_JOB_INPUTS}) JOIN ({_LAST_RUNS}) USING (obs_path) JOIN ({_SOLUTIONS}) USING (run_id)
+WHERE exit_code = 0 AND config IN ({CONFIGS})
+"""
+
 PROCESS_RESUME = f"""
 SELECT obs_path, config, count(*) AS jobs,
     CASE WHEN run_id IS NULL THEN 'unrecorded' WHEN exit_code = 0 THEN 'ok' ELSE 'failed' END AS status,
@@ -109,3 +115,16 @@ FROM (
 )
 WHERE median_seconds > 0 AND run_seconds > 3 * median_seconds
 """
+
+WASTED_SOLVER_TIME = """
+SELECT batch_id, config, count(*) AS attempts,
+    coalesce(sum(run_seconds) FILTER (exit_code = 0 AND turn = 1), 0) AS useful_seconds,
+    coalesce(sum(run_seconds) FILTER (exit_code = 0 AND turn > 1), 0) AS repeated_seconds,
+    coalesce(sum(run_seconds) FILTER (exit_code IS DISTINCT FROM 0), 0) AS failed_seconds,
+    (repeated_seconds + failed_seconds) / nullif(sum(run_seconds), 0) AS wasted_share
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_path, config, exit_code ORDER BY started_at, run_id) AS turn
+    FROM solver_runs
+)
+GROUP BY batch_id, config
+"""

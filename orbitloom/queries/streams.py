@@ -2,57 +2,60 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitloom.sources.datasets import read_table, read_tables
+from orbitloom.sources.catalog import stored_in
+from orbitloom.sources.datasets import read_tables
 from orbitloom.sources.scratch import scratch_folder
 from orbitloom.sources.warehouse import Warehouse
 from orbitloom.streaming.alerts import DisplacementAlerts
 from orbitloom.streaming.intake import IngestStream, JobQueue, PositionStream
+from orbitloom.streaming.job import StreamJob
 from orbitloom.streaming.monitors import HourlyQuality, LatestPositions, SolverHealth, TrackingSessions
 from orbitloom.streaming.replay import replay
 
 
+def _replayed(job_class: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = job_class(scratch_folder(spark, "stream"), *read_tables(spark, data_dir, *job_class.static))
+    return replay(job, *read_tables(spark, data_dir, *job_class.streamed))
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the plain deliveries as they arrive; return the rows added to the catalog."""
     catalog, files = read_tables(spark, data_dir, "gnss_files", "incoming_files")
     warehouse = Warehouse.scratch(spark, catalog)
-    before = warehouse.catalog.file_names()
-    replay(IngestStream(warehouse), files)
-    return warehouse.catalog.read_marked(warehouse.catalog.file_names() - before).where("is_new").drop("is_new")
+    before = warehouse.catalog.data_files()
+    return replay(IngestStream(warehouse), files).where(~stored_in(before))
 
 
 def stream_job_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release each job when the last of its five files is registered; return the queue."""
-    return replay(JobQueue(scratch_folder(spark, "job-queue")), read_table(spark, data_dir, "gnss_files"))
+    return _replayed(JobQueue, spark, data_dir)
 
 
 def stream_parse_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store positions as soon as their run is known to have succeeded; return the results table."""
-    job = PositionStream(scratch_folder(spark, "positions"))
-    return replay(job, *read_tables(spark, data_dir, "solver_lines", "solver_runs"))
+    return _replayed(PositionStream, spark, data_dir)
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly solution quality current for each network and profile; return the final table."""
-    positions, stations = read_tables(spark, data_dir, "stored_positions", "stations")
-    return replay(HourlyQuality(scratch_folder(spark, "hourly-quality"), stations), positions)
+    return _replayed(HourlyQuality, spark, data_dir)
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's most recent position under each profile; return the final table."""
-    return replay(LatestPositions(scratch_folder(spark, "latest")), read_table(spark, data_dir, "stored_positions"))
+    return _replayed(LatestPositions, spark, data_dir)
 
 
 def stream_tracking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group incoming positions into unbroken sessions; return the final table."""
-    return replay(TrackingSessions(scratch_folder(spark, "sessions")), read_table(spark, data_dir, "stored_positions"))
+    return _replayed(TrackingSessions, spark, data_dir)
 
 
 def stream_displacement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a station stays away from its known place; return the final table."""
-    positions, stations = read_tables(spark, data_dir, "stored_positions", "stations")
-    return replay(DisplacementAlerts(scratch_folder(spark, "alerts"), stations), positions)
+    return _replayed(DisplacementAlerts, spark, data_dir)
 
 
 def stream_solver_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch failures and solver time per worker over a sliding hour; return the final table."""
-    return replay(SolverHealth(scratch_folder(spark, "solver-health")), read_table(spark, data_dir, "solver_runs"))
+    return _replayed(SolverHealth, spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 
 BINARY = BinaryType()
 BOOLEAN = BooleanType()
+DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
@@ -69,12 +71,17 @@ SOLVER_RUNS = schema_of(
     console=STRING,
 )
 SOLVER_LINES = schema_of(run_id=LONG, line_no=LONG, line=STRING)
-REJECTED_LINES = schema_of(SOLVER_LINES, tokens=INT, reason=STRING)
 POSITIONS = schema_of(name=STRING, timestamp=LONG, **dict.fromkeys(SOLUTION_VALUES, DOUBLE))
 STATIONS = schema_of(
     station=STRING, network=STRING, receiver=STRING, latitude=DOUBLE, longitude=DOUBLE, height=DOUBLE
 )
 
+REJECTED_FILES = schema_of(origin=STRING, delivery_id=LONG, source_path=STRING, reason=STRING, data=BINARY)
+REJECTED_LINES = schema_of(SOLVER_LINES, tokens=INT, reason=STRING)
+REJECTED_OUTPUT = schema_of(name=STRING, line=STRING, tokens=INT, reason=STRING)
+TIMINGS = schema_of(job=STRING, step=LONG, stage=STRING, seconds=DOUBLE)
+
+# The tables of a dataset, by name.
 TABLES = {
     "gnss_files": CATALOG,
     "incoming_files": INCOMING_FILES,

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.functions.names import ARCHIVE_SUFFIX, unpacked_name
+from orbitloom.schemas import BINARY, BOOLEAN, LONG, STRING, schema_of
+
+UNPACKED = schema_of(archive_id=LONG, source_path=STRING, name=STRING, codec=STRING, readable=BOOLEAN, data=BINARY)
 
 COMPRESS_MAGIC = b"\x1f\x9d"
 GZIP_MAGIC = b"\x1f\x8b"
@@ -79,10 +82,8 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             data.append(packed if unpacked is None else unpacked)
             gathered += len(data[-1] or b"")
             if gathered >= _BATCH_BYTES or done == batch.num_rows:
-                rows = labels.slice(done - len(data), len(data))
-                yield rows.append_column("readable", pa.array(readable)).append_column(
-                    "data", pa.array(data, pa.binary())
-                )
+                rows = labels.slice(done - len(data), len(data)).append_column("readable", pa.array(readable))
+                yield rows.append_column("data", pa.array(data, pa.binary()))
                 readable, data, gathered = [], [], 0
 
 
@@ -97,7 +98,4 @@ def unpack(archives: DataFrame, suffixes: Sequence[str] = (ARCHIVE_SUFFIX,)) ->
     name = unpacked_name("source_path", suffixes)
     labelled = archives.select("archive_id", "source_path", name.alias("name"), codec.alias("codec"), "packed")
     # Decoding costs far more than moving the packed bytes, so it pays to even them out first.
-    return labelled.hint("rebalance", "archive_id").mapInArrow(
-        _unpack_batches,
-        "archive_id BIGINT, source_path STRING, name STRING, codec STRING, readable BOOLEAN, data BINARY",
-    )
+    return labelled.hint("rebalance", "archive_id").mapInArrow(_unpack_batches, UNPACKED)

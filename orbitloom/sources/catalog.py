@@ -1,9 +1,8 @@
 """The file catalog as a Spark SQL table, as delimited text and as a compacted, bucketed table."""
 
 from collections.abc import Iterable
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitloom.schemas import CATALOG, FILE_IDENTITY
@@ -38,39 +37,46 @@ class Catalog:
         """Add rows in one write."""
         rows.select(CATALOG.names).write.insertInto(self.table)
 
-    def file_names(self) -> set[str]:
-        """The table's data files. Appends only add files, so two listings show what came in between."""
-        return {unquote(uri.rpartition("/")[2]) for uri in self.read().inputFiles()}
+    def data_files(self) -> set[str]:
+        """The names of the table's own files. Appends only add files, so two listings show what came between."""
+        return {uri.rpartition("/")[2] for uri in self.read().inputFiles()}
 
-    def read_marked(self, new_files: Iterable[str]) -> DataFrame:
-        """All rows, with `is_new` true for those stored in the given data files."""
-        return self.read().withColumn("is_new", F.col("_metadata.file_name").isin(sorted(new_files)))
+
+def stored_in(data_files: Iterable[str]) -> Column:
+    """Whether a row of `Catalog.read` lies in one of the given `Catalog.data_files`."""
+    return F.col("_metadata.file_name").isin(sorted(data_files))
 
 
 def write_text(catalog: DataFrame, folder: str, quarantine: str) -> None:
     """Write a catalog as comma-delimited text; rows that the form can't hold go to `quarantine` as Parquet."""
-    unfit = F.exists(
-        F.array("name", "type", "path"), lambda text: text.rlike(f"[{FIELD_SEPARATOR}\r\n]") | (text == NULL_MARKER)
-    ).eqNullSafe(True)
-    line = F.concat_ws(FIELD_SEPARATOR, *(F.nvl(F.col(name).cast("string"), F.lit(NULL_MARKER)) for name in CATALOG.names))
+
+    def breaks_form(text: Column) -> Column:
+        return text.rlike(f"[{FIELD_SEPARATOR}\r\n]") | (text == NULL_MARKER)
+
+    unfit = F.exists(F.array("name", "type", "path"), breaks_form).eqNullSafe(True)
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_MARKER)) for name in CATALOG.names)
     # Readers drop a byte order mark that opens a file, so a name that starts with one needs a spare there.
     opens_file = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1) == 0
     spare_mark = F.when(opens_file & F.col("name").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    catalog.where(~unfit).select(F.concat_ws("", spare_mark, line)).write.text(folder)
+    line = F.concat_ws("", spare_mark, F.concat_ws(FIELD_SEPARATOR, *fields))
+    catalog.where(~unfit).select(line).write.text(folder)
     catalog.where(unfit).withColumn("reason", F.lit("not_delimitable")).write.parquet(quarantine)
 
 
 def read_text(spark: SparkSession, folder: str) -> DataFrame:
     """Read the text form with the catalog's schema. As in Hive, absent fields and malformed times are null."""
-    texts = (F.nullif(F.get("fields", place), F.lit(NULL_MARKER)) for place in range(len(CATALOG)))
-    typed = (text.try_cast(field.dataType).alias(field.name) for text, field in zip(texts, CATALOG))
+    typed = (
+        F.nullif(F.get("fields", place), F.lit(NULL_MARKER)).try_cast(field.dataType).alias(field.name)
+        for place, field in enumerate(CATALOG)
+    )
     return spark.read.text(folder).select(F.split("value", FIELD_SEPARATOR).alias("fields")).select(*typed)
 
 
 def compact(catalog: DataFrame, table: str, location: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Write one row per file, with its smallest path and its `copies`, as a new bucketed ORC table.
 
-    Returns that table. Buckets go by `time_start`, on which product files are joined.
+    Returns that table. Buckets go by `time_start`, on which product files are joined. Every task writes
+    its own part of each bucket, so few buckets don't mean few tasks.
     """
     copies = F.sum("copies") if "copies" in catalog.columns else F.count("*")
     files = catalog.groupBy(FILE_IDENTITY).agg(F.min("path").alias("path"), copies.alias("copies"))

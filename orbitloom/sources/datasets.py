@@ -1,14 +1,39 @@
 """A dataset is a folder with one Parquet file or folder, `<table>.parquet`, for each table of the archive."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orbitloom.schemas import TABLES
+from orbitloom.sources.folders import Folder
+
+# Tables of text pack so tightly that a few megabytes, which Spark reads in one task, take seconds to parse.
+_TEXT_TABLES = ("incoming_files", "solver_lines")
+_MIN_BYTES_TO_SPREAD = 1 << 20
+_MAX_BYTES_TO_SPREAD = 128 << 20
+
+DEFAULT_BATCH_BYTES = 64 << 30
+
+
+def _location(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a dataset, with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    """One table of a dataset, with its declared schema.
+
+    A table of text that is too small to be split among the cores is dealt out to them. Larger ones
+    are never shuffled here.
+    """
+    location, cores = _location(data_dir, table), spark.sparkContext.defaultParallelism
+    rows = spark.read.schema(TABLES[table]).parquet(location)
+    few_files = table in _TEXT_TABLES and len(rows.inputFiles()) < cores
+    if few_files and _MIN_BYTES_TO_SPREAD < Folder(spark, location).size() < _MAX_BYTES_TO_SPREAD:
+        return rows.repartition(cores)
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -16,6 +41,18 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def watch_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """A table as a stream of the files that appear in its folder, in batches of about `batch_bytes` at most."""
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(_location(data_dir, table), recursiveFileLookup=True)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A table of a few rows that the application has at hand, such as settings."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)

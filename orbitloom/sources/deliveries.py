@@ -1,12 +1,15 @@
 """Files waiting for ingest, from tables or straight from storage."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orbitloom.functions.names import ARCHIVE_SUFFIX, base_name, unpacked_name
+from orbitloom.functions.times import DAY, period_of
 from orbitloom.schemas import INCOMING_ARCHIVES
+from orbitloom.sources.archives import unpack
 from orbitloom.sources.files import read_files
 
 
@@ -19,12 +22,30 @@ class Deliveries:
     suffixes: Sequence[str] = (ARCHIVE_SUFFIX,)
 
     @classmethod
-    def from_paths(cls, spark: SparkSession, paths: Sequence[str]) -> "Deliveries":
-        """Real files, glob patterns or folders. Those ending in `.Z` or `.gz` are archives."""
+    def from_whole_files(cls, whole_files: DataFrame) -> "Deliveries":
+        """The rows of `read_files` or `watch_files`. Those ending in `.Z` or `.gz` are archives."""
         suffixes = (ARCHIVE_SUFFIX, ".gz")
-        found = read_files(spark, paths).selectExpr(
+        found = whole_files.selectExpr(
             "xxhash64(path) AS delivery_id", "path AS source_path", "modificationTime AS arrived_at", "content"
         )
         is_plain = unpacked_name("source_path", suffixes) == base_name("source_path")
         files = found.where(is_plain).withColumn("content", found.content.cast("string"))
         return cls(files, found.where(~is_plain).toDF(*INCOMING_ARCHIVES.names), suffixes)
+
+    @classmethod
+    def from_paths(cls, spark: SparkSession, paths: Sequence[str]) -> "Deliveries":
+        """Real files, glob patterns or folders."""
+        return cls.from_whole_files(read_files(spark, paths))
+
+    def unpacked(self) -> DataFrame | None:
+        """The archives as `archives.unpack` gives them; None if there is no table of archives."""
+        return None if self.archives is None else unpack(self.archives, self.suffixes)
+
+
+def by_arrival_day(files: DataFrame) -> Iterator[tuple[int, Deliveries]]:
+    """Each day on which plain files arrived, counted from 1970-01-01 and oldest first, with those files."""
+    days = files.agg(F.collect_set(period_of(F.unix_seconds("arrived_at"), DAY))).first()[0]
+    for day in sorted(days):
+        # A plain range, unlike a comparison of days, reaches the scan and skips the other days' row groups.
+        start, end = (F.timestamp_seconds(F.lit(number * DAY)) for number in (day, day + 1))
+        yield day, Deliveries(files.where((files.arrived_at >= start) & (files.arrived_at < end)))

@@ -1,5 +1,7 @@
 """Whole files on shared storage as rows, and rows as whole files. The bytes stay on the executors."""
 
+import errno
+import logging
 import posixpath
 import re
 import shutil
@@ -14,18 +16,48 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitloom.functions.names import OUTPUT_SUFFIX, result_name_of_output
+from orbitloom.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
+from orbitloom.sources.datasets import DEFAULT_BATCH_BYTES, empty_table
 from orbitloom.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 # The longest file name that HDFS and POSIX file systems take.
 MAX_NAME_BYTES = 255
 
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The columns of Spark's `binaryFile` source.
+_WHOLE_FILES = schema_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`path`, `modificationTime` and the binary `content` of files, glob patterns and whole folder trees."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    """`path`, `modificationTime` and the binary `content` of files, glob patterns and whole folder trees.
+
+    A path that names nothing is logged and left out. Spark also leaves out empty and hidden files.
+    """
+    found = [path for path in paths if Folder(spark, path).matches_anything()]
+    for path in sorted(set(paths) - set(found)):
+        log.warning("no file matches %s", path)
+    if not found:
+        return empty_table(spark, _WHOLE_FILES)
+    return spark.read.load(found, "binaryFile", recursiveFileLookup=True)
+
+
+def watch_files(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """The files that appear in a folder tree, as a stream with the columns of `read_files`."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.load(folder, "binaryFile", _WHOLE_FILES, **options)
+
+
+def read_solver_output(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each `line` of the `.pos` files at or below some paths, with the result `name` that its file stands for."""
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{OUTPUT_SUFFIX}")
+    # Spark gives the name percent-encoded, but leaves a plus sign as it is.
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return lines.select(result_name_of_output(file_name).alias("name"), F.col("value").alias("line"))
 
 
 def is_storable(file_name: Column) -> Column:
@@ -35,7 +67,10 @@ def is_storable(file_name: Column) -> Column:
 
 def _open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop location."""
-    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups(default="")
+    parts = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL)
+    if not parts:
+        raise ValueError(f"{uri!r} is no absolute location")
+    scheme, host, path = parts.groups(default="")
     if scheme == "file":
         return fs.LocalFileSystem(), path
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
@@ -44,6 +79,8 @@ def _open_location(uri: str) -> tuple[fs.FileSystem, str]:
 def fetch(uri: str, target: Path) -> None:
     """Inside a task: copy a file from shared storage to the worker."""
     system, path = _open_location(uri)
+    if not system.get_file_info(path).is_file:
+        raise FileNotFoundError(errno.ENOENT, "no such file", uri)
     with system.open_input_stream(path, compression=None) as source, target.open("wb") as copy:
         shutil.copyfileobj(source, copy)
 
@@ -52,7 +89,7 @@ def _write_batches(folder_uri: str, drafts_uri: str, batches: Iterator[pa.Record
     system, folder = _open_location(folder_uri)
     draft = f"{_open_location(drafts_uri)[1]}/{uuid.uuid4().hex}"
     for batch in batches:
-        for name, data in zip(batch["file_name"].to_pylist(), batch["data"]):
+        for name, data in zip(batch["file_name"].to_pylist(), batch["data"], strict=True):
             target = f"{folder}/{name}"
             if system.get_file_info(target).is_file:
                 continue

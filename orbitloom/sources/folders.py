@@ -34,8 +34,17 @@ class Folder:
         return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether anything is stored at the location."""
         return self._system.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether the location, read as a glob pattern, names any file or folder."""
+        return bool(self._system.globStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes stored at and below the location."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self) -> "Folder":
         """Make the folder and its parents, if they aren't there."""
         self._system.mkdirs(self._path)
@@ -43,8 +52,9 @@ class Folder:
 
     def numbered(self, key: str) -> list[int]:
         """The numbers of the subfolders named like `key=7`, in rising order."""
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path)) if self.exists() else ()
-        return sorted(int(name.removeprefix(f"{key}=")) for name in names if name.startswith(f"{key}="))
+        entries = self._system.listStatus(self._path) if self.exists() else ()
+        names = (entry.getPath().getName().partition("=") for entry in entries)
+        return sorted(int(number) for label, _, number in names if label == key)
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, refusing to touch a target that exists."""

@@ -1,37 +1,36 @@
 """The results table: positions in ORC, partitioned by day."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitloom.functions.sql import quoted
 from orbitloom.functions.times import DAY, period_of
-from orbitloom.operators.skew import lookup
 from orbitloom.schemas import INT, POSITIONS, schema_of
 from orbitloom.sources.folders import Folder
-from orbitloom.sources.scratch import materialise
 from orbitloom.sources.tables import VersionedTable
 
+_STORED = schema_of(POSITIONS, revision=INT)
 _FOLDER_PROPERTY = "orbitloom.folder"
 _VERSION_PROPERTY = "orbitloom.version"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Results:
     """Positions in a `VersionedTable`, and an external SQL table that points at its current partitions.
 
     Besides the 15 position columns, the SQL table has `revision`, the number of the write that added a
-    row, and the partition column `day`, counted from 1970-01-01.
+    row, and the partition column `day`, counted from 1970-01-01. Opening the results creates that table if
+    it is absent, and brings it up to date if a job stopped before doing so.
     """
 
     def __init__(self, table: str, folder: Folder):
         self.spark = folder.spark
         self.table = table
-        self.files = VersionedTable(folder, schema_of(POSITIONS, revision=INT), period_of("timestamp", DAY), "orc")
-        location = _quoted(folder.create().uri)
+        self.files = VersionedTable(folder, _STORED, period_of("timestamp", DAY), "orc")
+        location = quoted(folder.create().uri)
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({self.files.schema.toDDL()}, day INT)
+            f"""CREATE TABLE IF NOT EXISTS {table} ({_STORED.toDDL()}, day INT)
             USING orc PARTITIONED BY (day) LOCATION {location} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {location})"""
         )
         if self._properties().get(_FOLDER_PROPERTY) != folder.uri:
@@ -41,20 +40,24 @@ class Results:
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect())
 
+    def _alter(self, clause: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table} {clause}")
+
     def _publish(self) -> None:
-        """Point the SQL table at the latest version. This moves no data, and can be repeated after a stop."""
+        """Point the SQL table at the latest version. Each day is at all times either wholly old or wholly new."""
         shown, latest = int(self._properties().get(_VERSION_PROPERTY, -1)), self.files.version()
         if shown == latest:
             return
-        current = self.files.partitions(latest)
-        changed = {day for day, _ in self.files.partitions(shown).items() ^ current.items()}
-        if changed:
-            stale = ", ".join(f"PARTITION (day = {day})" for day in changed)
-            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {stale}")
-        if added := changed & current.keys():
-            fresh = " ".join(f"PARTITION (day = {day}) LOCATION {_quoted(current[day])}" for day in added)
-            self.spark.sql(f"ALTER TABLE {self.table} ADD {fresh}")
-        self.spark.sql(f"ALTER TABLE {self.table} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{latest}')")
+        before, after = self.files.partitions(shown), self.files.partitions(latest)
+        if added := after.keys() - before.keys():
+            partitions = (f"PARTITION (day = {day}) LOCATION {quoted(after[day])}" for day in added)
+            self._alter(f"ADD IF NOT EXISTS {' '.join(partitions)}")
+        for day in after.keys() & before.keys():
+            if after[day] != before[day]:
+                self._alter(f"PARTITION (day = {day}) SET LOCATION {quoted(after[day])}")
+        if gone := before.keys() - after.keys():
+            self._alter(f"DROP IF EXISTS {', '.join(f'PARTITION (day = {day})' for day in gone)}")
+        self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{latest}')")
 
     def read(self) -> DataFrame:
         """The stored positions."""
@@ -64,20 +67,14 @@ class Results:
         """The stored positions, with `is_new` true for those that a given write added."""
         return self.spark.table(self.table).selectExpr(*POSITIONS.names, f"revision = {revision} AS is_new")
 
-    def replace(self, positions: DataFrame) -> None:
-        """Replace all positions. The old ones stay readable until the new ones are completely written."""
-        self.files.write(positions.withColumn("revision", F.lit(self.files.version() + 1)))
-        self._publish()
-
-    def merge(self, positions: DataFrame) -> int:
-        """Add positions in place of all stored ones of the same name and second, and return their revision.
+    def replace(self, positions: DataFrame, days: Iterable[int] | None = None, kept: DataFrame | None = None) -> int:
+        """Replace all positions, or those of some `days`, and return the new ones' revision.
 
-        Only the days that the new positions touch are read and written.
+        `kept` are stored rows of those days that stay. The old rows are shown until the new ones are
+        completely written.
         """
-        revision, key = self.files.version() + 1, ["name", "timestamp"]
-        new = materialise(positions.select(*POSITIONS.names, F.lit(revision).alias("revision")))
-        days = self.files.partitions_of(new)
-        kept = lookup(self.files.read(days), new.select(key).distinct(), key, "left_anti")
-        self.files.write(kept.unionByName(new), replacing=days)
+        revision = self.files.version() + 1
+        rows = positions.select(*POSITIONS.names, F.lit(revision).alias("revision"))
+        self.files.write(rows if kept is None else rows.unionByName(kept), days)
         self._publish()
         return revision

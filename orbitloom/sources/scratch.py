@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
-import re
 import tempfile
 import uuid
 
@@ -8,33 +7,49 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitloom.sources.folders import Folder
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-def _checkpoint_root(spark: SparkSession) -> str:
-    """The application's folder below `spark.checkpoint.dir`.
 
-    Where the setting is missing, a single machine uses a temporary folder, and a cluster uses its SQL
-    warehouse, which every executor can reach.
-    """
+def _shared_root(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder. Only a session on a single machine can do without the setting."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root is None and re.fullmatch(r"local(\[.*\])?", context.master):
-            root = tempfile.mkdtemp(prefix="orbitloom-")
-        context.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
-    return context.getCheckpointDir()
+    if location := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return Folder(spark, location)
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orbitloom-"))
+    return Folder(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A shared folder that nothing has used yet."""
-    return Folder(spark, _checkpoint_root(spark)) / f"{label}-{uuid.uuid4().hex}"
+    return _shared_root(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialise(frame: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and return that table.
+class Steps(Folder):
+    """A newly made folder for intermediate tables. It goes on `release`, or else when the application ends."""
 
-    Besides cutting the lineage, this tells Spark the true size of the rows, so a later join
-    broadcasts them only if they are in fact below `spark.sql.autoBroadcastJoinThreshold`.
-    """
-    location = scratch_folder(frame.sparkSession, "step").location
-    frame.write.parquet(location)
-    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark, "steps").location)
+        self.create()
+        self._system.deleteOnExit(self._path)
+
+    def materialise(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once into a table here, and return that table.
+
+        Besides cutting the lineage, this tells Spark the true size of the rows, so a later join
+        broadcasts them only if they are in fact below `spark.sql.autoBroadcastJoinThreshold`.
+        """
+        location = (self / uuid.uuid4().hex).location
+        rows.write.parquet(location)
+        return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+    def release(self) -> None:
+        """Remove this folder, once nothing will read its tables any more."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table that lasts as long as the application. See `Steps.materialise`."""
+    return Steps(rows.sparkSession).materialise(rows)

@@ -4,7 +4,7 @@ Both write into a hidden folder and publish it with one rename, and both skip a
 been published before. They expect one writer at a time, on storage that renames folders atomically.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,41 +14,39 @@ from orbitloom.schemas import LONG, schema_of
 from orbitloom.sources.datasets import empty_table
 from orbitloom.sources.folders import Folder
 
+_VERSION_NOTE = "_version.json"
+
 
 class BatchTable:
     """A table that only grows, by one subfolder `batch=N` at a time. Any Spark reader can read its folder."""
 
     def __init__(
-        self, folder: Folder, schema: StructType, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self, folder: Folder, schema: StructType, file_format: str = "parquet", partition_by: str | None = None
     ):
         self.folder = folder
         self.schema = schema
         self.file_format = file_format
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
 
     def batches(self) -> list[int]:
         """The numbers of the published batches."""
         return self.folder.numbered("batch")
 
-    def partitions(self, batch: int) -> list[int]:
-        """The values that an integer partition column has in one batch."""
-        return (self.folder / f"batch={batch}").numbered(self.partition_by[0])
-
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows as the given batch, unless it is there already; without a number, as the next batch."""
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
         if not (self.folder / f"batch={batch}").exists():
             with self.folder.publishing(f"batch={batch}") as draft:
-                writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
-                writer.format(self.file_format).save(draft.location)
+                writer = rows.select(self.schema.names).write
+                writer.save(draft.location, self.file_format, partitionBy=self.partition_by)
 
     def read_with_batch(self) -> DataFrame:
         """All rows, with the number of their `batch`."""
         schema = schema_of(self.schema, batch=LONG)
         if not self.folder.exists():
             return empty_table(self.folder.spark, schema)
-        return self.folder.spark.read.schema(schema).format(self.file_format).load(self.folder.location)
+        return self.folder.spark.read.load(self.folder.location, self.file_format, schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches numbered below `before`."""
@@ -67,8 +65,6 @@ class VersionedTable:
     to be listed. Without it, the table is one partition.
     """
 
-    _NOTE = "_version.json"
-
     def __init__(
         self, folder: Folder, schema: StructType, partition: Column | None = None, file_format: str = "parquet"
     ):
@@ -76,6 +72,7 @@ class VersionedTable:
         self.schema = schema
         self.partition = F.lit(0) if partition is None else partition
         self.file_format = file_format
+        self._is_partitioned = partition is not None
         self._seen = max(folder.numbered("version"), default=-1)
 
     def version(self) -> int:
@@ -85,9 +82,10 @@ class VersionedTable:
         return self._seen
 
     def _note(self, version: int) -> dict:
+        """The last streaming `batch` that a version includes, and `holders`: pairs of partition and version."""
         if version < 0:
             return {"batch": -1, "holders": []}
-        return (self.folder / f"version={version}").read_json(self._NOTE)
+        return (self.folder / f"version={version}").read_json(_VERSION_NOTE)
 
     def partitions(self, version: int | None = None) -> dict[int, str]:
         """The location of each partition, as of a version or else now."""
@@ -104,8 +102,7 @@ class VersionedTable:
         wanted = current.keys() if partitions is None else current.keys() & set(partitions)
         if not wanted:
             return empty_table(self.folder.spark, self.schema)
-        reader = self.folder.spark.read.schema(self.schema).format(self.file_format)
-        return reader.load([current[part] for part in wanted])
+        return self.folder.spark.read.load([current[part] for part in wanted], self.file_format, self.schema)
 
     def write(self, rows: DataFrame, replacing: Iterable[int] | None = None, batch: int | None = None) -> None:
         """Replace the partitions `replacing`, or else the whole table, with `rows`, all in one step.
@@ -116,14 +113,16 @@ class VersionedTable:
         note = self._note(version - 1)
         if batch is not None and batch <= note["batch"]:
             return
-        holders = {} if replacing is None else dict(note["holders"])
-        for part in replacing or ():
-            holders.pop(part, None)
+        replaced = set(dict(note["holders"]) if replacing is None else replacing)
+        kept = {part: holder for part, holder in note["holders"] if part not in replaced}
+        parted = rows.select(self.schema.names).withColumn("part", self.partition)
+        if self._is_partitioned:
+            # This gathers each partition's rows into few files, and splits a large one among many tasks.
+            parted = parted.hint("rebalance", "part")
         with self.folder.publishing(f"version={version}") as draft:
-            parted = rows.select(self.schema.names).withColumn("part", self.partition).hint("rebalance", "part")
-            parted.write.partitionBy("part").format(self.file_format).save(draft.location)
+            parted.write.save(draft.location, self.file_format, partitionBy="part")
             written = dict.fromkeys(draft.numbered("part"), version)
-            if stray := written.keys() & holders.keys():
+            if stray := written.keys() & kept.keys():
                 raise ValueError(f"rows fall into partitions that are not being replaced: {sorted(stray)}")
-            batch = note["batch"] if batch is None else batch
-            draft.write_json(self._NOTE, {"batch": batch, "holders": sorted((holders | written).items())})
+            last_batch = note["batch"] if batch is None else batch
+            draft.write_json(_VERSION_NOTE, {"batch": last_batch, "holders": sorted((kept | written).items())})

@@ -7,16 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitloom.functions.names import CATALOG_ROOT
-from orbitloom.schemas import BINARY, DOUBLE, LONG, STRING, schema_of
+from orbitloom.schemas import REJECTED_FILES, REJECTED_OUTPUT, TIMINGS
 from orbitloom.sources.catalog import Catalog
 from orbitloom.sources.folders import Folder
 from orbitloom.sources.results import Results
 from orbitloom.sources.scratch import scratch_folder
 from orbitloom.sources.tables import BatchTable
 
-REJECTED_FILES = schema_of(origin=STRING, delivery_id=LONG, source_path=STRING, reason=STRING, data=BINARY)
-TIMINGS = schema_of(job=STRING, step=LONG, stage=STRING, seconds=DOUBLE)
-
 
 class Warehouse:
     """The landing folder, the SQL tables `gnss_files` and `results`, and the jobs' side outputs.
@@ -30,8 +27,9 @@ class Warehouse:
         self.database = database
         self.folder = Folder(spark, root)
         self.landing = self.folder / "landing"
-        self.path_root = path_root or f"{self.landing.uri}/"
+        self.path_root = f"{(path_root or self.landing.uri).rstrip('/')}/"
         self.rejected_files = BatchTable(self.folder / "rejected_files", REJECTED_FILES)
+        self.rejected_lines = BatchTable(self.folder / "rejected_lines", REJECTED_OUTPUT)
         self.timings = BatchTable(self.folder / "timings", TIMINGS)
 
     @classmethod
@@ -53,12 +51,20 @@ class Warehouse:
 
     @cached_property
     def catalog(self) -> Catalog:
+        """The table `gnss_files`."""
         return Catalog(self.table_name("gnss_files"), self.folder / "gnss_files")
 
     @cached_property
     def results(self) -> Results:
+        """The table `results`."""
         return Results(self.table_name("results"), self.folder / "results")
 
+    def store(self, rows: DataFrame, table: str) -> DataFrame:
+        """Write rows as a new Parquet table of this warehouse, and return that table."""
+        name = self.table_name(table)
+        rows.write.saveAsTable(name, format="parquet", path=(self.folder / table).uri)
+        return self.spark.table(name)
+
     def locate(self, path: str) -> Column:
         """From a column of catalog paths, the full locations from which a worker can fetch the files."""
         below_root = F.substr(path, F.lit(len(self.path_root) + 1))

@@ -4,8 +4,8 @@ A station's *reading* at a second is its smallest horizontal offset there. Far r
 between them form a *stretch*, which is known by its `anchor`: the time of the last calm reading before
 it. A long enough stretch is an alert.
 
-A late fix can split any stretch, so all readings are kept. A batch recomputes the stretches of the weeks
-that it touches, day by day, and the alerts are then pieced together from those short summaries.
+A late fix can split any stretch, so all readings are kept. A batch recomputes the stretches of the days
+that it touches, and the alerts are then pieced together from those short summaries.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +23,7 @@ from orbitloom.streaming.job import StreamJob
 ALERT_OFFSET_M = 0.15
 ALERT_READINGS = 3
 
-_READINGS = schema_of(station=STRING, week=LONG, timestamp=LONG, horizontal=DOUBLE)
+_READINGS = schema_of(station=STRING, week=LONG, day=LONG, timestamp=LONG, horizontal=DOUBLE)
 _STRETCHES = schema_of(
     station=STRING,
     week=LONG,
@@ -38,37 +38,35 @@ _STRETCHES = schema_of(
 _ALERTS = schema_of(station=STRING, started_at=LONG, raised_at=LONG, ended_at=LONG, readings=LONG, peak_m=DOUBLE)
 
 
-def _smallest_per_second(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("station", "week", "timestamp").agg(F.min("horizontal").alias("horizontal"))
-
-
-def daily_stretches(readings: DataFrame) -> DataFrame:
+def _daily_stretches(readings: DataFrame) -> DataFrame:
     """The stretches within each station's days that are alerts, or that could become one across midnight.
 
-    A day's first stretch has no anchor yet. Its last is kept even if empty, to pass its anchor on.
+    A day's first stretch has no anchor yet. Its last is kept even if empty, to pass its anchor on. Those two
+    are `at_edge`. `opening` holds the times of a stretch's first few readings.
     """
-    day = Window.partitionBy("station", "week", "day")
-    calm_time = F.expr(f"if(horizontal > {ALERT_OFFSET_M}, NULL, timestamp)")
-    place = F.row_number().over(Window.partitionBy("station", "week", "day", "anchor").orderBy("timestamp"))
-    far = f"FILTER (WHERE horizontal > {ALERT_OFFSET_M})"
+    station_day = ["station", "week", "day"]
+    day = Window.partitionBy(station_day)
+    latest_calm = F.expr(f"max(if(horizontal > {ALERT_OFFSET_M}, NULL, timestamp))")
+    row_number = F.row_number().over(Window.partitionBy(*station_day, "anchor").orderBy("timestamp"))
     opening = (f"min(if(place = {place}, timestamp, NULL))" for place in range(1, ALERT_READINGS + 1))
     return (
-        _smallest_per_second(readings)
-        .withColumn("day", period_of("timestamp", DAY))
-        .withColumns({"anchor": F.max(calm_time).over(day.orderBy("timestamp")), "last_calm": F.max(calm_time).over(day)})
-        .withColumn("place", place - F.col("anchor").isNotNull().cast("int"))
-        .groupBy("station", "week", "day", "anchor", F.expr("anchor IS NULL OR anchor = last_calm").alias("at_edge"))
+        readings.groupBy(*station_day, "timestamp")
+        .agg(F.min("horizontal").alias("horizontal"))
+        .withColumns({"anchor": latest_calm.over(day.orderBy("timestamp")), "last_calm": latest_calm.over(day)})
+        # The calm reading that anchors a stretch gets place 0, and the far ones count from 1.
+        .withColumn("place", row_number - F.col("anchor").isNotNull().cast("int"))
+        .groupBy(*station_day, "anchor", F.expr("anchor IS NULL OR anchor = last_calm").alias("at_edge"))
         .agg(
             F.expr(f"array_compact(array({', '.join(opening)})) AS opening"),
-            F.expr(f"max(timestamp) {far} AS ended_at"),
-            F.expr(f"count(*) {far} AS readings"),
-            F.expr(f"max(horizontal) {far} AS peak_m"),
+            F.expr("max(timestamp) FILTER (WHERE place > 0) AS ended_at"),
+            F.expr("count_if(place > 0) AS readings"),
+            F.expr("max(horizontal) FILTER (WHERE place > 0) AS peak_m"),
         )
         .where(f"at_edge OR readings >= {ALERT_READINGS}")
     )
 
 
-def alerts_from(stretches: DataFrame) -> DataFrame:
+def _alerts(stretches: DataFrame) -> DataFrame:
     """Join the stretches that meet at midnight, at most two per station and day, and keep the long ones."""
     earlier_days = Window.partitionBy("station").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     joined = (
@@ -92,6 +90,9 @@ def alerts_from(stretches: DataFrame) -> DataFrame:
 class DisplacementAlerts(StreamJob):
     """Keeps a table of alerts, finished or not, current with a stream of positions."""
 
+    streamed = ("stored_positions",)
+    static = ("stations",)
+
     def __init__(self, folder: Folder, stations: DataFrame):
         super().__init__(folder)
         self.stations = stations
@@ -100,15 +101,18 @@ class DisplacementAlerts(StreamJob):
         self.alerts = VersionedTable(folder / "alerts", _ALERTS)
 
     def prepare(self, positions: DataFrame) -> DataFrame:
-        located = offsets(positions.where(is_precise()), self.stations)
-        return located.withColumn("week", period_of("timestamp", WEEK)).select(_READINGS.names)
+        periods = {"week": period_of("timestamp", WEEK), "day": period_of("timestamp", DAY)}
+        return offsets(positions.where(is_precise()), self.stations).withColumns(periods).select(_READINGS.names)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.append(batch, batch_id)
-        if weeks := self.readings.partitions(batch_id):
-            touched = self.readings.read().where(F.col("week").isin(weeks))
-            self.stretches.write(daily_stretches(touched), weeks, batch_id)
-            self.alerts.write(alerts_from(self.stretches.read()), batch=batch_id)
+        readings = self.readings.read_with_batch()
+        weeks, days = readings.where(f"batch = {batch_id}").agg(F.collect_set("week"), F.collect_set("day")).first()
+        if days:
+            touched = F.col("week").isin(weeks) & F.col("day").isin(days)
+            kept = self.stretches.read(weeks).where(~touched)
+            self.stretches.write(kept.unionByName(_daily_stretches(readings.where(touched))), weeks, batch_id)
+            self.alerts.write(_alerts(self.stretches.read()), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

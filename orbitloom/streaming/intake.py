@@ -1,5 +1,7 @@
 """Ingest, planning and parsing as streams: each file, job and position is handled as soon as it can be."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from orbitloom.functions.solutions import is_data_line
@@ -12,23 +14,35 @@ from orbitloom.sources.tables import BatchTable, VersionedTable
 from orbitloom.sources.warehouse import Warehouse
 from orbitloom.streaming.job import StreamJob
 
+_RUN_ENDINGS = schema_of(run_id=LONG, name=STRING, config=STRING, exit_code=INT)
+_RUN_POSITIONS = schema_of(schema_of(run_id=LONG, line_no=LONG), POSITIONS)
+
 
 class IngestStream(StreamJob):
-    """Ingests a stream of plain deliveries. The catalog itself remembers which files have been seen."""
+    """Ingests deliveries as they arrive. The catalog itself remembers which files have been seen.
+
+    By default the stream has plain deliveries. For real files and archives, start the job on `watch_files`
+    and pass `Deliveries.from_whole_files` as `as_deliveries`.
+    """
 
-    def __init__(self, warehouse: Warehouse):
+    streamed = ("incoming_files",)
+
+    def __init__(self, warehouse: Warehouse, as_deliveries: Callable[[DataFrame], Deliveries] = Deliveries):
         super().__init__(warehouse.folder / "ingest_stream")
         self.warehouse = warehouse
+        self.as_deliveries = as_deliveries
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        ingest(self.warehouse, Deliveries(batch), batch=batch_id)
+        ingest(self.warehouse, self.as_deliveries(batch), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.catalog.read()
 
 
 class JobQueue(StreamJob):
-    """From a stream of catalog rows, queues each job once, in the batch that brings the last of its files."""
+    """Queues each job once, in the batch that registers the last of its files."""
+
+    streamed = ("gnss_files",)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -40,7 +54,7 @@ class JobQueue(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         known, file = self.registered.read(before=batch_id), ["type", "path"]
-        self.registered.append(batch.subtract(known.join(batch, file, "left_semi")), batch_id)
+        self.registered.append(batch.distinct().subtract(known), batch_id)
         added = self.registered.read_with_batch().where(f"batch = {batch_id}")
         released = matching.job_inputs_using(added, known)
         # Only a path that comes again, with another name or time, can bring up a job that is queued already.
@@ -53,17 +67,19 @@ class JobQueue(StreamJob):
 
 
 class PositionStream(StreamJob):
-    """From streams of solver lines and finished runs, appends the positions of the runs that succeeded.
+    """Appends the positions in the solver's lines once their run is known to have succeeded.
 
     A line whose run hasn't reported yet waits in a table, and leaves it as soon as the run does. A
     stream-to-stream join would instead keep every line for ever, as there is no bound on the wait.
     """
 
+    streamed = ("solver_lines", "solver_runs")
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.results = BatchTable(folder / "results", schema_of(schema_of(run_id=LONG, line_no=LONG), POSITIONS), "orc")
+        self.results = BatchTable(folder / "results", _RUN_POSITIONS, "orc")
         self.rejected = BatchTable(folder / "rejected_lines", REJECTED_LINES)
-        self.runs = BatchTable(folder / "runs", schema_of(run_id=LONG, name=STRING, config=STRING, exit_code=INT))
+        self.runs = BatchTable(folder / "runs", _RUN_ENDINGS)
         self.waiting = VersionedTable(folder / "waiting", SOLVER_LINES)
 
     def prepare(self, lines: DataFrame, runs: DataFrame) -> DataFrame:

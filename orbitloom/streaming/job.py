@@ -15,8 +15,15 @@ class StreamJob(ABC):
 
     After a stop, Spark hands the last batch over again with the same number, so `commit` must be safe
     to repeat from any point.
+
+    Attributes:
+        streamed: The tables that `start` takes as streams.
+        static: The tables that the constructor takes after the folder.
+        output_mode: Which rows of `prepare` make up a batch.
     """
 
+    streamed: tuple[str, ...] = ()
+    static: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, folder: Folder):

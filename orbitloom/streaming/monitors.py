@@ -26,7 +26,10 @@ _SERIES = ["station", "profile"]
 
 
 class HourlyQuality(SummaryJob):
-    """From a stream of positions: fixes, invalid rows, satellites and worst precision per network, profile and hour."""
+    """Fixes, invalid rows, satellites and worst precision for each network, profile and hour."""
+
+    streamed = ("stored_positions",)
+    static = ("stations",)
 
     def __init__(self, folder: Folder, stations: DataFrame):
         super().__init__(folder)
@@ -69,7 +72,9 @@ class HourlyQuality(SummaryJob):
 
 
 class SolverHealth(SummaryJob):
-    """From a stream of solver runs: attempts, failures and solver time per worker over a sliding hour."""
+    """Attempts, failures and solver time for each worker over a sliding hour."""
+
+    streamed = ("solver_runs",)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -88,15 +93,15 @@ class SolverHealth(SummaryJob):
         )
 
     def combine(self, summaries: DataFrame) -> DataFrame:
-        return (
-            summaries.groupBy("host", "window_start")
-            .agg(*(F.sum(name).alias(name) for name in ("attempts", "failures", "solver_seconds")))
-            .withColumn("unhealthy", F.expr(f"attempts >= {MIN_HEALTH_ATTEMPTS} AND failures * {UNHEALTHY_ONE_IN} >= attempts"))
-        )
+        sums = (F.sum(name).alias(name) for name in ("attempts", "failures", "solver_seconds"))
+        unhealthy = F.expr(f"attempts >= {MIN_HEALTH_ATTEMPTS} AND failures * {UNHEALTHY_ONE_IN} >= attempts")
+        return summaries.groupBy("host", "window_start").agg(*sums).withColumn("unhealthy", unhealthy)
 
 
 class TrackingSessions(SummaryJob):
-    """From a stream of positions: each station's and profile's unbroken sessions. A late fix can join two."""
+    """The unbroken sessions of each station and profile. A late fix can join two of them."""
+
+    streamed = ("stored_positions",)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -104,7 +109,8 @@ class TrackingSessions(SummaryJob):
             station=STRING, profile=STRING, session_start=LONG, session_end=LONG, fixes=LONG, min_satellites=DOUBLE
         )
         # A session is filed under the last week in which a fix could still extend it.
-        self.table = VersionedTable(folder / "sessions", schema, period_of(F.col("session_end") + MAX_SESSION_GAP_S, WEEK))
+        week = period_of(F.col("session_end") + MAX_SESSION_GAP_S, WEEK)
+        self.table = VersionedTable(folder / "sessions", schema, week)
 
     def prepare(self, positions: DataFrame) -> DataFrame:
         return fixes(positions).selectExpr(
@@ -122,11 +128,12 @@ class TrackingSessions(SummaryJob):
 
 
 class LatestPositions(StreamJob):
-    """From a stream of positions: the most recent fix of each station and profile, and how many there were.
+    """The most recent fix of each station and profile, and how many there were.
 
     This state doesn't grow with time, so it lives in Spark's state store, which passes on the rows that changed.
     """
 
+    streamed = ("stored_positions",)
     output_mode = "update"
 
     def __init__(self, folder: Folder):
@@ -146,6 +153,7 @@ class LatestPositions(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
+        """A repeated batch is written again, since reading it is what saves the state. Counts only grow."""
         newest = F.max_by(F.struct(self.table.schema.names), "fixes").alias("row")
         self.table.write(self.table.read().union(batch).groupBy(_SERIES).agg(newest).select("row.*"))
 

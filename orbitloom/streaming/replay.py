@@ -1,6 +1,7 @@
 """Feed stored tables through a streaming job, to fill its tables from history."""
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,11 +42,10 @@ def replay(job: StreamJob, *tables: DataFrame, batches_per_start: Sequence[int]
     stopped; each start goes on from the progress that the last one saved.
     """
     inboxes = [Inbox(table, sum(batches_per_start)) for table in tables]
-    parts = iter(range(sum(batches_per_start)))
-    for batches in batches_per_start:
+    for first, end in pairwise(accumulate(batches_per_start, initial=0)):
         query = job.start(*(inbox.stream() for inbox in inboxes))
         try:
-            for _, part in zip(range(batches), parts):
+            for part in range(first, end):
                 for inbox in inboxes:
                     inbox.release(part)
                 query.processAllAvailable()

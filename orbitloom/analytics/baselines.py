@@ -74,7 +74,7 @@ def station_subnetworks(
         raise ValueError(f"the radius must be at least {_SHORTEST_LINK_M} m")
     known = surveyed(stations).select("station", *_PLACE)
     linked = materialise(
-        stations_near(known, ["station"], known, radius_m, max_sites)
+        stations_near(known, ["station"], known, radius_m, max_sites, find_nearest=False)
         .groupBy("station", _clique(*_PLACE, radius_m).alias("source"))
         .agg(
             F.expr("sum(stations) - 1 AS neighbours"),

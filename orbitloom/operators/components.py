@@ -29,7 +29,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     found = lookup(rows, roots.withColumnRenamed("node", column), [column], "left")
-    return found.withColumn(column, F.coalesce("root", column)).drop("root")
+    return found.withColumn(column, F.coalesce("root", column)).select(rows.columns)
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

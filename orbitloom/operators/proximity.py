@@ -6,6 +6,7 @@ stations there. A crowded cube is not opened: if its stations all lie within the
 once, and it is halved further only where the radius cuts through it or the nearest station might be inside.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import product
@@ -82,35 +83,51 @@ def _against_boxes(probes: DataFrame, crowded: DataFrame, radius_m: float) -> Da
     )
 
 
-def _probes_of_halves(boxes: DataFrame, keys: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    """Probes for the eighths of each box that the radius cuts, or that may hold one of the two nearest sites."""
+def _probes_of_halves(boxes: DataFrame, keys: Sequence[str], carried: Sequence[str], find_nearest: bool) -> DataFrame:
+    """Probes for the eighths of each box that the radius cuts, or that may hold one of the two nearest sites.
+
+    Every box has two sites or more, so the far corner of any box is a `horizon` for the nearest two.
+    """
+    horizon = F.least("horizon", F.min("farthest").over(Window.partitionBy(*keys))) if find_nearest else F.lit(-1.0)
     return (
-        boxes.withColumn("nearest_at_most", F.min("farthest").over(Window.partitionBy(*keys)))
-        .where("NOT inside OR nearest <= nearest_at_most")
-        .select(*carried, F.col("inside").alias("counted"), _eight_cubes(f"2 * {index}" for index in _CUBE))
+        boxes.withColumn("horizon", horizon)
+        .where("NOT inside OR nearest <= horizon")
+        .select(*carried, "horizon", F.col("inside").alias("counted"), _eight_cubes(f"2 * {index}" for index in _CUBE))
     )
 
 
+def _against_sites(probes: DataFrame, sparse: DataFrame) -> DataFrame:
+    """Pair probes with the sites of their sparse cubes that are still to be counted, or may be among the nearest."""
+    apart = _length(f"site_{axis} - {axis}" for axis in _AXES)
+    return probes.join(sparse, _CUBE).where(f"NOT counted OR {apart} <= horizon")
+
+
 def stations_near(
-    places: DataFrame, keys: Sequence[str], stations: DataFrame, radius_m: float, max_sites: int = MAX_SITES_PER_CUBE
+    places: DataFrame,
+    keys: Sequence[str],
+    stations: DataFrame,
+    radius_m: float,
+    max_sites: int = MAX_SITES_PER_CUBE,
+    find_nearest: bool = True,
 ) -> DataFrame:
     """For places with unique `keys`, rows that together stand for each station within the radius once.
 
     Both inputs have `latitude` and `longitude`. A row has the place's columns, the number of `stations`
     that it stands for, which are all within the radius of each other too, and one `site` among them
-    (code, second_code, latitude, longitude) with its `distance_m`. A place's two nearest sites always get
-    a row, with `stations` 0 if another row has counted them.
+    (code, second_code, latitude, longitude) with its `distance_m`. With `find_nearest`, a place's two
+    nearest sites always get a row, with `stations` 0 if another row has counted them.
     """
     side_m = 2 * radius_m
     around = _eight_cubes(f"floor({axis} / {side_m} - 0.5)" for axis in _AXES)
-    probes = places.withColumns(cartesian(*_PLACE)).select("*", F.lit(False).alias("counted"), around)
+    start = {**cartesian(*_PLACE), "horizon": F.lit(math.inf), "counted": F.lit(False)}
+    probes = places.withColumns(start).select("*", around)
     sparse, crowded = _sparse_and_crowded(materialise(_sites(stations)), side_m, max_sites)
-    found = [probes.join(sparse, _CUBE)]
+    found = [_against_sites(probes, sparse)]
     while crowded is not None:
         boxes = materialise(_against_boxes(probes, crowded, radius_m))
-        probes, side_m = _probes_of_halves(boxes, keys, [*places.columns, *_AXES]), side_m / 2
+        probes, side_m = _probes_of_halves(boxes, keys, [*places.columns, *_AXES], find_nearest), side_m / 2
         sparse, crowded = _sparse_and_crowded(crowded, side_m, max_sites)
-        found += [boxes.where("inside AND NOT counted"), probes.join(sparse, _CUBE)]
+        found += [boxes.where("inside AND NOT counted"), _against_sites(probes, sparse)]
     rows = (part.selectExpr(*places.columns, "site", "if(counted, 0, stations) AS stations") for part in found)
     distance = distance_m(*_PLACE, "site.latitude", "site.longitude")
     return reduce(DataFrame.union, rows).withColumn("distance_m", distance).where(f"distance_m <= {radius_m}")

@@ -218,19 +218,21 @@ FROM compared
 WHERE len(problems) > 0
 """
 
-# Every readable range, with the time and line of its record and its slot below that.
+# Every readable range, with its record's time, whether that record is the first for the time, and its slot.
 RANGES = f"""
-SELECT delivery_id, time, record_no, slot,
+SELECT delivery_id, time, is_first_record, slot,
     if(shift = 0, line[:3], substr(record, 30 + 3 * slot, 3)) AS satellite,
     try_cast(substr(line, 4 - 3 * shift, 14) AS DOUBLE) AS range_m
 FROM (
     SELECT *, record_no + slot AS line_no
     FROM (
         SELECT delivery_id, time, shift, line AS record, line_no AS record_no,
+            line_no = min(line_no) OVER (PARTITION BY delivery_id, time) AS is_first_record,
             unnest(generate_series(1, try_cast(substr(line, 33 - 3 * shift, 3) AS INT))) AS slot
         FROM ({RECORDS})
-        WHERE kind = 'observation' AND length(line) >= 35 - 3 * shift
+        WHERE kind = 'observation'
     )
+    WHERE length(record) >= 35 - 3 * shift
 )
 JOIN ({LINES}) USING (delivery_id, line_no)
 WHERE length(line) >= 17 - 3 * shift AND isfinite(range_m)

@@ -10,42 +10,66 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orbitloom.schemas import TABLES
+from orbitloom.sources.datasets import local_table
 from orbitloom.sources.folders import Folder
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job halfway."""
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    """Put in place of a step to end a job just before that step."""
+    raise Stopped
+
+
 def given_dataset(name: str) -> str:
     """The folder of one of the generated datasets."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
-def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-
-
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of tuples, made without starting Python workers."""
-    return spark.createDataFrame(arrow_table(rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+    return local_table(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def write_rows(path: Path, rows: Iterable[Sequence], schema: StructType) -> None:
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(named, to_arrow_schema(schema)), path)
 
 
 def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a dataset with the given rows; the other tables are empty."""
+    assert tables.keys() <= TABLES.keys()
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table(tables.pop(name, ()), schema), folder / f"{name}.parquet")
-    assert not tables, "unknown tables"
+        write_rows(folder / f"{name}.parquet", tables.get(name, ()), schema)
     return str(folder)
 
 
+def read_rows(data_dir: str, table: str) -> list[tuple]:
+    """A table of a dataset, read without Spark."""
+    return rows_of(pq.read_table(f"{data_dir}/{table}.parquet"))
+
+
 def local_path(folder: Folder) -> Path:
     return Path(folder.uri.removeprefix("file:"))
 
 
+def files_in(folder: Folder) -> dict[str, bytes]:
+    """The content of every file at and below a folder, by relative path."""
+    root = local_path(folder)
+    return {str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL on a dataset."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
@@ -54,13 +78,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def _sort_key(row: Sequence) -> tuple:
-    """Exact values decide the order before floats do, so that rounding can't change it."""
+    """Exact values decide the order before floats do, so that tiny differences can't change it."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in floats]
 
 
 def _same(actual: object, expected: object, tolerance: float) -> bool:
@@ -73,16 +98,18 @@ def _same(actual: object, expected: object, tolerance: float) -> bool:
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance: float = 1e-7) -> None:
     """Compare rows in any order, repeats included."""
     found, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)
-    for row, other in zip(found, wanted):
-        assert len(row) == len(other) and all(_same(*pair, tolerance) for pair in zip(row, other)), f"{row} != {other}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted) :] or wanted[len(found) :])[:3]}"
+    for row, other in zip(found, wanted, strict=False):
+        assert all(_same(*pair, tolerance) for pair in zip(row, other, strict=True)), f"{row} != {other}"
+    assert len(found) == len(wanted), f"surplus {found[len(wanted) :][:3]}, missing {wanted[len(found) :][:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """Compare column names, types and rows with what DuckDB gives."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare column names, types and rows with what DuckDB gives, and return the number of rows."""
     expected = run_sql(sql, data_dir)
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    columns, expected_columns = actual.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    assert columns == expected_columns, f"{columns} != {expected_columns}"
     assert_rows(actual, rows_of(expected))
+    return expected.num_rows
 
 
 @contextmanager
@@ -95,10 +122,23 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """A query's physical plan; once the query has run, the one that adaptive execution arrived at."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def final_plan(rows: DataFrame) -> str:
-    """Run a query and return its physical plan after adaptive execution."""
+    """Run a query and return its physical plan."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of a query's last stage puts out, leaving out tasks without any."""
+    return [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]

@@ -172,11 +172,6 @@ def orbit_blocks(content: str) -> Column:
     return F.split(content, f"{_LINE_START}(?={_HEADS['orbit']})")
 
 
-def orbit_time(block: str) -> Column:
-    """The time of the orbit record with which a text starts; null if it starts otherwise."""
-    return F.expr(_printed_time(f"regexp_substr({block}, r'^{_HEADS['orbit']}')"))
-
-
 def orbit_states(block: str) -> Column:
     """The orbit lines of a text as (satellite, x_km, y_km, z_km, clock_us); an unknown clock error is null."""
     lines = rf"regexp_extract_all({block}, r'{_LINE_START}P.{{3}}(?: +{DECIMAL}){{4}}(?!\S)', 0)"

@@ -6,6 +6,7 @@ import logging
 import shlex
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,7 +57,10 @@ def _solver(spark: SparkSession, args: Arguments) -> Solver:
 
 
 def _run_options(args: Arguments) -> RunOptions:
-    return RunOptions(args.run_name, args.waves, args.jobs_per_task, _INPUT_CHOICES[args.inputs])
+    def inputs(files: DataFrame) -> DataFrame:
+        return _INPUT_CHOICES[args.inputs](matching.observed_since(files, args.since) if args.since else files)
+
+    return RunOptions(args.run_name, args.waves, args.jobs_per_task, inputs, merge=args.since is not None)
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
@@ -178,6 +182,7 @@ def _processing_options() -> argparse.ArgumentParser:
     options.add_argument("--waves", type=int, default=RunOptions.waves, help="parts that are stored one by one")
     options.add_argument("--jobs-per-task", type=int, default=RunOptions.jobs_per_task, help="most jobs in a task")
     options.add_argument("--inputs", choices=_INPUT_CHOICES, default="all", help="sets of inputs for an observation")
+    options.add_argument("--since", type=date.fromisoformat, help="solve from this day on, and keep other results")
     return options
 
 

@@ -6,6 +6,9 @@ attached only to spans that match. No two files meet unless they are in the resu
 need only counts never list the files at all.
 """
 
+import calendar
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +65,8 @@ def _span_key(role: str) -> list[str]:
 def _spans(entries: DataFrame, role: str) -> DataFrame:
     """The distinct spans of a role, each with its number of files and their salts, dealt into lots."""
     lot_count = f"least({SALTS}, ceil(count(*) / {lot_size(entries.sparkSession)})) AS lot_count"
-    lots = "transform(sequence(0, lot_count - 1), lot -> filter(salts, salt -> salt % lot_count = lot))"
+    # Sorted, so that a task that is repeated after a failure gives the very same rows, and deals them out alike.
+    lots = "transform(sequence(0, lot_count - 1), lot -> sort_array(filter(salts, salt -> salt % lot_count = lot)))"
     return (
         _files(entries, role)
         .groupBy(_span_key(role))
@@ -143,6 +147,11 @@ def _span_jobs(entries: DataFrame) -> DataFrame:
     )
 
 
+def observed_since(catalog: DataFrame, day: date) -> DataFrame:
+    """A catalog without the observation files that start before a day."""
+    return catalog.where(f"type != 'obs' OR time_start >= {calendar.timegm(day.timetuple())}")
+
+
 def product_sets(catalog: DataFrame) -> DataFrame:
     """Every clock, orbit and ionosphere file that start at one second; the last gives the set its span."""
     return _product_sets(_entries(catalog)).select(*PRODUCT_SET)

@@ -83,12 +83,18 @@ def _against_boxes(probes: DataFrame, crowded: DataFrame, radius_m: float) -> Da
     )
 
 
-def _probes_of_halves(boxes: DataFrame, keys: Sequence[str], carried: Sequence[str], find_nearest: bool) -> DataFrame:
-    """Probes for the eighths of each box that the radius cuts, or that may hold one of the two nearest sites.
+def _horizon(keys: Sequence[str]) -> Column:
+    """From a place's boxes, a distance within which two sites are sure to lie.
 
-    Every box has two sites or more, so the far corner of any box is a `horizon` for the nearest two.
+    Every box has two sites or more, so its far corner will do. So will the second nearest of the boxes' own sites.
     """
-    horizon = F.least("horizon", F.min("farthest").over(Window.partitionBy(*keys))) if find_nearest else F.lit(-1.0)
+    to_site = distance_m(*_PLACE, "site.latitude", "site.longitude") + _MARGIN_M
+    boxes = Window.partitionBy(*keys).orderBy(to_site).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.least("horizon", F.min("farthest").over(boxes), F.nth_value(to_site, 2).over(boxes))
+
+
+def _probes_of_halves(boxes: DataFrame, carried: Sequence[str], horizon: Column) -> DataFrame:
+    """Probes for the eighths of each box that the radius cuts, or that reaches within the horizon."""
     return (
         boxes.withColumn("horizon", horizon)
         .where("NOT inside OR nearest <= horizon")
@@ -117,7 +123,7 @@ def stations_near(
     (code, second_code, latitude, longitude) with its `distance_m`. With `find_nearest`, a place's two
     nearest sites always get a row, with `stations` 0 if another row has counted them.
     """
-    side_m = 2 * radius_m
+    side_m, horizon = 2 * radius_m, _horizon(keys) if find_nearest else F.lit(-math.inf)
     around = _eight_cubes(f"floor({axis} / {side_m} - 0.5)" for axis in _AXES)
     start = {**cartesian(*_PLACE), "horizon": F.lit(math.inf), "counted": F.lit(False)}
     probes = places.withColumns(start).select("*", around)
@@ -125,7 +131,7 @@ def stations_near(
     found = [_against_sites(probes, sparse)]
     while crowded is not None:
         boxes = materialise(_against_boxes(probes, crowded, radius_m))
-        probes, side_m = _probes_of_halves(boxes, keys, [*places.columns, *_AXES], find_nearest), side_m / 2
+        probes, side_m = _probes_of_halves(boxes, [*places.columns, *_AXES], horizon), side_m / 2
         sparse, crowded = _sparse_and_crowded(crowded, side_m, max_sites)
         found += [boxes.where("inside AND NOT counted"), _against_sites(probes, sparse)]
     rows = (part.selectExpr(*places.columns, "site", "if(counted, 0, stations) AS stations") for part in found)

@@ -54,7 +54,9 @@ class JobQueue(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         known, file = self.registered.read(before=batch_id), ["type", "path"]
-        self.registered.append(batch.distinct().subtract(known), batch_id)
+        # The known rows are narrowed to the batch's paths first, so a small batch doesn't shuffle them all.
+        seen_again = known.join(batch.select(file), file, "left_semi")
+        self.registered.append(batch.distinct().subtract(seen_again), batch_id)
         added = self.registered.read_with_batch().where(f"batch = {batch_id}")
         released = matching.job_inputs_using(added, known)
         # Only a path that comes again, with another name or time, can bring up a job that is queued already.

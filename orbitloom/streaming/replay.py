@@ -1,4 +1,7 @@
-"""Feed stored tables through a streaming job, to fill its tables from history."""
+"""Feed stored tables through a streaming job in several batches, however few files they have.
+
+This works on a copy. To catch up on a large table where it lies, start the job on `datasets.watch_table`.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate, pairwise

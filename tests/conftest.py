@@ -29,7 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
-    session = build_session("local[*]", settings=settings)
+    # As on a cluster, a task that fails gets a second attempt.
+    session = build_session("local[*,2]", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

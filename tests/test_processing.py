@@ -2,6 +2,7 @@
 
 import pytest
 
+from orbitloom.operators.matching import job_inputs, observed_since
 from orbitloom.operators.solvers import RecordedSolver
 from orbitloom.plans.processing import ProcessingRun, RunOptions, process
 from orbitloom.queries.processing import deliveries_to_results, stage_timings
@@ -9,7 +10,7 @@ from orbitloom.queries.processing_sql import PROCESS_CATALOG
 from orbitloom.schemas import CATALOG, POSITIONS, PROFILES, SOLVER_LINES, SOLVER_RUNS
 from tests import samples
 from tests.expected import rows_added_by_ingest
-from tests.samples import MIDNIGHT, daily_observation, solution_line, solver_run
+from tests.samples import DAY, MIDNIGHT, daily_observation, solution_line, solver_run
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -60,11 +61,11 @@ def test_failures_and_bad_lines_are_kept_apart_from_the_results(warehouse, solve
 
     journal = ProcessingRun(warehouse, RunOptions(report.run)).journal
     failures = [
-        (FAILS[2], "failed", "exit code 3: error: made up"),
-        (LOST[2], "failed", "worker lost: error: made up"),
-        (UNTRIED[2], "unrecorded", "no recorded run"),
+        ("fails.24o", "failed", 3, "error: made up"),
+        ("lost.24o", "failed", None, "error: made up"),
+        ("untried.24o", "unrecorded", None, "unrecorded"),
     ]
-    assert_rows(journal.failed_jobs().select("obs_path", "status", "reason"), failures)
+    assert_rows(journal.failed_jobs().select("name", "status", "exit_code", "reason"), failures)
     assert_rows(journal.rejected_lines().select("line_no", "line", "reason"), [(4, "cut", "token_count")] * 2)
 
 
@@ -106,6 +107,20 @@ def test_jobs_are_dealt_evenly_into_tasks_of_the_asked_size(spark, warehouse, so
     assert shares == pytest.approx([100] * 6, abs=4)
 
 
+def test_a_run_on_recent_files_keeps_older_results_even_when_resumed_by_name_alone(spark, warehouse, solver, profiles):
+    day_before = [*samples.products(MIDNIGHT - DAY), daily_observation("older.24o", MIDNIGHT - DAY)]
+    warehouse.catalog.append(frame(spark, day_before, CATALOG))
+    stored = [samples.position("older_PPP.conf", MIDNIGHT - DAY), samples.position("twice_PPP.conf", MIDNIGHT)]
+    warehouse.results.replace(frame(spark, stored, POSITIONS))
+
+    def recent_inputs(catalog):
+        return job_inputs(observed_since(catalog, samples.moment(MIDNIGHT).date()))
+
+    ProcessingRun(warehouse, RunOptions("recent", inputs=recent_inputs, merge=True)).plan(profiles)
+    assert process(warehouse, solver, profiles, options=RunOptions("recent")).jobs == 5
+    assert_rows(_stored(warehouse), [("older_PPP.conf", MIDNIGHT - DAY, 0.0), *EXPECTED])
+
+
 def test_options_that_would_leave_jobs_out_are_refused():
     with pytest.raises(ValueError, match="at least one wave"):
         RunOptions(waves=0)

@@ -52,13 +52,14 @@ def _file_hours(catalog: DataFrame, positions: DataFrame) -> DataFrame:
 
 def solution_availability(catalog: DataFrame, positions: DataFrame) -> DataFrame:
     """For each observation file: the profiles and seconds with a fix in its span, and the longest gap."""
-    clipped = _summary("filter(epochs, fix -> fix.timestamp >= time_start AND fix.timestamp <= time_end)")
-    part = f"if(whole.first < time_start OR whole.last > time_end, {clipped}, whole)"
+    cut_hour = "if(whole.first < time_start OR whole.last > time_end, epochs, NULL)"
+    clipped = _summary("filter(cut_hour, fix -> fix.timestamp >= time_start AND fix.timestamp <= time_end)")
     earlier = Window.partitionBy(_FILE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     gaps = "max(part.inner_gap), max(part.first - reached), time_end - coalesce(max(part.last), time_start)"
     return (
         lookup(_file_hours(catalog, positions), _solved_hours(positions), ["stem", "hour"], "left")
-        .selectExpr(*_FILE, "hour", f"{part} AS part")
+        .selectExpr(*_FILE, "hour", "whole", f"{cut_hour} AS cut_hour")
+        .selectExpr(*_FILE, "hour", f"if(cut_hour IS NULL, whole, {clipped}) AS part")
         .withColumn("reached", F.coalesce(F.max("part.last").over(earlier), "time_start"))
         .groupBy(_FILE)
         .agg(

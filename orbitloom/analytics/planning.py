@@ -1,13 +1,14 @@
-"""What a processing run would do, found without starting it."""
+"""What a processing run would do, found without starting it and without listing its jobs."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitloom.functions.names import local_name, stem
+from orbitloom.functions.names import local_name, result_name
 from orbitloom.operators import matching
 from orbitloom.operators.jobs import JOBS_PER_WORK_UNIT, under_profiles, with_profile_texts
+from orbitloom.operators.peers import for_all_peers, stand_ins, with_peers
 from orbitloom.operators.profiles import Profile, usable_profiles
 from orbitloom.operators.skew import lookup
 from orbitloom.sources.scratch import materialise
@@ -24,10 +25,10 @@ def _observation_paths(catalog: DataFrame) -> DataFrame:
 def plan_counts(catalog: DataFrame, profiles: DataFrame, slots: int = DEFAULT_SLOTS) -> DataFrame:
     """One row with the size of every planning stage, and the work units for `slots` parallel tasks.
 
-    Pairs and inputs are counted by multiplying the file counts of matching spans; none is listed.
+    Sets, pairs and inputs are counted by multiplying the file counts of matching spans.
     """
     inverted = "if(rover_time_start > rover_time_end, copies, 0)"
-    tallies = matching.product_sets(catalog).selectExpr("1L AS product_sets")
+    tallies = matching.counted_product_sets(catalog).selectExpr("set_copies AS product_sets")
     for stage in (
         matching.paired_spans(catalog).selectExpr("copies AS rover_pairs", f"{inverted} AS inverted_pairs"),
         matching.planned_spans(catalog).selectExpr("copies AS job_inputs", f"{inverted} AS inverted_inputs"),
@@ -48,16 +49,36 @@ def profile_texts(catalog: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     return with_profile_texts(under_profiles(pairs, [profile.config for profile in profiles]), profiles)
 
 
+def _use(role: str) -> Column:
+    """From a row of `counted_job_inputs`: the file in a role, and the inputs and observations that it serves.
+
+    The row stands for all peers of its two rover files, but a rover file itself serves only its own share.
+    """
+    observations = F.lit(1) if role == "obs" else F.col("obs_peers")
+    partners = F.lit(1) if role == "nav" else F.col("nav_peers")
+    return F.struct(
+        F.col(f"{role}_path").alias("path"),
+        F.lit(matching.TYPE_OF_ROLE[role]).alias("type"),
+        F.lit(role).alias("role"),
+        (F.col("copies") * observations * partners).alias("inputs"),
+        observations.alias("observations"),
+    )
+
+
 def input_staging(catalog: DataFrame, configs: Sequence[str]) -> DataFrame:
     """The files that workers must fetch: how many jobs need each, and whether its local name is ambiguous."""
-    uses = ", ".join(f"{role}_path, '{role}'" for role in matching.ROLES)
-    needed = materialise(
-        matching.counted_job_inputs(catalog)
-        .selectExpr(f"stack({len(matching.ROLES)}, {uses}) AS (path, role)", "obs_path", "copies")
-        .groupBy("path", "role", local_name("path").alias("local_name"))
-        .agg((F.sum("copies") * len(configs)).alias("jobs"), F.count_distinct("obs_path").alias("observations"))
+    files = with_peers(catalog)
+    by_stand_in = (
+        matching.counted_job_inputs(stand_ins(files))
+        .select(F.inline(F.array(*map(_use, matching.ROLES))), "obs_path")
+        .groupBy("path", "type", "role", "obs_path", "observations")
+        .agg(F.expr(f"sum(inputs) * {len(configs)} AS jobs"))
+        .groupBy("path", "type", "role")
+        .agg(F.sum("jobs").alias("jobs"), F.sum("observations").alias("observations"))
         .where("jobs > 0")
     )
+    needed = for_all_peers(by_stand_in, files).withColumn("local_name", local_name("path"))
+    needed = materialise(needed.select("path", "role", "local_name", "jobs", "observations"))
     clashes = needed.groupBy("local_name").agg(F.expr("min(path) != max(path) AS name_clash"))
     return lookup(needed, clashes, ["local_name"]).select(*needed.columns, "name_clash")
 
@@ -85,6 +106,41 @@ def pending_jobs(catalog: DataFrame, configs: Sequence[str], runs: DataFrame) ->
     )
 
 
+def _jobs_by_observation(files: DataFrame) -> DataFrame:
+    """The stand-ins' job inputs, each labelled with the `type` and `path` of its observation file."""
+    return matching.counted_job_inputs(stand_ins(files)).selectExpr("*", "'obs' AS type", "obs_path AS path")
+
+
+def best_job_inputs(catalog: DataFrame) -> DataFrame:
+    """For each observation file, the one set of inputs with the longest window, and its number of `candidates`.
+
+    Ties go by path. Windows that start after their end are no candidates.
+    """
+    files = with_peers(catalog)
+    preference = """struct(
+        bigint(rover_time_start) - rover_time_end AS shortness,
+        nav_path, clk_path, sp3_path, ionex_path, name, rover_time_start, rover_time_end)"""
+    best = (
+        _jobs_by_observation(files)
+        .where("rover_time_start <= rover_time_end")
+        .groupBy("type", "path")
+        .agg(F.expr(f"min({preference}) AS best"), F.expr("sum(nav_peers) AS candidates"))
+        .select("type", "path", "best.*", "candidates")
+    )
+    return for_all_peers(best, files).withColumnRenamed("path", "obs_path").select(*matching.JOB_INPUT, "candidates")
+
+
+def unlocked_job_inputs(added: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The job inputs that become possible once `added` joins a catalog, each with its `cause`.
+
+    The cause is `new_observation`, or `late_product` if the observation file was there before.
+    """
+    known = materialise(catalog.distinct())
+    causes = _observation_paths(known).selectExpr("obs_path", "'late_product' AS cause").distinct()
+    unlocked = lookup(matching.new_job_inputs(materialise(added), known), causes, ["obs_path"], "left")
+    return unlocked.selectExpr(*matching.JOB_INPUT, "coalesce(cause, 'new_observation') AS cause")
+
+
 def unplanned_observations(catalog: DataFrame) -> DataFrame:
     """The observation files that get no job, with the reason: `no_time`, `no_navigation` or `no_products`."""
     paired = matching.paired_spans(catalog).selectExpr(*_SPAN, "false AS planned")
@@ -104,23 +160,24 @@ def unplanned_observations(catalog: DataFrame) -> DataFrame:
 
 def result_name_collisions(catalog: DataFrame, configs: Sequence[str]) -> DataFrame:
     """The result names under which more than one job would store its positions."""
+    files = with_peers(catalog)
     per_file = (
-        matching.counted_job_inputs(catalog)
-        .groupBy(stem("name").alias("stem"), "obs_path")
+        _jobs_by_observation(files)
+        .groupBy("type", "path", "name")
         .agg(
-            F.expr("sum(copies) AS jobs"),
-            F.expr("count(*) AS distinct_jobs"),
+            F.expr("sum(copies * nav_peers) AS jobs"),
+            F.expr("sum(nav_peers) AS distinct_jobs"),
             F.expr("min(rover_time_start) AS first_start"),
             F.expr("max(rover_time_end) AS last_end"),
         )
     )
     return (
-        under_profiles(per_file, configs)
-        .groupBy(F.concat_ws("_", "stem", "config").alias("result_name"))
+        under_profiles(for_all_peers(per_file, files), configs)
+        .groupBy(result_name("name", "config").alias("result_name"))
         .agg(
             F.expr("sum(jobs) AS jobs"),
             F.expr("sum(distinct_jobs) AS distinct_jobs"),
-            F.expr("count(DISTINCT obs_path) AS observation_files"),
+            F.expr("count(DISTINCT path) AS observation_files"),
             F.expr("min(first_start) AS first_start"),
             F.expr("max(last_end) AS last_end"),
         )

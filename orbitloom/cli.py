@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitloom.analytics.catalog import audit, listing
+from orbitloom.analytics.planning import best_job_inputs
 from orbitloom.operators import matching, registration
 from orbitloom.operators.solvers import ExternalSolver, RecordedSolver, Solver
 from orbitloom.plans.ingest import ingest_paths
@@ -32,7 +33,7 @@ from orbitloom.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
 
-_INPUT_CHOICES = {"all": matching.job_inputs, "best": matching.best_job_inputs}
+_INPUT_CHOICES = {"all": matching.job_inputs, "best": best_job_inputs}
 _STREAM_JOBS = {
     "job-queue": intake.JobQueue,
     "positions": intake.PositionStream,

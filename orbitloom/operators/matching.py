@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from orbitloom.functions.names import stem
 from orbitloom.functions.times import DAY, period_of, periods_between
-from orbitloom.operators.skew import lookup, lot_size, salted_join, spread
-from orbitloom.schemas import CATALOG, FILE_TYPES, INT, STRING, schema_of
-from orbitloom.sources.scratch import materialise
+from orbitloom.operators.skew import lot_size, salted_join, spread
+from orbitloom.schemas import CATALOG, INT, STRING, schema_of
 
 # An observation file and its navigation file must end less than this many seconds apart.
 END_TOLERANCE_S = 3600
@@ -29,30 +28,25 @@ PRODUCT_SET = ["clk_path", "sp3_path", "ionex_path", "sat_time_start", "sat_time
 JOB_INPUT = ["name", "nav_path", "obs_path", "clk_path", "sp3_path", "ionex_path", *WINDOW]
 JOB_INPUT_SCHEMA = schema_of(**{name: INT if name in WINDOW else STRING for name in JOB_INPUT})
 
-_TYPE_OF_ROLE = {"obs": "obs", "nav": "rinex", "clk": "clk", "sp3": "sp3", "ionex": "ionex"}
-ROLES = tuple(_TYPE_OF_ROLE)
+TYPE_OF_ROLE = {"obs": "obs", "nav": "rinex", "clk": "clk", "sp3": "sp3", "ionex": "ionex"}
+ROLES = tuple(TYPE_OF_ROLE)
 _ROVER_ROLES = ("nav", "obs")
 
 
 def _entries(catalog: DataFrame, is_new: bool = False) -> DataFrame:
-    """Catalog rows with the two marks that matching carries along: `copies` and `is_new`."""
-    return catalog.selectExpr(*CATALOG.names, "1L AS copies", f"{is_new} AS is_new")
-
-
-def _collapsed(entries: DataFrame) -> DataFrame:
-    """Entries with their repeats folded into `copies`, so that repeats don't multiply in the joins."""
-    usable = entries.where(f"type IN {FILE_TYPES} AND time_start IS NOT NULL")
-    return materialise(usable.groupBy(*CATALOG.names, "is_new").agg(F.sum("copies").alias("copies")))
+    """Catalog rows with the marks that matching carries along: `copies`, `peers` and `is_new`."""
+    return catalog.selectExpr(*CATALOG.names, "1L AS copies", "1L AS peers", f"{is_new} AS is_new")
 
 
 def _files(entries: DataFrame, role: str) -> DataFrame:
     """The entries that can play a role, with columns named after it."""
-    return entries.where(f"type = '{_TYPE_OF_ROLE[role]}'").selectExpr(
+    return entries.where(f"type = '{TYPE_OF_ROLE[role]}'").selectExpr(
         f"name AS {role}_name",
         f"path AS {role}_path",
         f"time_start AS {role}_start",
         f"time_end AS {role}_end",
         f"copies AS {role}_copies",
+        f"peers AS {role}_peers",
         f"is_new AS {role}_new",
         f"pmod(hash(name, path), {SALTS}) AS {role}_salt",
     )
@@ -128,7 +122,7 @@ def _product_sets(entries: DataFrame) -> DataFrame:
     )
 
 
-def _span_jobs(entries: DataFrame) -> DataFrame:
+def _span_jobs(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """Containment join of span pairs and product sets, as an equi-join on days.
 
     A window that runs forwards is looked up on the day it starts. An inverted one can pass both
@@ -140,13 +134,26 @@ def _span_jobs(entries: DataFrame) -> DataFrame:
     set_times = ("sat_time_start", "sat_time_end")
     set_days = periods_between(F.least(*set_times), F.greatest(*set_times), DAY)
     pairs = _span_pairs(entries).select("*", F.posexplode(window_days).alias("days_into_window", "day"))
-    sets = _product_sets(entries).select("*", F.posexplode(set_days).alias("days_into_set", "day"))
-    return pairs.join(sets, "day").where(
+    return pairs.join(sets.select("*", F.posexplode(set_days).alias("days_into_set", "day")), "day").where(
         "rover_time_start >= sat_time_start AND rover_time_end <= sat_time_end"
         " AND (days_into_window = 0 OR days_into_set = 0)"
     )
 
 
+def _jobs(entries: DataFrame) -> DataFrame:
+    return _with_files(_span_jobs(entries, _product_sets(entries)), entries)
+
+
+def _jobs_using(wanted: DataFrame, others: DataFrame) -> DataFrame:
+    """The job inputs of two catalogs together in which at least one file is from `wanted`.
+
+    Combinations of other files alone are dropped while they are still spans, and are never listed.
+    """
+    entries = _entries(others).unionByName(_entries(wanted, is_new=True))
+    matches = _span_jobs(entries, _product_sets(entries)).where("obs_new OR nav_new OR set_new")
+    return _with_files(matches, entries).select(*JOB_INPUT)
+
+
 def observed_since(catalog: DataFrame, day: date) -> DataFrame:
     """A catalog without the observation files that start before a day."""
     return catalog.where(f"type != 'obs' OR time_start >= {calendar.timegm(day.timetuple())}")
@@ -177,63 +184,46 @@ def rover_pairs_by_stem(catalog: DataFrame) -> DataFrame:
 
 def job_inputs(catalog: DataFrame) -> DataFrame:
     """Each rover pair with every product set that covers its window. Repeated files give repeated rows."""
-    entries = _entries(catalog)
-    return _with_files(_span_jobs(entries), entries).select(*JOB_INPUT)
+    return _jobs(_entries(catalog)).select(*JOB_INPUT)
 
 
-def counted_job_inputs(catalog: DataFrame) -> DataFrame:
-    """The distinct rows of `job_inputs`, with the number of their `copies` computed instead of listed."""
-    entries = _collapsed(_entries(catalog))
-    return (
-        _with_files(_span_jobs(entries), entries)
-        .groupBy(*JOB_INPUT)
-        .agg(F.expr("sum(obs_copies * nav_copies * set_copies) AS copies"))
-    )
+def new_job_inputs(added: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct job inputs that two catalogs give together and `known` alone doesn't.
 
-
-def best_job_inputs(catalog: DataFrame) -> DataFrame:
-    """For each observation file, the one set of inputs with the longest window, and its number of `candidates`.
-
-    Ties go by path. Windows that start after their end are no candidates.
+    Both are read several times. Neither should repeat its rows, which would only add work.
     """
-    preference = """struct(
-        bigint(rover_time_start) - rover_time_end AS shortness,
-        nav_path, clk_path, sp3_path, ionex_path, name, rover_time_start, rover_time_end)"""
-    return (
-        counted_job_inputs(catalog)
-        .where("rover_time_start <= rover_time_end")
-        .groupBy("obs_path")
-        .agg(F.expr(f"min({preference}) AS best"), F.expr("count(*) AS candidates"))
-        .select("obs_path", "best.*", "candidates")
-        .select(*JOB_INPUT, "candidates")
-    )
+    released = _jobs_using(added, known).distinct()
+    # Only a known row with the path of an added one can have given the very same job before.
+    namesakes = known.join(added.select("type", "path"), ["type", "path"], "left_semi")
+    return released if namesakes.isEmpty() else released.join(_jobs_using(namesakes, known), JOB_INPUT, "left_anti")
 
 
-def job_inputs_using(added: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct job inputs of two catalogs together in which at least one file is from `added`.
+def counted_job_inputs(files: DataFrame) -> DataFrame:
+    """The distinct job inputs of catalog rows that carry a number of `copies` and of `peers`.
 
-    Combinations of known files alone are dropped while they are still spans, and are never listed.
-    Neither catalog should repeat its rows, which would only add work.
+    Each has its own `copies`, computed instead of listed, and the `obs_peers` and `nav_peers` of its files.
     """
-    entries = _entries(known).unionByName(_entries(added, is_new=True))
-    matches = _span_jobs(entries).where("obs_new OR nav_new OR set_new")
-    return _with_files(matches, entries).select(*JOB_INPUT).distinct()
-
+    return (
+        _jobs(files.withColumn("is_new", F.lit(False)))
+        .groupBy(*JOB_INPUT, "obs_peers", "nav_peers")
+        .agg(F.expr("sum(obs_copies * nav_copies * set_copies) AS copies"))
+    )
 
-def unlocked_job_inputs(added: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The job inputs that become possible once `added` joins a catalog, each with its `cause`.
 
-    The cause is `new_observation`, or `late_product` if the observation file was there before.
-    """
-    known = _collapsed(_entries(catalog))
-    candidates = materialise(job_inputs_using(added, known))
-    # A known row can hold the path of an added one, and may thus have given the very same job before.
-    observations = known.where("type = 'obs'")
-    involved = observations.join(candidates.selectExpr("obs_path AS path").distinct(), "path", "left_semi")
-    earlier = job_inputs(known.where("type != 'obs'").unionByName(involved))
-    causes = observations.selectExpr("path AS obs_path", "'late_product' AS cause").distinct()
-    unlocked = lookup(candidates.join(earlier, JOB_INPUT, "left_anti"), causes, ["obs_path"], "left")
-    return unlocked.selectExpr(*JOB_INPUT, "coalesce(cause, 'new_observation') AS cause")
+def counted_product_sets(catalog: DataFrame) -> DataFrame:
+    """`product_sets` by ionosphere file: `ionex_path`, the set's span, and the number of `set_copies`."""
+    partners = (
+        catalog.where("type IN ('clk', 'sp3')")
+        .groupBy("time_start")
+        .agg(F.expr("count_if(type = 'clk') * count_if(type = 'sp3') AS partners"))
+    )
+    maps = catalog.where("type = 'ionex'").groupBy("path", "time_start", "time_end").count()
+    return maps.join(partners.where("partners > 0"), "time_start").selectExpr(
+        "path AS ionex_path",
+        "time_start AS sat_time_start",
+        "time_end AS sat_time_end",
+        "count * partners AS set_copies",
+    )
 
 
 def paired_spans(catalog: DataFrame) -> DataFrame:
@@ -245,7 +235,7 @@ def paired_spans(catalog: DataFrame) -> DataFrame:
 
 def planned_spans(catalog: DataFrame) -> DataFrame:
     """`job_inputs` by span: the columns of `paired_spans`, and `ionex_path`."""
-    return _span_jobs(_entries(catalog)).selectExpr(
+    return _span_jobs(_entries(catalog), counted_product_sets(catalog)).selectExpr(
         "obs_start AS time_start",
         "obs_end AS time_end",
         *WINDOW,

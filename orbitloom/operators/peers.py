@@ -1,0 +1,51 @@
+"""Files that matching can't tell apart, so that one of them can stand in for all.
+
+Observation or navigation files are *peers* if they have the same type, span and number of copies, and
+each has a path of its own. Peers take part in the same jobs. A report on jobs is therefore worked out for
+one stand-in of each kind and then repeated for its peers, and the pairs of a crowded span are never listed.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orbitloom.operators.skew import lookup
+from orbitloom.schemas import CATALOG, FILE_TYPES
+from orbitloom.sources.scratch import materialise
+
+_STORED_FILE = ["type", "path"]
+_LIKENESS = ["type", "time_start", "time_end", "copies", "owns_path"]
+
+
+def with_peers(catalog: DataFrame) -> DataFrame:
+    """The distinct catalog rows with their `copies`, the path of their `stand_in`, and its number of `peers`.
+
+    The peer with the smallest path stands in. Every other kind of row stands for itself alone.
+    """
+    files = catalog.where(f"type IN {FILE_TYPES}").groupBy(CATALOG.names).agg(F.count("*").alias("copies"))
+    shared_paths = files.groupBy(_STORED_FILE).agg(F.count("*").alias("sharers")).where("sharers > 1")
+    marked = materialise(
+        lookup(files, shared_paths, _STORED_FILE, "left").selectExpr(*files.columns, "sharers IS NULL AS owns_path")
+    )
+    kinds = (
+        marked.where("owns_path AND type IN ('obs', 'rinex')")
+        .groupBy(_LIKENESS)
+        .agg(F.min("path").alias("stand_in"), F.count("*").alias("peers"))
+    )
+    found = lookup(marked, kinds.where("peers > 1"), _LIKENESS, "left")
+    return materialise(found.selectExpr(*files.columns, "nvl(stand_in, path) AS stand_in", "nvl(peers, 1) AS peers"))
+
+
+def stand_ins(files: DataFrame) -> DataFrame:
+    """The rows of `with_peers` that stand in."""
+    return files.where("path = stand_in")
+
+
+def for_all_peers(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Repeat rows about stand-ins, which have their `type` and `path`, for each peer in `with_peers`.
+
+    `path` becomes the peer's, and so does `name` if there is one.
+    """
+    peers = files.selectExpr("type", "stand_in AS path", "path AS peer_path", "if(peers > 1, name, NULL) AS peer_name")
+    own = {"path": F.col("peer_path"), "name": F.coalesce("peer_name", "name")}
+    repeated = lookup(peers.distinct(), rows, _STORED_FILE)
+    return repeated.select(*(own.get(column, F.col(column)).alias(column) for column in rows.columns))

@@ -6,7 +6,7 @@ from orbitloom.analytics import planning
 from orbitloom.operators import jobs, matching, registration
 from orbitloom.operators.profiles import config_names, load_profiles, localise
 from orbitloom.sources.datasets import read_table, read_tables
-from orbitloom.sources.scratch import materialise, scratch_folder
+from orbitloom.sources.scratch import scratch_folder
 from orbitloom.sources.side_files import ship
 
 
@@ -75,7 +75,7 @@ def pending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_job_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of inputs for each observation file: the one with the longest window."""
-    return matching.best_job_inputs(read_table(spark, data_dir, "gnss_files"))
+    return planning.best_job_inputs(read_table(spark, data_dir, "gnss_files"))
 
 
 def unplanned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def jobs_unlocked_by_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
     """The job inputs that ingesting the plain deliveries would make possible, and why."""
     catalog, files = read_tables(spark, data_dir, "gnss_files", "incoming_files")
     added = registration.new_files(registration.examine(registration.payloads(files)), catalog)
-    return matching.unlocked_job_inputs(materialise(added.drop("delivery")), catalog)
+    return planning.unlocked_job_inputs(added.drop("delivery"), catalog)
 
 
 def result_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitloom.analytics import runs, series
-from orbitloom.operators import matching, positions
+from orbitloom.analytics import planning, runs, series
+from orbitloom.operators import positions
 from orbitloom.operators.solvers import RecordedSolver
 from orbitloom.plans.merge import merge_positions
 from orbitloom.plans.nightly import ingest_and_process
@@ -41,7 +41,7 @@ def process_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process_best_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process each observation file with its best inputs only, so once per profile; return the results table."""
-    return _results_of_processing(spark, data_dir, RunOptions(inputs=matching.best_job_inputs))
+    return _results_of_processing(spark, data_dir, RunOptions(inputs=planning.best_job_inputs))
 
 
 def process_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,11 +58,7 @@ class JobQueue(StreamJob):
         seen_again = known.join(batch.select(file), file, "left_semi")
         self.registered.append(batch.distinct().subtract(seen_again), batch_id)
         added = self.registered.read_with_batch().where(f"batch = {batch_id}")
-        released = matching.job_inputs_using(added, known)
-        # Only a path that comes again, with another name or time, can bring up a job that is queued already.
-        if not known.join(added, file, "left_semi").isEmpty():
-            released = released.join(self.queue.read(before=batch_id), matching.JOB_INPUT, "left_anti")
-        self.queue.append(released, batch_id)
+        self.queue.append(matching.new_job_inputs(added, known), batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()

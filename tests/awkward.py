@@ -9,7 +9,7 @@ import math
 from itertools import count, product
 from random import Random
 
-from orbitloom.schemas import SOLUTION_VALUES
+from orbitloom.schemas import FILE_TYPES, SOLUTION_VALUES
 from tests import samples
 from tests.samples import DAY, HOUR, MIDNIGHT
 
@@ -61,8 +61,10 @@ def _catalog(random: Random) -> list[tuple]:
         start, end = (None if random.random() < 0.04 else midnight + random.choice(times) for times in (STARTS, ENDS))
         name, kind, path, *_ = samples.catalog_row(random.choice(NAMES), random.choice(kinds), start, end)
         rows.append((name, kind, random.choice([*[path] * 8, path.replace("/tmp", "/old"), "/shared"]), start, end))
-    for kind, (start, end) in product(kinds[11:13] + kinds[15:18], [(INT_MIN, INT_MIN + 9), (INT_MAX - 9, INT_MAX)]):
+    for kind, (start, end) in product(FILE_TYPES, [(INT_MIN, INT_MIN + 9), (INT_MAX - 9, INT_MAX)]):
         rows.append(samples.catalog_row("edge.dat", kind, start, end))
+    for name, kind in product(["peer.one", "peer.two", "Peer.one"], ["obs", "rinex"]):
+        rows += [samples.catalog_row(name, kind, MIDNIGHT + 1, MIDNIGHT + DAY - 2)] * 2
     rows.append(samples.catalog_row("wild.obs", "obs", INT_MAX, INT_MIN))
     rows.append(samples.catalog_row("equa_long.obs", "obs", MIDNIGHT - 3 * DAY, MIDNIGHT + HOUR + 30))
     return rows + random.sample(rows, 15)

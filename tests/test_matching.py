@@ -3,7 +3,9 @@
 from itertools import product
 from random import Random
 
-from orbitloom.analytics.planning import plan_counts
+import pytest
+
+from orbitloom.analytics import planning
 from orbitloom.operators import jobs, matching
 from orbitloom.schemas import CATALOG, PROFILES
 from tests import samples
@@ -75,14 +77,42 @@ def test_files_that_end_together_but_do_not_match_are_never_compared(spark):
     assert matching.job_inputs(catalog).count() == 100_000
 
 
-def test_jobs_are_counted_without_being_listed(spark):
-    catalog = (
-        _many(spark, 200_000, "obs", MIDNIGHT, LAST_SECOND)
-        .union(_many(spark, 199_999, "rinex", MIDNIGHT, LAST_SECOND))
+@pytest.fixture
+def crowded_day(spark):
+    """One product set with 100,000 observation and 100,000 navigation files: 10^10 job inputs, too many to list."""
+    return (
+        _many(spark, 100_000, "obs", MIDNIGHT, LAST_SECOND, "'rover.obs'")
+        .union(_many(spark, 99_999, "rinex", MIDNIGHT, LAST_SECOND))
         .union(frame(spark, samples.products(), CATALOG))
     )
-    counts = plan_counts(catalog, frame(spark, [("a.conf", ""), ("b.conf", "")], PROFILES))
-    assert rows_of(counts) == [(1, 4 * 10**10, 0, 4 * 10**10, 0, 2, 8 * 10**10, 16)]
+
+
+def test_a_crowded_day_is_counted_even_with_repeated_products(spark, crowded_day):
+    catalog = crowded_day.union(frame(spark, samples.products()[1:] * 99, CATALOG))
+    counts = planning.plan_counts(catalog, frame(spark, [("a.conf", ""), ("b.conf", "")], PROFILES))
+    assert rows_of(counts) == [(10**6, 10**10, 0, 10**16, 0, 2, 2 * 10**16, 16)]
+
+
+def test_best_inputs_of_a_crowded_day(crowded_day):
+    best = planning.best_job_inputs(crowded_day).groupBy("nav_path", "candidates").count()
+    assert rows_of(best) == [("/rinex/0", 100_000, 100_000)]
+
+
+def test_staging_of_a_crowded_day(crowded_day):
+    staging = planning.input_staging(crowded_day, ["a.conf"]).groupBy("role", "jobs", "observations").count()
+    products = [(role, 10**10, 100_000, 1) for role in ("clk", "sp3", "ionex")]
+    assert_rows(staging, [("obs", 100_000, 1, 100_000), ("nav", 100_000, 100_000, 100_000), *products])
+
+
+def test_result_names_of_a_crowded_day(crowded_day):
+    collisions = planning.result_name_collisions(crowded_day, ["a.conf"])
+    assert rows_of(collisions) == [("rover_a.conf", 10**10, 10**10, 100_000, MIDNIGHT, LAST_SECOND)]
+
+
+def test_only_the_jobs_that_two_more_files_bring_to_a_crowded_day_are_listed(spark, crowded_day):
+    added = [catalog_row(f"new.{kind}", kind, MIDNIGHT, LAST_SECOND) for kind in ("obs", "rinex")]
+    causes = planning.unlocked_job_inputs(frame(spark, added, CATALOG), crowded_day).groupBy("cause").count()
+    assert_rows(causes, [("new_observation", 100_001), ("late_product", 100_000)])
 
 
 def test_the_pairs_of_one_span_are_listed_by_all_tasks(spark):

@@ -21,7 +21,7 @@ CHI_SQUARE_95 = {"vertical": 3.841, "horizontal": 5.991}
 def daily_station_positions(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """One mean offset per station, profile and day, weighted by the reported precision, with its sigma."""
     deviations = {"north": "sdn_m", "east": "sde_m", "up": "sdu_m"}
-    weights = {direction: f"try_divide(1, {name} * {name})" for direction, name in deviations.items()}
+    weights = {direction: f"(1 / {name} / {name})" for direction, name in deviations.items()}
     means = (f"try_divide(sum({name} * {weight}), sum({weight})) AS {name}_m" for name, weight in weights.items())
     sigmas = (f"pow(sum({weight}), -0.5) AS sigma_{name}_m" for name, weight in weights.items())
     return (

@@ -46,6 +46,8 @@ _HEADS = {
 
 # Anchors a pattern at the start of any line, where only LF ends a line.
 _LINE_START = "(?md)^"
+# The search for a last record starts this many lines before the end, and takes in the whole text if it must.
+_LAST_LINES = 200
 
 
 def _pattern(*kinds: str) -> str:
@@ -56,8 +58,16 @@ def _heads(content: str, kind: str) -> str:
     return f"regexp_extract_all({content}, r'{_pattern(kind)}', 0)"
 
 
+def _last_head(content: str, kind: str) -> str:
+    """SQL for the head of the last record. It nearly always stands near the end, which saves a pass over the text."""
+    from_the_end = rf"\A(?s:.*)({_pattern(kind)})"
+    texts = (rf"substring_index({content}, '\n', -{_LAST_LINES})", content)
+    searches = (let("head", f"regexp_extract({text}, r'{from_the_end}', 1)", "nullif(head, '')") for text in texts)
+    return f"coalesce({', '.join(searches)})"
+
+
 def _decimal(text: str) -> str:
-    return f"try_cast(regexp_substr({text}, r'^ *{DECIMAL} *$') AS DOUBLE)"
+    return f"try_cast(regexp_extract({text}, r'^ *{DECIMAL} *$', 0) AS DOUBLE)"
 
 
 def _printed_time(head: str) -> str:
@@ -107,7 +117,11 @@ def may_have(content: str, *kinds: str) -> Column:
 
 def span(content: str, kind: str, label: str) -> Column:
     """(type, time_start, time_end) with `label` as the type, if the text has records of the kind."""
-    return _summary(content, kind, f"'type', '{label}'")
+    if kind == "broadcast":
+        return _summary(content, kind, f"'type', '{label}'")
+    start, end = _printed_time("first_head"), _printed_time(_last_head(content, kind))
+    found = f"if(first_head != '', named_struct('type', '{label}', 'time_start', {start}, 'time_end', {end}), NULL)"
+    return F.expr(let("first_head", f"regexp_extract({content}, r'{_pattern(kind)}', 0)", found))
 
 
 def section(content: str, kind: str) -> Column:
@@ -134,7 +148,7 @@ def header_time(content: str, label: str) -> Column:
 
 def _satellite_count(line: str) -> str:
     field = f"substr({line}, if(startswith({line}, '>'), 33, 30), 3)"
-    return rf"try_cast(regexp_substr({field}, r'^(?=[ \d]{{3}}) *\d+ *$') AS INT)"
+    return rf"try_cast(regexp_extract({field}, r'^(?=[ \d]{{3}}) *\d+ *$', 0) AS INT)"
 
 
 def satellite_counts(content: str) -> Column:
@@ -145,13 +159,13 @@ def satellite_counts(content: str) -> Column:
 
 def observation_records(content: str) -> Column:
     """Each observation record as (timestamp, line_no, line, body), where the body is its satellite lines."""
+    pattern = f"r'^(?:{_HEADS['observation']})'"
     record = f"""named_struct(
-        'timestamp', {_printed_time("head")},
+        'timestamp', {_printed_time(f"regexp_extract(line, {pattern}, 0)")},
         'line_no', place + 1,
         'line', line,
         'body', slice(lines, place + 2, coalesce({_satellite_count("line")}, 0)))"""
-    head = f"regexp_substr(line, r'^(?:{_HEADS['observation']})')"
-    found = f"transform(lines, (line, place) -> {let('head', head, f'if(head IS NULL, NULL, {record})')})"
+    found = f"transform(lines, (line, place) -> if(line RLIKE {pattern}, {record}, NULL))"
     return F.expr(let("lines", rf"split({content}, '\n')", f"array_compact({found})"))
 
 

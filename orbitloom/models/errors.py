@@ -1,10 +1,11 @@
 """Learn the size of position errors: per fix from what the solver reports, and per station in classes."""
 
+import sys
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.analytics.offsets import labelled, offsets
@@ -23,6 +24,10 @@ MIN_NOISE_FIXES = 20
 _KMEANS_SEEDS = range(20)
 
 
+def _with_finite_logarithm(error: str) -> Column:
+    return F.least(F.greatest(error, F.lit(SMALLEST_ERROR_M)), F.lit(sys.float_info.max))
+
+
 def error_features(fixes: DataFrame) -> DataFrame:
     """Add the `ERROR_FEATURES` to labelled fixes with a `receiver`. No coordinate goes into them.
 
@@ -37,8 +42,7 @@ def predict_position_errors(positions: DataFrame, stations: DataFrame, cutoff: d
     """Learn from the fixes before `cutoff`, and give actual and predicted horizontal error for the later ones."""
     described = error_features(offsets(positions, stations))
     earlier = F.col("timestamp") < int(cutoff.timestamp())
-    training = described.where(earlier).where("horizontal < double('inf')")
-    training = training.withColumn("error", F.greatest("horizontal", F.lit(SMALLEST_ERROR_M)))
+    training = described.where(earlier).withColumn("error", _with_finite_logarithm("horizontal"))
     scored = predict(fit_magnitude(training, ERROR_FEATURES, "error"), described.where(~earlier), "predicted_m")
     return scored.selectExpr("name", "timestamp", "horizontal AS actual_m", "predicted_m")
 
@@ -53,7 +57,7 @@ def station_noise_clusters(positions: DataFrame, stations: DataFrame) -> DataFra
         others=[F.count("*").alias("fixes")],
         superset=labelled(precise),
     )
-    logarithms = (F.ln(F.greatest(name, F.lit(SMALLEST_ERROR_M))) for name in ("horizontal_m", "vertical_m"))
+    logarithms = (F.ln(_with_finite_logarithm(name)) for name in ("horizontal_m", "vertical_m"))
     points = noise.where(f"fixes >= {MIN_NOISE_FIXES}").withColumn("features", array_to_vector(F.array(*logarithms)))
     return cluster_points(materialise(points), NOISE_CLASSES).select("station", "horizontal_m", "vertical_m", "cluster")
 

@@ -1,9 +1,12 @@
 """Unpack Unix compress (`.Z`) and gzip archives. Spark has no codec for the first, so tasks use Python."""
 
 import gzip
+import math
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,45 +24,59 @@ _WIDTH_FLAGS = 0x1F
 _BLOCK_MODE_FLAG = 0x80
 _CODE_WIDTHS = range(9, 17)
 _CLEAR_CODE = 256
+_ALPHABET = [bytes([value]) for value in range(256)]
 
 # Unpacked files are handed back to Spark as soon as this many bytes have gathered.
 _BATCH_BYTES = 32 << 20
 
 
+def _codes(data: bytes, width: int) -> list[int]:
+    bits = np.unpackbits(np.frombuffer(data, np.uint8), count=len(data) * 8 // width * width, bitorder="little")
+    return (bits.reshape(-1, width) @ (1 << np.arange(width))).tolist()
+
+
+def _code_runs(body: bytes, max_width: int, block_mode: bool) -> Iterator[list[int]]:
+    """The codes of a stream, in one list for each time that the table of phrases starts afresh.
+
+    Codes get a bit wider whenever the table has doubled. They come in groups of eight, and after a clear
+    or a change of width the rest of a group is padding.
+    """
+    position, width, run = 0, _CODE_WIDTHS.start, []
+    while position < len(body):
+        # Without a clear code, the narrowest codes can name one more phrase.
+        count = (1 << width - 1) + (width == _CODE_WIDTHS.start and not block_mode)
+        codes = _codes(body[position : position + math.ceil(count / 8) * width], width)[:count]
+        if block_mode and _CLEAR_CODE in codes:
+            count = codes.index(_CLEAR_CODE)
+            yield run + codes[:count]
+            position, width, run = position + (count // 8 + 1) * width, _CODE_WIDTHS.start, []
+        else:
+            run += codes
+            position, width = position + math.ceil(count / 8) * width, min(width + 1, max_width)
+    yield run
+
+
+def _expand(codes: list[int], capacity: int, block_mode: bool) -> bytes:
+    """Each code defines a phrase, until the table is full: that of the code before, plus its own first byte."""
+    phrases = _ALPHABET + [b""] * block_mode
+    for previous, code in pairwise(codes[: capacity - len(phrases) + 1]):
+        phrases.append(phrases[previous] + phrases[previous if code == len(phrases) else code][:1])
+    return b"".join([phrases[code] for code in codes])
+
+
 def uncompress(packed: bytes) -> bytes:
     """Decode a Unix compress stream. It has no end mark, so a cut one is decoded as far as it goes."""
     if len(packed) < 3 or packed[2] & _WIDTH_FLAGS not in _CODE_WIDTHS:
         raise ValueError("bad compress header")
-    capacity = 1 << (packed[2] & _WIDTH_FLAGS)
+    width, block_mode, body = packed[2] & _WIDTH_FLAGS, bool(packed[2] & _BLOCK_MODE_FLAG), packed[3:]
+    if _codes(body[:2], _CODE_WIDTHS.start) == [_CLEAR_CODE]:
+        raise ValueError("compress stream starts without a byte")
     # Even a table limited to 9 bits is read with 10-bit codes once it is full.
-    widest = max(packed[2] & _WIDTH_FLAGS, 10)
-    block_mode = bool(packed[2] & _BLOCK_MODE_FLAG)
-    alphabet = [bytes([value]) for value in range(256)] + [b""] * block_mode
-
-    phrases, previous, width = alphabet.copy(), b"", _CODE_WIDTHS.start
-    unpacked, position = bytearray(), 3
-    while position < len(packed):
-        # Codes come in groups of eight; after a clear or a change of width the rest of a group is padding.
-        group = packed[position : position + width]
-        position += width
-        bits, mask = int.from_bytes(group, "little"), (1 << width) - 1
-        for shift in range(0, len(group) * 8 - width + 1, width):
-            code = bits >> shift & mask
-            if code == _CLEAR_CODE and block_mode and unpacked:
-                phrases, previous, width = alphabet.copy(), b"", _CODE_WIDTHS.start
-                break
-            known = len(phrases)
-            phrase = phrases[code] if code < known else previous + previous[:1]
-            if code > known or not phrase:
-                raise ValueError("compress code before its definition")
-            unpacked += phrase
-            if previous and known < capacity:
-                phrases.append(previous + phrase[:1])
-            previous = phrase
-            if len(phrases) > mask and width < widest:
-                width += 1
-                break
-    return bytes(unpacked)
+    runs = _code_runs(body, max(width, 10), block_mode)
+    try:
+        return b"".join(_expand(codes, 1 << width, block_mode) for codes in runs)
+    except IndexError:
+        raise ValueError("compress code before its definition") from None
 
 
 def decompress(packed: bytes | None) -> bytes | None:

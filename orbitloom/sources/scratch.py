@@ -27,13 +27,22 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 
 class Steps(Folder):
-    """A newly made folder for intermediate tables. It goes on `release`, or else when the application ends."""
+    """A newly made folder for intermediate tables.
+
+    It is removed on `release` or at the end of a `with` block, or else when the application ends.
+    """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_folder(spark, "steps").location)
         self.create()
         self._system.deleteOnExit(self._path)
 
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
     def materialise(self, rows: DataFrame) -> DataFrame:
         """Compute rows once into a table here, and return that table.
 

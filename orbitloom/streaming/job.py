@@ -1,12 +1,12 @@
 """What all streaming jobs share: a folder, saved progress, and batches that can safely be repeated."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orbitloom.sources.folders import Folder
+from orbitloom.sources.scratch import Steps
 from orbitloom.sources.tables import VersionedTable
 
 
@@ -59,17 +59,15 @@ class SummaryJob(StreamJob):
     def combine(self, summaries: DataFrame) -> DataFrame:
         """Reduce rows of the table's shape to as few as say the same. `prepare` gives one per input row."""
 
-    def affected(self, summary: DataFrame) -> Iterable[int]:
+    def affected(self, summary: DataFrame) -> list[int]:
         """The partitions of the table that the summary of a batch can change."""
         return self.table.partitions_of(summary)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        summary = self.combine(batch).persist()
-        try:
-            affected = list(self.affected(summary))
+        with Steps(self.folder.spark) as steps:
+            summary = steps.materialise(self.combine(batch))
+            affected = self.affected(summary)
             self.table.write(self.combine(self.table.read(affected).unionByName(summary)), affected, batch_id)
-        finally:
-            summary.unpersist()
 
     def result(self) -> DataFrame:
         return self.table.read()

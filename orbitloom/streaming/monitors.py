@@ -1,7 +1,5 @@
 """Running summaries of incoming positions and solver runs."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from orbitloom.functions.times import HOUR, WEEK, period_of
 from orbitloom.operators.intervals import merge_intervals
 from orbitloom.schemas import BOOLEAN, DOUBLE, LONG, STRING, schema_of
 from orbitloom.sources.folders import Folder
+from orbitloom.sources.scratch import Steps
 from orbitloom.sources.tables import VersionedTable
 from orbitloom.streaming.job import StreamJob, SummaryJob
 
@@ -121,7 +120,7 @@ class TrackingSessions(SummaryJob):
         measures = {"fixes": F.sum, "min_satellites": F.min}
         return merge_intervals(summaries, _SERIES, "session_start", "session_end", MAX_SESSION_GAP_S, measures)
 
-    def affected(self, summary: DataFrame) -> Iterable[int]:
+    def affected(self, summary: DataFrame) -> list[int]:
         """New sessions can meet any stored one that is filed under their first week or a later one."""
         first_week = summary.agg(F.min(period_of("session_start", WEEK))).first()[0]
         return [] if first_week is None else [week for week in self.table.partitions() if week >= first_week]
@@ -153,9 +152,9 @@ class LatestPositions(StreamJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        """A repeated batch is written again, since reading it is what saves the state. Counts only grow."""
-        newest = F.max_by(F.struct(self.table.schema.names), "fixes").alias("row")
-        self.table.write(self.table.read().union(batch).groupBy(_SERIES).agg(newest).select("row.*"))
+        with Steps(self.folder.spark) as steps:
+            changed = steps.materialise(batch)
+            self.table.write(self.table.read().join(changed, _SERIES, "left_anti").unionByName(changed), batch=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

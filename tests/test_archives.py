@@ -30,6 +30,15 @@ def test_full_and_cleared_tables_unpack_as_the_system_program_does(max_bits, cle
     assert decompress(packed) == system_unpack(packed) == data
 
 
+def test_streams_with_changed_bytes_are_judged_as_the_system_program_judges_them():
+    random, packed = Random(5), samples.compress(samples.observations(*range(0, 3000, 30)).encode(), 10, True)
+    for _ in range(200):
+        changed = bytearray(packed[: random.choice([4, 40, 290, len(packed)])])
+        changed[2] = random.choice([0x8A, 0x8A, 0x89, 0x90, 0x0A])
+        changed[random.randrange(3, len(changed))] = random.randrange(256)
+        assert decompress(bytes(changed)) == system_unpack(changed)
+
+
 def test_a_cut_compress_stream_unpacks_as_far_as_it_goes():
     data = samples.observations(*range(0, 9000, 30)).encode()
     packed = samples.compress(data)

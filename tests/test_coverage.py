@@ -46,6 +46,7 @@ CASES = {
     "foreign": ("a", "<html>not found</html>", NOTHING),
     "empty": ("a", "", NOTHING),
     "null": ("a", None, NOTHING),
+    "far from the end": ("a", samples.observations(*SPAN) + "comment\n" * 5_000, ("obs", *SPAN)),
     "after a huge line": ("a", " " * 500_000 + "1" * 500_000 + "\n" + samples.orbits(*SPAN), ("sp3", *SPAN)),
 }
 

@@ -83,7 +83,9 @@ def test_each_station_is_nearest_to_the_mean_of_its_own_class(spark, datasets, d
     assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == clusters).all()
 
 
-@pytest.mark.parametrize(("errors", "clusters"), [([], []), ([0, 0], [0, 0]), ([1e-5, 0, 1e-5], [1, 0, 1])])
+@pytest.mark.parametrize(
+    ("errors", "clusters"), [([], []), ([0, 0], [0, 0]), ([1e-5, 0, 1e-5], [1, 0, 1]), ([0, 1e308], [0, 1])]
+)
 def test_fewer_than_three_distinct_stations_are_classes_of_their_own(spark, errors, clusters):
     stations = [(f"{number:04}", None, None, 0.0, 0.0, 0.0) for number in range(len(errors))]
     fixes = [position(f"{number:04}_P", MIDNIGHT, latitude=error) for number, error in enumerate(errors)] * 20

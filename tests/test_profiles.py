@@ -37,8 +37,8 @@ def test_each_job_points_at_its_own_ionosphere_file(spark):
 
 
 def test_side_files_of_one_name_are_shipped_apart_and_once(spark, folder):
-    paths = ["/aux/a.atx", "/other/a.atx", "/aux/a.atx"]
-    ship(paths, frame(spark, awkward.SIDE_FILES, SIDE_FILES), folder)
+    paths = ["/aux/a.atx", "/other/a.atx", "/aux/a.atx", "/no/name/"]
+    ship(paths, frame(spark, [*awkward.SIDE_FILES, ("/no/name/", b"")], SIDE_FILES), folder)
     copies = [Path(shipped_location(path, folder).removeprefix("file:")) for path in paths[:2]]
     assert [(copy.name, copy.read_bytes()) for copy in copies] == [("a.atx", b"first"), ("a.atx", b"second")]
     assert len(files_in(folder)) == 2

@@ -99,7 +99,7 @@ def _span_pairs(entries: DataFrame) -> DataFrame:
     observations = _spans(entries, "obs").withColumn("bucket", period_of("obs_end", END_TOLERANCE_S))
     navigation = _spans(entries, "nav").withColumn("bucket", F.explode(reach))
     return (
-        observations.join(navigation, "bucket")
+        salted_join(observations, navigation, ["bucket"], deal_by=_span_key("obs"))
         .where(f"obs_start >= nav_start AND abs(bigint(obs_end) - nav_end) < {END_TOLERANCE_S}")
         .select("*", *_window())
     )
@@ -176,7 +176,7 @@ def rover_pairs_by_stem(catalog: DataFrame) -> DataFrame:
         _files(_entries(catalog), role).withColumn("stem", stem(f"{role}_name")) for role in ("obs", "nav")
     )
     return (
-        salted_join(observations, navigation, ["stem"])
+        salted_join(observations, navigation, ["stem"], deal_by=["obs_path", "obs_start", "obs_end"])
         .where("obs_start <= nav_start AND obs_end <= nav_end")
         .select(F.col("obs_name").alias("name"), "nav_path", "obs_path", *_window())
     )

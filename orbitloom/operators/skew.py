@@ -45,18 +45,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("key_hash")
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], deal_by: Sequence[str]) -> DataFrame:
     """An inner join for keys that can be common on both sides.
 
-    A common key's left rows are dealt into lots, and its right rows are repeated for each lot. Rare keys
-    have one lot, so nothing of theirs is repeated.
+    A common key's left rows are dealt into lots by the columns `deal_by`, and its right rows are repeated
+    for each lot. Rare keys have one lot, so nothing of theirs is repeated.
     """
     lots = F.ceil(F.count("*") / lot_size(left.sparkSession)).alias("lots")
     common = left.groupBy(*keys).agg(lots).where("lots > 1")
-    dealt = lookup(left, common, keys, "left").selectExpr("* EXCEPT (lots)", "pmod(hash(*), nvl(lots, 1)) AS lot")
-    repeated = lookup(right, common, keys, "left").selectExpr(
-        "* EXCEPT (lots)", "explode(sequence(0, nvl(lots, 1) - 1)) AS lot"
-    )
+    lots_of_key = F.coalesce("lots", F.lit(1))
+    one_lot, every_lot = F.pmod(F.hash(*deal_by), lots_of_key), F.explode(F.sequence(F.lit(0), lots_of_key - 1))
+    dealt = lookup(left, common, keys, "left").withColumn("lot", one_lot).drop("lots")
+    repeated = lookup(right, common, keys, "left").withColumn("lot", every_lot).drop("lots")
     salted = [*keys, "lot"]
     return spread(dealt, *salted).join(spread(repeated, *salted), salted).drop("lot")
 

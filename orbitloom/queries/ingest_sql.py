@@ -247,6 +247,19 @@ ASOF JOIN (FROM ({RECORDS}) WHERE kind = 'orbit') r ON l.delivery_id = r.deliver
 WHERE l.line LIKE 'P___ %' AND list_count(numbers) = 4
 """
 
+# The ranges and orbit lines to which `single_point_fixes` fits its positions.
+SIGHTINGS = f"""
+SELECT delivery_id, time, numbers, arg_min(range_m, slot) AS range_m
+FROM (FROM ({RANGES}) WHERE is_first_record)
+JOIN (
+    SELECT time, satellite, first(numbers ORDER BY delivery_id, line_no) AS numbers
+    FROM ({ORBIT_LINES})
+    WHERE numbers[4] < 999999
+    GROUP BY ALL
+) USING (time, satellite)
+GROUP BY delivery_id, time, satellite, numbers
+"""
+
 SATELLITE_COVERAGE = rf"""
 SELECT make_timestamp(time * 1000000)::DATE AS day, satellite, count(DISTINCT station) AS stations,
     count(station) AS ranges, count(DISTINCT time) FILTER (station IS NULL) AS orbit_epochs,

@@ -95,6 +95,11 @@ FROM ({OFFSETS}) JOIN stations s USING (station)
 GROUP BY ALL
 """
 
+# The true errors behind the estimates of `approx_error_percentiles`.
+SORTED_DAILY_ERRORS = f"""
+SELECT profile, day, list(horizontal ORDER BY horizontal) AS errors FROM ({OFFSETS}) GROUP BY ALL
+"""
+
 PRECISION_CALIBRATION = f"""
 SELECT profile, q, count(*) AS fixes, count(*) FILTER (NOT usable) AS unusable,
     avg(((n * n - 2 * rho * n * e + e * e) / (1 - rho * rho) <= 5.991)::INT) FILTER (usable) AS horizontal_share,

@@ -48,6 +48,14 @@ FROM ({JOBS}) JOIN ({_LAST_RUNS}) USING (obs_path, config) JOIN ({_SOLUTIONS}) U
 WHERE exit_code = 0
 """
 
+# What `deliveries_to_results` gives if `gnss_files` already holds all deliveries. SQL can't unpack archives.
+RESULT_SUMMARIES = f"""
+SELECT name, count(*) AS result_rows, count(DISTINCT timestamp) AS solved_seconds,
+    min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM ({PROCESS_CATALOG})
+GROUP BY name
+"""
+
 PROCESS_BEST_INPUTS = f"""
 SELECT {RESULT_NAME} AS name, timestamp, {_VALUES}
 FROM ({BEST_JOB_INPUTS}) JOIN ({_LAST_RUNS}) USING (obs_path) JOIN ({_SOLUTIONS}) USING (run_id)

@@ -8,7 +8,7 @@ from orbitloom.analytics.catalog import active_stations
 from orbitloom.queries.catalog import approx_active_stations
 from orbitloom.queries.catalog_sql import EXACT_ACTIVE_STATIONS
 from orbitloom.queries.positions import approx_error_percentiles
-from orbitloom.queries.positions_sql import OFFSETS
+from orbitloom.queries.positions_sql import SORTED_DAILY_ERRORS
 from tests.support import rows_of, run_sql
 
 
@@ -30,8 +30,7 @@ def test_active_stations_beyond_what_a_sketch_can_list(spark):
 
 @pytest.mark.parametrize("dataset", ["generated", "awkward", "empty"])
 def test_error_percentiles(spark, datasets, dataset):
-    sql = f"SELECT profile, day, list(horizontal ORDER BY horizontal) FROM ({OFFSETS}) GROUP BY ALL"
-    exact = sorted(rows_of(run_sql(sql, datasets[dataset])))
+    exact = sorted(rows_of(run_sql(SORTED_DAILY_ERRORS, datasets[dataset])))
     estimated = sorted(rows_of(approx_error_percentiles(spark, datasets[dataset])))
     for row, (profile, day, errors) in zip(estimated, exact, strict=True):
         assert row[:3] == (profile, day, len(errors))

@@ -7,7 +7,7 @@ import pytest
 
 from orbitloom.analytics import single_point
 from orbitloom.queries.ingest import single_point_fixes, single_point_offsets
-from orbitloom.queries.ingest_sql import EARTH_FIXED_STATIONS, ORBIT_LINES, RANGES
+from orbitloom.queries.ingest_sql import EARTH_FIXED_STATIONS, SIGHTINGS
 from orbitloom.queries.positions import network_common_mode
 from orbitloom.queries.positions_sql import DAILY_OFFSETS
 from orbitloom.schemas import INCOMING_FILES
@@ -38,17 +38,8 @@ def _fit(sightings: list[tuple[list[float], float]]) -> list[float]:
 
 
 def _expected_fixes(data_dir: str) -> list[tuple]:
-    sightings = f"""
-        SELECT delivery_id, time, numbers, arg_min(range_m, slot)
-        FROM (FROM ({RANGES}) WHERE is_first_record)
-        JOIN (
-            SELECT time, satellite, first(numbers ORDER BY delivery_id, line_no) AS numbers
-            FROM ({ORBIT_LINES}) WHERE numbers[4] < 999999 GROUP BY ALL
-        ) USING (time, satellite)
-        GROUP BY delivery_id, time, satellite, numbers
-    """
     epochs = defaultdict(list)
-    for delivery_id, time, numbers, range_m in rows_of(run_sql(sightings, data_dir)):
+    for delivery_id, time, numbers, range_m in rows_of(run_sql(SIGHTINGS, data_dir)):
         epochs[delivery_id, time].append((numbers, range_m))
     return [(*epoch, len(seen), *_fit(seen)) for epoch, seen in epochs.items() if len(seen) >= 5]
 
@@ -63,8 +54,8 @@ def test_single_point_fixes(spark, datasets, dataset):
 @pytest.mark.parametrize("dataset", ["generated", "awkward"])
 def test_single_point_offsets(spark, datasets, dataset):
     data_dir = datasets[dataset]
-    surveyed = f"SELECT station, [x, y, z] FROM ({EARTH_FIXED_STATIONS}) WHERE x IS NOT NULL"
-    places = dict(rows_of(run_sql(surveyed, data_dir)))
+    register = run_sql(EARTH_FIXED_STATIONS, data_dir).select(["station", "x", "y", "z"]).drop_null()
+    places = {station: place for station, *place in rows_of(register)}
     stations = {row[0]: row[1].rpartition("/")[2][:4].lower() for row in read_rows(data_dir, "incoming_files")}
     distances = defaultdict(list)
     for delivery_id, _, _, *place, _ in _expected_fixes(data_dir):
@@ -90,7 +81,7 @@ def test_a_known_place_is_found_again_unless_the_geometry_hides_it(spark):
 
 def _expected_common_mode(data_dir: str) -> list[tuple]:
     networks, expected = defaultdict(list), []
-    for network, *row in rows_of(run_sql(f"FROM ({DAILY_OFFSETS}) WHERE network NOTNULL", data_dir)):
+    for network, *row in rows_of(run_sql(DAILY_OFFSETS, data_dir).drop_null()):
         networks[network].append(row)
     for network, rows in networks.items():
         stations, days = (sorted({row[column] for row in rows}) for column in (0, 1))

@@ -122,6 +122,13 @@ def test_the_pairs_of_one_span_are_listed_by_all_tasks(spark):
     assert max(shares) < 0.3 * sum(shares)
 
 
+def test_the_spans_of_one_hour_are_compared_by_all_tasks(spark):
+    observations = _many(spark, 60_000, "obs", f"{MIDNIGHT} + id", LAST_SECOND)
+    shares = rows_per_task(matching.paired_spans(observations.union(_many(spark, 5, "rinex", "id", LAST_SECOND))))
+    assert sum(shares) == 300_000
+    assert max(shares) < 0.4 * sum(shares)
+
+
 def test_the_pairs_of_one_stem_are_listed_by_all_tasks(spark):
     observations = _many(spark, 60_000, "obs", "id", "id + 1", "'rover.obs'")
     catalog = observations.union(_many(spark, 5, "rinex", MIDNIGHT, LAST_SECOND, "'rover.nav'"))

@@ -3,44 +3,40 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from orbitloom.models.errors import station_noise_clusters
 from orbitloom.models.runs import predict_failures, predict_runtimes
-from orbitloom.queries import models
-from orbitloom.queries.positions_sql import OFFSETS
+from orbitloom.queries import models, models_sql
 from orbitloom.schemas import CATALOG, POSITIONS, SOLVER_RUNS, STATIONS
 from tests.samples import MIDNIGHT, daily_observation, moment, position, solver_run
 from tests.support import assert_rows, frame, given_dataset, rows_of, run_sql
 
-TIMED_RUNS = "FROM solver_runs WHERE exit_code = 0 AND run_seconds > 0"
-EARLY_RUN = "started_at < TIMESTAMPTZ '2024-03-12 00:00:00+00'"
-EARLY_FIX = "day < DATE '2024-03-05'"
-
 
 @pytest.fixture(scope="module")
 def large() -> str:
     return given_dataset("sf0.1")
 
 
-def _error_ratio(actual, predicted, constant: float) -> float:
-    actual, predicted = actual.to_numpy(), predicted.to_numpy()
-    assert np.isfinite(predicted).all() and (predicted > 0).all()
-    return np.abs(actual - predicted).mean() / np.abs(actual - constant).mean()
+def _error_ratio(scored: DataFrame, held_out_sql: str, data_dir: str) -> float:
+    """Check that exactly the held-out rows are scored; return the mean error relative to that of a constant."""
+    *labels, actual, predicted = scored.toArrow().columns
+    *expected_labels, expected, constant = run_sql(held_out_sql, data_dir).columns
+    names = scored.columns[:-1]
+    assert_rows(pa.table([*labels, actual], names), rows_of(pa.table([*expected_labels, expected], names)))
+    assert np.isfinite(predicted).all() and np.greater(predicted, 0).all()
+    return np.abs(np.subtract(actual, predicted)).mean() / np.abs(np.subtract(expected, constant)).mean()
 
 
 def test_runtimes(spark, large):
-    scored = models.solver_runtime_model(spark, large).toArrow()
-    later = run_sql(f"SELECT run_id, run_seconds {TIMED_RUNS} AND NOT {EARLY_RUN}", large)
-    assert_rows(scored.select(["run_id", "actual_seconds"]), rows_of(later))
-    ((median,),) = rows_of(run_sql(f"SELECT median(run_seconds) {TIMED_RUNS} AND {EARLY_RUN}", large))
-    assert _error_ratio(scored["actual_seconds"], scored["predicted_seconds"], median) <= 0.8
+    assert _error_ratio(models.solver_runtime_model(spark, large), models_sql.HELD_OUT_RUNTIMES, large) <= 0.8
 
 
 def test_failures(spark, large):
     scored = models.solver_failure_model(spark, large).toArrow()
-    later = f"SELECT run_id, exit_code != 0 FROM solver_runs WHERE exit_code NOTNULL AND NOT {EARLY_RUN}"
-    assert_rows(scored.select(["run_id", "failed"]), rows_of(run_sql(later, large)))
+    assert_rows(scored.drop_columns("risk"), rows_of(run_sql(models_sql.HELD_OUT_FAILURES, large)))
     failed, risk = scored["failed"].to_numpy(), scored["risk"].to_numpy()
     assert ((risk >= 0) & (risk <= 1)).all()
     area_under_curve = (np.sign(risk[failed][:, None] - risk[~failed]).mean() + 1) / 2
@@ -48,11 +44,7 @@ def test_failures(spark, large):
 
 
 def test_position_errors(spark, large):
-    scored = models.position_error_model(spark, large).toArrow()
-    later = run_sql(f"SELECT name, timestamp, horizontal FROM ({OFFSETS}) WHERE NOT {EARLY_FIX}", large)
-    assert_rows(scored.drop_columns("predicted_m"), rows_of(later))
-    ((median,),) = rows_of(run_sql(f"SELECT median(horizontal) FROM ({OFFSETS}) WHERE {EARLY_FIX}", large))
-    assert _error_ratio(scored["actual_m"], scored["predicted_m"], median) <= 0.85
+    assert _error_ratio(models.position_error_model(spark, large), models_sql.HELD_OUT_POSITION_ERRORS, large) <= 0.85
 
 
 def test_awkward_fixes_all_get_a_finite_prediction(spark, datasets):
@@ -73,9 +65,7 @@ def test_without_training_rows_predictions_are_null_and_one_row_is_enough(spark)
 @pytest.mark.parametrize("dataset", ["generated", "awkward"])
 def test_each_station_is_nearest_to_the_mean_of_its_own_class(spark, datasets, dataset):
     found = models.station_noise_clusters(spark, datasets[dataset]).toArrow()
-    medians = f"""SELECT station, median(horizontal), median(abs(up)) FROM ({OFFSETS})
-        WHERE q IN (1, 6) GROUP BY station HAVING count(*) >= 20"""
-    assert_rows(found.drop_columns("cluster"), rows_of(run_sql(medians, datasets[dataset])))
+    assert_rows(found.drop_columns("cluster"), rows_of(run_sql(models_sql.STATION_NOISE, datasets[dataset])))
     points = np.log(np.maximum(np.column_stack([found["horizontal_m"], found["vertical_m"]]), 0.0001))
     clusters = found["cluster"].to_numpy()
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(3)])

@@ -6,7 +6,7 @@ from orbitloom.operators.matching import job_inputs, observed_since
 from orbitloom.operators.solvers import RecordedSolver
 from orbitloom.plans.processing import ProcessingRun, RunOptions, process
 from orbitloom.queries.processing import deliveries_to_results, stage_timings
-from orbitloom.queries.processing_sql import PROCESS_CATALOG
+from orbitloom.queries.processing_sql import RESULT_SUMMARIES
 from orbitloom.schemas import CATALOG, POSITIONS, PROFILES, SOLVER_LINES, SOLVER_RUNS
 from tests import samples
 from tests.expected import rows_added_by_ingest
@@ -131,13 +131,8 @@ def test_both_jobs_together_process_the_enlarged_catalog(spark, datasets, datase
     data_dir = datasets[dataset]
     tables = {name: read_rows(data_dir, name) for name in ("gnss_files", "profiles", "solver_runs", "solver_lines")}
     tables["gnss_files"] += rows_added_by_ingest(data_dir, tmp_path / "ingest")
-    summary = f"""
-        SELECT name, count(*) AS result_rows, count(DISTINCT timestamp) AS solved_seconds,
-            min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
-        FROM ({PROCESS_CATALOG})
-        GROUP BY name
-    """
-    assert assert_matches_sql(deliveries_to_results(spark, data_dir), summary, write_dataset(tmp_path, **tables))
+    enlarged = write_dataset(tmp_path, **tables)
+    assert assert_matches_sql(deliveries_to_results(spark, data_dir), RESULT_SUMMARIES, enlarged) > 0
 
 
 def test_stage_timings_are_stored_in_order_and_fit_into_their_total(spark):

@@ -35,7 +35,7 @@ def test_a_salted_join_gives_every_pair_once(strained):
     right = [("hot", "a"), ("hot", "a"), ("hot", "b"), ("rare", "c"), (None, "d")]
     tables = frame(strained, left, "key STRING, number INT"), frame(strained, right, "key STRING, letter STRING")
     pairs = [(key, number, letter) for key, number in left for other, letter in right if key and key == other]
-    assert_rows(salted_join(*tables, ["key"]), pairs)
+    assert_rows(salted_join(*tables, ["key"], deal_by=["number"]), pairs)
 
 
 def test_groups_are_split_exactly_at_the_limit(spark):

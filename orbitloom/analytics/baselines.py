@@ -39,18 +39,20 @@ def nearest_reference_station(
     """For each name and day: the other surveyed stations within the radius of its first fix, and the nearest."""
     known = surveyed(stations)
     places = materialise(_session_starts(positions, known, radius_m))
-    near = stations_near(places, _SESSION, known, radius_m, max_sites).selectExpr(
-        *_SESSION, "stations", "distance_m", "if(site.code = station, site.second_code, site.code) AS code"
-    )
+    near = stations_near(places, _SESSION, known, radius_m, max_sites)
     # One more row per session takes its own station out of the count, and keeps sessions that have none near.
     corrections = places.selectExpr(*_SESSION, "-bigint(own_in_reach) AS stations")
-    return (
-        near.unionByName(corrections, allowMissingColumns=True)
+    tallies = near.select(corrections.columns).union(corrections)
+    nearest = (
+        near.withColumn("code", F.expr("if(site.code = station, site.second_code, site.code)"))
+        .where("may_be_nearest AND code IS NOT NULL")
         .groupBy(_SESSION)
-        .agg(
-            F.expr("sum(stations) AS candidates"),
-            F.expr("min(struct(distance_m, code)) FILTER (WHERE code IS NOT NULL) AS nearest"),
-        )
+        .agg(F.expr("min(struct(distance_m, code)) AS nearest"))
+    )
+    return (
+        tallies.groupBy(_SESSION)
+        .agg(F.sum("stations").alias("candidates"))
+        .join(nearest, _SESSION, "left")
         .selectExpr(*_SESSION, "candidates", "nearest.code AS reference_station", "nearest.distance_m")
     )
 

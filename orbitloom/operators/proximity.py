@@ -2,12 +2,13 @@
 
 Space is cut into cubes in Earth-centred coordinates, which treats the poles and longitude 180 like
 anywhere else. A place sends a *probe* to each of the eight cubes around it, and is compared only with the
-stations there. A crowded cube is not opened: if its stations all lie within the radius they are counted at
-once, and it is halved further only where the radius cuts through it or the nearest station might be inside.
+stations there. A crowded cube is judged by its bounding box instead: if that lies within the radius, its
+stations are counted at once. It is halved further only where the radius cuts through it, or where it
+reaches within the probe's *horizon*, a distance inside which the two nearest sites are known to lie.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import product
 
@@ -38,6 +39,10 @@ def _length(components: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
 
 
+def _distance_to_site() -> Column:
+    return distance_m(*_PLACE, "site.latitude", "site.longitude")
+
+
 def _sites(stations: DataFrame) -> DataFrame:
     """Stations at exactly one place as one site, with their number and their two smallest codes."""
     firsts = stations.groupBy(_PLACE).agg(F.min("station").alias("code"))
@@ -53,27 +58,33 @@ def _sites(stations: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_and_crowded(sites: DataFrame, side_m: float, max_sites: int) -> tuple[DataFrame, DataFrame | None]:
-    """Put sites into cubes, and tell those of sparse cubes from those of crowded ones, if there are any."""
-    placed = sites.withColumns({f"cube_{axis}": F.floor(F.col(f"site_{axis}") / side_m) for axis in _AXES})
-    return split_by_group_size(placed, _CUBE, max_sites) if side_m > _MARGIN_M else (placed, None)
+def _in_cubes(sites: DataFrame, side_m: float) -> DataFrame:
+    return sites.withColumns({f"cube_{axis}": F.floor(F.col(f"site_{axis}") / side_m) for axis in _AXES})
+
+
+def _against_sites(probes: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Pair probes with the sites of their cubes that are still to be counted, or may be among the nearest."""
+    apart = _length(f"site_{axis} - {axis}" for axis in _AXES)
+    pairs = probes.join(sites, _CUBE).selectExpr("*", f"{apart} <= horizon AS may_be_nearest")
+    return pairs.where(f"(may_be_nearest OR NOT counted) AND {apart} <= {chord_m(radius_m) + _MARGIN_M}")
 
 
-def _against_boxes(probes: DataFrame, crowded: DataFrame, radius_m: float) -> DataFrame:
-    """Pair probes with the bounding boxes of their crowded cubes, as far as those are in reach.
+def _against_boxes(probes: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Pair probes with the bounding boxes of their cubes, as far as those are in reach.
 
     A box is `inside` if all of it lies within the radius of the place, and of each of its own sites.
     """
-    bounds = (F.expr(f"{end}(site_{axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max"))
-    boxes = crowded.groupBy(_CUBE).agg(F.min("site").alias("site"), F.sum("stations").alias("stations"), *bounds)
+    bounds = (f"{end}(site_{axis}) AS {end}_{axis}" for axis in _AXES for end in ("min", "max"))
+    contents = ("min(site) AS site", "count(*) AS sites", "sum(stations) AS stations")
     nearest = _length(f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in _AXES)
     farthest = _length(f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in _AXES)
     diagonal = _length(f"max_{axis} - min_{axis}" for axis in _AXES)
     return (
-        lookup(probes, boxes, _CUBE)
+        lookup(probes, sites.groupBy(_CUBE).agg(*map(F.expr, (*contents, *bounds))), _CUBE)
         .selectExpr(
             *probes.columns,
             "site",
+            "sites",
             "stations",
             f"{nearest} - {_MARGIN_M} AS nearest",
             f"{farthest} + {_MARGIN_M} AS farthest",
@@ -83,29 +94,32 @@ def _against_boxes(probes: DataFrame, crowded: DataFrame, radius_m: float) -> Da
     )
 
 
-def _horizon(keys: Sequence[str]) -> Column:
-    """From a place's boxes, a distance within which two sites are sure to lie.
+def _with_closer_horizon(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two sites lie within the far corner of any box that has two, and within the second nearest box's site."""
+    to_site = _distance_to_site() + _MARGIN_M
+    place = Window.partitionBy(*keys).orderBy(to_site).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounds = (F.expr("min(if(sites > 1, farthest, NULL))"), F.nth_value(to_site, 2))
+    return boxes.withColumn("horizon", F.least("horizon", *(bound.over(place) for bound in bounds)))
 
-    Every box has two sites or more, so its far corner will do. So will the second nearest of the boxes' own sites.
-    """
-    to_site = distance_m(*_PLACE, "site.latitude", "site.longitude") + _MARGIN_M
-    boxes = Window.partitionBy(*keys).orderBy(to_site).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.least("horizon", F.min("farthest").over(boxes), F.nth_value(to_site, 2).over(boxes))
 
+def _descend(
+    probes: DataFrame, keys: Sequence[str], sites: DataFrame, radius_m: float, max_sites: int
+) -> Iterator[DataFrame]:
+    """Follow probes into crowded cubes, level by level, and yield the whole boxes and single sites they find."""
+    side_m, carried = 2 * radius_m, probes.drop(*_CUBE).columns
+    while True:
+        boxes = materialise(_with_closer_horizon(_against_boxes(probes, sites, radius_m), keys))
+        yield boxes.where("inside AND NOT counted").withColumn("may_be_nearest", F.lit(False))
 
-def _probes_of_halves(boxes: DataFrame, carried: Sequence[str], horizon: Column) -> DataFrame:
-    """Probes for the eighths of each box that the radius cuts, or that reaches within the horizon."""
-    return (
-        boxes.withColumn("horizon", horizon)
-        .where("NOT inside OR nearest <= horizon")
-        .select(*carried, "horizon", F.col("inside").alias("counted"), _eight_cubes(f"2 * {index}" for index in _CUBE))
-    )
+        opened = boxes.where("NOT inside OR nearest <= horizon").withColumn("counted", F.col("inside"))
+        is_crowded = (F.col("sites") > max_sites) & F.lit(side_m > _MARGIN_M)
+        yield _against_sites(opened.where(~is_crowded).select(probes.columns), sites, radius_m)
 
-
-def _against_sites(probes: DataFrame, sparse: DataFrame) -> DataFrame:
-    """Pair probes with the sites of their sparse cubes that are still to be counted, or may be among the nearest."""
-    apart = _length(f"site_{axis} - {axis}" for axis in _AXES)
-    return probes.join(sparse, _CUBE).where(f"NOT counted OR {apart} <= horizon")
+        crowded, side_m = opened.where(is_crowded), side_m / 2
+        if crowded.isEmpty():
+            return
+        probes = crowded.select(*carried, _eight_cubes(f"2 * {index}" for index in _CUBE))
+        sites = materialise(_in_cubes(lookup(sites, crowded.select(_CUBE).distinct(), _CUBE, "left_semi"), side_m))
 
 
 def stations_near(
@@ -121,19 +135,16 @@ def stations_near(
     Both inputs have `latitude` and `longitude`. A row has the place's columns, the number of `stations`
     that it stands for, which are all within the radius of each other too, and one `site` among them
     (code, second_code, latitude, longitude) with its `distance_m`. With `find_nearest`, a place's two
-    nearest sites always get a row, with `stations` 0 if another row has counted them.
+    nearest sites always get a row marked `may_be_nearest`, with `stations` 0 if another row has counted them.
     """
-    side_m, horizon = 2 * radius_m, _horizon(keys) if find_nearest else F.lit(-math.inf)
+    side_m = 2 * radius_m
+    start = {"horizon": F.lit(math.inf if find_nearest else -math.inf), "counted": F.lit(False)}
     around = _eight_cubes(f"floor({axis} / {side_m} - 0.5)" for axis in _AXES)
-    start = {**cartesian(*_PLACE), "horizon": F.lit(math.inf), "counted": F.lit(False)}
-    probes = places.withColumns(start).select("*", around)
-    sparse, crowded = _sparse_and_crowded(materialise(_sites(stations)), side_m, max_sites)
-    found = [_against_sites(probes, sparse)]
-    while crowded is not None:
-        boxes = materialise(_against_boxes(probes, crowded, radius_m))
-        probes, side_m = _probes_of_halves(boxes, [*places.columns, *_AXES], horizon), side_m / 2
-        sparse, crowded = _sparse_and_crowded(crowded, side_m, max_sites)
-        found += [boxes.where("inside AND NOT counted"), _against_sites(probes, sparse)]
-    rows = (part.selectExpr(*places.columns, "site", "if(counted, 0, stations) AS stations") for part in found)
-    distance = distance_m(*_PLACE, "site.latitude", "site.longitude")
-    return reduce(DataFrame.union, rows).withColumn("distance_m", distance).where(f"distance_m <= {radius_m}")
+    probes = places.withColumns(cartesian(*_PLACE) | start).select("*", around)
+    sparse, crowded = split_by_group_size(materialise(_in_cubes(_sites(stations), side_m)), _CUBE, max_sites)
+    found = [_against_sites(probes, sparse, radius_m)]
+    if crowded is not None:
+        found += _descend(probes, keys, crowded, radius_m, max_sites)
+    columns = [*places.columns, "site", "if(counted, 0, stations) AS stations", "may_be_nearest"]
+    rows = reduce(DataFrame.union, (part.selectExpr(*columns) for part in found))
+    return rows.withColumn("distance_m", _distance_to_site()).where(f"distance_m <= {radius_m}")

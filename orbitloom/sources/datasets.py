@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orbitloom.schemas import TABLES
+from orbitloom.schemas import BINARY, TABLES
 from orbitloom.sources.folders import Folder
 
 # Tables of text pack so tightly that a few megabytes, which Spark reads in one task, take seconds to parse.
@@ -17,6 +17,14 @@ _MAX_BYTES_TO_SPREAD = 128 << 20
 
 DEFAULT_BATCH_BYTES = 64 << 30
 
+# By default, Parquet looks at the size of a row group only every hundred rows or more. For rows that hold
+# whole files, that would make groups of gigabytes, which writers and readers keep in memory.
+_WHOLE_FILE_OPTIONS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+}
+
 
 def _location(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -47,6 +55,12 @@ def watch_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int
     return reader.parquet(_location(data_dir, table), recursiveFileLookup=True)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for some rows that keeps row groups small if they hold whole files."""
+    holds_files = any(field.dataType == BINARY for field in rows.schema)
+    return rows.write.options(**_WHOLE_FILE_OPTIONS) if holds_files else rows.write
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A table of a few rows that the application has at hand, such as settings."""
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitloom.sources.datasets import table_writer
 from orbitloom.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -50,7 +51,7 @@ class Steps(Folder):
         broadcasts them only if they are in fact below `spark.sql.autoBroadcastJoinThreshold`.
         """
         location = (self / uuid.uuid4().hex).location
-        rows.write.parquet(location)
+        table_writer(rows).parquet(location)
         return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
     def release(self) -> None:

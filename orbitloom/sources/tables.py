@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitloom.schemas import LONG, schema_of
-from orbitloom.sources.datasets import empty_table
+from orbitloom.sources.datasets import empty_table, table_writer
 from orbitloom.sources.folders import Folder
 
 _VERSION_NOTE = "_version.json"
@@ -38,7 +38,7 @@ class BatchTable:
             batch = max(self.batches(), default=-1) + 1
         if not (self.folder / f"batch={batch}").exists():
             with self.folder.publishing(f"batch={batch}") as draft:
-                writer = rows.select(self.schema.names).write
+                writer = table_writer(rows.select(self.schema.names))
                 writer.save(draft.location, self.file_format, partitionBy=self.partition_by)
 
     def read_with_batch(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orbitloom.functions.names import CATALOG_ROOT
 from orbitloom.schemas import REJECTED_FILES, REJECTED_OUTPUT, TIMINGS
 from orbitloom.sources.catalog import Catalog
+from orbitloom.sources.datasets import table_writer
 from orbitloom.sources.folders import Folder
 from orbitloom.sources.results import Results
 from orbitloom.sources.scratch import scratch_folder
@@ -62,7 +63,7 @@ class Warehouse:
     def store(self, rows: DataFrame, table: str) -> DataFrame:
         """Write rows as a new Parquet table of this warehouse, and return that table."""
         name = self.table_name(table)
-        rows.write.saveAsTable(name, format="parquet", path=(self.folder / table).uri)
+        table_writer(rows).saveAsTable(name, format="parquet", path=(self.folder / table).uri)
         return self.spark.table(name)
 
     def locate(self, path: str) -> Column:

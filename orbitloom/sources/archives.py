@@ -114,5 +114,4 @@ def unpack(archives: DataFrame, suffixes: Sequence[str] = (ARCHIVE_SUFFIX,)) ->
     codec = F.when(magic == COMPRESS_MAGIC, "compress").when(magic == GZIP_MAGIC, "gzip")
     name = unpacked_name("source_path", suffixes)
     labelled = archives.select("archive_id", "source_path", name.alias("name"), codec.alias("codec"), "packed")
-    # Decoding costs far more than moving the packed bytes, so it pays to even them out first.
-    return labelled.hint("rebalance", "archive_id").mapInArrow(_unpack_batches, UNPACKED)
+    return labelled.mapInArrow(_unpack_batches, UNPACKED)

@@ -34,8 +34,8 @@ class Catalog:
         return self.spark.table(self.table)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows in one write."""
-        rows.select(CATALOG.names).write.insertInto(self.table)
+        """Add rows in one write, sorted so that scans for one type can skip most of a file."""
+        rows.select(CATALOG.names).sortWithinPartitions("type", "time_start").write.insertInto(self.table)
 
     def data_files(self) -> set[str]:
         """The names of the table's own files. Appends only add files, so two listings show what came between."""

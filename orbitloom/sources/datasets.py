@@ -11,7 +11,7 @@ from orbitloom.schemas import BINARY, TABLES
 from orbitloom.sources.folders import Folder
 
 # Tables of text pack so tightly that a few megabytes, which Spark reads in one task, take seconds to parse.
-_TEXT_TABLES = ("incoming_files", "solver_lines")
+_TEXT_TABLES = ("incoming_files", "incoming_archives", "solver_lines")
 _MIN_BYTES_TO_SPREAD = 1 << 20
 _MAX_BYTES_TO_SPREAD = 128 << 20
 

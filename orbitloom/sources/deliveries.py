@@ -2,13 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitloom.functions.names import ARCHIVE_SUFFIX, base_name, unpacked_name
+from orbitloom.functions.names import ARCHIVE_SUFFIX
 from orbitloom.functions.times import DAY, period_of
-from orbitloom.schemas import INCOMING_ARCHIVES
+from orbitloom.schemas import INCOMING_ARCHIVES, INCOMING_FILES
 from orbitloom.sources.archives import unpack
 from orbitloom.sources.files import read_files
 
@@ -25,12 +27,11 @@ class Deliveries:
     def from_whole_files(cls, whole_files: DataFrame) -> "Deliveries":
         """The rows of `read_files` or `watch_files`. Those ending in `.Z` or `.gz` are archives."""
         suffixes = (ARCHIVE_SUFFIX, ".gz")
-        found = whole_files.selectExpr(
-            "xxhash64(path) AS delivery_id", "path AS source_path", "modificationTime AS arrived_at", "content"
-        )
-        is_plain = unpacked_name("source_path", suffixes) == base_name("source_path")
-        files = found.where(is_plain).withColumn("content", found.content.cast("string"))
-        return cls(files, found.where(~is_plain).toDF(*INCOMING_ARCHIVES.names), suffixes)
+        is_archive = reduce(or_, map(F.col("file_name").endswith, suffixes))
+        labels = (F.xxhash64("path"), "path", "modificationTime")
+        files = whole_files.where(~is_archive).select(*labels, F.col("content").cast("string"))
+        archives = whole_files.where(is_archive).select(*labels, "content")
+        return cls(files.toDF(*INCOMING_FILES.names), archives.toDF(*INCOMING_ARCHIVES.names), suffixes)
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Sequence[str]) -> "Deliveries":

@@ -33,8 +33,13 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _WHOLE_FILES = schema_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
 
 
+def _with_file_name(files: DataFrame) -> DataFrame:
+    """A filter on this percent-encoded name, unlike one on `path`, applies before any content is read."""
+    return files.select("*", "_metadata.file_name")
+
+
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`path`, `modificationTime` and the binary `content` of files, glob patterns and whole folder trees.
+    """`path`, `file_name`, `modificationTime` and binary `content` of files, glob patterns and folder trees.
 
     A path that names nothing is logged and left out. Spark also leaves out empty and hidden files.
     """
@@ -42,14 +47,14 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     for path in sorted(set(paths) - set(found)):
         log.warning("no file matches %s", path)
     if not found:
-        return empty_table(spark, _WHOLE_FILES)
-    return spark.read.load(found, "binaryFile", recursiveFileLookup=True)
+        return empty_table(spark, schema_of(_WHOLE_FILES, file_name=STRING))
+    return _with_file_name(spark.read.load(found, "binaryFile", recursiveFileLookup=True))
 
 
 def watch_files(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The files that appear in a folder tree, as a stream with the columns of `read_files`."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
-    return spark.readStream.load(folder, "binaryFile", _WHOLE_FILES, **options)
+    return _with_file_name(spark.readStream.load(folder, "binaryFile", _WHOLE_FILES, **options))
 
 
 def read_solver_output(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -109,6 +109,18 @@ def test_real_files_folders_and_patterns(warehouse, tmp_path: Path, caplog):
     assert "missing.24o" in caplog.text
 
 
+def test_looking_at_plain_files_does_not_open_the_archives(spark, tmp_path: Path):
+    for name in ("plain.24o", "packed.24o.Z"):
+        (tmp_path / name).write_text(OBSERVATIONS)
+    deliveries = Deliveries.from_paths(spark, [str(tmp_path)])
+    (tmp_path / "packed.24o.Z").unlink()
+    assert_rows(deliveries.files.select("content"), [(OBSERVATIONS,)])
+
+
+def test_a_run_without_any_file_does_nothing(warehouse, tmp_path: Path):
+    assert ingest_paths(warehouse, [f"{tmp_path}/*.24o"]).deliveries == 0
+
+
 @pytest.mark.parametrize("dataset", ["generated", "awkward", "empty"])
 def test_query_adds_what_sql_finds_in_files_and_unpacked_archives(spark, datasets, dataset, tmp_path):
     old = [(*row, False) for row in read_rows(datasets[dataset], "gnss_files")]

@@ -17,7 +17,7 @@ from orbitloom.schemas import REJECTED_FILES
 from orbitloom.sources.deliveries import Deliveries
 from orbitloom.sources.files import is_storable, write_files
 from orbitloom.sources.scratch import Steps
-from orbitloom.sources.warehouse import Warehouse
+from orbitloom.sources.warehouse import Warehouse, new_run_name
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ def _files_to_quarantine(payloads: DataFrame, examined: DataFrame, new: DataFram
     return rejected.union(payloads.join(unlanded, registration.DELIVERY_KEY).select(REJECTED_FILES.names))
 
 
-def land(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, batch: int | None = None) -> Landing:
+def land(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, run: str | None = None) -> Landing:
     """The first half of `ingest`: store the new files and quarantine the bad ones."""
     watch, steps = Stopwatch(), Steps(warehouse.spark)
     with watch.stage("unpack"):
@@ -111,17 +111,17 @@ def land(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, batc
             write_files(_files_to_land(payloads, new), warehouse.landing)
     with watch.stage("quarantine"):
         if counts.rejected or counts.unstorable:
-            warehouse.rejected_files.append(_files_to_quarantine(payloads, examined, new, counts), batch)
+            warehouse.quarantine(_files_to_quarantine(payloads, examined, new, counts), run or new_run_name())
     return Landing(warehouse, new, counts, watch, steps)
 
 
-def ingest(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, batch: int | None = None) -> IngestReport:
+def ingest(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, run: str | None = None) -> IngestReport:
     """Ingest deliveries into a warehouse.
 
-    With `force`, every good delivery is registered even if the catalog has it. A `batch` number names the
-    run's share of the quarantine, so that repeating the run doesn't record its rejects twice.
+    With `force`, every good delivery is registered even if the catalog has it. A run that is repeated
+    under the same `run` name doesn't record its rejects twice.
     """
-    return land(warehouse, deliveries, force, batch).register()
+    return land(warehouse, deliveries, force, run).register()
 
 
 def ingest_paths(warehouse: Warehouse, paths: Sequence[str], force: bool = False) -> IngestReport:

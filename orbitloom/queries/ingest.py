@@ -43,8 +43,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     seen, has_stopped = warehouse.catalog.data_files(), False
     run_day = F.when(stored_in(seen), F.lit(None).cast("date"))
     for day, arrivals in by_arrival_day(files):
-        has_stopped = has_stopped or land(warehouse, arrivals, batch=day).counts.new > 0
-        ingest(warehouse, arrivals, batch=day)
+        has_stopped = has_stopped or land(warehouse, arrivals, run=f"day-{day}").counts.new > 0
+        ingest(warehouse, arrivals, run=f"day-{day}")
         added = warehouse.catalog.data_files() - seen
         seen, run_day = seen | added, run_day.when(stored_in(added), date_of_day(F.lit(day)))
     return warehouse.catalog.read().withColumn("run_day", run_day).where("run_day IS NOT NULL")
@@ -65,7 +65,7 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     stored = warehouse.store(unpack(read_table(spark, data_dir, "incoming_archives")), "unpacked_archives")
     damaged = registration.archive_payloads(stored.where("NOT readable"))
-    warehouse.rejected_files.append(damaged.withColumn("reason", F.lit("unreadable")))
+    warehouse.quarantine(damaged.withColumn("reason", F.lit("unreadable")), run="unpack")
     return stored.selectExpr(
         "archive_id",
         "name",

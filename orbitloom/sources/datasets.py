@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orbitloom.schemas import BINARY, TABLES
@@ -49,10 +50,17 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader of the files that appear in a folder tree, in batches of about `batch_bytes` at most.
+
+    By default Spark would ignore a file that was last changed over a week ago, as copied ones often are.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="365000d")
+
+
 def watch_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """A table as a stream of the files that appear in its folder, in batches of about `batch_bytes` at most."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(_location(data_dir, table), recursiveFileLookup=True)
+    """A table as a stream of the files that appear in its folder."""
+    return stream_reader(spark, batch_bytes).load(_location(data_dir, table), "parquet", TABLES[table])
 
 
 def table_writer(rows: DataFrame) -> DataFrameWriter:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orbitloom.functions.names import OUTPUT_SUFFIX, result_name_of_output
 from orbitloom.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
-from orbitloom.sources.datasets import DEFAULT_BATCH_BYTES, empty_table
+from orbitloom.sources.datasets import DEFAULT_BATCH_BYTES, empty_table, stream_reader
 from orbitloom.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -53,8 +53,7 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def watch_files(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The files that appear in a folder tree, as a stream with the columns of `read_files`."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
-    return _with_file_name(spark.readStream.load(folder, "binaryFile", _WHOLE_FILES, **options))
+    return _with_file_name(stream_reader(spark, batch_bytes).load(folder, "binaryFile", _WHOLE_FILES))
 
 
 def read_solver_output(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Everything that ingest and processing keep, below one folder on shared storage."""
 
+import time
 import uuid
 from functools import cached_property
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitloom.functions.names import CATALOG_ROOT
-from orbitloom.schemas import REJECTED_FILES, REJECTED_OUTPUT, TIMINGS
+from orbitloom.schemas import REJECTED_FILES, REJECTED_OUTPUT, STRING, TIMINGS, schema_of
 from orbitloom.sources.catalog import Catalog
 from orbitloom.sources.datasets import table_writer
 from orbitloom.sources.folders import Folder
@@ -16,6 +17,11 @@ from orbitloom.sources.scratch import scratch_folder
 from orbitloom.sources.tables import BatchTable
 
 
+def new_run_name() -> str:
+    """A name that no run has had, and that sorts by time."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 class Warehouse:
     """The landing folder, the SQL tables `gnss_files` and `results`, and the jobs' side outputs.
 
@@ -29,7 +35,7 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self.landing = self.folder / "landing"
         self.path_root = f"{(path_root or self.landing.uri).rstrip('/')}/"
-        self.rejected_files = BatchTable(self.folder / "rejected_files", REJECTED_FILES)
+        self._quarantine = self.folder / "rejected_files"
         self.rejected_lines = BatchTable(self.folder / "rejected_lines", REJECTED_OUTPUT)
         self.timings = BatchTable(self.folder / "timings", TIMINGS)
 
@@ -60,6 +66,16 @@ class Warehouse:
         """The table `results`."""
         return Results(self.table_name("results"), self.folder / "results")
 
+    def quarantine(self, rejected: DataFrame, run: str) -> None:
+        """Keep the files that a run rejected, unless a run of that name has done so before."""
+        if not (self._quarantine / f"run={run}").exists():
+            with self._quarantine.publishing(f"run={run}") as draft:
+                table_writer(rejected.select(REJECTED_FILES.names)).parquet(draft.location)
+
+    def rejected_files(self) -> DataFrame:
+        """The quarantined files, with the `run` that rejected each."""
+        return self.spark.read.schema(schema_of(REJECTED_FILES, run=STRING)).parquet(self._quarantine.create().location)
+
     def store(self, rows: DataFrame, table: str) -> DataFrame:
         """Write rows as a new Parquet table of this warehouse, and return that table."""
         name = self.table_name(table)

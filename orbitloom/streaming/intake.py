@@ -33,7 +33,7 @@ class IngestStream(StreamJob):
         self.as_deliveries = as_deliveries
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        ingest(self.warehouse, self.as_deliveries(batch), batch=batch_id)
+        ingest(self.warehouse, self.as_deliveries(batch), run=f"stream-{batch_id}")
 
     def result(self) -> DataFrame:
         return self.warehouse.catalog.read()

@@ -1,6 +1,7 @@
 """The command line, from real files to stored positions."""
 
 import json
+import os
 import uuid
 from pathlib import Path
 
@@ -83,14 +84,23 @@ def test_a_text_catalog_is_imported_compacted_and_exported(spark, command, at_wa
     assert "".join(file.read_text() for file in (tmp_path / "export").glob("*.txt")) == text
 
 
-def test_a_watched_folder_is_ingested_as_files_appear(command, at_warehouse, inbox):
+def test_a_watched_folder_is_ingested_as_files_appear_however_old_they_are(command, at_warehouse, inbox):
     command("watch", *at_warehouse, inbox, "--once")
     (inbox / "efgh0680.24o").write_text(samples.observations(*SPAN))
+    os.utime(inbox / "efgh0680.24o", (MIDNIGHT, MIDNIGHT))
     command("watch", *at_warehouse, inbox, "--once")
     listing = command("list", *at_warehouse)
     assert [listing.count(f"|{name}") for name in ("abcd0680.24o", "efgh0680.24o", "world")] == [1, 1, 4]
 
 
+def test_single_runs_and_the_watcher_both_keep_their_rejects(spark, command, at_warehouse, inbox, tmp_path):
+    for file in (tmp_path / "first.txt", inbox / "second.txt"):
+        file.write_text("nothing here")
+    command("ingest", *at_warehouse, tmp_path / "first.txt")
+    command("watch", *at_warehouse, inbox, "--once")
+    assert spark.read.parquet(f"{tmp_path}/warehouse/rejected_files").count() == 2
+
+
 def test_a_stream_follows_a_table_folder(spark, command, tmp_path):
     write_rows(tmp_path / "stored_positions.parquet" / "1.parquet", [samples.position("abcd_P", MIDNIGHT)], POSITIONS)
     command("stream", "latest-positions", tmp_path / "latest", "--data", tmp_path, "--once")

@@ -52,7 +52,7 @@ def test_new_files_are_landed_and_registered_once_and_bad_ones_quarantined(spark
         ("/in/page.24o", "unrecognised", b"<html>"),
         ("/in/cut.24o.Z", "unreadable", b"\x1f\x8b\x08"),
     ]
-    assert_rows(warehouse.rejected_files.read().select("source_path", "reason", "data"), quarantined)
+    assert_rows(warehouse.rejected_files().select("source_path", "reason", "data"), quarantined)
 
 
 def test_a_second_run_writes_nothing_unless_it_is_forced(spark, warehouse):
@@ -70,15 +70,15 @@ def test_a_second_run_writes_nothing_unless_it_is_forced(spark, warehouse):
 
 def test_a_run_stopped_after_landing_is_completed_by_the_next(spark, warehouse):
     deliveries = _deliveries(spark, [("a.24o", OBSERVATIONS), ("bad.24o", None)])
-    land(warehouse, deliveries, batch=7)
+    land(warehouse, deliveries, run="nightly")
     assert list(files_in(warehouse.landing)) == [f"a_{STAMP}.24o"]
     assert warehouse.catalog.read().isEmpty()
 
-    restarted = land(warehouse, deliveries, batch=7)
+    restarted = land(warehouse, deliveries, run="nightly")
     restarted.register()
     assert_rows(warehouse.catalog.read(), [catalog_row("a.24o", "obs", *SPAN)])
     assert list(files_in(warehouse.landing)) == [f"a_{STAMP}.24o"]
-    assert warehouse.rejected_files.read().count() == 1
+    assert warehouse.rejected_files().count() == 1
     assert not restarted.steps.exists()
 
 
@@ -87,7 +87,7 @@ def test_a_name_that_no_file_can_have_does_not_stop_the_run(spark, warehouse):
     assert ingest(warehouse, _deliveries(spark, [(name, OBSERVATIONS) for name in names])).registered == 3
     assert list(files_in(warehouse.landing)) == [f"fine_{STAMP}.24o"]
     kept = [(name, "unstorable_name", OBSERVATIONS.encode()) for name in names[:2]]
-    assert_rows(warehouse.rejected_files.read().select("source_path", "reason", "data"), kept)
+    assert_rows(warehouse.rejected_files().select("source_path", "reason", "data"), kept)
 
 
 def test_real_files_folders_and_patterns(warehouse, tmp_path: Path, caplog):

@@ -27,7 +27,7 @@ def stop_after_every_write(monkeypatch):
 
     def move_and_stop(draft: Folder, target: Folder) -> None:
         move_to(draft, target)
-        if target.location.endswith("=1"):
+        if target.location.endswith(("batch=1", "version=1", "run=stream-1")):
             stops.append(target)
             raise Stopped
 
@@ -65,7 +65,7 @@ def test_ingest_registers_a_file_once_however_often_it_comes(warehouse):
     assert_rows(feed(samples.deliveries([good])), [OBSERVATION])
     catalog = feed(samples.deliveries([good, bad, ("efgh.24o", good[1])]))
     assert_rows(catalog, [OBSERVATION, daily_observation("efgh.24o")])
-    assert warehouse.rejected_files.read().count() == 1
+    assert warehouse.rejected_files().count() == 1
 
 
 def test_a_job_is_released_with_its_last_file_and_never_again(warehouse):

@@ -153,10 +153,11 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a table current with the Parquet files that appear in a dataset's table folders."""
+    """Keep a table current with the Parquet files that appear in a dataset; with --once, show it at the end."""
     job_class = _STREAM_JOBS[args.job]
     job = job_class(Folder(spark, args.folder), *read_tables(spark, args.data, *job_class.static))
     _keep_running(job, [watch_table(spark, args.data, table, args.batch_bytes) for table in job.streamed], args)
+    _deliver(job.result(), args)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -239,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--buckets", type=int, default=catalog.DEFAULT_BUCKETS)
 
     command("watch", _watch, warehouse, streaming).add_argument("folder", help="folder in which files arrive")
-    stream = command("stream", _stream, streaming)
+    stream = command("stream", _stream, streaming, output)
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("folder", help="shared folder for the job's tables and saved progress")
     stream.add_argument("--data", **dataset)

@@ -103,7 +103,7 @@ def test_single_runs_and_the_watcher_both_keep_their_rejects(spark, command, at_
 
 def test_a_stream_follows_a_table_folder(spark, command, tmp_path):
     write_rows(tmp_path / "stored_positions.parquet" / "1.parquet", [samples.position("abcd_P", MIDNIGHT)], POSITIONS)
-    command("stream", "latest-positions", tmp_path / "latest", "--data", tmp_path, "--once")
+    assert "abcd_P" in command("stream", "latest-positions", tmp_path / "latest", "--data", tmp_path, "--once")
     latest = LatestPositions(Folder(spark, str(tmp_path / "latest"))).result()
     assert_rows(latest.select("station", "timestamp"), [("abcd", MIDNIGHT)])
 

@@ -69,7 +69,7 @@ def is_storable(file_name: Column) -> Column:
     return (F.octet_length(file_name) <= MAX_NAME_BYTES) & ~file_name.contains("\0") & ~file_name.isin("", ".", "..")
 
 
-def _open_location(uri: str) -> tuple[fs.FileSystem, str]:
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop location."""
     parts = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL)
     if not parts:
@@ -82,7 +82,7 @@ def _open_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 def fetch(uri: str, target: Path) -> None:
     """Inside a task: copy a file from shared storage to the worker."""
-    system, path = _open_location(uri)
+    system, path = open_location(uri)
     if not system.get_file_info(path).is_file:
         raise FileNotFoundError(errno.ENOENT, "no such file", uri)
     with system.open_input_stream(path, compression=None) as source, target.open("wb") as copy:
@@ -90,8 +90,8 @@ def fetch(uri: str, target: Path) -> None:
 
 
 def _write_batches(folder_uri: str, drafts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, folder = _open_location(folder_uri)
-    draft = f"{_open_location(drafts_uri)[1]}/{uuid.uuid4().hex}"
+    system, folder = open_location(folder_uri)
+    draft = f"{open_location(drafts_uri)[1]}/{uuid.uuid4().hex}"
     for batch in batches:
         for name, data in zip(batch["file_name"].to_pylist(), batch["data"], strict=True):
             target = f"{folder}/{name}"

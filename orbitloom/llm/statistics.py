@@ -1,0 +1,72 @@
+"""Statistics of a document's shape that mean the same in any language: the quality classifier's features."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from orbitloom.llm.arrays import bounds_of, owners
+from orbitloom.llm.text import Words
+
+STATISTICS = (
+    "log_words",
+    "log_word_length",
+    "log_words_per_line",
+    "short_words",
+    "capital_words",
+    "plain_words",
+    "sentence_ends",
+    "words_with_digits",
+    "words_with_symbols",
+    "distinct_words",
+    "commonest_word",
+    "doubled_words",
+    "distinct_phrases",
+)
+
+_SHORT_WORD_CHARS = 3
+_PHRASE_WORDS = 3
+_SENTENCE_MARKS = ".!?。"
+_PUNCTUATION = f"{_SENTENCE_MARKS},;:'\"()"
+_SYMBOL = r"[#$%&*+<=>@\\^_`{|}~]"
+
+
+def _word_traits(words: pa.Array) -> dict[str, pa.Array]:
+    return {
+        "short_words": pc.less_equal(pc.utf8_length(words), _SHORT_WORD_CHARS),
+        "capital_words": pc.utf8_is_upper(words),
+        "plain_words": pc.utf8_is_alpha(pc.utf8_trim(words, _PUNCTUATION)),
+        "sentence_ends": pc.not_equal(pc.utf8_rtrim(words, _SENTENCE_MARKS), words),
+        "words_with_digits": pc.match_substring_regex(words, "[0-9]"),
+        "words_with_symbols": pc.match_substring_regex(words, _SYMBOL),
+    }
+
+
+def document_statistics(texts: pa.Array) -> np.ndarray:
+    """A row of `STATISTICS` for each whole text: logarithms, and shares of its words. All are 0 without words."""
+    words = Words.of(texts)
+    n_words, owner = np.diff(words.bounds), owners(words.bounds)
+    per_word = 1 / np.maximum(n_words, 1)
+
+    def mean(of_each_word: np.ndarray) -> np.ndarray:
+        return np.diff(bounds_of(of_each_word)[words.bounds]) * per_word
+
+    def of_words(of_distinct: pa.Array) -> np.ndarray:
+        return of_distinct.to_numpy(zero_copy_only=False)[words.codes]
+
+    occurrences = owner * len(words.distinct) + words.codes
+    kinds, repeats = np.unique(occurrences, return_counts=True)
+    kind_owner, commonest = kinds // max(len(words.distinct), 1), np.zeros(len(texts), np.int64)
+    np.maximum.at(commonest, kind_owner, repeats)
+    lines = pc.count_substring(texts, "\n").fill_null(0).to_numpy() + 1
+    phrases = np.diff(words.shingles(_PHRASE_WORDS)[1])
+
+    found = {name: mean(of_words(trait)) for name, trait in _word_traits(words.distinct).items()} | {
+        "log_words": np.log1p(n_words),
+        "log_word_length": np.log1p(mean(of_words(pc.utf8_length(words.distinct)))),
+        "log_words_per_line": np.log1p(n_words / lines),
+        "distinct_words": np.bincount(kind_owner, minlength=len(texts)) * per_word,
+        "commonest_word": commonest * per_word,
+        "doubled_words": mean(np.diff(occurrences, prepend=-1) == 0),
+        "distinct_phrases": phrases / np.maximum(n_words - _PHRASE_WORDS + 1, 1),
+    }
+    return np.column_stack([found[name] for name in STATISTICS])

@@ -28,14 +28,14 @@ _NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^'
 _HIDDEN = re.compile(r"""aria-hidden\s*=\s*["']?true|display\s*:\s*none|visibility\s*:\s*hidden|\shidden(?![\w-])""")
 
 
-def _names(element: Element) -> list[tuple[str, str]]:
+def names_of(element: Element) -> list[tuple[str, str]]:
     """An element's classes, id and roles, each beside the name of its attribute."""
     found = _NAMING_ATTRIBUTE.findall(element.attributes.lower()) if element.attributes else ()
     return [(attribute, name) for attribute, value in found for name in value.strip("\"'").split()]
 
 
 def _is_main(element: Element) -> bool:
-    return element.tag == "main" or ("main" in element.attributes and ("role", "main") in _names(element))
+    return element.tag == "main" or ("main" in element.attributes and ("role", "main") in names_of(element))
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:
@@ -44,7 +44,7 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
         return True
     if not element.attributes or element.tag in ("html", "body"):
         return False
-    for attribute, name in _names(element):
+    for attribute, name in names_of(element):
         words = re.findall("[a-z]+", name)
         if attribute == "role":
             if name in _FURNITURE_ROLES:
@@ -55,7 +55,7 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
     return bool(_HIDDEN.search(element.attributes.lower()))
 
 
-class _Totals:
+class BlockTotals:
     """Sums of one number for each block, over the blocks of any element."""
 
     def __init__(self, per_block: Iterable[int]):
@@ -86,7 +86,7 @@ def _headlines(page: Outline) -> list[bool]:
 
 def furniture(page: Outline) -> list[Element]:
     """The elements that the markup calls furniture, unless they wrap the main part or an article with its headline."""
-    marked, headlines = in_marked_content(page), _Totals(_headlines(page))
+    marked, headlines = in_marked_content(page), BlockTotals(_headlines(page))
     # Elements come after those within them, so the last content seen is the only one that matters.
     found, last_content = [], -1
     for element in page.elements:
@@ -108,8 +108,8 @@ def article_text(page: Outline, deleted: Iterable[Element]) -> str:
     is_headline, in_article = _headlines(page), covered(page, (e for e in page.elements if e.tag == "article"))
     for place, block in enumerate(page.blocks):
         left[place] &= not block.all_links or in_article[place] or is_headline[place]
-    length = _Totals(len(block.text) * kept for block, kept in zip(page.blocks, left, strict=True))
-    headlines = _Totals(headline and kept for headline, kept in zip(is_headline, left, strict=True))
+    length = BlockTotals(len(block.text) * kept for block, kept in zip(page.blocks, left, strict=True))
+    headlines = BlockTotals(headline and kept for headline, kept in zip(is_headline, left, strict=True))
 
     def has_headline(element: Element) -> bool:
         return headlines.within(element) > 0

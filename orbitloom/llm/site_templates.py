@@ -4,8 +4,9 @@ One pass hashes every element's subtree, and Spark counts on how many of a host'
 pass deletes the subtrees that recur, and then whatever else the page itself marks as no part of its article.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,28 @@ from pyspark.sql import functions as F
 from orbitloom.llm.arrays import bounds_of
 from orbitloom.llm.frames import attach
 from orbitloom.llm.html_tree import Element, Outline, read_html
-from orbitloom.llm.main_content import article_text, furniture, in_marked_content
+from orbitloom.llm.main_content import BlockTotals, article_text, furniture, in_marked_content, names_of
 from orbitloom.llm.text import batch_chunks
-from orbitloom.operators.skew import lookup
 from orbitloom.sources.scratch import Steps, materialise
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if it is on at least `min_pages` of a host's pages, and on `share` of them.
-
-    Inside an `article` or `main` element it takes `content_min_pages` and `content_share`, because
-    passages that many articles quote are still part of them.
+    """When a subtree that is on at least `min_pages` pages of a host is template.
+
+    Attributes:
+        share: It is if it is on this share of the host's pages.
+        rotating_share: Adverts and teasers take turns in a *slot*, a place in the tree with a class name. This
+            smaller share is enough for them,
+        slot_share: provided that subtrees which reach it make up this share of all that is seen in their slot.
+        content_min_pages: Inside an `article` or `main` element it takes this many pages
+        content_share: and this share of them, since passages that many articles quote are still part of them.
     """
 
     min_pages: int = 3
     share: float = 0.5
+    rotating_share: float = 0.005
+    slot_share: float = 0.7
     content_min_pages: int = 8
     content_share: float = 0.9
 
@@ -46,41 +53,60 @@ def _located(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), url, html, host_of(url).alias("host"))
 
 
-def _subtrees(page: Outline) -> np.ndarray:
-    return np.array([element.subtree for element in page.elements], np.uint64).view(np.int64)
+def _slot(element: Element) -> int:
+    """A hash of an element's path and of its first class or id, less any digits."""
+    names = names_of(element)
+    return xxhash.xxh3_64_intdigest(names[0][1].encode().translate(None, b"0123456789"), element.path) if names else element.path
+
+
+def _hash_lists(lists: list[Collection[int]]) -> pa.Array:
+    offsets = pa.array(bounds_of([len(hashes) for hashes in lists]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(lists), np.uint64).view(np.int64))
 
 
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batch_chunks(batches, "html"):
-        contents, subtrees = [], []
+        contents, slots = [], []
         for page in map(read_html, batch["html"].to_pylist()):
-            contents.append(xxhash.xxh3_64_intdigest(article_text(page, furniture(page)).encode()) >> 1)
-            subtrees.append(np.unique(_subtrees(page)))
-        offsets = pa.array(bounds_of([len(own) for own in subtrees]), pa.int32())
-        hashes = pa.ListArray.from_arrays(offsets, np.concatenate(subtrees))
-        yield pa.record_batch({"host": batch["host"], "content": contents, "subtrees": hashes})
+            contents.append(xxhash.xxh3_64_digest(article_text(page, furniture(page)).encode()))
+            slots.append({element.subtree: _slot(element) for element in page.elements})
+        hashes = {"subtree": _hash_lists(slots), "slot": _hash_lists([own.values() for own in slots])}
+        yield pa.record_batch({"host": batch["host"], "content": contents} | hashes)
+
+
+def _count_subtrees(pages: DataFrame, steps: Steps) -> DataFrame:
+    """For each `host` and `subtree`: its `slot`, the `pages` that have it, and all the `host_pages`."""
+    located = _located(pages).where("host IS NOT NULL").select("host", "html")
+    hashed = located.mapInArrow(_hash_batches, "host STRING, content BINARY, subtree ARRAY<BIGINT>, slot ARRAY<BIGINT>")
+    distinct = hashed.groupBy("host", "content").agg(F.max(F.struct("subtree", "slot")).alias("page"))
+    distinct = steps.materialise(distinct.select("host", "page.*"))
+    occurrences = distinct.select("host", F.inline(F.arrays_zip("subtree", "slot")))
+    counts = occurrences.groupBy("host", "subtree").agg(F.min("slot").alias("slot"), F.count("*").alias("pages"))
+    sizes = steps.materialise(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
+    return attach(counts, sizes, "host", "inner", F.length("host") + 32)
 
 
 def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """For each `host` with a template: the sorted hashes of its `subtrees`, and of its `content_subtrees`.
 
     All pages are counted, but those of a host with the same article count as one, so that a much copied
-    article is not taken for template. Only hashes are shuffled, by host and subtree together. A host's
-    list is at most 1 / `share` times as long as that of its average page.
+    article is not taken for template. Only hashes are shuffled, by host and subtree together. However
+    many pages a host has, its list is at most 1 / `rotating_share` times as long as that of its average page.
     """
+    n_pages, share = F.col("pages"), F.col("pages") / F.col("host_pages")
+    recurs = (n_pages >= recurrence.min_pages) & (share >= min(recurrence.share, recurrence.rotating_share))
+    in_content = (n_pages >= recurrence.content_min_pages) & (share >= recurrence.content_share)
     with Steps(pages.sparkSession) as steps:
-        located = _located(pages).where("host IS NOT NULL").select("host", "html")
-        hashed = located.mapInArrow(_hash_batches, "host STRING, content BIGINT, subtrees ARRAY<BIGINT>")
-        distinct = steps.materialise(hashed.groupBy("host", "content").agg(F.max("subtrees").alias("subtrees")))
-        occurrences = distinct.select("host", F.explode("subtrees").alias("subtree"))
-        counts = occurrences.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-        sizes = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
-        recurring = lookup(counts.where(F.col("pages") >= recurrence.min_pages), sizes, ["host"])
-        share = F.col("pages") / F.col("host_pages")
-        in_content = (F.col("pages") >= recurrence.content_min_pages) & (share >= recurrence.content_share)
-        templates = recurring.where(share >= recurrence.share).groupBy("host").agg(
+        counts = _count_subtrees(pages, steps)
+        recurring = F.struct("subtree", (share >= recurrence.share).alias("steady"), in_content.alias("in_content"))
+        slots = counts.groupBy("host", "slot").agg(
+            F.collect_list(F.when(recurs, recurring)).alias("recurring"),
+            (F.sum(F.when(recurs, n_pages)) >= recurrence.slot_share * F.sum(n_pages)).alias("rotates"),
+        )
+        found = slots.select("host", "rotates", F.inline("recurring")).where("steady OR rotates")
+        templates = found.groupBy("host").agg(
             F.sort_array(F.collect_list("subtree")).alias("subtrees"),
-            F.sort_array(F.collect_list(F.when(in_content, F.col("subtree")))).alias("content_subtrees"),
+            F.sort_array(F.collect_list(F.when(F.col("in_content"), F.col("subtree")))).alias("content_subtrees"),
         )
         return materialise(templates)
 
@@ -88,19 +114,22 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
 def _template_elements(page: Outline, subtrees: pa.ListScalar, content_subtrees: pa.ListScalar) -> list[Element]:
     if not subtrees.is_valid:
         return []
-    outside, inside = (set(own.values.to_numpy().view(np.uint64).tolist()) for own in (subtrees, content_subtrees))
-    marked = in_marked_content(page)
-    return [e for e in page.elements if e.subtree in inside or (e.subtree in outside and not any(marked[e.first : e.end]))]
+    own = np.array([element.subtree for element in page.elements], np.uint64).view(np.int64)
+    lists = (hashes.values.to_numpy() for hashes in (subtrees, content_subtrees))
+    outside, inside = (hashes.searchsorted(own) < hashes.searchsorted(own, "right") for hashes in lists)
+    marked = BlockTotals(in_marked_content(page))
+    unmarked = [not marked.within(element) for element in page.elements]
+    return list(compress(page.elements, np.where(unmarked, outside, inside)))
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batch_chunks(batches, "html"):
-        pages, texts = map(read_html, batch["html"].to_pylist()), []
+        pages, texts, deleted = map(read_html, batch["html"].to_pylist()), [], []
         for page, *template in zip(pages, batch["subtrees"], batch["content_subtrees"], strict=True):
             recurring = _template_elements(page, *template)
-            texts.append({"text": article_text(page, [*recurring, *furniture(page)]), "n_template_elements": len(recurring)})
-        found = pa.RecordBatch.from_pylist(texts)
-        yield pa.record_batch([batch["page_id"], batch["url"], *found.columns], ["page_id", "url", *found.schema.names])
+            texts.append(article_text(page, [*recurring, *furniture(page)]))
+            deleted.append(len(recurring))
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_template_elements": deleted})
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:

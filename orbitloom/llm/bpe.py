@@ -69,7 +69,7 @@ class Codec:
         return encoded
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The labels of the arcs that each row's ids name, put together as the tokenizer says: by default with spaces."""
+        """The arc labels that each row's ids name, put together as the tokenizer says: by default with spaces."""
         flat, bounds = from_binary(ids, TOKEN_ID)
         labels = pa.LargeListArray.from_arrays(bounds, self._labels.take(flat))
         if self._decoder is None:

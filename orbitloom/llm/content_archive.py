@@ -86,8 +86,9 @@ class ContentArchive:
         """
         records = records.select("position", *(F.coalesce(part, F.lit(b"")).alias(part) for part in RECORD))
         addressed = records.withColumn("digest", strong_digest("payload"))
-        sized = addressed.withColumns({"entry": F.monotonically_increasing_id(), "payload_bytes": F.octet_length("payload")})
-        sized.drop("payload").write.parquet((self._folder / "headers").location, compression="zstd")
+        sized = addressed.withColumn("payload_bytes", F.octet_length("payload")).drop("payload")
+        headers = sized.withColumn("entry", F.monotonically_increasing_id())
+        headers.write.parquet((self._folder / "headers").location, compression="zstd")
 
         with Steps(self._spark) as steps:
             repeated = steps.materialise(self.headers().groupBy("digest").count().where("count > 1").select("digest"))
@@ -102,7 +103,8 @@ class ContentArchive:
         return self
 
     def _with_payloads(self, headers: DataFrame) -> DataFrame:
-        located = lookup(headers.select("entry", "warc_header", "http_header", "digest"), self.index(), ["digest"], "left")
+        headers = headers.select("entry", "warc_header", "http_header", "digest")
+        located = lookup(headers, self.index(), ["digest"], "left")
         # Tasks are sized by the packs, not by the small rows that name their frames.
         tasks = max(self._spark.sparkContext.defaultParallelism, self.index().select("pack").distinct().count())
         ordered = located.repartitionByRange(tasks, "pack", "offset", "entry").sortWithinPartitions("pack", "offset")
@@ -128,5 +130,5 @@ class ContentArchive:
         ranked = lookup(headers, groups.where("size > 1"), ["digest"], "left")
         is_revisit = F.col("eligible") & F.col("first").isNotNull() & (F.col("entry") != F.col("first.entry"))
         changed = revisit_header(header, F.col("http_header"), F.col("first.record_id"), F.col("entry"))
-        revisits = ranked.where(is_revisit).select(changed.alias("warc_header"), "http_header", F.lit(b"").alias("payload"))
+        revisits = ranked.where(is_revisit).select(changed, "http_header", F.lit(b"")).toDF(*RECORD)
         return self._with_payloads(ranked.where(~is_revisit)).unionByName(revisits)

@@ -59,8 +59,9 @@ def _compare(dealt: DataFrame, search: CollisionSearch) -> DataFrame:
         _, this_round, _, low_lot, high_lot = (part.as_py() for part in key)
         members = members.sort_by("node")
         nodes, copies, lots = (members[name].to_numpy() for name in ("node", "copies", "lot"))
-        vectors, low, high = _doubles(members["embedding"]), np.flatnonzero(lots == low_lot), np.flatnonzero(lots == high_lot)
-        left, right = search.links(vectors, vectors) if low_lot == high_lot else search.links(vectors[low], vectors[high])
+        low, high = np.flatnonzero(lots == low_lot), np.flatnonzero(lots == high_lot)
+        vectors = _doubles(members["embedding"])
+        left, right = search.links(vectors[low], vectors[high], same=low_lot == high_lot)
         left, right = low[left], high[right]
         for earlier in to_matrix(members["cells"]).T[:this_round]:
             new = earlier[left] != earlier[right]
@@ -93,9 +94,11 @@ def embedding_groups(
     """
     with Steps(vectors.sparkSession) as steps:
         usable = F.when(F.col("vec_id").isNotNull() & _has_direction(F.col("embedding")), F.col("embedding"))
-        by_id = steps.materialise(vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("embedding")))
+        by_id = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(usable).alias("embedding"))
+        by_id = steps.materialise(by_id)
         linkable = by_id.where("embedding IS NOT NULL")
-        distinct = steps.materialise(linkable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+        distinct = linkable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        distinct = steps.materialise(distinct)
 
         search = CollisionSearch.calibrate(distinct.count(), threshold, recall, cell_vectors, projections, seed)
         schema = distinct.withColumn("cells", F.lit(None).cast("array<bigint>")).schema

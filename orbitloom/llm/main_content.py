@@ -114,7 +114,10 @@ def article_text(page: Outline, deleted: Iterable[Element]) -> str:
     def has_headline(element: Element) -> bool:
         return headlines.within(element) > 0
 
-    articles = [e for e in page.elements if e.tag == "article" and (has_headline(e) or 4 * length.within(e) > length.total)]
+    def is_teaser(article: Element) -> bool:
+        return not has_headline(article) and 4 * length.within(article) <= length.total
+
+    articles = [element for element in page.elements if element.tag == "article" and not is_teaser(element)]
     if articles:
         chosen = max(articles, key=lambda article: (has_headline(article), length.within(article)))
     else:

@@ -72,7 +72,8 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def _weighted_sources(sized: DataFrame, weights: Weights, steps: Steps) -> DataFrame:
-    totals = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    sums = F.sum("size").alias("source_size"), F.count("*").alias("documents")
+    totals = sized.groupBy("source_key", "source").agg(*sums)
     ranged = steps.materialise(totals.repartitionByRange("source_key").withColumn("lot", F.spark_partition_id()))
     numbered = with_offsets(ranged, F.lit(1), ["source_key"]).withColumnRenamed("offset", "source_no").drop("lot")
     weight = weights(F.col("source"), F.col("source_no")).cast("double")
@@ -163,5 +164,6 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     tree = SplittingTree(blocks, max(1, -(-blocks // recipe.shard_blocks)), recipe.seed)
     copies = _line_up(sized, sources, recipe.seed).withColumn("block", F.expr(f"div(start, {block_words})"))
     dealt = copies.join(tree.place_blocks(quotas), ["source_no", "block"])
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(recipe.seed), "identity", "epoch"), "identity", "epoch")
-    return Mix(sized, sources, materialise(dealt.withColumn("position", F.row_number().over(shuffled) - 1).drop("start")))
+    luck = F.xxhash64(F.lit(recipe.seed), "identity", "epoch")
+    position = F.row_number().over(Window.partitionBy("shard").orderBy(luck, "identity", "epoch")) - 1
+    return Mix(sized, sources, materialise(dealt.withColumn("position", position).drop("start")))

@@ -126,7 +126,10 @@ def _unsettled(members: DataFrame, cells: DataFrame, roots: DataFrame) -> DataFr
     nodes = cells.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = members.select("bucket", "node").join(nodes, "node")
     groups = members.groupBy("bucket", "root").agg(
-        F.count("*").alias("size"), F.min("anchor").alias("anchor"), F.min("cell").alias("low"), F.max("cell").alias("high")
+        F.count("*").alias("size"),
+        F.min("anchor").alias("anchor"),
+        F.min("cell").alias("low"),
+        F.max("cell").alias("high"),
     )
     buckets = groups.groupBy("bucket").agg(
         F.max(F.struct("size", "root"))["root"].alias("largest"),
@@ -178,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sketches = steps.materialise(sketch(docs, similarity))
         linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         firsts = sketches.where(linkable).groupBy("digest").agg(
-            F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")
+            F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in ("n_shingles", "buckets"))
         )
         nodes = steps.materialise(firsts)
         roots = _link_nodes(docs, nodes, similarity, steps)

@@ -62,26 +62,34 @@ class CollisionSearch:
         sides = self._project(units, 0, self.rounds * self.cell_bits) > 0
         return sides.reshape(len(units), self.rounds, self.cell_bits) @ (1 << np.arange(self.cell_bits))
 
+    def positions(self, units: np.ndarray) -> np.ndarray:
+        """For each unit vector, where it lies on each of the projections on which collisions are counted."""
+        return self._project(units, 1, self.projections)
+
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each query and each other unit vector, the projections on which it lies in the query's window."""
         rank_type = np.min_scalar_type(len(others))
         counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
-        ranks, distances, inside = np.empty(len(others), rank_type), np.empty(counts.shape, rank_type), np.empty(counts.shape, bool)
-        lines = zip(self._project(queries, 1, self.projections).T, self._project(others, 1, self.projections).T, strict=True)
-        for centres, values in lines:
+        ranks = np.empty(len(others), rank_type)
+        distances, inside = np.empty(counts.shape, rank_type), np.empty(counts.shape, bool)
+        for centres, values in zip(self.positions(queries).T, self.positions(others).T, strict=True):
             order = np.argsort(values)
             ranks[order] = np.arange(len(others))
-            first, end = np.searchsorted(values[order], [centres - self.window, centres + self.window]).astype(rank_type)
+            windows = [centres - self.window, centres + self.window]
+            first, end = np.searchsorted(values[order], windows).astype(rank_type)
             # Unsigned subtraction wraps around, so one comparison tests both ends of the window.
             np.subtract(ranks, first[:, None], out=distances)
             counts += np.less(distances, (end - first)[:, None], out=inside).view(np.uint8)
         return counts
 
-    def links(self, queries: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and another vector that collide often enough and whose exact cosine passes."""
+    def links(self, queries: np.ndarray, others: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and another vector that collide often enough and whose exact cosine passes.
+
+        If both are the `same` vectors, each pair comes once.
+        """
         lengths, other_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(others, axis=1)
         passed = self.collisions(queries / lengths[:, None], others / other_lengths[:, None]) >= self.min_collisions
-        if queries is others:
+        if same:
             passed = np.triu(passed, 1)
         rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
         cosines = queries[rows] @ others[columns].T / np.outer(lengths[rows], other_lengths[columns])

@@ -89,7 +89,8 @@ def _with_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _by_fold(features: FourierMap, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each fold's features and labels, batch by batch."""
     for batch in filter(len, batches):
-        mapped, labels, folds = features(to_matrix(batch["statistics"])), batch["label"].to_numpy(), batch["fold"].to_numpy()
+        mapped = features(to_matrix(batch["statistics"]))
+        labels, folds = batch["label"].to_numpy(), batch["fold"].to_numpy()
         yield from ((fold, mapped[folds == fold], labels[folds == fold]) for fold in range(FOLDS))
 
 
@@ -103,7 +104,8 @@ def _normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarray:
         yield pa.record_batch({"row": np.arange(features.size), "sums": to_lists(sums.reshape(features.size, -1))})
 
     def sum_row(parts: pa.Table) -> pa.Table:
-        return pa.table({"row": parts["row"][:1], "sums": to_lists(to_matrix(parts["sums"]).sum(axis=0, keepdims=True))})
+        total = to_matrix(parts["sums"]).sum(axis=0, keepdims=True)
+        return pa.table({"row": parts["row"][:1], "sums": to_lists(total)})
 
     schema, cores = "row BIGINT, sums ARRAY<DOUBLE>", examples.sparkSession.sparkContext.defaultParallelism
     summed = examples.coalesce(cores).mapInArrow(sum_partition, schema).groupBy("row").applyInArrow(sum_row, schema)
@@ -141,7 +143,8 @@ def fit_quality_model(
     """
     with Steps(docs.sparkSession) as steps:
         sample = labelled_sample(docs, labels, max_examples)
-        examples = steps.materialise(sample.mapInArrow(_with_statistics, "label INT, fold INT, statistics ARRAY<DOUBLE>"))
+        described = sample.mapInArrow(_with_statistics, "label INT, fold INT, statistics ARRAY<DOUBLE>")
+        examples = steps.materialise(described)
         features = FourierMap.draw(examples, n_frequencies, bandwidth, seed)
         by_fold = _normal_equations(examples, features)
         total = by_fold.sum(axis=0)

@@ -80,7 +80,8 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return (entry.phrase == F.get(ordered, place - 1).phrase) | (entry.phrase == F.get(ordered, place + 1).phrase)
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (entry.phrase == before.phrase) | (entry.phrase == after.phrase)
 
         spans = F.transform(F.filter(ordered, has_twin).start, lambda at: F.sequence(at, at + (_PHRASE_WORDS - 1)))
         return F.size(F.array_distinct(F.flatten(spans)))
@@ -167,7 +168,8 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
         F.count("*").alias("documents"), F.sum("n_words").alias("words")
     )
     bits, own = F.col("bits"), F.expr("shiftleft(1L, bit)")
-    failing = patterns.select("*", F.posexplode(F.lit(list(RULES))).alias("bit", "rule")).where(bits.bitwiseAND(own) != 0)
+    rules = F.posexplode(F.lit(list(RULES))).alias("bit", "rule")
+    failing = patterns.select("*", rules).where(bits.bitwiseAND(own) != 0)
     others = bits.bitwiseXOR(own)
     recovered = (policy.keeps(others) & ~policy.keeps(bits)).cast("long")
     return failing.groupBy("rule").agg(

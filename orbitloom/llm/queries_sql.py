@@ -12,13 +12,17 @@ components AS (SELECT id, min(other) AS component_id FROM reached GROUP BY id)
 
 NEAR_DUPLICATE_TEXTS = f"""
 WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS w
+    SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS lowered,
+        regexp_extract_all(lowered, '{WORD}') AS w
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
     FROM split WHERE len(w) > 0),
 ids AS (SELECT doc_id AS id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM shared JOIN ids x ON a = x.id JOIN ids y ON b = y.id
     WHERE 100 * common >= 85 * (x.size + y.size - common)),

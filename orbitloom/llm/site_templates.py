@@ -45,7 +45,8 @@ class Recurrence:
 
 def host_of(url: Column) -> Column:
     """The lower-case host of an address, without user or port. Null if it has none."""
-    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*)", 1)), F.lit(""))
+    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*)", 1)
+    return F.nullif(F.lower(host), F.lit(""))
 
 
 def _located(pages: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def _located(pages: DataFrame) -> DataFrame:
 def _slot(element: Element) -> int:
     """A hash of an element's path and of its first class or id, less any digits."""
     names = names_of(element)
-    return xxhash.xxh3_64_intdigest(names[0][1].encode().translate(None, b"0123456789"), element.path) if names else element.path
+    first_name = names[0][1] if names else ""
+    return xxhash.xxh3_64_intdigest(first_name.encode().translate(None, b"0123456789"), element.path)
 
 
 def _hash_lists(lists: list[Collection[int]]) -> pa.Array:
@@ -129,7 +131,8 @@ def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             recurring = _template_elements(page, *template)
             texts.append(article_text(page, [*recurring, *furniture(page)]))
             deleted.append(len(recurring))
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_template_elements": deleted})
+        found = {"text": texts, "n_template_elements": deleted}
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"]} | found)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -142,4 +145,5 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """
     row_bytes = F.length("host") + 8 * (F.size("subtrees") + F.size("content_subtrees")) + 64
     with_templates = attach(_located(pages), templates, "host", "left", row_bytes)
-    return with_templates.mapInArrow(_extract_batches, "page_id BIGINT, url STRING, text STRING, n_template_elements BIGINT")
+    schema = "page_id BIGINT, url STRING, text STRING, n_template_elements BIGINT"
+    return with_templates.mapInArrow(_extract_batches, schema)

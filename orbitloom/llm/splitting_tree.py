@@ -76,9 +76,11 @@ class SplittingTree:
         def descend(node: pa.Table) -> pa.Table:
             node = node.sort_by("source_no")
             own = np.stack([node[name].to_numpy() for name in ("source_no", "first_slot", "slots")])
-            return pa.concat_tables(self._split(node["low"][0].as_py(), node["high"][0].as_py(), own, self.levels_per_stage))
+            low, high = node["low"][0].as_py(), node["high"][0].as_py()
+            return pa.concat_tables(self._split(low, high, own, self.levels_per_stage))
 
-        nodes = quotas.selectExpr("0L AS low", f"{self.shards}L AS high", "source_no", "0L AS first_slot", "quota AS slots")
+        all_shards = "0L AS low", f"{self.shards}L AS high"
+        nodes = quotas.selectExpr(*all_shards, "source_no", "0L AS first_slot", "quota AS slots")
         for _ in range(0, (self.shards - 1).bit_length(), self.levels_per_stage):
             nodes = spread(nodes, "low").groupBy("low").applyInArrow(descend, _NODES)
         return nodes.select(F.col("low").alias("shard"), "source_no", "first_slot", "slots")

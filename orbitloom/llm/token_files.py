@@ -65,7 +65,8 @@ class Shard:
         """The shard's ids from position `start` up to `stop`."""
         block, skipped = divmod(start, simple8b.BLOCK_IDS)
         words, escapes = zip(self._offsets[block], self._offsets[-(-stop // simple8b.BLOCK_IDS)], strict=True)
-        ids = simple8b.unpack(self._read(self._words_at, _WORD, *words), self._read(self._escapes_at, TOKEN_ID, *escapes))
+        words, escapes = self._read(self._words_at, _WORD, *words), self._read(self._escapes_at, TOKEN_ID, *escapes)
+        ids = simple8b.unpack(words, escapes)
         return ids[skipped : skipped + stop - start]
 
 
@@ -122,11 +123,13 @@ def write_token_files(
         for number, (documents, ids) in enumerate(_shard_contents(encoder.get(), end_id, shard_tokens, batches)):
             with new_file(shards_uri, ".s8b", prefix=f"{lot:07d}-{number:07d}-") as (name, stream):
                 _write_shard(stream, documents, ids)
-            yield pa.record_batch({"lot": [lot], "file": [name], "n_documents": [len(documents)], "n_tokens": [len(ids)]})
+            entry = {"lot": lot, "file": name, "n_documents": len(documents), "n_tokens": len(ids)}
+            yield pa.RecordBatch.from_pylist([entry])
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with Steps(spark) as steps:
-        shards = steps.materialise(ordered.mapInArrow(write, "lot BIGINT, file STRING, n_documents BIGINT, n_tokens BIGINT"))
+        written = ordered.mapInArrow(write, "lot BIGINT, file STRING, n_documents BIGINT, n_tokens BIGINT")
+        shards = steps.materialise(written)
         manifest = with_offsets(shards, F.col("n_tokens"), ["file"]).withColumnRenamed("offset", "start")
         manifest.drop("lot").write.parquet((folder / "manifest").location)
 

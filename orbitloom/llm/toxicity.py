@@ -176,7 +176,8 @@ def _counted(sample: DataFrame, vocabulary: pa.Array) -> DataFrame:
         for batch in batch_chunks(batches):
             found = count_terms(Words.of(batch["text"]), vocabulary)[1]
             terms, counts = (to_binary(part.astype(np.int32), found.bounds) for part in (found.terms, found.weights))
-            yield batch.select(["doc_id", "label", "fold"]).append_column("terms", terms).append_column("counts", counts)
+            labels = batch.select(["doc_id", "label", "fold"])
+            yield labels.append_column("terms", terms).append_column("counts", counts)
 
     return sample.mapInArrow(count, "doc_id BIGINT, label INT, fold INT, terms BINARY, counts BINARY")
 
@@ -194,7 +195,8 @@ def _calibrate(examples: DataFrame, voters_without: list[Voters], prior: float)
 
     votes = examples.mapInArrow(vote, "support BIGINT, vote DOUBLE, label INT")
     counts = votes.groupBy("support", "vote").agg(F.sum("label"), F.count("*")).collect()
-    return [Isotonic.fit((row[1:] for row in counts if row.support == level), prior) for level in range(_MAX_SUPPORT + 1)]
+    by_support = ([row[1:] for row in counts if row.support == level] for level in range(_MAX_SUPPORT + 1))
+    return [Isotonic.fit(own, prior) for own in by_support]
 
 
 def fit_toxicity_model(
@@ -214,10 +216,11 @@ def fit_toxicity_model(
         examples = steps.materialise(_counted(sample, vocabulary).dropDuplicates(["doc_id"]))
 
         indexed = examples.where("length(terms) > 0").toArrow()
-        *voters_without, voters = (
-            Voters(Examples.of(indexed.filter(indexed["fold"].to_numpy() != unused)), idf * np.isin(terms, own), neighbours)
-            for unused, own in enumerate(vocabularies)
-        )
+        voters_without = []
+        for fold, own_terms in enumerate(vocabularies):
+            others = Examples.of(indexed.filter(indexed["fold"].to_numpy() != fold))
+            voters_without.append(Voters(others, idf * np.isin(terms, own_terms), neighbours))
+        voters = voters_without.pop()
         toxic = sum(sizes.get(_cell(fold, 1), 0) for fold in range(FOLDS))
         prior = (toxic + 0.5) / (sum(sizes.values()) + 1)
         return ToxicityModel(vocabulary, voters, _calibrate(examples, voters_without, prior))

@@ -171,7 +171,8 @@ def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, by
 
 def read_warc(files: DataFrame) -> DataFrame:
     """The records of each `file`, given by its full address. Files of any size are read as streams."""
-    return spread(files.select("file")).mapInArrow(lambda batches: record_batches(_file_records(batches)), RECORD_SCHEMA)
+    dealt = spread(files.select("file"))
+    return dealt.mapInArrow(lambda batches: record_batches(_file_records(batches)), RECORD_SCHEMA)
 
 
 def list_pages(records: DataFrame) -> DataFrame:

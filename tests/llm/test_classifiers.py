@@ -64,8 +64,9 @@ def test_block_max_search_equals_scoring_every_row_even_with_ties(k):
 
 
 def test_block_max_search_skips_blocks_that_cannot_matter(monkeypatch):
-    index, read, score_blocks = BlockMaxIndex(sparse(np.linspace(0.1, 1, 3200)[:, None]), 1), [], BlockMaxIndex._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda count, *rest: read.append(count) or score_blocks(index, count, *rest))
+    index, read = BlockMaxIndex(sparse(np.linspace(0.1, 1, 3200)[:, None]), 1), []
+    score_blocks = index._score_blocks
+    monkeypatch.setattr(index, "_score_blocks", lambda count, *rest: read.append(count) or score_blocks(count, *rest))
     assert index.search(np.array([0]), np.ones(1), 3)[0].tolist() == [3199, 3198, 3197]
     assert sum(read) < 10
 
@@ -80,7 +81,8 @@ def test_toxicity_evidence_has_the_exact_cosines_and_copies_teach_nothing(shuffl
     model = fit_toxicity_model(docs, labels, neighbours=5)
     assert set(model.vocabulary.to_pylist()) == {*INSULTS, "ok"}
 
-    verdicts = documents(shuffling, others).select(model.verdict(shuffling, F.col("text")).alias("v")).select("v.*").collect()
+    judged = documents(shuffling, others).select(model.verdict(shuffling, F.col("text")))
+    verdicts = [verdict for (verdict,) in judged.collect()]
     assert [verdict.score >= 0.7 for verdict in verdicts] == [doc_id is None for doc_id, _ in others]
     assert verdicts[0] == verdicts[1] and verdicts[0].evidence == []
 
@@ -104,7 +106,8 @@ def test_statistics_depend_on_a_text_alone():
 
 def test_fourier_features_approximate_the_gaussian_kernel():
     chance = np.random.default_rng(0)
-    points, features = chance.random((20, 3)), FourierMap(np.zeros(3), np.ones(3), chance.standard_normal((3, 4000)) / 0.5)
+    points = chance.random((20, 3))
+    features = FourierMap(np.zeros(3), np.ones(3), chance.standard_normal((3, 4000)) / 0.5)
     kernel = np.exp(-((points[:, None] - points) ** 2).sum(axis=2) / (2 * 0.5**2))
     assert features(points) @ features(points).T - 1 == pytest.approx(kernel, abs=0.05)
 
@@ -117,11 +120,13 @@ def test_quality_weights_equal_one_direct_ridge_fit(shuffling):
     direct = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(mapped.shape[1]), mapped.T @ good)
     assert model.weights == pytest.approx(direct, abs=1e-6)
 
-    unseen = documents(shuffling, [(None, prose(900)), (1, prose(901)), (1, prose(901)), *((2, junk(n)) for n in range(900, 904))])
+    clean = [(None, prose(900)), (1, prose(901)), (1, prose(901))]
+    unseen = documents(shuffling, clean + [(2, junk(n)) for n in range(900, 904)])
     left = drop_low_quality(unseen, model, 0.7)
     assert left.columns == unseen.columns
     assert_rows(left.select("doc_id"), [(None,), (1,), (1,)])
-    scores = [row[0] for row in documents(shuffling, enumerate(AWKWARD_TEXTS)).select(model.score(F.col("text"))).collect()]
+    awkward = documents(shuffling, enumerate(AWKWARD_TEXTS))
+    scores = [score for (score,) in awkward.select(model.score(F.col("text"))).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == pytest.approx(scores[1])
 
 
@@ -135,7 +140,7 @@ def test_accuracy_on_held_out_documents(spark, query, column, modulus, remainder
     assert len(scored) == len(given_rows("documents", "sf0.1"))
     assert all(held == (zlib.crc32(str(doc_id).encode()) % modulus == remainder) for doc_id, held, *_ in scored)
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for *_, score, predicted in scored)
-    outcomes = Counter((labels[doc_id], predicted) for doc_id, held, _, predicted in scored if held and doc_id in labels)
+    outcomes = Counter((labels.get(doc_id), predicted) for doc_id, held, _, predicted in scored if held)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= least_f1
 
 

@@ -32,7 +32,7 @@ def brute_force(vectors):
 def test_collisions_are_the_projections_on_which_two_vectors_lie_within_the_window():
     queries, others = np.split(unit(np.random.default_rng(0).standard_normal((300, 16))), [44])
     search = CollisionSearch.calibrate(300, 0.9, 0.99, 1024, 48, seed=0)
-    apart = np.abs(search._project(queries, 1, 48)[:, None] - search._project(others, 1, 48))
+    apart = np.abs(search.positions(queries)[:, None] - search.positions(others))
     assert np.array_equal(search.collisions(queries, others), (apart <= search.window).sum(axis=2))
 
 

@@ -15,7 +15,8 @@ from tests.support import assert_rows, frame, given_dataset, rows_of
 RECIPE = replace(queries.RECIPE, block_words=50, shard_blocks=20)
 SOURCES = ["b", "B", "", None, "é", "b10", "b2", "b", "b", "b"]
 ROWS = [(n, prose(n, 1 + n % 40), SOURCES[n % 10]) for n in range(900)]
-ROWS += [(1000 + n, text, "awkward") for n, text in enumerate(AWKWARD_TEXTS)] + [(None, "no id", "b"), (2000, None, "mute")]
+ROWS += [(1000 + n, text, "awkward") for n, text in enumerate(AWKWARD_TEXTS)]
+ROWS += [(None, "no id", "b"), (2000, None, "mute")]
 
 
 def sourced(spark, rows):

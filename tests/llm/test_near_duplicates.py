@@ -78,7 +78,7 @@ def test_crowded_buckets_lose_no_link_when_cut_into_tiny_cells(shuffling):
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(None, prose(1)), (None, prose(1)), (2, prose(1)), (2, prose(1)), (3, prose(1)), (3, prose(2)), (4, prose(2))]
+    rows = [(doc_id, prose(1)) for doc_id in (None, None, 2, 2, 3)] + [(3, prose(2)), (4, prose(2))]
     docs = documents(spark, rows)
     expected = [(None, None, True)] * 2 + [(2, 2, True)] * 2 + [(3, 2, False)] * 2 + [(4, 2, False)]
     assert_rows(near_duplicate_groups(docs).drop("n_shingles"), expected)

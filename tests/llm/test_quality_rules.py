@@ -7,7 +7,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orbitloom.llm.quality_rules import BASE, RULES, STANDARD, STRICT, ablations, apply_policy, mask_of, passing, write_ledger
+from orbitloom.llm.quality_rules import (
+    BASE,
+    RULES,
+    STANDARD,
+    STRICT,
+    ablations,
+    apply_policy,
+    mask_of,
+    passing,
+    write_ledger,
+)
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, words_of
 from tests.support import assert_rows, physical_plan, rows_of
 
@@ -95,4 +105,5 @@ def test_filtering_agrees_with_the_ledger_and_needs_neither_python_nor_a_shuffle
     left = passing(flawed)
     assert left.columns == flawed.columns
     assert sorted(row[0] for row in rows_of(left)) == kept_ids(ledger, STANDARD)
-    assert not re.search("Python|Arrow|Exchange", physical_plan(passing(flawed.sparkSession.range(9).selectExpr("string(id) text"))))
+    plan = physical_plan(passing(flawed.sparkSession.range(9).selectExpr("string(id) AS text")))
+    assert not re.search("Python|Arrow|Exchange", plan)

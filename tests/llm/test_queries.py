@@ -27,7 +27,8 @@ def corpus(spark, tmp_path_factory):
     pages += [(-1, None, pages[7][2]), (900, "u", None), (901, "u", ""), (902, "u", pages[7][2])]
     blends = [[a + n / 40 * b for a, b in zip(vectors[0][1], vectors[1][1], strict=True)] for n in range(0, 9, 2)]
     vectors += [(1000 + n, vector, None) for n, vector in enumerate([*blends, None, [0.0], [None, 1.0], [1.0]])]
-    return write_corpus(tmp_path_factory.mktemp("corpus"), documents=as_documents(texts), pages=pages, embeddings=vectors)
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_corpus(folder, documents=as_documents(texts), pages=pages, embeddings=vectors)
 
 
 @pytest.mark.parametrize("name", [name for name in COLUMNS if hasattr(queries_sql, name.upper())])

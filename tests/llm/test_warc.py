@@ -82,7 +82,7 @@ def test_a_foreign_file_keeps_its_exact_headers(spark, tmp_path):
     assert sorted(b"".join(parts) for parts in rows_of(stored.deduplicated())) == sorted(originals)
 
 
-@pytest.mark.parametrize("damaged", [b"<html>\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort", b"WARC/1.1\r\nA: b"])
+@pytest.mark.parametrize("damaged", [b"<html>\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\ncut", b"WARC/1.1\r\nA"])
 def test_damaged_records_are_errors(damaged):
     with pytest.raises(ValueError, match="WARC"):
         list(warc.parse_records(io.BytesIO(damaged)))

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from orbitloom.analytics import single_point
+from orbitloom.analytics.trilateration import trilaterate
 from orbitloom.queries.ingest import single_point_fixes, single_point_offsets
 from orbitloom.queries.ingest_sql import EARTH_FIXED_STATIONS, SIGHTINGS
 from orbitloom.queries.positions import network_common_mode
 from orbitloom.queries.positions_sql import DAILY_OFFSETS
-from orbitloom.schemas import INCOMING_FILES
+from orbitloom.schemas import INCOMING_FILES, STATIONS
 from tests import samples
 from tests.samples import MIDNIGHT
 from tests.support import assert_rows, frame, read_rows, rows_of, run_sql
@@ -79,6 +80,46 @@ def test_a_known_place_is_found_again_unless_the_geometry_hides_it(spark):
     assert_rows(fixes, expected, tolerance=0.01)
 
 
+def _damped_fit(satellites: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Levenberg-Marquardt for one epoch, with numbers of extended precision in the comparisons."""
+
+    def misfits(estimate):
+        return ranges - np.sqrt(((estimate[:3] - satellites) ** 2).sum(axis=1)) - estimate[3]
+
+    estimate, damping = np.zeros(4, np.longdouble), 1e-3
+    for _ in range(1500):
+        sight = (estimate[:3] - satellites).astype(float)
+        design = np.column_stack([sight / np.linalg.norm(sight, axis=1, keepdims=True), np.ones(len(ranges))])
+        step = np.linalg.lstsq(design.T @ design + damping * np.eye(4), design.T @ misfits(estimate).astype(float))[0]
+        better = (misfits(estimate + step) ** 2).sum() < (misfits(estimate) ** 2).sum()
+        estimate, damping = (estimate + step, max(damping / 2, 1e-15)) if better else (estimate, damping * 3)
+        if np.linalg.norm(step) < 1e-4:
+            break
+    return estimate.astype(float)
+
+
+@pytest.mark.parametrize("error_m", [3e5, 3e6, 1e7])
+def test_epochs_with_a_grossly_wrong_range_match_a_damped_fit(error_m):
+    upwards = np.random.default_rng(0).standard_normal((120, 6, 3))
+    upwards[..., 0] = np.abs(upwards[..., 0]) + 0.5
+    satellites = 2.66e7 * upwards / np.linalg.norm(upwards, axis=2, keepdims=True)
+    ranges = np.linalg.norm(satellites - [6.378e6, 0, 0], axis=2) + [error_m, 0, 0, 0, 0, 0]
+    found, expected = trilaterate(satellites, ranges), np.array(list(map(_damped_fit, satellites, ranges)))
+    has_minimum = np.linalg.norm(expected, axis=1) < 1e9
+    assert has_minimum.mean() > 0.8
+    assert found[has_minimum] == pytest.approx(expected[has_minimum], rel=1e-6, abs=1)
+
+
+def test_a_delivery_that_was_measured_elsewhere_is_misplaced(spark):
+    ranges = [(name, np.linalg.norm(np.multiply(km, 1000) - [6_378_137, 0, 0])) for name, km in SKY.items()]
+    text = samples.orbit_record(MIDNIGHT, {name: (*km, 0) for name, km in SKY.items()})
+    text += samples.observation_record(MIDNIGHT, ranges)
+    files = frame(spark, samples.deliveries([("here.24o", text), ("else.24o", text)]), INCOMING_FILES)
+    stations = frame(spark, [("here", None, None, 0.0, 0.0, 0.0), ("else", None, None, 0.0, 0.1, 0.0)], STATIONS)
+    found = single_point.single_point_offsets(files, stations)
+    assert_rows(found.select("station", "misplaced"), [("here", False), ("else", True)])
+
+
 def _expected_common_mode(data_dir: str) -> list[tuple]:
     networks, expected = defaultdict(list), []
     for network, *row in rows_of(run_sql(DAILY_OFFSETS, data_dir).drop_null()):

@@ -1,8 +1,8 @@
 """How much of each catalogued observation file has stored positions.
 
 Many files can share a stem and overlap, so files are not joined to fixes. Each stem's solved seconds are
-packed by the hour, and a file meets one row per hour of its span. It takes whole hours from their summary,
-and looks into only the first and the last.
+packed by the hour, and each distinct span of the stem meets one row per hour. It takes whole hours from
+their summary, and looks into only the first and the last.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,9 +13,11 @@ from orbitloom.analytics.offsets import fixes
 from orbitloom.functions.names import stem, stem_of
 from orbitloom.functions.sql import let
 from orbitloom.functions.times import HOUR, period_of, periods_between
-from orbitloom.operators.skew import lookup
+from orbitloom.operators.skew import lookup, salted_join
+from orbitloom.sources.scratch import materialise
 
 _FILE = ["name", "path", "time_start", "time_end"]
+_SPAN = ["stem", "time_start", "time_end"]
 
 
 def _summary(solved: str) -> str:
@@ -39,32 +41,40 @@ def _solved_hours(positions: DataFrame) -> DataFrame:
     )
 
 
-def _file_hours(catalog: DataFrame, positions: DataFrame) -> DataFrame:
-    """Each file with the hours of its span in which its stem can have positions; with a null hour if none."""
+def span_hours(files: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each distinct span of a stem with every solved hour in it. The spans of a crowded hour go to several tasks."""
     extents = positions.groupBy(stem_of("name").alias("stem")).agg(
         F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest")
     )
-    overlap = periods_between(F.greatest("time_start", "earliest"), F.least("time_end", "latest"), HOUR)
-    hours = F.explode_outer(F.when(F.expr("time_start <= latest AND earliest <= time_end"), overlap))
-    files = observation_files(catalog).withColumn("stem", stem("name"))
-    return lookup(files, extents, ["stem"], "left").select(*_FILE, "stem", hours.alias("hour"))
+    spans = lookup(files.select(_SPAN).distinct(), extents, ["stem"])
+    spans = spans.where("time_start <= latest AND earliest <= time_end")
+    hours = F.explode(periods_between(F.greatest("time_start", "earliest"), F.least("time_end", "latest"), HOUR))
+    wanted = materialise(spans.select(*_SPAN, hours.alias("hour")))
+    return salted_join(wanted, _solved_hours(positions), ["stem", "hour"], deal_by=_SPAN)
 
 
 def solution_availability(catalog: DataFrame, positions: DataFrame) -> DataFrame:
     """For each observation file: the profiles and seconds with a fix in its span, and the longest gap."""
+    files = observation_files(catalog).withColumn("stem", stem("name"))
     cut_hour = "if(whole.first < time_start OR whole.last > time_end, epochs, NULL)"
     clipped = _summary("filter(cut_hour, fix -> fix.timestamp >= time_start AND fix.timestamp <= time_end)")
-    earlier = Window.partitionBy(_FILE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    gaps = "max(part.inner_gap), max(part.first - reached), time_end - coalesce(max(part.last), time_start)"
-    return (
-        lookup(_file_hours(catalog, positions), _solved_hours(positions), ["stem", "hour"], "left")
-        .selectExpr(*_FILE, "hour", "whole", f"{cut_hour} AS cut_hour")
-        .selectExpr(*_FILE, "hour", f"if(cut_hour IS NULL, whole, {clipped}) AS part")
+    earlier = Window.partitionBy(_SPAN).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    solved = (
+        span_hours(files, positions)
+        .selectExpr(*_SPAN, "hour", "whole", f"{cut_hour} AS cut_hour")
+        .selectExpr(*_SPAN, "hour", f"if(cut_hour IS NULL, whole, {clipped}) AS part")
         .withColumn("reached", F.coalesce(F.max("part.last").over(earlier), "time_start"))
-        .groupBy(_FILE)
+        .groupBy(_SPAN)
         .agg(
-            F.expr("bigint(size(array_distinct(flatten(collect_set(part.profiles))))) AS profiles"),
-            F.expr("coalesce(sum(part.seconds), 0) AS solved_seconds"),
-            F.expr(f"greatest({gaps}) AS longest_gap_s"),
+            F.expr("size(array_distinct(flatten(collect_set(part.profiles)))) AS profiles"),
+            F.expr("sum(part.seconds) AS seconds"),
+            F.expr("greatest(max(part.inner_gap), max(part.first - reached)) AS gap"),
+            F.expr("max(part.last) AS last"),
         )
     )
+    return lookup(files, solved, _SPAN, "left").selectExpr(
+        *_FILE,
+        "coalesce(profiles, 0L) AS profiles",
+        "coalesce(seconds, 0) AS solved_seconds",
+        "greatest(gap, time_end - coalesce(last, time_start)) AS longest_gap_s",
+    )

@@ -1,40 +1,44 @@
 """What a processing run would do, found without starting it and without listing its jobs."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.functions.names import local_name, result_name
 from orbitloom.operators import matching
-from orbitloom.operators.jobs import JOBS_PER_WORK_UNIT, under_profiles, with_profile_texts
-from orbitloom.operators.peers import for_all_peers, stand_ins, with_peers
-from orbitloom.operators.profiles import Profile, usable_profiles
+from orbitloom.operators.jobs import JOBS_PER_WORK_UNIT, under_profiles, with_own_ionosphere
+from orbitloom.operators.profiles import usable_profiles
 from orbitloom.operators.skew import lookup
-from orbitloom.sources.scratch import materialise
+from orbitloom.operators.tallies import FileTallies, counted_product_sets, span_tallies
+from orbitloom.sources.scratch import Steps, materialise
 
 DEFAULT_SLOTS = 16
 
 _SPAN = ["time_start", "time_end"]
+_IS_JOB = "sat_time_start IS NOT NULL"
 
 
 def _observation_paths(catalog: DataFrame) -> DataFrame:
     return catalog.where("type = 'obs'").selectExpr("path AS obs_path", *_SPAN)
 
 
-def plan_counts(catalog: DataFrame, profiles: DataFrame, slots: int = DEFAULT_SLOTS) -> DataFrame:
-    """One row with the size of every planning stage, and the work units for `slots` parallel tasks.
+def _configs(profiles: DataFrame) -> DataFrame:
+    return usable_profiles(profiles.select("config"))
 
-    Sets, pairs and inputs are counted by multiplying the file counts of matching spans.
-    """
-    inverted = "if(rover_time_start > rover_time_end, copies, 0)"
-    tallies = matching.counted_product_sets(catalog).selectExpr("set_copies AS product_sets")
-    for stage in (
-        matching.paired_spans(catalog).selectExpr("copies AS rover_pairs", f"{inverted} AS inverted_pairs"),
-        matching.planned_spans(catalog).selectExpr("copies AS job_inputs", f"{inverted} AS inverted_inputs"),
-        usable_profiles(profiles).selectExpr("1L AS profiles"),
+
+def plan_counts(catalog: DataFrame, profiles: DataFrame, slots: int = DEFAULT_SLOTS) -> DataFrame:
+    """One row with the size of every planning stage, and the work units for `slots` parallel tasks."""
+    stages = {
+        "rover_pairs": f"NOT {_IS_JOB}",
+        "inverted_pairs": f"inverted AND NOT {_IS_JOB}",
+        "job_inputs": _IS_JOB,
+        "inverted_inputs": f"inverted AND {_IS_JOB}",
+    }
+    tallies = counted_product_sets(catalog).selectExpr("set_copies AS product_sets")
+    for more in (
+        span_tallies(catalog).selectExpr(*(f"if({counts}, copies, 0) AS {name}" for name, counts in stages.items())),
+        _configs(profiles).selectExpr("1L AS profiles"),
     ):
-        tallies = tallies.unionByName(stage, allowMissingColumns=True)
+        tallies = tallies.unionByName(more, allowMissingColumns=True)
     return (
         tallies.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in tallies.columns))
         .selectExpr("*", "job_inputs * profiles AS jobs")
@@ -42,50 +46,28 @@ def plan_counts(catalog: DataFrame, profiles: DataFrame, slots: int = DEFAULT_SL
     )
 
 
-def profile_texts(catalog: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+def profile_texts(catalog: DataFrame, localised: DataFrame) -> DataFrame:
     """The distinct profile texts that jobs get: one for each observation file, ionosphere file and profile."""
-    maps = matching.planned_spans(catalog).select(*_SPAN, "ionex_path").distinct()
-    pairs = lookup(_observation_paths(catalog), maps, _SPAN).select("obs_path", "ionex_path").distinct()
-    return with_profile_texts(under_profiles(pairs, [profile.config for profile in profiles]), profiles)
-
+    covered = span_tallies(catalog).where(_IS_JOB).select(*_SPAN, *matching.SET_SPAN).distinct()
+    maps = catalog.where("type = 'ionex'").select("path", *_SPAN).distinct().toDF("ionex_path", *matching.SET_SPAN)
+    pairs = lookup(_observation_paths(catalog), lookup(covered, maps, matching.SET_SPAN), _SPAN)
+    jobs = under_profiles(pairs.select("obs_path", "ionex_path").distinct(), localised.select("config", "content"))
+    return with_own_ionosphere(jobs)
 
-def _use(role: str) -> Column:
-    """From a row of `counted_job_inputs`: the file in a role, and the inputs and observations that it serves.
 
-    The row stands for all peers of its two rover files, but a rover file itself serves only its own share.
-    """
-    observations = F.lit(1) if role == "obs" else F.col("obs_peers")
-    partners = F.lit(1) if role == "nav" else F.col("nav_peers")
-    return F.struct(
-        F.col(f"{role}_path").alias("path"),
-        F.lit(matching.TYPE_OF_ROLE[role]).alias("type"),
-        F.lit(role).alias("role"),
-        (F.col("copies") * observations * partners).alias("inputs"),
-        observations.alias("observations"),
-    )
-
-
-def input_staging(catalog: DataFrame, configs: Sequence[str]) -> DataFrame:
+def input_staging(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """The files that workers must fetch: how many jobs need each, and whether its local name is ambiguous."""
-    files = with_peers(catalog)
-    by_stand_in = (
-        matching.counted_job_inputs(stand_ins(files))
-        .select(F.inline(F.array(*map(_use, matching.ROLES))), "obs_path")
-        .groupBy("path", "type", "role", "obs_path", "observations")
-        .agg(F.expr(f"sum(inputs) * {len(configs)} AS jobs"))
-        .groupBy("path", "type", "role")
-        .agg(F.sum("jobs").alias("jobs"), F.sum("observations").alias("observations"))
-        .where("jobs > 0")
-    )
-    needed = for_all_peers(by_stand_in, files).withColumn("local_name", local_name("path"))
-    needed = materialise(needed.select("path", "role", "local_name", "jobs", "observations"))
+    jobs = (F.col("copies") * _configs(profiles).count()).alias("jobs")
+    uses = FileTallies(catalog).uses()
+    needed = uses.select("path", "role", local_name("path").alias("local_name"), jobs, "observations")
+    needed = materialise(needed.where("jobs > 0"))
     clashes = needed.groupBy("local_name").agg(F.expr("min(path) != max(path) AS name_clash"))
     return lookup(needed, clashes, ["local_name"]).select(*needed.columns, "name_clash")
 
 
-def pending_jobs(catalog: DataFrame, configs: Sequence[str], runs: DataFrame) -> DataFrame:
+def pending_jobs(catalog: DataFrame, profiles: DataFrame, runs: DataFrame) -> DataFrame:
     """The planned observation files and profiles that no run has solved yet, with their last attempt."""
-    solvable = matching.planned_spans(catalog).select(*_SPAN).distinct()
+    solvable = span_tallies(catalog).where(_IS_JOB).select(*_SPAN).distinct()
     planned = lookup(_observation_paths(catalog), solvable, _SPAN, "left_semi").select("obs_path").distinct()
     history = runs.groupBy("obs_path", "config").agg(
         F.expr("count(*) AS attempts"),
@@ -93,7 +75,7 @@ def pending_jobs(catalog: DataFrame, configs: Sequence[str], runs: DataFrame) ->
         F.expr("max(struct(started_at, run_id, exit_code)) AS last"),
     )
     return (
-        under_profiles(planned, configs)
+        under_profiles(planned, _configs(profiles))
         .join(history, ["obs_path", "config"], "left")
         .where("solved IS NOT TRUE")
         .selectExpr(
@@ -106,28 +88,23 @@ def pending_jobs(catalog: DataFrame, configs: Sequence[str], runs: DataFrame) ->
     )
 
 
-def _jobs_by_observation(files: DataFrame) -> DataFrame:
-    """The stand-ins' job inputs, each labelled with the `type` and `path` of its observation file."""
-    return matching.counted_job_inputs(stand_ins(files)).selectExpr("*", "'obs' AS type", "obs_path AS path")
-
-
 def best_job_inputs(catalog: DataFrame) -> DataFrame:
     """For each observation file, the one set of inputs with the longest window, and its number of `candidates`.
 
     Ties go by path. Windows that start after their end are no candidates.
     """
-    files = with_peers(catalog)
     preference = """struct(
         bigint(rover_time_start) - rover_time_end AS shortness,
         nav_path, clk_path, sp3_path, ionex_path, name, rover_time_start, rover_time_end)"""
-    best = (
-        _jobs_by_observation(files)
+    return (
+        FileTallies(catalog)
+        .by_observation()
         .where("rover_time_start <= rover_time_end")
-        .groupBy("type", "path")
-        .agg(F.expr(f"min({preference}) AS best"), F.expr("sum(nav_peers) AS candidates"))
-        .select("type", "path", "best.*", "candidates")
+        .groupBy("obs_path")
+        .agg(F.expr(f"min({preference}) AS best"), F.expr("sum(inputs) AS candidates"))
+        .select("obs_path", "best.*", "candidates")
+        .select(*matching.JOB_INPUT, "candidates")
     )
-    return for_all_peers(best, files).withColumnRenamed("path", "obs_path").select(*matching.JOB_INPUT, "candidates")
 
 
 def unlocked_job_inputs(added: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -135,17 +112,16 @@ def unlocked_job_inputs(added: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The cause is `new_observation`, or `late_product` if the observation file was there before.
     """
-    known = materialise(catalog.distinct())
+    steps = Steps(catalog.sparkSession)
+    known = steps.materialise(catalog.distinct())
     causes = _observation_paths(known).selectExpr("obs_path", "'late_product' AS cause").distinct()
-    unlocked = lookup(matching.new_job_inputs(materialise(added), known), causes, ["obs_path"], "left")
+    unlocked = lookup(matching.new_job_inputs(steps.materialise(added), known, steps), causes, ["obs_path"], "left")
     return unlocked.selectExpr(*matching.JOB_INPUT, "coalesce(cause, 'new_observation') AS cause")
 
 
 def unplanned_observations(catalog: DataFrame) -> DataFrame:
     """The observation files that get no job, with the reason: `no_time`, `no_navigation` or `no_products`."""
-    paired = matching.paired_spans(catalog).selectExpr(*_SPAN, "false AS planned")
-    planned = matching.planned_spans(catalog).selectExpr(*_SPAN, "true AS planned")
-    progress = paired.unionByName(planned).groupBy(*_SPAN).agg(F.expr("bool_or(planned) AS planned"))
+    progress = span_tallies(catalog).groupBy(*_SPAN).agg(F.expr(f"bool_or({_IS_JOB}) AS planned"))
     reason = """CASE
         WHEN time_start IS NULL OR time_end IS NULL THEN 'no_time'
         WHEN planned IS NULL THEN 'no_navigation'
@@ -158,28 +134,17 @@ def unplanned_observations(catalog: DataFrame) -> DataFrame:
     )
 
 
-def result_name_collisions(catalog: DataFrame, configs: Sequence[str]) -> DataFrame:
+def result_name_collisions(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """The result names under which more than one job would store its positions."""
-    files = with_peers(catalog)
-    per_file = (
-        _jobs_by_observation(files)
-        .groupBy("type", "path", "name")
-        .agg(
-            F.expr("sum(copies * nav_peers) AS jobs"),
-            F.expr("sum(nav_peers) AS distinct_jobs"),
-            F.expr("min(rover_time_start) AS first_start"),
-            F.expr("max(rover_time_end) AS last_end"),
-        )
-    )
     return (
-        under_profiles(for_all_peers(per_file, files), configs)
+        under_profiles(FileTallies(catalog).by_observation(), _configs(profiles))
         .groupBy(result_name("name", "config").alias("result_name"))
         .agg(
-            F.expr("sum(jobs) AS jobs"),
-            F.expr("sum(distinct_jobs) AS distinct_jobs"),
-            F.expr("count(DISTINCT path) AS observation_files"),
-            F.expr("min(first_start) AS first_start"),
-            F.expr("max(last_end) AS last_end"),
+            F.expr("sum(copies) AS jobs"),
+            F.expr("sum(inputs) AS distinct_jobs"),
+            F.expr("count(DISTINCT obs_path) AS observation_files"),
+            F.expr("min(rover_time_start) AS first_start"),
+            F.expr("max(rover_time_end) AS last_end"),
         )
         .where("jobs > 1")
     )

@@ -78,3 +78,17 @@ def track_summaries(positions: DataFrame, stations: DataFrame) -> DataFrame:
             F.expr("max(leg / (timestamp - previous.timestamp)) AS max_speed_mps"),
         )
     )
+
+
+def result_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For each name in two tables of positions: its rows in each, and the seconds that it lost, gained and kept."""
+    old = before.selectExpr("name", "timestamp", "1 AS old", "0 AS new")
+    both = old.union(after.selectExpr("name", "timestamp", "0 AS old", "1 AS new"))
+    seconds = both.groupBy("name", "timestamp").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    return seconds.groupBy("name").agg(
+        F.expr("sum(old) AS rows_before"),
+        F.expr("sum(new) AS rows_after"),
+        F.expr("count_if(new = 0) AS seconds_lost"),
+        F.expr("count_if(old = 0) AS seconds_gained"),
+        F.expr("count_if(old > 0 AND new > 0) AS seconds_kept"),
+    )

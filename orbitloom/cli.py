@@ -1,4 +1,4 @@
-"""The command line. Jobs print their report as one line of JSON; listings print a table or write Parquet."""
+"""The command line. Jobs end with their report as one line of JSON; listings print a table or write Parquet."""
 
 import argparse
 import json
@@ -17,19 +17,18 @@ from orbitloom.operators.solvers import ExternalSolver, RecordedSolver, Solver
 from orbitloom.plans.ingest import ingest_paths
 from orbitloom.plans.merge import merge_output_files
 from orbitloom.plans.nightly import ingest_and_process
-from orbitloom.plans.processing import RunOptions, process
+from orbitloom.plans.processing import ProcessingRun, RunOptions, process
 from orbitloom.plans.timing import store_timings
 from orbitloom.queries import all_queries
 from orbitloom.session import build_session
 from orbitloom.sources import catalog
 from orbitloom.sources.datasets import DEFAULT_BATCH_BYTES, read_tables, watch_table
 from orbitloom.sources.deliveries import Deliveries
-from orbitloom.sources.files import watch_files
 from orbitloom.sources.folders import Folder
 from orbitloom.sources.side_files import read_local_profiles
 from orbitloom.sources.warehouse import Warehouse
 from orbitloom.streaming import alerts, intake, monitors
-from orbitloom.streaming.job import StreamJob
+from orbitloom.streaming.folders import FolderWatch
 
 Arguments = argparse.Namespace
 
@@ -46,7 +45,7 @@ _STREAM_JOBS = {
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database, args.path_root)
+    return Warehouse(spark, args.warehouse, args.database, args.path_root, args.take_over)
 
 
 def _solver(spark: SparkSession, args: Arguments) -> Solver:
@@ -71,16 +70,12 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.rows, truncate=False)
 
 
-def _keep_running(job: StreamJob, streams: Sequence[DataFrame], args: Arguments) -> None:
-    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
-    job.start(*streams, **trigger).awaitTermination()
-
-
 def _ingest(spark: SparkSession, args: Arguments) -> None:
-    """Detect, land and register files."""
+    """Detect, land and register files, and show what became of each."""
     warehouse = _warehouse(spark, args)
     report = ingest_paths(warehouse, args.files, args.force)
     store_timings(warehouse, ingest=report.seconds)
+    _deliver(warehouse.receipts(report.run).select("source_path", "outcome", "path"), args)
     print(json.dumps(asdict(report)))
 
 
@@ -129,6 +124,12 @@ def _results(spark: SparkSession, args: Arguments) -> None:
     _deliver(_warehouse(spark, args).results.read(), args)
 
 
+def _journal(spark: SparkSession, args: Arguments) -> None:
+    """Show the inputs, command line and outcome of each job of a run; with --progress, its log so far."""
+    run = ProcessingRun(_warehouse(spark, args), RunOptions(args.run_name))
+    _deliver(run.progress().orderBy("time", ascending=False) if args.progress else run.journal.entries(), args)
+
+
 def _import_catalog(spark: SparkSession, args: Arguments) -> None:
     """Append a folder of comma-delimited catalog text to the catalog."""
     _warehouse(spark, args).catalog.append(catalog.read_text(spark, args.folder))
@@ -148,15 +149,20 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Ingest the files that appear in a folder, going on from saved progress."""
-    job = intake.IngestStream(_warehouse(spark, args), Deliveries.from_whole_files)
-    _keep_running(job, [watch_files(spark, args.folder, args.batch_bytes)], args)
+    watch = FolderWatch(_warehouse(spark, args), args.folder, args.batch_bytes)
+    if args.once:
+        watch.catch_up()
+    else:
+        watch.run(args.interval)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current with the Parquet files that appear in a dataset; with --once, show it at the end."""
     job_class = _STREAM_JOBS[args.job]
     job = job_class(Folder(spark, args.folder), *read_tables(spark, args.data, *job_class.static))
-    _keep_running(job, [watch_table(spark, args.data, table, args.batch_bytes) for table in job.streamed], args)
+    streams = (watch_table(spark, args.data, table, args.batch_bytes) for table in job.streamed)
+    trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
+    job.start(*streams, **trigger).awaitTermination()
     _deliver(job.result(), args)
 
 
@@ -170,6 +176,7 @@ def _warehouse_options() -> argparse.ArgumentParser:
     options.add_argument("--warehouse", required=True, help="shared folder for landed files and tables")
     options.add_argument("--database", default="default", help="SQL database of the catalog and results tables")
     options.add_argument("--path-root", help="prefix of catalog paths that stands for the landing folder")
+    options.add_argument("--take-over", action="store_true", help="use a results table that another program made")
     return options
 
 
@@ -220,7 +227,7 @@ def build_parser() -> argparse.ArgumentParser:
     profiles = {"nargs": "+", "metavar": "PROFILE", "help": "solver option files ending in .conf"}
     dataset = {"required": True, "help": "folder with one <table>.parquet for each table"}
 
-    ingest = command("ingest", _ingest, warehouse)
+    ingest = command("ingest", _ingest, warehouse, output)
     ingest.add_argument("files", **files)
     ingest.add_argument("--force", action="store_true", help="register files even if the catalog has them")
     command("process", _process, warehouse, processing).add_argument("profiles", **profiles)
@@ -233,6 +240,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("list", _list, warehouse, output)
     command("audit", _audit, warehouse, output)
     command("results", _results, warehouse, output)
+    journal = command("journal", _journal, warehouse, output)
+    journal.add_argument("run_name", metavar="RUN")
+    journal.add_argument("--progress", action="store_true", help="show the latest starts and ends of jobs")
     command("import-catalog", _import_catalog, warehouse).add_argument("folder")
     command("export-catalog", _export_catalog, warehouse).add_argument("folder")
     compact = command("compact", _compact, warehouse)

@@ -2,40 +2,44 @@
 
 Great numbers of files share a span, since every daily file starts and ends at the same second. So the
 time conditions are tested between distinct spans, in equi-joins on hours and days, and files are
-attached only to spans that match. No two files meet unless they are in the result, and reports that
-need only counts never list the files at all.
+attached only to spans that match. No two files meet unless they are in the result. For reports that
+need only counts, see `tallies`.
 """
 
 import calendar
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitloom.functions.names import stem
 from orbitloom.functions.times import DAY, period_of, periods_between
-from orbitloom.operators.skew import lot_size, salted_join, spread
+from orbitloom.operators.skew import lookup, lot_size, salted_join, spread
 from orbitloom.schemas import CATALOG, INT, STRING, schema_of
+from orbitloom.sources.scratch import Steps
 
 # An observation file and its navigation file must end less than this many seconds apart.
 END_TOLERANCE_S = 3600
-# The files of one span are spread over at most this many join keys.
+# The files of one span are spread over at most this many join keys, and the windows of one day over so many.
 SALTS = 256
+_DAY_SALTS = 32
 
 WINDOW = ["rover_time_start", "rover_time_end"]
 ROVER_PAIR = ["name", "nav_path", "obs_path", *WINDOW]
-PRODUCT_SET = ["clk_path", "sp3_path", "ionex_path", "sat_time_start", "sat_time_end"]
-JOB_INPUT = ["name", "nav_path", "obs_path", "clk_path", "sp3_path", "ionex_path", *WINDOW]
+PRODUCT_PATHS = ["clk_path", "sp3_path", "ionex_path"]
+SET_SPAN = ["sat_time_start", "sat_time_end"]
+JOB_INPUT = ["name", "nav_path", "obs_path", *PRODUCT_PATHS, *WINDOW]
 JOB_INPUT_SCHEMA = schema_of(**{name: INT if name in WINDOW else STRING for name in JOB_INPUT})
 
 TYPE_OF_ROLE = {"obs": "obs", "nav": "rinex", "clk": "clk", "sp3": "sp3", "ionex": "ionex"}
 ROLES = tuple(TYPE_OF_ROLE)
+PRODUCT_TYPES = ("clk", "sp3", "ionex")
 _ROVER_ROLES = ("nav", "obs")
 
 
 def _entries(catalog: DataFrame, is_new: bool = False) -> DataFrame:
-    """Catalog rows with the marks that matching carries along: `copies`, `peers` and `is_new`."""
-    return catalog.selectExpr(*CATALOG.names, "1L AS copies", "1L AS peers", f"{is_new} AS is_new")
+    """Catalog rows with the mark `is_new`, which matching carries along."""
+    return catalog.selectExpr(*CATALOG.names, f"{is_new} AS is_new")
 
 
 def _files(entries: DataFrame, role: str) -> DataFrame:
@@ -45,8 +49,6 @@ def _files(entries: DataFrame, role: str) -> DataFrame:
         f"path AS {role}_path",
         f"time_start AS {role}_start",
         f"time_end AS {role}_end",
-        f"copies AS {role}_copies",
-        f"peers AS {role}_peers",
         f"is_new AS {role}_new",
         f"pmod(hash(name, path), {SALTS}) AS {role}_salt",
     )
@@ -57,15 +59,15 @@ def _span_key(role: str) -> list[str]:
 
 
 def _spans(entries: DataFrame, role: str) -> DataFrame:
-    """The distinct spans of a role, each with its number of files and their salts, dealt into lots."""
+    """The distinct spans of a role, each with the salts of its files, dealt into lots."""
     lot_count = f"least({SALTS}, ceil(count(*) / {lot_size(entries.sparkSession)})) AS lot_count"
     # Sorted, so that a task that is repeated after a failure gives the very same rows, and deals them out alike.
     lots = "transform(sequence(0, lot_count - 1), lot -> sort_array(filter(salts, salt -> salt % lot_count = lot)))"
     return (
         _files(entries, role)
         .groupBy(_span_key(role))
-        .agg(F.sum(f"{role}_copies").alias("files"), F.collect_set(f"{role}_salt").alias("salts"), F.expr(lot_count))
-        .selectExpr(*_span_key(role), f"files AS {role}_files", f"{lots} AS {role}_lots")
+        .agg(F.collect_set(f"{role}_salt").alias("salts"), F.expr(lot_count))
+        .selectExpr(*_span_key(role), f"{lots} AS {role}_lots")
     )
 
 
@@ -92,66 +94,99 @@ def _window() -> list[Column]:
     ]
 
 
-def _span_pairs(entries: DataFrame) -> DataFrame:
-    """Band join: an observation span has one bucket, and a navigation span is offered to all in its reach."""
-    nav_end = F.col("nav_end").cast("long")
-    reach = periods_between(nav_end - (END_TOLERANCE_S - 1), nav_end + (END_TOLERANCE_S - 1), END_TOLERANCE_S)
-    observations = _spans(entries, "obs").withColumn("bucket", period_of("obs_end", END_TOLERANCE_S))
-    navigation = _spans(entries, "nav").withColumn("bucket", F.explode(reach))
+def ends_in_reach(end: str) -> tuple[Column, Column]:
+    """The first and last second at which a file may end to pair with one that ends at `end`."""
+    own = F.col(end).cast("long")
+    return own - (END_TOLERANCE_S - 1), own + (END_TOLERANCE_S - 1)
+
+
+def band_join(observations: DataFrame, navigation: DataFrame, *keys: str) -> DataFrame:
+    """Pair rows by `obs_start`, `obs_end`, `nav_start`, `nav_end` and any equal `keys`, and add their window.
+
+    An observation has one bucket, and a navigation row is offered to all buckets in its reach.
+    """
+    observations = observations.withColumn("bucket", period_of("obs_end", END_TOLERANCE_S))
+    navigation = navigation.withColumn("bucket", F.explode(periods_between(*ends_in_reach("nav_end"), END_TOLERANCE_S)))
     return (
-        salted_join(observations, navigation, ["bucket"], deal_by=_span_key("obs"))
+        salted_join(observations, navigation, ["bucket", *keys], deal_by=["obs_start", "obs_end"])
         .where(f"obs_start >= nav_start AND abs(bigint(obs_end) - nav_end) < {END_TOLERANCE_S}")
         .select("*", *_window())
     )
 
 
-def _product_sets(entries: DataFrame) -> DataFrame:
+def containment_join(rows: DataFrame, start: str, end: str, sets: DataFrame) -> DataFrame:
+    """Pair rows with the product sets that start no later than `start` and end no earlier than `end`.
+
+    It is an equi-join on days, salted because one day can hold most windows. A window that runs forwards is
+    looked up on the day it starts. An inverted one can pass both comparisons although its start lies outside
+    the set, but then some day between its end and its start lies inside, so it is looked up on all of those. A
+    match is kept only on the first day that both sides share, which makes it appear once.
+    """
+    window_days = F.posexplode(periods_between(F.least(start, end), start, DAY))
+    set_days = F.posexplode(periods_between(F.least(*SET_SPAN), F.greatest(*SET_SPAN), DAY))
+    one_salt = F.expr(f"pmod(hash({start}, {end}), {_DAY_SALTS}) AS day_salt")
+    every_salt = F.expr(f"explode(sequence(0, {_DAY_SALTS - 1})) AS day_salt")
+    windows = rows.select("*", window_days.alias("days_into_window", "day"), one_salt)
+    offered = sets.select("*", set_days.alias("days_into_set", "day")).select("*", every_salt)
     return (
-        _files(entries, "ionex")
-        .join(_files(entries, "clk"), F.expr("clk_start = ionex_start"))
-        .join(_files(entries, "sp3"), F.expr("sp3_start = ionex_start"))
-        .selectExpr(
-            "clk_path",
-            "sp3_path",
-            "ionex_path",
-            "ionex_start AS sat_time_start",
-            "ionex_end AS sat_time_end",
-            "clk_copies * sp3_copies * ionex_copies AS set_copies",
-            "clk_new OR sp3_new OR ionex_new AS set_new",
-        )
+        windows.join(offered, ["day", "day_salt"])
+        .where(f"{start} >= sat_time_start AND {end} <= sat_time_end AND (days_into_window = 0 OR days_into_set = 0)")
+        .drop("day", "day_salt", "days_into_window", "days_into_set")
     )
 
 
-def _span_jobs(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Containment join of span pairs and product sets, as an equi-join on days.
+def _product_lots(entries: DataFrame) -> DataFrame:
+    """Product sets with a lot of paths in each role. Three lots give as many combinations as two of rover files."""
+    size = round(lot_size(entries.sparkSession) ** (2 / 3))
 
-    A window that runs forwards is looked up on the day it starts. An inverted one can pass both
-    comparisons although its start lies outside the set, but then some day between its end and its start
-    lies inside, so it is looked up on all of those. A match is kept only on the first day that both
-    sides share, which makes it appear once.
-    """
-    window_days = periods_between(F.least(*WINDOW), "rover_time_start", DAY)
-    set_times = ("sat_time_start", "sat_time_end")
-    set_days = periods_between(F.least(*set_times), F.greatest(*set_times), DAY)
-    pairs = _span_pairs(entries).select("*", F.posexplode(window_days).alias("days_into_window", "day"))
-    return pairs.join(sets.select("*", F.posexplode(set_days).alias("days_into_set", "day")), "day").where(
-        "rover_time_start >= sat_time_start AND rover_time_end <= sat_time_end"
-        " AND (days_into_window = 0 OR days_into_set = 0)"
-    )
+    def lots(role: str, *more_keys: str) -> DataFrame:
+        files = _files(entries, role).withColumnRenamed(f"{role}_start", "sat_time_start")
+        files = files.withColumnRenamed("ionex_end", "sat_time_end")
+        keys = ["sat_time_start", f"{role}_new", *more_keys]
+        lot = F.ceil(F.row_number().over(Window.partitionBy(keys).orderBy(f"{role}_path")) / size)
+        paths = F.expr(f"sort_array(collect_list({role}_path)) AS {role}_path")
+        return files.withColumn("lot", lot).groupBy(*keys, "lot").agg(paths).drop("lot")
 
+    together = lots("ionex", "sat_time_end").join(lots("clk"), "sat_time_start").join(lots("sp3"), "sat_time_start")
+    return together.selectExpr(*PRODUCT_PATHS, *SET_SPAN, "clk_new OR sp3_new OR ionex_new AS set_new")
 
-def _jobs(entries: DataFrame) -> DataFrame:
-    return _with_files(_span_jobs(entries, _product_sets(entries)), entries)
+
+def _with_products(matches: DataFrame) -> DataFrame:
+    """List the combinations of rows with product lots."""
+    for path in PRODUCT_PATHS:
+        matches = matches.withColumn(path, F.explode(path))
+    return matches
+
+
+def _span_pairs(entries: DataFrame) -> DataFrame:
+    return band_join(_spans(entries, "obs"), _spans(entries, "nav"))
+
+
+def under_sets(observations: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pair observations with each product set that would cover their window with some navigation file.
+
+    Such a file ends between `first_end` and `last_end`.
+    """
+    first, last = ends_in_reach("obs_end")
+    covered = containment_join(observations.withColumn("first_end", first), "obs_start", "first_end", sets)
+    covers_whole_file = F.expr("obs_end <= sat_time_end")
+    return covered.withColumn("last_end", F.when(covers_whole_file, last).otherwise(F.col("sat_time_end")))
 
 
-def _jobs_using(wanted: DataFrame, others: DataFrame) -> DataFrame:
+def _jobs_using(wanted: DataFrame, others: DataFrame, steps: Steps) -> DataFrame:
     """The job inputs of two catalogs together in which at least one file is from `wanted`.
 
-    Combinations of other files alone are dropped while they are still spans, and are never listed.
+    Observations are `affected` if they are wanted or lie under a set with a wanted product. Only those meet
+    all navigation spans. The rest meet just the wanted ones, so unrelated history is never paired.
     """
     entries = _entries(others).unionByName(_entries(wanted, is_new=True))
-    matches = _span_jobs(entries, _product_sets(entries)).where("obs_new OR nav_new OR set_new")
-    return _with_files(matches, entries).select(*JOB_INPUT)
+    sets, spans = _product_lots(entries), _spans(entries, "obs")
+    newly_covered = under_sets(spans, sets.where("set_new")).selectExpr("obs_start", "obs_end", "true AS affected")
+    observations = lookup(spans, newly_covered.distinct(), ["obs_start", "obs_end"], "left")
+    observations = steps.materialise(observations.withColumn("affected", F.coalesce("affected", "obs_new")))
+    navigation = _spans(entries, "nav").selectExpr("*", "explode(array_distinct(array(true, NOT nav_new))) AS affected")
+    matches = containment_join(band_join(observations, navigation, "affected"), *WINDOW, sets)
+    return _with_products(_with_files(matches.where("obs_new OR nav_new OR set_new"), entries)).select(*JOB_INPUT)
 
 
 def observed_since(catalog: DataFrame, day: date) -> DataFrame:
@@ -161,7 +196,7 @@ def observed_since(catalog: DataFrame, day: date) -> DataFrame:
 
 def product_sets(catalog: DataFrame) -> DataFrame:
     """Every clock, orbit and ionosphere file that start at one second; the last gives the set its span."""
-    return _product_sets(_entries(catalog)).select(*PRODUCT_SET)
+    return _with_products(spread(_product_lots(_entries(catalog)))).select(*PRODUCT_PATHS, *SET_SPAN)
 
 
 def rover_pairs(catalog: DataFrame) -> DataFrame:
@@ -184,61 +219,19 @@ def rover_pairs_by_stem(catalog: DataFrame) -> DataFrame:
 
 def job_inputs(catalog: DataFrame) -> DataFrame:
     """Each rover pair with every product set that covers its window. Repeated files give repeated rows."""
-    return _jobs(_entries(catalog)).select(*JOB_INPUT)
+    entries = _entries(catalog)
+    matches = containment_join(_span_pairs(entries), *WINDOW, _product_lots(entries))
+    return _with_products(_with_files(matches, entries)).select(*JOB_INPUT)
 
 
-def new_job_inputs(added: DataFrame, known: DataFrame) -> DataFrame:
+def new_job_inputs(added: DataFrame, known: DataFrame, steps: Steps) -> DataFrame:
     """The distinct job inputs that two catalogs give together and `known` alone doesn't.
 
     Both are read several times. Neither should repeat its rows, which would only add work.
     """
-    released = _jobs_using(added, known).distinct()
+    released = _jobs_using(added, known, steps).distinct()
     # Only a known row with the path of an added one can have given the very same job before.
     namesakes = known.join(added.select("type", "path"), ["type", "path"], "left_semi")
-    return released if namesakes.isEmpty() else released.join(_jobs_using(namesakes, known), JOB_INPUT, "left_anti")
-
-
-def counted_job_inputs(files: DataFrame) -> DataFrame:
-    """The distinct job inputs of catalog rows that carry a number of `copies` and of `peers`.
-
-    Each has its own `copies`, computed instead of listed, and the `obs_peers` and `nav_peers` of its files.
-    """
-    return (
-        _jobs(files.withColumn("is_new", F.lit(False)))
-        .groupBy(*JOB_INPUT, "obs_peers", "nav_peers")
-        .agg(F.expr("sum(obs_copies * nav_copies * set_copies) AS copies"))
-    )
-
-
-def counted_product_sets(catalog: DataFrame) -> DataFrame:
-    """`product_sets` by ionosphere file: `ionex_path`, the set's span, and the number of `set_copies`."""
-    partners = (
-        catalog.where("type IN ('clk', 'sp3')")
-        .groupBy("time_start")
-        .agg(F.expr("count_if(type = 'clk') * count_if(type = 'sp3') AS partners"))
-    )
-    maps = catalog.where("type = 'ionex'").groupBy("path", "time_start", "time_end").count()
-    return maps.join(partners.where("partners > 0"), "time_start").selectExpr(
-        "path AS ionex_path",
-        "time_start AS sat_time_start",
-        "time_end AS sat_time_end",
-        "count * partners AS set_copies",
-    )
-
-
-def paired_spans(catalog: DataFrame) -> DataFrame:
-    """`rover_pairs` by span: `time_start` and `time_end` of the observations, the window, and its `copies`."""
-    return _span_pairs(_entries(catalog)).selectExpr(
-        "obs_start AS time_start", "obs_end AS time_end", *WINDOW, "obs_files * nav_files AS copies"
-    )
-
-
-def planned_spans(catalog: DataFrame) -> DataFrame:
-    """`job_inputs` by span: the columns of `paired_spans`, and `ionex_path`."""
-    return _span_jobs(_entries(catalog), counted_product_sets(catalog)).selectExpr(
-        "obs_start AS time_start",
-        "obs_end AS time_end",
-        *WINDOW,
-        "obs_files * nav_files * set_copies AS copies",
-        "ionex_path",
-    )
+    if namesakes.isEmpty():
+        return released
+    return released.join(_jobs_using(namesakes, known, steps), JOB_INPUT, "left_anti")

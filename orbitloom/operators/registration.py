@@ -16,18 +16,19 @@ DELIVERY_KEY = ["origin", "delivery_id", "source_path"]
 def archive_payloads(unpacked: DataFrame) -> DataFrame:
     """The rows of `archives.unpack` as `payloads`."""
     return unpacked.selectExpr(
-        "'packed' AS origin", "archive_id AS delivery_id", "source_path", "name", "readable", "data"
+        "'packed' AS origin", "archive_id AS delivery_id", "source_path", "arrived_at", "name", "readable", "data"
     )
 
 
 def payloads(files: DataFrame, unpacked: DataFrame | None = None) -> DataFrame:
-    """Plain files and unpacked archives in one shape: the delivery key, `name`, `readable` and the bytes as `data`."""
+    """Plain files and unpacked archives in one shape: delivery key, `arrived_at`, `name`, `readable` and `data`."""
     plain = files.select(
         F.lit("file").alias("origin"),
         "delivery_id",
         "source_path",
+        "arrived_at",
         base_name("source_path").alias("name"),
-        F.lit(True).alias("readable"),
+        "readable" if "readable" in files.columns else F.lit(True).alias("readable"),
         F.col("content").cast("binary").alias("data"),
     )
     return plain if unpacked is None else plain.unionByName(archive_payloads(unpacked))
@@ -56,35 +57,41 @@ def accepted_files(examined: DataFrame, path_root: str = CATALOG_ROOT) -> DataFr
     return _catalog_rows(examined.where("reason IS NULL"), path_root, F.struct(DELIVERY_KEY).alias("delivery"))
 
 
-def new_files(examined: DataFrame, catalog: DataFrame, path_root: str = CATALOG_ROOT) -> DataFrame:
-    """A catalog row and the first `delivery` key for each good file that the catalog lacks.
+def sightings(examined: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each delivered file with a type: its first `delivery`, its `reason`, and its smallest `stored_path`, if any.
 
     Both sides are reduced to one row per file before they meet, however many copies they hold.
     """
-    delivered = accepted_files(examined).groupBy(FILE_IDENTITY).agg(F.min("delivery").alias("delivery"))
-    unknown = delivered.join(catalog.select(FILE_IDENTITY).distinct(), FILE_IDENTITY, "left_anti")
-    return _catalog_rows(unknown, path_root, "delivery")
+    first = F.min(F.struct(DELIVERY_KEY)).alias("delivery")
+    delivered = examined.where("type IS NOT NULL").groupBy(*FILE_IDENTITY, "reason").agg(first)
+    return delivered.join(catalog.groupBy(FILE_IDENTITY).agg(F.min("path").alias("stored_path")), FILE_IDENTITY, "left")
 
 
-def outcomes(files: DataFrame, catalog: DataFrame, path_root: str = CATALOG_ROOT) -> DataFrame:
-    """What ingest would do with each plain delivery, and where the file is or would be stored.
+def new_files(sighted: DataFrame, path_root: str = CATALOG_ROOT) -> DataFrame:
+    """From `sightings`: a catalog row and the first `delivery` key for each good file that the catalog lacks."""
+    return _catalog_rows(sighted.where("reason IS NULL AND stored_path IS NULL"), path_root, "delivery")
+
 
-    The outcome is a reason for rejection, `present` (in the catalog), `repeat` (of a lower
-    `delivery_id`) or `registered`.
+def receipts(examined: DataFrame, sighted: DataFrame, path_root: str = CATALOG_ROOT, force: bool = False) -> DataFrame:
+    """What ingest does with each delivery, and where the file is stored afterwards.
+
+    The outcome is a reason for rejection, `present` (in the catalog), `repeat` (of a plain file, or of one with
+    a lower id) or `registered`. With `force`, every good delivery is registered.
     """
-    examined = materialise(examine(payloads(files)).select("delivery_id", *FILE_IDENTITY, "reason"))
-    sightings = (
-        examined.unionByName(catalog, allowMissingColumns=True)
-        .groupBy(FILE_IDENTITY)
-        .agg(F.min("delivery_id").alias("first_delivery_id"), F.min("path").alias("stored_path"))
-        .where("first_delivery_id IS NOT NULL")
-    )
-    outcome = """CASE
+    outcome = f"""CASE
+        WHEN {force} THEN coalesce(reason, 'registered')
         WHEN stored_path IS NOT NULL THEN 'present'
         WHEN reason IS NOT NULL THEN reason
-        WHEN delivery_id > first_delivery_id THEN 'repeat'
+        WHEN struct({", ".join(DELIVERY_KEY)}) > delivery THEN 'repeat'
         ELSE 'registered' END"""
-    path = F.coalesce("stored_path", F.when(F.col("reason").isNull(), catalog_path(path_root)))
-    return lookup(examined, sightings, FILE_IDENTITY, "left").select(
-        "delivery_id", "name", F.expr(outcome).alias("outcome"), path.alias("path")
-    )
+    path = F.when(F.col("outcome") == "present", F.col("stored_path")).when(F.isnull("reason"), catalog_path(path_root))
+    judged = lookup(examined, sighted.drop("reason"), FILE_IDENTITY, "left").withColumn("outcome", F.expr(outcome))
+    source = F.expr("if(origin = 'file', 'file', 'archive') AS source"), F.col("delivery_id").alias("source_id")
+    return judged.select(*source, "source_path", "name", "outcome", path.alias("path"))
+
+
+def outcomes(files: DataFrame, catalog: DataFrame, path_root: str = CATALOG_ROOT) -> DataFrame:
+    """The `receipts` that plain deliveries would get, found without storing anything."""
+    examined = materialise(examine(payloads(files)).drop("data"))
+    issued = receipts(examined, sightings(examined, catalog), path_root)
+    return issued.selectExpr("source_id AS delivery_id", "name", "outcome", "path")

@@ -24,6 +24,7 @@ from orbitloom.sources.warehouse import Warehouse, new_run_name
 class IngestReport:
     """What became of the deliveries. `skipped` ones were in the catalog, or copies of a registered one."""
 
+    run: str
     deliveries: int
     rejected: int
     skipped: int
@@ -46,6 +47,7 @@ class Landing:
     """A run at its halfway point: the new files are in place, and their catalog `rows` are still to be added."""
 
     warehouse: Warehouse
+    run: str
     rows: DataFrame
     counts: Counts
     watch: Stopwatch
@@ -58,7 +60,7 @@ class Landing:
                 self.warehouse.catalog.append(self.rows)
         self.steps.release()
         delivered, rejected, new = self.counts.deliveries, self.counts.rejected, self.counts.new
-        return IngestReport(delivered, rejected, delivered - rejected - new, new, self.watch.seconds())
+        return IngestReport(self.run, delivered, rejected, delivered - rejected - new, new, self.watch.seconds())
 
 
 def _without_good_content(examined: DataFrame) -> DataFrame:
@@ -66,12 +68,11 @@ def _without_good_content(examined: DataFrame) -> DataFrame:
     return examined.withColumn("data", F.expr("if(reason IS NULL, NULL, data)"))
 
 
-def _rows_to_register(warehouse: Warehouse, examined: DataFrame, force: bool) -> DataFrame:
-    catalog = warehouse.catalog.read()
+def _rows_to_register(warehouse: Warehouse, examined: DataFrame, sighted: DataFrame, force: bool) -> DataFrame:
     if force:
         rows = registration.accepted_files(examined, warehouse.path_root)
     else:
-        rows = registration.new_files(examined, catalog, warehouse.path_root)
+        rows = registration.new_files(sighted, warehouse.path_root)
     return rows.withColumn("storable", is_storable(base_name("path")))
 
 
@@ -95,35 +96,44 @@ def _files_to_quarantine(payloads: DataFrame, examined: DataFrame, new: DataFram
     return rejected.union(payloads.join(unlanded, registration.DELIVERY_KEY).select(REJECTED_FILES.names))
 
 
-def land(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, run: str | None = None) -> Landing:
+def land(
+    warehouse: Warehouse, deliveries: Deliveries, force: bool = False, run: str | None = None, receipts: bool = False
+) -> Landing:
     """The first half of `ingest`: store the new files and quarantine the bad ones."""
-    watch, steps = Stopwatch(), Steps(warehouse.spark)
+    watch, steps, run = Stopwatch(), Steps(warehouse.spark), run or new_run_name()
     with watch.stage("unpack"):
         unpacked = None if deliveries.archives is None else steps.materialise(deliveries.unpacked())
         payloads = registration.payloads(deliveries.files, unpacked)
     with watch.stage("detect"):
         examined = steps.materialise(_without_good_content(registration.examine(payloads)))
     with watch.stage("look_up"):
-        new = steps.materialise(_rows_to_register(warehouse, examined, force))
+        sighted = steps.materialise(registration.sightings(examined, warehouse.catalog.read()))
+        new = _rows_to_register(warehouse, examined, sighted, force)
         counts = _count(examined, new)
     with watch.stage("land"):
         if counts.new:
             write_files(_files_to_land(payloads, new), warehouse.landing)
     with watch.stage("quarantine"):
         if counts.rejected or counts.unstorable:
-            warehouse.quarantine(_files_to_quarantine(payloads, examined, new, counts), run or new_run_name())
-    return Landing(warehouse, new, counts, watch, steps)
+            warehouse.quarantine(_files_to_quarantine(payloads, examined, new, counts), run)
+    if receipts:
+        with watch.stage("receipts"):
+            warehouse.keep_receipts(registration.receipts(examined, sighted, warehouse.path_root, force), run)
+    return Landing(warehouse, run, new, counts, watch, steps)
 
 
-def ingest(warehouse: Warehouse, deliveries: Deliveries, force: bool = False, run: str | None = None) -> IngestReport:
+def ingest(
+    warehouse: Warehouse, deliveries: Deliveries, force: bool = False, run: str | None = None, receipts: bool = False
+) -> IngestReport:
     """Ingest deliveries into a warehouse.
 
-    With `force`, every good delivery is registered even if the catalog has it. A run that is repeated
-    under the same `run` name doesn't record its rejects twice.
+    With `force`, every good delivery is registered even if the catalog has it. With `receipts`, the outcome of
+    each is kept for `Warehouse.receipts`. A run that is repeated under the same `run` name keeps its first
+    rejects and receipts.
     """
-    return land(warehouse, deliveries, force, run).register()
+    return land(warehouse, deliveries, force, run, receipts).register()
 
 
 def ingest_paths(warehouse: Warehouse, paths: Sequence[str], force: bool = False) -> IngestReport:
-    """Ingest real files, glob patterns or folders."""
-    return ingest(warehouse, Deliveries.from_paths(warehouse.spark, paths), force)
+    """Ingest real files, glob patterns or folders, and keep a receipt for every file."""
+    return ingest(warehouse, Deliveries.from_paths(warehouse.spark, paths), force, receipts=True)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitloom.analytics import deliveries, single_point
+from orbitloom.analytics import deliveries, single_point, splicing
 from orbitloom.functions.times import date_of_day
 from orbitloom.operators import coverage, registration
 from orbitloom.plans.ingest import ingest, land
 from orbitloom.sources.archives import unpack
-from orbitloom.sources.catalog import stored_in
+from orbitloom.sources.catalog import written_by
 from orbitloom.sources.datasets import read_table, read_tables
 from orbitloom.sources.deliveries import Deliveries, by_arrival_day
 from orbitloom.sources.warehouse import Warehouse
@@ -16,9 +16,9 @@ from orbitloom.sources.warehouse import Warehouse
 
 def _catalog_after_ingest(catalog: DataFrame, waiting: Deliveries, force: bool) -> DataFrame:
     warehouse = Warehouse.scratch(catalog.sparkSession, catalog)
-    before = warehouse.catalog.data_files()
+    before = warehouse.catalog.writes()
     ingest(warehouse, waiting, force)
-    return warehouse.catalog.read().withColumn("is_new", ~stored_in(before))
+    return warehouse.catalog.read().withColumn("is_new", ~written_by(before))
 
 
 def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +40,30 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalog, files = read_tables(spark, data_dir, "gnss_files", "incoming_files")
     warehouse = Warehouse.scratch(spark, catalog)
-    seen, has_stopped = warehouse.catalog.data_files(), False
-    run_day = F.when(stored_in(seen), F.lit(None).cast("date"))
+    seen, has_stopped = warehouse.catalog.writes(), False
+    run_day = F.when(written_by(seen), F.lit(None).cast("date"))
     for day, arrivals in by_arrival_day(files):
         has_stopped = has_stopped or land(warehouse, arrivals, run=f"day-{day}").counts.new > 0
         ingest(warehouse, arrivals, run=f"day-{day}")
-        added = warehouse.catalog.data_files() - seen
-        seen, run_day = seen | added, run_day.when(stored_in(added), date_of_day(F.lit(day)))
+        added = warehouse.catalog.writes() - seen
+        seen, run_day = seen | added, run_day.when(written_by(added), date_of_day(F.lit(day)))
     return warehouse.catalog.read().withColumn("run_day", run_day).where("run_day IS NOT NULL")
 
 
+def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all waiting files and archives; return what became of each, and where it is stored."""
+    catalog, files, archives = read_tables(spark, data_dir, "gnss_files", "incoming_files", "incoming_archives")
+    warehouse = Warehouse.scratch(spark, catalog)
+    return warehouse.receipts(ingest(warehouse, Deliveries(files, archives), receipts=True).run)
+
+
+def splice_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ranges of all delivered observation files, each station, second and satellite once; return them."""
+    files, archives = read_tables(spark, data_dir, "incoming_files", "incoming_archives")
+    spliced = splicing.splice_observations(registration.payloads(files, unpack(archives)))
+    return Warehouse.scratch(spark).store(spliced, "ranges")
+
+
 def detect_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each plain delivery, and the times of its first and last record."""
     return coverage.detect_coverage(read_table(spark, data_dir, "incoming_files"))

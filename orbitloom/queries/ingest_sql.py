@@ -220,7 +220,7 @@ WHERE len(problems) > 0
 
 # Every readable range, with its record's time, whether that record is the first for the time, and its slot.
 RANGES = f"""
-SELECT delivery_id, time, is_first_record, slot,
+SELECT delivery_id, time, is_first_record, record_no, slot,
     if(shift = 0, line[:3], substr(record, 30 + 3 * slot, 3)) AS satellite,
     try_cast(substr(line, 4 - 3 * shift, 14) AS DOUBLE) AS range_m
 FROM (
@@ -238,6 +238,16 @@ JOIN ({LINES}) USING (delivery_id, line_no)
 WHERE length(line) >= 17 - 3 * shift AND isfinite(range_m)
 """
 
+# What `splice_observations` gives if `incoming_files` also holds the unpacked archives. SQL can't unpack them.
+SPLICED_RANGES = f"""
+SELECT lower(left(name, 4)) AS station, time AS timestamp, satellite,
+    first(range_m ORDER BY arrived_at, delivery_id, record_no, slot) AS range_m,
+    count(*) AS copies, count(DISTINCT range_m) > 1 AS conflict
+FROM ({RANGES}) JOIN ({_EXAMINED}) USING (delivery_id)
+WHERE type = 'obs' AND length(satellite) = 3
+GROUP BY ALL
+"""
+
 # Every orbit line with its time, and with its four numbers as a list.
 ORBIT_LINES = rf"""
 SELECT l.delivery_id, l.line_no, time, l.line[2:4] AS satellite,

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitloom.analytics import planning
 from orbitloom.operators import jobs, matching, registration
-from orbitloom.operators.profiles import config_names, load_profiles, localise
+from orbitloom.operators.profiles import localise, usable_profiles
 from orbitloom.sources.datasets import read_table, read_tables
-from orbitloom.sources.scratch import scratch_folder
+from orbitloom.sources.scratch import materialise, scratch_folder
 from orbitloom.sources.side_files import ship
 
 
-def _catalog_and_configs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    catalog, profiles = read_tables(spark, data_dir, "gnss_files", "profiles")
-    return catalog, config_names(profiles)
-
-
 def product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clock, orbit and ionosphere file that start at the same second."""
     return matching.product_sets(read_table(spark, data_dir, "gnss_files"))
@@ -37,29 +32,29 @@ def job_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job under every profile, with its result name and solver arguments."""
-    catalog, configs = _catalog_and_configs(spark, data_dir)
-    commands = jobs.with_commands(jobs.under_profiles(matching.job_inputs(catalog), configs))
+    catalog, profiles = read_tables(spark, data_dir, "gnss_files", "profiles")
+    commands = jobs.with_commands(jobs.under_profiles(matching.job_inputs(catalog), usable_profiles(profiles)))
     return commands.select("name", "obs_path", "config", "result_name", "argv")
 
 
 def localised_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ship the profiles' antenna and bias files; return the profiles rewritten to use the shipped copies."""
+    """Ship the profiles' antenna and bias files; return the profiles rewritten to use the shipped copies.
+
+    `side_files.with_side_files` tells from the result where tasks find the copies.
+    """
     profiles, side_files = read_tables(spark, data_dir, "profiles", "side_files")
-    localised = localise(profiles, side_files)
-    needed = (path for profile in load_profiles(localised) for path in profile.shipped)
-    ship(needed, side_files, scratch_folder(spark, "side-files"))
-    return localised
+    return ship(localise(profiles, side_files), side_files, scratch_folder(spark, "side-files"))
 
 
 def job_profile_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile texts that jobs get, each pointing at its job's ionosphere file."""
     catalog, profiles, side_files = read_tables(spark, data_dir, "gnss_files", "profiles", "side_files")
-    return planning.profile_texts(catalog, load_profiles(localise(profiles, side_files)))
+    return planning.profile_texts(catalog, materialise(localise(profiles, side_files)))
 
 
 def job_input_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that workers must fetch, how many jobs need each, and whose local names clash."""
-    return planning.input_staging(*_catalog_and_configs(spark, data_dir))
+    return planning.input_staging(*read_tables(spark, data_dir, "gnss_files", "profiles"))
 
 
 def plan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +64,7 @@ def plan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned work that has no successful solver run yet."""
-    catalog, configs = _catalog_and_configs(spark, data_dir)
-    return planning.pending_jobs(catalog, configs, read_table(spark, data_dir, "solver_runs"))
+    return planning.pending_jobs(*read_tables(spark, data_dir, "gnss_files", "profiles", "solver_runs"))
 
 
 def best_job_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +80,10 @@ def unplanned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def jobs_unlocked_by_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job inputs that ingesting the plain deliveries would make possible, and why."""
     catalog, files = read_tables(spark, data_dir, "gnss_files", "incoming_files")
-    added = registration.new_files(registration.examine(registration.payloads(files)), catalog)
-    return planning.unlocked_job_inputs(added.drop("delivery"), catalog)
+    sighted = registration.sightings(registration.examine(registration.payloads(files)), catalog)
+    return planning.unlocked_job_inputs(registration.new_files(sighted).drop("delivery"), catalog)
 
 
 def result_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result names under which several jobs would mix their positions."""
-    return planning.result_name_collisions(*_catalog_and_configs(spark, data_dir))
+    return planning.result_name_collisions(*read_tables(spark, data_dir, "gnss_files", "profiles"))

@@ -36,18 +36,14 @@ DISTINCT_JOB_INPUTS = f"SELECT DISTINCT * FROM ({JOB_INPUTS})"
 
 JOBS = f"SELECT *, unnest((SELECT list(config) FROM ({CONFIGS}))) AS config FROM ({JOB_INPUTS})"
 
-JOB_COMMANDS = f"""
-SELECT name, obs_path, config, {RESULT_NAME} AS result_name,
-    [
-        '-k', 'xx/' || config,
-        '-ts', strftime(make_timestamp(rover_time_start * 1000000::BIGINT), '%Y/%m/%d %H:%M:%S'),
-        '-te', strftime(make_timestamp(rover_time_end * 1000000::BIGINT), '%Y/%m/%d %H:%M:%S'),
-        '-o', 'xx/' || left(name, -4) || '_' || left(config, -5) || '.pos'
-    ] || [
-        'xx/' || split_part(path, '/', -1) FOR path IN [obs_path, nav_path, clk_path, sp3_path, ionex_path]
-    ] AS argv
-FROM ({JOBS})
-"""
+ARGV = """[
+    '-k', 'xx/' || config,
+    '-ts', strftime(make_timestamp(rover_time_start * 1000000::BIGINT), '%Y/%m/%d %H:%M:%S'),
+    '-te', strftime(make_timestamp(rover_time_end * 1000000::BIGINT), '%Y/%m/%d %H:%M:%S'),
+    '-o', 'xx/' || left(name, -4) || '_' || left(config, -5) || '.pos'
+] || ['xx/' || split_part(path, '/', -1) FOR path IN [obs_path, nav_path, clk_path, sp3_path, ionex_path]]"""
+
+JOB_COMMANDS = f"SELECT name, obs_path, config, {RESULT_NAME} AS result_name, {ARGV} AS argv FROM ({JOBS})"
 
 
 def _with_option(key: str, value: str) -> str:

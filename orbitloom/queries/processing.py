@@ -1,20 +1,25 @@
 """Solving the catalog, storing positions, and reports on the solver's runs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitloom.analytics import planning, runs, series
 from orbitloom.operators import positions
 from orbitloom.operators.solvers import RecordedSolver
-from orbitloom.plans.merge import merge_positions
+from orbitloom.plans.merge import merge_outputs, merge_positions
 from orbitloom.plans.nightly import ingest_and_process
 from orbitloom.plans.processing import ProcessingRun, RunOptions, process
 from orbitloom.schemas import REJECTED_LINES
 from orbitloom.sources.datasets import read_table, read_tables
 from orbitloom.sources.deliveries import Deliveries
-from orbitloom.sources.scratch import scratch_folder
+from orbitloom.sources.scratch import materialise, scratch_folder
 from orbitloom.sources.tables import BatchTable
 from orbitloom.sources.warehouse import Warehouse
 
+# A replay takes seconds and reads all recordings for each wave, so it needs neither waves nor small tasks.
+_REPLAY = RunOptions(waves=1, jobs_per_task=1_000_000)
+
 
 def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.scratch(spark, read_table(spark, data_dir, "gnss_files"))
@@ -36,18 +41,18 @@ def _results_of_processing(spark: SparkSession, data_dir: str, options: RunOptio
 
 def process_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the whole catalog with the recorded solver runs; return the results table."""
-    return _results_of_processing(spark, data_dir, RunOptions())
+    return _results_of_processing(spark, data_dir, _REPLAY)
 
 
 def process_best_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process each observation file with its best inputs only, so once per profile; return the results table."""
-    return _results_of_processing(spark, data_dir, RunOptions(inputs=planning.best_job_inputs))
+    return _results_of_processing(spark, data_dir, replace(_REPLAY, inputs=planning.best_job_inputs))
 
 
 def process_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a processing run after half of its jobs and start it again; return what it stored for each file."""
     warehouse, solver = _warehouse(spark, data_dir), _recorded_solver(spark, data_dir)
-    profiles, options = read_table(spark, data_dir, "profiles"), RunOptions(name="resumed", waves=2)
+    profiles, options = read_table(spark, data_dir, "profiles"), replace(_REPLAY, name="resumed", waves=2)
     stopped = ProcessingRun(warehouse, options)
     stopped.plan(profiles)
     stopped.solve(solver, max_waves=1)
@@ -55,18 +60,37 @@ def process_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return stopped.journal.progress()
 
 
+def job_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the whole catalog, logging each job's progress; return each job's inputs, command line and outcome."""
+    warehouse, solver = _warehouse(spark, data_dir), replace(_recorded_solver(spark, data_dir), log_progress=True)
+    report = process(warehouse, solver, *read_tables(spark, data_dir, "profiles", "side_files"), _REPLAY)
+    return ProcessingRun(warehouse, RunOptions(report.run)).journal.entries()
+
+
+def results_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a plain ORC table of the stored positions by processing; return what each name lost and gained."""
+    catalog, stored = read_tables(spark, data_dir, "gnss_files", "stored_positions")
+    settings = read_tables(spark, data_dir, "profiles", "side_files")
+    warehouse = Warehouse.scratch(spark, catalog, take_over=True)
+    stored.write.saveAsTable(warehouse.table_name("results"), "orc")
+    before = materialise(warehouse.results.read().select("name", "timestamp"))
+    process(warehouse, _recorded_solver(spark, data_dir), *settings, _REPLAY)
+    return series.result_changes(before, warehouse.results.read())
+
+
 def deliveries_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all waiting files and process the enlarged catalog; return a summary of each result name."""
-    warehouse = _warehouse(spark, data_dir)
+    warehouse, solver = _warehouse(spark, data_dir), _recorded_solver(spark, data_dir)
     settings = read_tables(spark, data_dir, "profiles", "side_files")
-    ingest_and_process(warehouse, _deliveries(spark, data_dir), _recorded_solver(spark, data_dir), *settings)
+    ingest_and_process(warehouse, _deliveries(spark, data_dir), solver, *settings, _REPLAY)
     return series.result_summaries(warehouse.results.read())
 
 
 def stage_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and processing; return the stored seconds of each of their stages."""
     warehouse, profiles = _warehouse(spark, data_dir), read_table(spark, data_dir, "profiles")
-    ingest_and_process(warehouse, _deliveries(spark, data_dir), _recorded_solver(spark, data_dir), profiles)
+    solver = _recorded_solver(spark, data_dir)
+    ingest_and_process(warehouse, _deliveries(spark, data_dir), solver, profiles, options=_REPLAY)
     return warehouse.timings.read()
 
 
@@ -78,6 +102,14 @@ def merge_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read_marked(merge_positions(results, positions.latest_positions_of_runs(lines, solver_runs)))
 
 
+def merge_output_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the solver's output files into a copy of the stored positions; return it, new rows marked."""
+    stored, outputs = read_tables(spark, data_dir, "stored_positions", "solver_outputs")
+    warehouse = Warehouse.scratch(spark)
+    warehouse.results.replace(stored)
+    return warehouse.results.read_marked(merge_outputs(warehouse, outputs))
+
+
 def parse_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed positions in the text output of all successful solver runs."""
     return positions.positions_of_runs(*read_tables(spark, data_dir, "solver_lines", "solver_runs"))

@@ -1,6 +1,6 @@
 """The processing queries in plain DuckDB SQL."""
 
-from orbitloom.queries.planning_sql import BEST_JOB_INPUTS, CONFIGS, JOBS, RESULT_NAME
+from orbitloom.queries.planning_sql import ARGV, BEST_JOB_INPUTS, CONFIGS, JOBS, RESULT_NAME
 from orbitloom.schemas import SOLUTION_VALUES
 
 _VALUES = ", ".join(SOLUTION_VALUES)
@@ -83,6 +83,41 @@ UNION ALL
 SELECT *, true FROM new
 """
 
+MERGE_OUTPUT_FILES = f"""
+WITH output_lines AS (
+    SELECT file_id AS run_id, 0 AS line_no, unnest(string_split(content, chr(10))) AS line
+    FROM solver_outputs
+    WHERE ends_with(path, '.pos')
+), new AS (
+    SELECT left(split_part(path, '/', -1), -4) || '.conf' AS name, timestamp, {_VALUES}
+    FROM ({_SOLUTIONS.replace("solver_lines", "output_lines")}) JOIN solver_outputs ON run_id = file_id
+)
+SELECT *, false AS is_new FROM stored_positions ANTI JOIN new USING (name, timestamp)
+UNION ALL
+SELECT *, true FROM new
+"""
+
+RESULTS_TAKEOVER = f"""
+SELECT name, coalesce(sum(old), 0)::BIGINT AS rows_before, coalesce(sum(new), 0)::BIGINT AS rows_after,
+    count(*) - count(new) AS seconds_lost, count(*) - count(old) AS seconds_gained, count(old + new) AS seconds_kept
+FROM (SELECT name, timestamp, count(*) AS old FROM stored_positions GROUP BY ALL)
+FULL JOIN (SELECT name, timestamp, count(*) AS new FROM ({PROCESS_CATALOG}) GROUP BY ALL) USING (name, timestamp)
+GROUP BY name
+"""
+
+JOB_JOURNAL = f"""
+SELECT name, nav_path, obs_path, clk_path, sp3_path, ionex_path, config, {ARGV} AS argv,
+    CASE WHEN run_id IS NULL THEN 'unrecorded' WHEN exit_code = 0 THEN 'ok' ELSE 'failed' END AS status, exit_code,
+    if(status = 'ok', run_seconds, NULL) AS solver_seconds, if(status = 'failed', printed, NULL) AS console,
+    if(status = 'ok', coalesce(good, 0), 0) AS result_rows, if(status = 'ok', coalesce(bad, 0), 0) AS invalid_lines
+FROM ({JOBS})
+LEFT JOIN ({_LAST_RUNS}) USING (obs_path, config)
+LEFT JOIN (SELECT run_id, run_seconds, console AS printed FROM solver_runs) USING (run_id)
+LEFT JOIN (
+    SELECT run_id, count(reason) AS bad, count(*) - bad AS good FROM ({_DATA_LINES}) GROUP BY run_id
+) USING (run_id)
+"""
+
 SOLVER_FAILURES = r"""
 SELECT run_id, obs_path, config, host, exit_code,
     CASE WHEN exit_code IS NULL THEN 'lost' WHEN exit_code < 0 THEN 'killed' ELSE 'failed' END AS status,

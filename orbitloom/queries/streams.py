@@ -1,13 +1,13 @@
-"""The streaming jobs, each fed a whole dataset in several batches, with a stop and a restart on the way."""
+"""The streaming jobs, each fed a whole dataset in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitloom.sources.catalog import stored_in
-from orbitloom.sources.datasets import read_tables
+from orbitloom.sources.catalog import written_by
+from orbitloom.sources.datasets import read_table, read_tables
 from orbitloom.sources.scratch import scratch_folder
 from orbitloom.sources.warehouse import Warehouse
 from orbitloom.streaming.alerts import DisplacementAlerts
-from orbitloom.streaming.intake import IngestStream, JobQueue, PositionStream
+from orbitloom.streaming.intake import ArchiveStream, IngestStream, JobQueue, PositionStream
 from orbitloom.streaming.job import StreamJob
 from orbitloom.streaming.monitors import HourlyQuality, LatestPositions, SolverHealth, TrackingSessions
 from orbitloom.streaming.replay import replay
@@ -15,15 +15,23 @@ from orbitloom.streaming.replay import replay
 
 def _replayed(job_class: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     job = job_class(scratch_folder(spark, "stream"), *read_tables(spark, data_dir, *job_class.static))
-    return replay(job, *read_tables(spark, data_dir, *job_class.streamed))
+    return replay(job, data_dir)
+
+
+def _rows_added(job_class: type[IngestStream], spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = Warehouse.scratch(spark, read_table(spark, data_dir, "gnss_files"))
+    before = warehouse.catalog.writes()
+    return replay(job_class(warehouse), data_dir).where(~written_by(before))
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the plain deliveries as they arrive; return the rows added to the catalog."""
-    catalog, files = read_tables(spark, data_dir, "gnss_files", "incoming_files")
-    warehouse = Warehouse.scratch(spark, catalog)
-    before = warehouse.catalog.data_files()
-    return replay(IngestStream(warehouse), files).where(~stored_in(before))
+    return _rows_added(IngestStream, spark, data_dir)
+
+
+def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack and ingest the compressed deliveries as they arrive; return the rows added to the catalog."""
+    return _rows_added(ArchiveStream, spark, data_dir)
 
 
 def stream_job_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,14 +71,16 @@ SOLVER_RUNS = schema_of(
     console=STRING,
 )
 SOLVER_LINES = schema_of(run_id=LONG, line_no=LONG, line=STRING)
+SOLVER_OUTPUTS = schema_of(file_id=LONG, path=STRING, content=STRING)
 POSITIONS = schema_of(name=STRING, timestamp=LONG, **dict.fromkeys(SOLUTION_VALUES, DOUBLE))
 STATIONS = schema_of(
     station=STRING, network=STRING, receiver=STRING, latitude=DOUBLE, longitude=DOUBLE, height=DOUBLE
 )
 
+RECEIPTS = schema_of(source=STRING, source_id=LONG, source_path=STRING, name=STRING, outcome=STRING, path=STRING)
 REJECTED_FILES = schema_of(origin=STRING, delivery_id=LONG, source_path=STRING, reason=STRING, data=BINARY)
 REJECTED_LINES = schema_of(SOLVER_LINES, tokens=INT, reason=STRING)
-REJECTED_OUTPUT = schema_of(name=STRING, line=STRING, tokens=INT, reason=STRING)
+REJECTED_OUTPUT = schema_of(path=STRING, name=STRING, line_no=LONG, line=STRING, tokens=INT, reason=STRING)
 TIMINGS = schema_of(job=STRING, step=LONG, stage=STRING, seconds=DOUBLE)
 
 # The tables of a dataset, by name.
@@ -90,6 +92,7 @@ TABLES = {
     "side_files": SIDE_FILES,
     "solver_runs": SOLVER_RUNS,
     "solver_lines": SOLVER_LINES,
+    "solver_outputs": SOLVER_OUTPUTS,
     "stored_positions": POSITIONS,
     "stations": STATIONS,
 }

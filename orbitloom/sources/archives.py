@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.functions.names import ARCHIVE_SUFFIX, unpacked_name
-from orbitloom.schemas import BINARY, BOOLEAN, LONG, STRING, schema_of
+from orbitloom.schemas import BINARY, BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
 
-UNPACKED = schema_of(archive_id=LONG, source_path=STRING, name=STRING, codec=STRING, readable=BOOLEAN, data=BINARY)
+UNPACKED = schema_of(
+    archive_id=LONG, source_path=STRING, arrived_at=TIMESTAMP, name=STRING, codec=STRING, readable=BOOLEAN, data=BINARY
+)
 
 COMPRESS_MAGIC = b"\x1f\x9d"
 GZIP_MAGIC = b"\x1f\x8b"
@@ -107,11 +109,11 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def unpack(archives: DataFrame, suffixes: Sequence[str] = (ARCHIVE_SUFFIX,)) -> DataFrame:
     """Unpack archives across the cluster; a damaged one never fails a task.
 
-    Returns `archive_id`, `source_path`, the `name` of the file inside, `codec`, `readable`, and `data`:
-    the unpacked bytes, or the bytes as delivered if the archive is not readable.
+    Returns `archive_id`, `source_path`, `arrived_at`, the `name` of the file inside, `codec`, `readable`, and
+    `data`: the unpacked bytes, or the bytes as delivered if the archive is not readable.
     """
     magic = F.substring("packed", 1, 2)
     codec = F.when(magic == COMPRESS_MAGIC, "compress").when(magic == GZIP_MAGIC, "gzip")
-    name = unpacked_name("source_path", suffixes)
-    labelled = archives.select("archive_id", "source_path", name.alias("name"), codec.alias("codec"), "packed")
+    name = unpacked_name("source_path", suffixes).alias("name")
+    labelled = archives.select("archive_id", "source_path", "arrived_at", name, codec.alias("codec"), "packed")
     return labelled.mapInArrow(_unpack_batches, UNPACKED)

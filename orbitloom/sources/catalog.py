@@ -1,5 +1,6 @@
 """The file catalog as a Spark SQL table, as delimited text and as a compacted, bucketed table."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ DEFAULT_BUCKETS = 2
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _ROW_NUMBER_BITS = 33
+# Spark puts one such id into the names of all files of a write.
+_WRITE_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 
 class Catalog:
@@ -37,14 +40,14 @@ class Catalog:
         """Add rows in one write, sorted so that scans for one type can skip most of a file."""
         rows.select(CATALOG.names).sortWithinPartitions("type", "time_start").write.insertInto(self.table)
 
-    def data_files(self) -> set[str]:
-        """The names of the table's own files. Appends only add files, so two listings show what came between."""
-        return {uri.rpartition("/")[2] for uri in self.read().inputFiles()}
+    def writes(self) -> set[str]:
+        """The ids of the appends that Spark has made to the table. Two calls show which came between."""
+        return {write for uri in self.read().inputFiles() for write in re.findall(_WRITE_ID, uri.rpartition("/")[2])}
 
 
-def stored_in(data_files: Iterable[str]) -> Column:
-    """Whether a row of `Catalog.read` lies in one of the given `Catalog.data_files`."""
-    return F.col("_metadata.file_name").isin(sorted(data_files))
+def written_by(writes: Iterable[str]) -> Column:
+    """Whether a row of `Catalog.read` comes from one of the given `Catalog.writes`."""
+    return F.regexp_extract("_metadata.file_name", _WRITE_ID, 0).isin(sorted(writes))
 
 
 def write_text(catalog: DataFrame, folder: str, quarantine: str) -> None:

@@ -12,7 +12,7 @@ from orbitloom.schemas import BINARY, TABLES
 from orbitloom.sources.folders import Folder
 
 # Tables of text pack so tightly that a few megabytes, which Spark reads in one task, take seconds to parse.
-_TEXT_TABLES = ("incoming_files", "incoming_archives", "solver_lines")
+_TEXT_TABLES = ("incoming_files", "incoming_archives", "solver_lines", "solver_outputs")
 _MIN_BYTES_TO_SPREAD = 1 << 20
 _MAX_BYTES_TO_SPREAD = 128 << 20
 
@@ -27,7 +27,8 @@ _WHOLE_FILE_OPTIONS = {
 }
 
 
-def _location(data_dir: str, table: str) -> str:
+def table_location(data_dir: str, table: str) -> str:
+    """Where a table of a dataset lies."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -37,12 +38,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     A table of text that is too small to be split among the cores is dealt out to them. Larger ones
     are never shuffled here.
     """
-    location, cores = _location(data_dir, table), spark.sparkContext.defaultParallelism
+    location, cores = table_location(data_dir, table), spark.sparkContext.defaultParallelism
     rows = spark.read.schema(TABLES[table]).parquet(location)
-    few_files = table in _TEXT_TABLES and len(rows.inputFiles()) < cores
-    if few_files and _MIN_BYTES_TO_SPREAD < Folder(spark, location).size() < _MAX_BYTES_TO_SPREAD:
-        return rows.repartition(cores)
-    return rows
+    if table not in _TEXT_TABLES:
+        return rows
+    files, size = Folder(spark, location).contents()
+    return rows.repartition(cores) if files < cores and _MIN_BYTES_TO_SPREAD < size < _MAX_BYTES_TO_SPREAD else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -60,7 +61,7 @@ def stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
 
 def watch_table(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """A table as a stream of the files that appear in its folder."""
-    return stream_reader(spark, batch_bytes).load(_location(data_dir, table), "parquet", TABLES[table])
+    return stream_reader(spark, batch_bytes).load(table_location(data_dir, table), "parquet", TABLES[table])
 
 
 def table_writer(rows: DataFrame) -> DataFrameWriter:

@@ -12,7 +12,8 @@ from orbitloom.functions.names import ARCHIVE_SUFFIX
 from orbitloom.functions.times import DAY, period_of
 from orbitloom.schemas import INCOMING_ARCHIVES, INCOMING_FILES
 from orbitloom.sources.archives import unpack
-from orbitloom.sources.files import read_files
+from orbitloom.sources.listing import list_files, read_files
+from orbitloom.sources.scratch import Steps
 
 
 @dataclass(frozen=True)
@@ -24,19 +25,19 @@ class Deliveries:
     suffixes: Sequence[str] = (ARCHIVE_SUFFIX,)
 
     @classmethod
-    def from_whole_files(cls, whole_files: DataFrame) -> "Deliveries":
-        """The rows of `read_files` or `watch_files`. Those ending in `.Z` or `.gz` are archives."""
+    def from_listing(cls, listed: DataFrame) -> "Deliveries":
+        """The rows of `list_files`. Those ending in `.Z` or `.gz` are archives; the others may not be `readable`."""
         suffixes = (ARCHIVE_SUFFIX, ".gz")
-        is_archive = reduce(or_, map(F.col("file_name").endswith, suffixes))
-        labels = (F.xxhash64("path"), "path", "modificationTime")
-        files = whole_files.where(~is_archive).select(*labels, F.col("content").cast("string"))
-        archives = whole_files.where(is_archive).select(*labels, "content")
-        return cls(files.toDF(*INCOMING_FILES.names), archives.toDF(*INCOMING_ARCHIVES.names), suffixes)
+        is_archive = reduce(or_, map(F.col("path").endswith, suffixes))
+        labels = ("xxhash64(path)", "path", "modified_at")
+        files = read_files(listed.where(~is_archive)).selectExpr(*labels, "string(content)", "content IS NOT NULL")
+        archives = read_files(listed.where(is_archive)).selectExpr(*labels, "content")
+        return cls(files.toDF(*INCOMING_FILES.names, "readable"), archives.toDF(*INCOMING_ARCHIVES.names), suffixes)
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Sequence[str]) -> "Deliveries":
         """Real files, glob patterns or folders."""
-        return cls.from_whole_files(read_files(spark, paths))
+        return cls.from_listing(list_files(paths, Steps(spark)))
 
     def unpacked(self) -> DataFrame | None:
         """The archives as `archives.unpack` gives them; None if there is no table of archives."""

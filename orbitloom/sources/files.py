@@ -1,68 +1,28 @@
-"""Whole files on shared storage as rows, and rows as whole files. The bytes stay on the executors."""
+"""How tasks write rows as whole files to shared storage, and fetch them again. The bytes stay on the executors."""
 
 import errno
-import logging
 import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitloom.functions.names import OUTPUT_SUFFIX, result_name_of_output
-from orbitloom.schemas import BINARY, LONG, STRING, TIMESTAMP, schema_of
-from orbitloom.sources.datasets import DEFAULT_BATCH_BYTES, empty_table, stream_reader
 from orbitloom.sources.folders import Folder
 
-log = logging.getLogger(__name__)
-
 # The longest file name that HDFS and POSIX file systems take.
 MAX_NAME_BYTES = 255
 
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-# The columns of Spark's `binaryFile` source.
-_WHOLE_FILES = schema_of(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
-
-
-def _with_file_name(files: DataFrame) -> DataFrame:
-    """A filter on this percent-encoded name, unlike one on `path`, applies before any content is read."""
-    return files.select("*", "_metadata.file_name")
-
-
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`path`, `file_name`, `modificationTime` and binary `content` of files, glob patterns and folder trees.
-
-    A path that names nothing is logged and left out. Spark also leaves out empty and hidden files.
-    """
-    found = [path for path in paths if Folder(spark, path).matches_anything()]
-    for path in sorted(set(paths) - set(found)):
-        log.warning("no file matches %s", path)
-    if not found:
-        return empty_table(spark, schema_of(_WHOLE_FILES, file_name=STRING))
-    return _with_file_name(spark.read.load(found, "binaryFile", recursiveFileLookup=True))
-
-
-def watch_files(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """The files that appear in a folder tree, as a stream with the columns of `read_files`."""
-    return _with_file_name(stream_reader(spark, batch_bytes).load(folder, "binaryFile", _WHOLE_FILES))
-
-
-def read_solver_output(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each `line` of the `.pos` files at or below some paths, with the result `name` that its file stands for."""
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{OUTPUT_SUFFIX}")
-    # Spark gives the name percent-encoded, but leaves a plus sign as it is.
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return lines.select(result_name_of_output(file_name).alias("name"), F.col("value").alias("line"))
-
 
 def is_storable(file_name: Column) -> Column:
     """Whether a file can be given this name."""
@@ -97,6 +57,8 @@ def _write_batches(folder_uri: str, drafts_uri: str, batches: Iterator[pa.Record
             target = f"{folder}/{name}"
             if system.get_file_info(target).is_file:
                 continue
+            if not data.is_valid:
+                raise ValueError(f"there is no content for {name}; was its source removed during the run?")
             if "/" in name:
                 system.create_dir(posixpath.dirname(target))
             with system.open_output_stream(draft, compression=None) as stream:

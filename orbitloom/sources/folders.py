@@ -37,13 +37,10 @@ class Folder:
         """Whether anything is stored at the location."""
         return self._system.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the location, read as a glob pattern, names any file or folder."""
-        return bool(self._system.globStatus(self._path))
-
-    def size(self) -> int:
-        """The bytes stored at and below the location."""
-        return self._system.getContentSummary(self._path).getLength()
+    def contents(self) -> tuple[int, int]:
+        """The number of files at and below the location, and their bytes."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def create(self) -> "Folder":
         """Make the folder and its parents, if they aren't there."""

@@ -1,4 +1,4 @@
-"""The results table: positions in ORC, partitioned by day."""
+"""The results table: positions in ORC, filed by day, and changed in one step."""
 
 from collections.abc import Iterable
 
@@ -12,52 +12,70 @@ from orbitloom.sources.folders import Folder
 from orbitloom.sources.tables import VersionedTable
 
 _STORED = schema_of(POSITIONS, revision=INT)
-_FOLDER_PROPERTY = "orbitloom.folder"
-_VERSION_PROPERTY = "orbitloom.version"
+
+# A Hive metastore takes locations of 4,000 characters. Before one gets that long, a merge gathers scattered days.
+_LONG_LOCATION = 2_500
+
+# Rows of DESCRIBE EXTENDED that only some tables have.
+_PARTITIONED = "# Partition Information"
+_BUCKETED = "Num Buckets"
 
 
 class Results:
-    """Positions in a `VersionedTable`, and an external SQL table that points at its current partitions.
+    """Positions in a `VersionedTable`, and a SQL table of their 15 columns whose location names the current files.
+
+    Changing that location is a single catalog operation, so readers see all of a write or none of it. Opening
+    the results creates the table if it is absent, and brings it up to date if a job stopped before doing so.
 
-    Besides the 15 position columns, the SQL table has `revision`, the number of the write that added a
-    row, and the partition column `day`, counted from 1970-01-01. Opening the results creates that table if
-    it is absent, and brings it up to date if a job stopped before doing so.
+    A table that something else made is refused, unless `take_over` is set. It then stays as it is until
+    the first write points it here. Its own files are left where they are.
     """
 
-    def __init__(self, table: str, folder: Folder):
+    def __init__(self, table: str, folder: Folder, take_over: bool = False):
         self.spark = folder.spark
         self.table = table
         self.files = VersionedTable(folder, _STORED, period_of("timestamp", DAY), "orc")
-        location = quoted(folder.create().uri)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {table} ({_STORED.toDDL()}, day INT)
-            USING orc PARTITIONED BY (day) LOCATION {location} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {location})"""
-        )
-        if self._properties().get(_FOLDER_PROPERTY) != folder.uri:
-            raise ValueError(f"table {table} belongs to something else; rename it or use another database")
-        self._publish()
-
-    def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect())
+        self._no_files = (folder / "empty").create().uri
+        if not self.spark.catalog.tableExists(table):
+            self._create()
+        elif self._is_foreign():
+            if take_over:
+                return
+            raise ValueError(f"table {table} belongs to something else; take it over or use another database")
+        if self.files.version() >= 0:
+            self._point_at_files()
+
+    def _create(self) -> None:
+        self.spark.sql(f"CREATE TABLE {self.table} ({POSITIONS.toDDL()}) USING orc LOCATION {quoted(self._no_files)}")
 
     def _alter(self, clause: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.table} {clause}")
 
-    def _publish(self) -> None:
-        """Point the SQL table at the latest version. Each day is at all times either wholly old or wholly new."""
-        shown, latest = int(self._properties().get(_VERSION_PROPERTY, -1)), self.files.version()
-        if shown == latest:
-            return
-        before, after = self.files.partitions(shown), self.files.partitions(latest)
-        if added := after.keys() - before.keys():
-            partitions = (f"PARTITION (day = {day}) LOCATION {quoted(after[day])}" for day in added)
-            self._alter(f"ADD IF NOT EXISTS {' '.join(partitions)}")
-        for day in after.keys() & before.keys():
-            if after[day] != before[day]:
-                self._alter(f"PARTITION (day = {day}) SET LOCATION {quoted(after[day])}")
-        if gone := before.keys() - after.keys():
-            self._alter(f"DROP IF EXISTS {', '.join(f'PARTITION (day = {day})' for day in gone)}")
-        self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{latest}')")
+    def _description(self) -> dict[str, str]:
+        return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
+
+    def _is_foreign(self) -> bool:
+        location = self._description().get("Location")
+        return not location or not Folder(self.spark, location).uri.startswith(f"{self.files.folder.uri}/")
+
+    def _has_plain_layout(self) -> bool:
+        """Whether the table is one of ORC files with the 15 columns, and neither partitioned nor bucketed."""
+        facts = self._description()
+        is_orc = "orc" in f"{facts.get('Provider')} {facts.get('Serde Library')}".lower()
+        same_columns = self.spark.table(self.table).schema.simpleString().lower() == POSITIONS.simpleString()
+        return is_orc and same_columns and facts.keys().isdisjoint({_PARTITIONED, _BUCKETED})
+
+    def _point_at_files(self) -> None:
+        self._alter(f"SET LOCATION {quoted(self.files.pattern() or self._no_files)}")
+
+    def _set_aside(self, name: str) -> None:
+        was_partitioned = _PARTITIONED in self._description()
+        self._alter(f"RENAME TO {name}")
+        self._create()
+        self._point_at_files()
+        if was_partitioned:
+            # Not every catalog lets the partitions of a managed table follow its new name.
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
     def read(self) -> DataFrame:
         """The stored positions."""
@@ -65,16 +83,28 @@ class Results:
 
     def read_marked(self, revision: int) -> DataFrame:
         """The stored positions, with `is_new` true for those that a given write added."""
-        return self.spark.table(self.table).selectExpr(*POSITIONS.names, f"revision = {revision} AS is_new")
+        return self.files.read().selectExpr(*POSITIONS.names, f"revision = {revision} AS is_new")
+
+    def days_to_rewrite(self, positions: DataFrame) -> list[int]:
+        """The days that a merge of some positions replaces. The rows of a table that is taken over are filed first."""
+        if self._is_foreign():
+            self.replace(self.read())
+        days = set(self.files.partitions_of(positions))
+        if len(self.files.pattern() or "") > _LONG_LOCATION:
+            days |= self.files.changed_partitions()
+        return sorted(days)
 
     def replace(self, positions: DataFrame, days: Iterable[int] | None = None, kept: DataFrame | None = None) -> int:
         """Replace all positions, or those of some `days`, and return the new ones' revision.
 
-        `kept` are stored rows of those days that stay. The old rows are shown until the new ones are
-        completely written.
+        `kept` are stored rows of those days that stay. A table of another layout that is taken over can't be
+        pointed at these files. It is renamed to `<table>_before_<revision>` just before the new one is created.
         """
         revision = self.files.version() + 1
         rows = positions.select(*POSITIONS.names, F.lit(revision).alias("revision"))
         self.files.write(rows if kept is None else rows.unionByName(kept), days)
-        self._publish()
+        if self._is_foreign() and not self._has_plain_layout():
+            self._set_aside(f"{self.table}_before_{revision}")
+        else:
+            self._point_at_files()
         return revision

@@ -23,8 +23,10 @@ def _shared_root(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A shared folder that nothing has used yet."""
-    return _shared_root(spark) / f"{label}-{uuid.uuid4().hex}"
+    """A newly made shared folder, which is removed when the application ends."""
+    folder = (_shared_root(spark) / f"{label}-{uuid.uuid4().hex}").create()
+    folder._system.deleteOnExit(folder._path)
+    return folder
 
 
 class Steps(Folder):
@@ -35,8 +37,6 @@ class Steps(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_folder(spark, "steps").location)
-        self.create()
-        self._system.deleteOnExit(self._path)
 
     def __enter__(self) -> "Steps":
         return self

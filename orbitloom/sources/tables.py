@@ -4,7 +4,7 @@ Both write into a hidden folder and publish it with one rename, and both skip a
 been published before. They expect one writer at a time, on storage that renames folders atomically.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,18 @@ class BatchTable:
         return (rows if before is None else rows.where(f"batch < {before}")).select(self.schema.names)
 
 
+def _patterns(wanted: set[str], unwanted: set[str], prefix: str = "") -> Iterator[str]:
+    """Few glob patterns that match all `wanted` endings of a prefix, and none of the `unwanted` ones."""
+    if not unwanted:
+        yield f"{prefix}*"
+        return
+    if "" in wanted:
+        yield prefix
+    for first in sorted({ending[0] for ending in wanted if ending}):
+        rests = ({ending[1:] for ending in endings if ending[:1] == first} for endings in (wanted, unwanted))
+        yield from _patterns(*rests, prefix + first)
+
+
 class VersionedTable:
     """A partitioned table whose rows change.
 
@@ -87,10 +99,27 @@ class VersionedTable:
             return {"batch": -1, "holders": []}
         return (self.folder / f"version={version}").read_json(_VERSION_NOTE)
 
-    def partitions(self, version: int | None = None) -> dict[int, str]:
-        """The location of each partition, as of a version or else now."""
-        holders = self._note(self.version() if version is None else version)["holders"]
-        return {part: f"{self.folder.uri}/version={holder}/part={part}" for part, holder in holders}
+    def _holders(self) -> dict[int, int]:
+        return dict(self._note(self.version())["holders"])
+
+    def partitions(self) -> dict[int, str]:
+        """The location of each partition."""
+        return {part: f"{self.folder.uri}/version={holder}/part={part}" for part, holder in self._holders().items()}
+
+    def changed_partitions(self) -> set[int]:
+        """The partitions that were written after the oldest one."""
+        holders = self._holders()
+        oldest = min(holders.values(), default=0)
+        return {part for part, holder in holders.items() if holder > oldest}
+
+    def pattern(self) -> str | None:
+        """One glob pattern that names the folders of all current partitions; None if there are none."""
+        holders, choices = self._holders(), []
+        for version in sorted(set(holders.values())):
+            current = {str(part) for part, holder in holders.items() if holder == version}
+            replaced = set(map(str, (self.folder / f"version={version}").numbered("part"))) - current
+            choices.append(f"{version}/part={{{','.join(_patterns(current, replaced))}}}")
+        return f"{self.folder.uri}/version={{{','.join(choices)}}}" if choices else None
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions into which some rows fall."""

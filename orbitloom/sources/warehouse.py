@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orbitloom.functions.names import CATALOG_ROOT
-from orbitloom.schemas import REJECTED_FILES, REJECTED_OUTPUT, STRING, TIMINGS, schema_of
+from orbitloom.schemas import RECEIPTS, REJECTED_FILES, REJECTED_OUTPUT, STRING, TIMINGS, schema_of
 from orbitloom.sources.catalog import Catalog
 from orbitloom.sources.datasets import table_writer
 from orbitloom.sources.folders import Folder
@@ -26,24 +27,31 @@ class Warehouse:
     """The landing folder, the SQL tables `gnss_files` and `results`, and the jobs' side outputs.
 
     New catalog paths start with `path_root`, which stands for the landing folder. By default it is that
-    folder's real location.
+    folder's real location. With `take_over`, a table `results` that another program made may be replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "default", path_root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str = "default",
+        path_root: str | None = None,
+        take_over: bool = False,
+    ):
         self.spark = spark
         self.database = database
         self.folder = Folder(spark, root)
         self.landing = self.folder / "landing"
         self.path_root = f"{(path_root or self.landing.uri).rstrip('/')}/"
-        self._quarantine = self.folder / "rejected_files"
+        self.take_over = take_over
         self.rejected_lines = BatchTable(self.folder / "rejected_lines", REJECTED_OUTPUT)
         self.timings = BatchTable(self.folder / "timings", TIMINGS)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, catalog: DataFrame | None = None) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, catalog: DataFrame | None = None, take_over: bool = False) -> "Warehouse":
         """A new warehouse in the checkpoint folder, for running a job on a copy of `catalog`."""
         root = scratch_folder(spark, "warehouse").location
-        warehouse = cls(spark, root, f"orbitloom_{uuid.uuid4().hex}", CATALOG_ROOT)
+        warehouse = cls(spark, root, f"orbitloom_{uuid.uuid4().hex}", CATALOG_ROOT, take_over)
         if catalog is not None:
             warehouse.catalog.append(catalog)
         return warehouse
@@ -64,17 +72,32 @@ class Warehouse:
     @cached_property
     def results(self) -> Results:
         """The table `results`."""
-        return Results(self.table_name("results"), self.folder / "results")
+        # A managed table that is taken over may lie in the folder `results`.
+        return Results(self.table_name("results"), self.folder / "positions", self.take_over)
+
+    def _keep_once(self, table: str, rows: DataFrame, run: str) -> None:
+        if not (self.folder / table / f"run={run}").exists():
+            with (self.folder / table).publishing(f"run={run}") as draft:
+                table_writer(rows).parquet(draft.location)
+
+    def _of_all_runs(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema_of(schema, run=STRING)).parquet((self.folder / table).create().location)
 
     def quarantine(self, rejected: DataFrame, run: str) -> None:
         """Keep the files that a run rejected, unless a run of that name has done so before."""
-        if not (self._quarantine / f"run={run}").exists():
-            with self._quarantine.publishing(f"run={run}") as draft:
-                table_writer(rejected.select(REJECTED_FILES.names)).parquet(draft.location)
+        self._keep_once("rejected_files", rejected.select(REJECTED_FILES.names), run)
 
     def rejected_files(self) -> DataFrame:
         """The quarantined files, with the `run` that rejected each."""
-        return self.spark.read.schema(schema_of(REJECTED_FILES, run=STRING)).parquet(self._quarantine.create().location)
+        return self._of_all_runs("rejected_files", REJECTED_FILES)
+
+    def keep_receipts(self, receipts: DataFrame, run: str) -> None:
+        """Keep the receipts of an ingest run, unless a run of that name has done so before."""
+        self._keep_once("receipts", receipts.select(RECEIPTS.names), run)
+
+    def receipts(self, run: str) -> DataFrame:
+        """What became of each delivery of an ingest run, and where it is stored."""
+        return self._of_all_runs("receipts", RECEIPTS).where(F.col("run") == run).drop("run")
 
     def store(self, rows: DataFrame, table: str) -> DataFrame:
         """Write rows as a new Parquet table of this warehouse, and return that table."""

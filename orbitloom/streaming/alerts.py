@@ -4,8 +4,8 @@ A station's *reading* at a second is its smallest horizontal offset there. Far r
 between them form a *stretch*, which is known by its `anchor`: the time of the last calm reading before
 it. A long enough stretch is an alert.
 
-A late fix can split any stretch, so all readings are kept. A batch recomputes the stretches of the days
-that it touches, and the alerts are then pieced together from those short summaries.
+A late fix can split any stretch, so all readings are kept. A batch recomputes the stretches of the
+stations and days that it touches, and pieces the alerts of those stations together from such short summaries.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 from orbitloom.analytics.offsets import offsets
 from orbitloom.functions.solutions import is_precise
 from orbitloom.functions.times import DAY, WEEK, period_of
+from orbitloom.operators.skew import lookup
 from orbitloom.schemas import BOOLEAN, DOUBLE, LONG, STRING, schema_of
 from orbitloom.sources.folders import Folder
 from orbitloom.sources.tables import BatchTable, VersionedTable
@@ -22,6 +23,8 @@ from orbitloom.streaming.job import StreamJob
 
 ALERT_OFFSET_M = 0.15
 ALERT_READINGS = 3
+# The alerts table has this many partitions, by a hash of the station.
+_ALERT_PARTITIONS = 16
 
 _READINGS = schema_of(station=STRING, week=LONG, day=LONG, timestamp=LONG, horizontal=DOUBLE)
 _STRETCHES = schema_of(
@@ -98,7 +101,8 @@ class DisplacementAlerts(StreamJob):
         self.stations = stations
         self.readings = BatchTable(folder / "readings", _READINGS, partition_by=["week"])
         self.stretches = VersionedTable(folder / "stretches", _STRETCHES, F.col("week"))
-        self.alerts = VersionedTable(folder / "alerts", _ALERTS)
+        by_station = F.pmod(F.xxhash64("station"), F.lit(_ALERT_PARTITIONS))
+        self.alerts = VersionedTable(folder / "alerts", _ALERTS, by_station)
 
     def prepare(self, positions: DataFrame) -> DataFrame:
         periods = {"week": period_of("timestamp", WEEK), "day": period_of("timestamp", DAY)}
@@ -107,12 +111,18 @@ class DisplacementAlerts(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.append(batch, batch_id)
         readings = self.readings.read_with_batch()
-        weeks, days = readings.where(f"batch = {batch_id}").agg(F.collect_set("week"), F.collect_set("day")).first()
-        if days:
-            touched = F.col("week").isin(weeks) & F.col("day").isin(days)
-            kept = self.stretches.read(weeks).where(~touched)
-            self.stretches.write(kept.unionByName(_daily_stretches(readings.where(touched))), weeks, batch_id)
-            self.alerts.write(_alerts(self.stretches.read()), batch=batch_id)
+        new = readings.where(f"batch = {batch_id}")
+        weeks, days, parts = new.agg(*map(F.collect_set, ("week", "day", self.alerts.partition))).first()
+        if not days:
+            return
+        station_days, stations = new.select("station", "day").distinct(), new.select("station").distinct()
+        on_those_days = readings.where(F.col("week").isin(weeks) & F.col("day").isin(days))
+        redone = _daily_stretches(lookup(on_those_days, station_days, station_days.columns, "left_semi"))
+        kept = self.stretches.read(weeks).join(station_days, station_days.columns, "left_anti")
+        self.stretches.write(kept.unionByName(redone), weeks, batch_id)
+
+        redone = _alerts(self.stretches.read().join(stations, "station", "left_semi")).select(_ALERTS.names)
+        self.alerts.write(self.alerts.read(parts).join(stations, "station", "left_anti").union(redone), parts, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

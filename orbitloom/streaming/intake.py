@@ -1,15 +1,28 @@
 """Ingest, planning and parsing as streams: each file, job and position is handled as soon as it can be."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orbitloom.functions.solutions import is_data_line
+from orbitloom.functions.times import DAY, WEEK, period_of, periods_between
 from orbitloom.operators import matching, positions
 from orbitloom.plans.ingest import ingest
-from orbitloom.schemas import CATALOG, FILE_TYPES, INT, LONG, POSITIONS, REJECTED_LINES, SOLVER_LINES, STRING, schema_of
+from orbitloom.schemas import (
+    CATALOG,
+    FILE_TYPES,
+    INCOMING_FILES,
+    INT,
+    LONG,
+    POSITIONS,
+    REJECTED_LINES,
+    SOLVER_LINES,
+    STRING,
+    schema_of,
+)
+from orbitloom.sources.datasets import empty_table
 from orbitloom.sources.deliveries import Deliveries
 from orbitloom.sources.folders import Folder
+from orbitloom.sources.scratch import Steps
 from orbitloom.sources.tables import BatchTable, VersionedTable
 from orbitloom.sources.warehouse import Warehouse
 from orbitloom.streaming.job import StreamJob
@@ -17,58 +30,104 @@ from orbitloom.streaming.job import StreamJob
 _RUN_ENDINGS = schema_of(run_id=LONG, name=STRING, config=STRING, exit_code=INT)
 _RUN_POSITIONS = schema_of(schema_of(run_id=LONG, line_no=LONG), POSITIONS)
 
+# The rover files of a job end within the tolerance of each other and of their products' span, and so does a
+# namesake that gave the same job before.
+_NEAR_S = 3 * matching.END_TOLERANCE_S
+
+# Runs and waiting lines are filed by stretches of 2 ** _RUN_BITS ids, which take turns among so many shelves.
+_RUN_BITS = 12
+_RUN_SHELVES = 1024
+
 
 class IngestStream(StreamJob):
-    """Ingests deliveries as they arrive. The catalog itself remembers which files have been seen.
+    """Ingests plain deliveries as they arrive. The catalog itself remembers which files have been seen.
 
-    By default the stream has plain deliveries. For real files and archives, start the job on `watch_files`
-    and pass `Deliveries.from_whole_files` as `as_deliveries`.
+    For a folder of real files and archives, see `folders.FolderWatch`.
     """
 
     streamed = ("incoming_files",)
+    label = "stream"
 
-    def __init__(self, warehouse: Warehouse, as_deliveries: Callable[[DataFrame], Deliveries] = Deliveries):
-        super().__init__(warehouse.folder / "ingest_stream")
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.folder / f"ingest_{self.label}")
         self.warehouse = warehouse
-        self.as_deliveries = as_deliveries
+
+    def deliveries(self, batch: DataFrame) -> Deliveries:
+        """The rows of a batch as deliveries."""
+        return Deliveries(batch)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        ingest(self.warehouse, self.as_deliveries(batch), run=f"stream-{batch_id}")
+        ingest(self.warehouse, self.deliveries(batch), run=f"{self.label}-{batch_id}")
 
     def result(self) -> DataFrame:
         return self.warehouse.catalog.read()
 
 
+class ArchiveStream(IngestStream):
+    """Ingests compressed deliveries as they arrive."""
+
+    streamed = ("incoming_archives",)
+    label = "archives"
+
+    def deliveries(self, batch: DataFrame) -> Deliveries:
+        return Deliveries(empty_table(batch.sparkSession, INCOMING_FILES), batch)
+
+
 class JobQueue(StreamJob):
-    """Queues each job once, in the batch that registers the last of its files."""
+    """Queues each job once, in the batch that registers the last of its files.
+
+    Registered rover files are filed by the `week` in which they end, and a batch reads only those that end
+    near its own. Products and observations that end before they start are few, have no week and are always read.
+    """
 
     streamed = ("gnss_files",)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.registered = BatchTable(folder / "registered", CATALOG)
+        self.registered = BatchTable(folder / "registered", schema_of(CATALOG, week=LONG), partition_by="week")
         self.queue = BatchTable(folder / "queue", matching.JOB_INPUT_SCHEMA)
 
     def prepare(self, registrations: DataFrame) -> DataFrame:
-        return registrations.where(f"type IN {FILE_TYPES} AND time_start IS NOT NULL")
+        is_filed = F.expr("type = 'rinex' OR type = 'obs' AND time_start <= time_end")
+        usable = f"type IN {FILE_TYPES} AND time_start IS NOT NULL AND (time_end IS NOT NULL OR type IN ('clk', 'sp3'))"
+        return registrations.where(usable).withColumn("week", F.when(is_filed, period_of("time_end", WEEK)))
+
+    def history_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of earlier batches that could be in one job with a row of this one."""
+        known = self.registered.read(before=batch_id)
+        unfiled = known.where("week IS NULL").unionByName(batch.where("week IS NULL"))
+        new_starts = batch.where(f"type IN {matching.PRODUCT_TYPES}").select("time_start")
+        maps = unfiled.where("type = 'ionex'").join(new_starts, "time_start", "left_semi")
+        rovers = batch.unionByName(unfiled).where("type IN ('obs', 'rinex')")
+        ends = maps.select("time_start", "time_end").union(rovers.selectExpr("time_end AS time_start", "time_end"))
+        first, last = F.least(*ends.columns).cast("long") - _NEAR_S, F.greatest(*ends.columns).cast("long") + _NEAR_S
+        touched = ends.select(F.explode(periods_between(first, last, DAY)).alias("day"))
+        days = touched.agg(F.collect_set("day")).first()[0]
+        near = F.col("week").isin(list({day * DAY // WEEK for day in days})) & period_of("time_end", DAY).isin(days)
+        return known.where(F.col("week").isNull() | near)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        known, file = self.registered.read(before=batch_id), ["type", "path"]
-        # The known rows are narrowed to the batch's paths first, so a small batch doesn't shuffle them all.
-        seen_again = known.join(batch.select(file), file, "left_semi")
-        self.registered.append(batch.distinct().subtract(seen_again), batch_id)
-        added = self.registered.read_with_batch().where(f"batch = {batch_id}")
-        self.queue.append(matching.new_job_inputs(added, known), batch_id)
+        with Steps(self.folder.spark) as steps:
+            batch = steps.materialise(batch.distinct())
+            known = self.history_for(batch, batch_id)
+            self.registered.append(batch.subtract(known), batch_id)
+            added = self.registered.read_with_batch().where(f"batch = {batch_id}")
+            self.queue.append(matching.new_job_inputs(added, known, steps), batch_id)
 
     def result(self) -> DataFrame:
         return self.queue.read()
 
 
+def _shelf() -> Column:
+    return F.pmod(F.shiftright("run_id", _RUN_BITS), F.lit(_RUN_SHELVES))
+
+
 class PositionStream(StreamJob):
     """Appends the positions in the solver's lines once their run is known to have succeeded.
 
     A line whose run hasn't reported yet waits in a table, and leaves it as soon as the run does. A
     stream-to-stream join would instead keep every line for ever, as there is no bound on the wait.
+    A batch reads and rewrites only the shelves of its own runs.
     """
 
     streamed = ("solver_lines", "solver_runs")
@@ -77,21 +136,22 @@ class PositionStream(StreamJob):
         super().__init__(folder)
         self.results = BatchTable(folder / "results", _RUN_POSITIONS, "orc")
         self.rejected = BatchTable(folder / "rejected_lines", REJECTED_LINES)
-        self.runs = BatchTable(folder / "runs", _RUN_ENDINGS)
-        self.waiting = VersionedTable(folder / "waiting", SOLVER_LINES)
+        self.runs = BatchTable(folder / "runs", schema_of(_RUN_ENDINGS, shelf=LONG), partition_by="shelf")
+        self.waiting = VersionedTable(folder / "waiting", SOLVER_LINES, _shelf())
 
     def prepare(self, lines: DataFrame, runs: DataFrame) -> DataFrame:
         data_lines = lines.where(is_data_line("line"))
-        return data_lines.unionByName(runs.select(self.runs.schema.names), allowMissingColumns=True)
+        return data_lines.unionByName(runs.select(_RUN_ENDINGS.names), allowMissingColumns=True)
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.where("line_no IS NOT NULL").select(SOLVER_LINES.names)
-        self.runs.append(batch.where("line_no IS NULL"), batch_id)
+        self.runs.append(batch.where("line_no IS NULL").withColumn("shelf", _shelf()), batch_id)
         self.rejected.append(positions.rejected_lines(lines), batch_id)
-        runs, undecided = self.runs.read(), self.waiting.read().union(lines)
+        shelves = self.waiting.partitions_of(batch)
+        runs, undecided = self.runs.read().where(F.col("shelf").isin(shelves)), self.waiting.read(shelves).union(lines)
         # The waiting lines change last, since a repeated batch needs the old ones until its results are stored.
         self.results.append(positions.positions_of_runs(undecided, runs), batch_id)
-        self.waiting.write(undecided.join(runs, "run_id", "left_anti"), batch=batch_id)
+        self.waiting.write(undecided.join(runs, "run_id", "left_anti"), shelves, batch_id)
 
     def result(self) -> DataFrame:
         return self.results.read()

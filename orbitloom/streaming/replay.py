@@ -1,7 +1,4 @@
-"""Feed stored tables through a streaming job in several batches, however few files they have.
-
-This works on a copy. To catch up on a large table where it lies, start the job on `datasets.watch_table`.
-"""
+"""Feed the stored tables of a dataset through a streaming job in several batches, however few files they have."""
 
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
@@ -9,18 +6,19 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitloom.sources.scratch import scratch_folder
+from orbitloom.sources.datasets import DEFAULT_BATCH_BYTES, read_table, table_location, watch_table
+from orbitloom.sources.folders import Folder
+from orbitloom.sources.scratch import Steps
 from orbitloom.streaming.job import StreamJob
 
 
 class Inbox:
-    """A table cut into parts, which appear one by one in a folder that a stream watches.
+    """A copy of a table, cut into parts, which appear one by one in a folder that a stream watches.
 
     Parts go by a hash of the row, so every part has rows from all times, early and late.
     """
 
-    def __init__(self, table: DataFrame, parts: int):
-        root = scratch_folder(table.sparkSession, "inbox")
+    def __init__(self, table: DataFrame, parts: int, root: Folder):
         self._schema = table.schema
         self._held, self._watched = root / "held", (root / "watched").create()
         parted = table.withColumn("part", F.pmod(F.xxhash64(*table.columns), parts))
@@ -38,13 +36,7 @@ class Inbox:
             held.move_to(self._watched / str(part))
 
 
-def replay(job: StreamJob, *tables: DataFrame, batches_per_start: Sequence[int] = (2, 1)) -> DataFrame:
-    """Stream all rows of the tables through a job, and return its result.
-
-    The job is started once for each entry of `batches_per_start`, is given that many batches, and is
-    stopped; each start goes on from the progress that the last one saved.
-    """
-    inboxes = [Inbox(table, sum(batches_per_start)) for table in tables]
+def _feed_copies(job: StreamJob, inboxes: Sequence[Inbox], batches_per_start: Sequence[int]) -> None:
     for first, end in pairwise(accumulate(batches_per_start, initial=0)):
         query = job.start(*(inbox.stream() for inbox in inboxes))
         try:
@@ -54,4 +46,23 @@ def replay(job: StreamJob, *tables: DataFrame, batches_per_start: Sequence[int]
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def replay(job: StreamJob, data_dir: str, batches_per_start: Sequence[int] = (2, 1)) -> DataFrame:
+    """Stream all rows of a job's tables through it, and return its result.
+
+    Tables of several files are streamed where they lie. A single file would be a single batch, so such
+    tables are copied in parts. The job is then started once for each entry of `batches_per_start`, is given
+    that many batches, and is stopped; each start goes on from the progress that the last one saved.
+    """
+    spark, batches = job.folder.spark, sum(batches_per_start)
+    contents = {table: Folder(spark, table_location(data_dir, table)).contents() for table in job.streamed}
+    if all(files > batches for files, _ in contents.values()):
+        limits = {table: min(size // batches + 1, DEFAULT_BATCH_BYTES) for table, (_, size) in contents.items()}
+        streams = (watch_table(spark, data_dir, table, limit) for table, limit in limits.items())
+        job.start(*streams, availableNow=True).awaitTermination()
+    else:
+        with Steps(spark) as steps:
+            inboxes = [Inbox(read_table(spark, data_dir, table), batches, steps / table) for table in job.streamed]
+            _feed_copies(job, inboxes, batches_per_start)
     return job.result()

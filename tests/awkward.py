@@ -177,6 +177,13 @@ def _positions(random: Random) -> list[tuple]:
     return rows + random.sample(rows, 80)
 
 
+def _outputs(random: Random) -> list[tuple]:
+    names = ["equa0680_PPP.pos", "equa0680_PPP.pos", "_a: [b].pos", ".pos", "x.pos.pos", "x.POS", "kept.pos/x.txt"]
+    texts = [None, "", samples.solution_line(MIDNIGHT)]
+    texts += [random.choice(["\n", "\r\n", "\r"]).join(_line(random) for _ in range(9)) for _ in range(30)]
+    return [(number, f"/out/{number % 2}/{names[number // 3 % 7]}", text) for number, text in enumerate(texts)]
+
+
 def tables(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of every table, by name."""
     random = Random(seed)
@@ -193,4 +200,5 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "solver_lines": [(random.randrange(len(runs) + 5), next(line_numbers), _line(random)) for _ in range(900)],
         "stored_positions": _positions(random),
         "stations": STATIONS,
+        "solver_outputs": _outputs(random),
     }

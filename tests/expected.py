@@ -1,14 +1,19 @@
 """Expected results that take more than SQL to work out, found without the library's own code."""
 
+import re
 import subprocess
+from collections.abc import Iterator
 from pathlib import Path
 
-from orbitloom.queries.ingest_sql import NEW_CATALOG_ROWS
+from orbitloom.queries.ingest_sql import DETECT_COVERAGE, NEW_CATALOG_ROWS
 from tests import samples
 from tests.support import read_rows, rows_of, run_sql, write_dataset
 
-# Put after each dot of an archive's name, to hide marks like `.sp3` from the SQL for plain files.
+# Put into marks like `.sp3` in an archive's path, to hide them from the SQL for plain files.
 _BLIND = "\N{ZERO WIDTH SPACE}"
+_MARK = re.compile(r"\.(?=sp3|SP3|clk|CLK)")
+
+ARCHIVE_IDS = 10**9
 
 
 def system_unpack(packed: bytes | None) -> bytes | None:
@@ -17,13 +22,44 @@ def system_unpack(packed: bytes | None) -> bytes | None:
     return finished.stdout if finished.returncode == 0 else None
 
 
-def rows_added_by_ingest(data_dir: str, scratch: Path) -> set[tuple]:
-    """The catalog rows that a dataset's plain files and archives together bring."""
-    files = [(path, text) for _, path, _, text in read_rows(data_dir, "incoming_files")]
-    for _, path, _, packed in read_rows(data_dir, "incoming_archives"):
+def unpacked_dataset(data_dir: str, scratch: Path, with_plain_files: bool = True) -> str:
+    """A dataset whose plain files also hold the readable archives, under their ids plus `ARCHIVE_IDS`."""
+    files = read_rows(data_dir, "incoming_files") if with_plain_files else []
+    for archive_id, path, arrived_at, packed in read_rows(data_dir, "incoming_archives"):
         if (data := system_unpack(packed)) is not None:
-            files.append((path.removesuffix(".Z").replace(".", f".{_BLIND}"), data.decode(errors="replace")))
-    found = rows_of(run_sql(NEW_CATALOG_ROWS, write_dataset(scratch, incoming_files=samples.deliveries(files))))
+            blinded = _MARK.sub(f".{_BLIND}", path.removesuffix(".Z"))
+            files.append((ARCHIVE_IDS + archive_id, blinded, arrived_at, data.decode(errors="replace")))
+    return write_dataset(scratch, incoming_files=files)
+
+
+def rows_added_by_ingest(data_dir: str, scratch: Path, with_plain_files: bool = True) -> set[tuple]:
+    """The catalog rows that a dataset's archives bring, by default together with its plain files."""
+    found = rows_of(run_sql(NEW_CATALOG_ROWS, unpacked_dataset(data_dir, scratch, with_plain_files)))
     identities = {(name.replace(_BLIND, ""), kind, start, end) for name, kind, _, start, end in found}
     known = {(name, kind, start, end) for name, kind, _, start, end in read_rows(data_dir, "gnss_files")}
     return {samples.catalog_row(*identity) for identity in identities - known}
+
+
+def receipts(data_dir: str, scratch: Path) -> Iterator[tuple]:
+    """The receipts of a dataset's deliveries, taken one after the other."""
+    coverage = {row[0]: row[1:] for row in rows_of(run_sql(DETECT_COVERAGE, unpacked_dataset(data_dir, scratch)))}
+    by_falling_path = sorted(read_rows(data_dir, "gnss_files"), key=lambda row: row[2], reverse=True)
+    stored, registered = {(name, kind, *span): path for name, kind, path, *span in by_falling_path}, set()
+    for source, table, shift in (("file", "incoming_files", 0), ("archive", "incoming_archives", ARCHIVE_IDS)):
+        for number, source_path, *_ in sorted(read_rows(data_dir, table)):
+            name = source_path.rpartition("/")[2].removesuffix(".Z" if shift else "")
+            identity = name, *coverage.get(number + shift, (None, None, None))
+            rejections = {
+                "unreadable": number + shift not in coverage,
+                "unrecognised": identity[1] is None,
+                "out_of_range": not all(-(2**31) <= (time or 0) < 2**31 for time in identity[2:]),
+                "present": identity in stored,
+                "no_extension": "." not in name,
+                "repeat": identity in registered,
+            }
+            outcome = next((word for word, holds in rejections.items() if holds), "registered")
+            path = stored.get(identity)
+            if outcome in ("repeat", "registered"):
+                registered.add(identity)
+                path = samples.catalog_row(*identity)[2]
+            yield source, number, source_path, name, outcome, path

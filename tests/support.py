@@ -30,6 +30,8 @@ def stop(*args: object, **kwargs: object) -> None:
 
 def given_dataset(name: str) -> str:
     """The folder of one of the generated datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the datasets sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

@@ -43,7 +43,7 @@ def test_a_catalog_table_that_exists_is_used_in_its_own_format(spark, warehouse)
     spark.sql(f"CREATE TABLE {warehouse.table_name('gnss_files')} ({CATALOG.toDDL()}) USING csv")
     warehouse.catalog.append(frame(spark, [("a", "obs", "/a", 1, 2)], CATALOG))
     assert rows_of(warehouse.catalog.read()) == [("a", "obs", "/a", 1, 2)]
-    assert all(name.endswith(".csv") for name in warehouse.catalog.data_files())
+    assert all(name.endswith(".csv") for name in warehouse.catalog.read().inputFiles())
 
 
 def _observations(spark, *spans):

@@ -55,11 +55,14 @@ def test_ingest_then_process_with_a_shipped_solver(command, at_warehouse, inbox,
     solver.write_text(SOLVER)
     profile.write_text("file-ionofile=\n")
 
-    assert json.loads(command("ingest", *at_warehouse, inbox))["registered"] == 5
+    *receipts, report = command("ingest", *at_warehouse, inbox).splitlines()
+    assert json.loads(report)["registered"] == sum("|registered|" in line for line in receipts) == 5
     assert "2024-03-08 23:59:30" in command("list", *at_warehouse)
     assert "abcd" not in command("audit", *at_warehouse)
     report = json.loads(command("process", *at_warehouse, "--ship-solver", solver, profile))
     assert (report["jobs"], report["successful_runs"], report["result_rows"]) == (1, 1, 1)
+    assert "-o, xx/abcd0680_PPP.pos" in command("journal", *at_warehouse, report["run"])
+    assert "|start|" in command("journal", *at_warehouse, report["run"], "--progress")
 
     # Under another database name, as in a session without a metastore, the folder alone brings the tables back.
     reopened = [*at_warehouse[:-1], f"test_{uuid.uuid4().hex}"]
@@ -69,7 +72,7 @@ def test_ingest_then_process_with_a_shipped_solver(command, at_warehouse, inbox,
 
 
 def test_detect_shows_types_and_reasons(command, inbox):
-    (inbox / "notes.txt").write_text("nothing here")
+    (inbox / "_notes: [1.txt").touch()
     shown = command("detect", inbox)
     assert all(word in shown for word in ("|obs ", "|rinex", "|sp3 ", "|clk ", "|ionex", "unrecognised"))
 

@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from orbitloom.plans.ingest import ingest, ingest_paths, land
-from orbitloom.queries.ingest import ingest_deliveries
+from orbitloom.plans.ingest import Landing, ingest, ingest_paths, land
+from orbitloom.queries.ingest import ingest_deliveries, ingest_receipts, splice_observations
+from orbitloom.queries.ingest_sql import SPLICED_RANGES
+from orbitloom.queries.streams import stream_ingest_archives
 from orbitloom.schemas import CATALOG, INCOMING_ARCHIVES, INCOMING_FILES
 from orbitloom.sources.deliveries import Deliveries
+from orbitloom.streaming.folders import FolderWatch
 from tests import samples
-from tests.expected import rows_added_by_ingest
+from tests.expected import receipts, rows_added_by_ingest, unpacked_dataset
 from tests.samples import HOUR, MIDNIGHT, catalog_row
-from tests.support import assert_rows, files_in, frame, read_rows
+from tests.support import Stopped, assert_matches_sql, assert_rows, files_in, frame, read_rows, stop
 
 SPAN = (MIDNIGHT, MIDNIGHT + HOUR)
 STAMP = f"{SPAN[0]}_{SPAN[1]}"
@@ -58,10 +61,10 @@ def test_new_files_are_landed_and_registered_once_and_bad_ones_quarantined(spark
 def test_a_second_run_writes_nothing_unless_it_is_forced(spark, warehouse):
     deliveries = _deliveries(spark, [("a.24o", OBSERVATIONS), ("a.24o", OBSERVATIONS + "changed")])
     ingest(warehouse, deliveries)
-    data_files = warehouse.catalog.data_files()
+    writes = warehouse.catalog.writes()
 
     assert ingest(warehouse, deliveries).registered == 0
-    assert warehouse.catalog.data_files() == data_files
+    assert warehouse.catalog.writes() == writes
 
     assert ingest(warehouse, deliveries, force=True).registered == 2
     assert_rows(warehouse.catalog.read(), [catalog_row("a.24o", "obs", *SPAN)] * 3)
@@ -101,7 +104,7 @@ def test_real_files_folders_and_patterns(warehouse, tmp_path: Path, caplog):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
 
-    ingest_paths(warehouse, [f"{tmp_path}/tree", f"{tmp_path}/loose/*.gz", f"{tmp_path}/missing.24o"])
+    ingest_paths(warehouse, [f"{tmp_path}/tree", f"{tmp_path}/l?{{o,x}}se/*.gz", f"{tmp_path}/missing.24o"])
 
     kinds = {"a b%20+#.24o": "obs", "orbits.sp3": "sp3", "clocks.clk": "clk"}
     assert_rows(warehouse.catalog.read(), [catalog_row(name, kind, *SPAN) for name, kind in kinds.items()])
@@ -109,6 +112,58 @@ def test_real_files_folders_and_patterns(warehouse, tmp_path: Path, caplog):
     assert "missing.24o" in caplog.text
 
 
+ODD_NAMES = ["good.24o", "_abc.24o", ".24o", "log 12:00.24o", "a[1].24o", "a{1.24o", "st*r.24o", "_in:/.deep/b.24o"]
+
+
+@pytest.fixture
+def odd_inbox(tmp_path: Path) -> Path:
+    inbox = tmp_path / "inbox"
+    (inbox / "_in:/.deep").mkdir(parents=True)
+    for name in ODD_NAMES:
+        (inbox / name).write_text(OBSERVATIONS)
+    (inbox / "empty.24o").touch()
+    (inbox / "_p:.24o.Z").write_bytes(samples.compress(OBSERVATIONS.encode()))
+    return inbox
+
+
+@pytest.mark.parametrize("way", ["folder", "arguments", "watch"])
+def test_every_real_file_gets_a_receipt_whatever_its_name_or_size(warehouse, odd_inbox, way):
+    if way == "watch":
+        FolderWatch(warehouse, str(odd_inbox)).catch_up()
+        run = "watch-0"
+    else:
+        paths = [odd_inbox] if way == "folder" else [file for file in odd_inbox.rglob("*") if file.is_file()]
+        run = ingest_paths(warehouse, list(map(str, paths))).run
+
+    added = [catalog_row(name.rpartition("/")[2], "obs", *SPAN) for name in [*ODD_NAMES, "_p:.24o"]]
+    expected = [("empty.24o", "unrecognised", None), *((name, "registered", path) for name, _, path, *_ in added)]
+    assert_rows(warehouse.receipts(run).select("name", "outcome", "path"), expected)
+    assert_rows(warehouse.catalog.read(), added)
+    assert set(files_in(warehouse.landing)) == {path.rpartition("/")[2] for _, _, path, *_ in added}
+    assert_rows(warehouse.rejected_files().select("reason", "data"), [("unrecognised", b"")])
+
+
+def test_a_file_that_cannot_be_read_does_not_stop_the_run(spark, warehouse, odd_inbox):
+    (odd_inbox / "no-utf8-\udcff.24o").write_text(OBSERVATIONS)
+    deliveries = Deliveries.from_paths(spark, [str(odd_inbox)])
+    (odd_inbox / "good.24o").unlink()
+    lost = warehouse.receipts(ingest(warehouse, deliveries, receipts=True).run).where("outcome = 'unreadable'")
+    assert_rows(lost.select("name"), [("good.24o",), ("no-utf8-\ufffd.24o",)])
+
+
+def test_a_stopped_watch_finishes_its_batch_and_takes_no_file_twice(warehouse, tmp_path, monkeypatch):
+    for name in ("a.24o", "b.24o"):
+        (tmp_path / name).write_text(OBSERVATIONS)
+    watch = FolderWatch(warehouse, f"{tmp_path}/*.24o", batch_bytes=len(OBSERVATIONS))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Landing, "register", stop)
+        watch.catch_up()
+    watch.catch_up()
+    assert_rows(warehouse.catalog.read().select("name"), [("a.24o",), ("b.24o",)])
+    monkeypatch.setattr(Landing, "register", stop)
+    watch.catch_up()
+
+
 def test_looking_at_plain_files_does_not_open_the_archives(spark, tmp_path: Path):
     for name in ("plain.24o", "packed.24o.Z"):
         (tmp_path / name).write_text(OBSERVATIONS)
@@ -126,3 +181,22 @@ def test_query_adds_what_sql_finds_in_files_and_unpacked_archives(spark, dataset
     old = [(*row, False) for row in read_rows(datasets[dataset], "gnss_files")]
     new = [(*row, True) for row in rows_added_by_ingest(datasets[dataset], tmp_path)]
     assert_rows(ingest_deliveries(spark, datasets[dataset]), old + new)
+
+
+@pytest.mark.parametrize("dataset", ["generated", "awkward", "empty"])
+def test_receipts_are_those_of_taking_the_deliveries_one_by_one(spark, datasets, dataset, tmp_path):
+    assert_rows(ingest_receipts(spark, datasets[dataset]), receipts(datasets[dataset], tmp_path))
+
+
+@pytest.mark.parametrize("dataset", ["awkward", "empty"])
+def test_the_archive_stream_adds_what_sql_finds_in_the_unpacked_archives(spark, datasets, dataset, tmp_path):
+    expected = rows_added_by_ingest(datasets[dataset], tmp_path, with_plain_files=False)
+    assert expected or dataset == "empty"
+    assert_rows(stream_ingest_archives(spark, datasets[dataset]), expected)
+
+
+@pytest.mark.parametrize("dataset", ["generated", "awkward", "empty"])
+def test_spliced_ranges_are_what_sql_finds_in_files_and_unpacked_archives(spark, datasets, dataset, tmp_path):
+    spliced = splice_observations(spark, datasets[dataset])
+    rows = assert_matches_sql(spliced, SPLICED_RANGES, unpacked_dataset(datasets[dataset], tmp_path))
+    assert rows or dataset == "empty"

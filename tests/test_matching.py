@@ -4,13 +4,16 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbitloom.analytics import planning
 from orbitloom.operators import jobs, matching
+from orbitloom.operators.reach import ranges_around_spans, spans_in_ranges
+from orbitloom.queries import all_queries, planning_sql
 from orbitloom.schemas import CATALOG, PROFILES
 from tests import samples
 from tests.samples import DAY, HOUR, MIDNIGHT, catalog_row
-from tests.support import assert_rows, frame, rows_of, rows_per_task
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, rows_per_task, write_dataset
 
 LAST_SECOND = MIDNIGHT + DAY - 1
 
@@ -77,16 +80,51 @@ def test_files_that_end_together_but_do_not_match_are_never_compared(spark):
     assert matching.job_inputs(catalog).count() == 100_000
 
 
-@pytest.fixture
-def crowded_day(spark):
+def test_sums_over_ranges_of_ends_equal_those_over_all_pairs(spark):
+    random = Random(2)
+    spans = [(random.randrange(9), random.randrange(-5_000, 5_000), random.randrange(99)) for _ in range(300)]
+    firsts = [end + random.choice([-1, 0, 1]) - random.choice([0, 7_198]) for _, end, _ in spans]
+    ranges = [(random.randrange(9), first, first + random.choice([0, 1, 4_095, 7_198]), 1) for first in firsts]
+    matches = {r: [s for s in spans if s[0] <= r[0] and r[1] <= s[1] <= r[2]] for r in ranges}
+    span_rows = frame(spark, spans, "start INT, end INT, weight BIGINT")
+    range_rows = frame(spark, matches, "start INT, first_end BIGINT, last_end BIGINT, ranges BIGINT")
+
+    forwards = [(*r, sum(s[2] for s in found)) for r, found in matches.items() if found]
+    assert_rows(spans_in_ranges(range_rows, span_rows, {"weight": F.sum}), forwards)
+    backwards = [(*s, count) for s in spans if (count := sum(s in found for found in matches.values()))]
+    assert_rows(ranges_around_spans(span_rows, range_rows, {"ranges": F.sum}), backwards)
+
+
+@pytest.mark.parametrize("name", ["plan_counts", "best_job_inputs", "job_input_staging", "result_name_collisions"])
+def test_reports_equal_those_on_listed_jobs_when_paths_have_several_spans(spark, tmp_path, name):
+    random, catalog = Random(3), []
+    for kind, files in {"obs": 90, "rinex": 60, "clk": 5, "sp3": 5, "ionex": 9}.items():
+        for number in range(files):
+            start = random.choice([0, 10, DAY - 900, DAY + 60] if files > 9 else [0, 10])
+            end = DAY + random.choice([-HOUR, -900, -1, 0, 1, 60, HOUR - 1])
+            path = f"/{kind}/{random.choice([number, number, 'a', 'b'])}"
+            catalog += [(random.choice(["x.24o", "y.24o"]), kind, path, start, end)] * random.choice([1, 1, 2])
+    data_dir = write_dataset(tmp_path, gnss_files=catalog, profiles=[("a.conf", ""), ("b.conf", "")])
+    assert assert_matches_sql(all_queries()[name](spark, data_dir), getattr(planning_sql, name.upper()), data_dir)
+
+
+@pytest.fixture(params=["equal spans", "distinct spans"])
+def crowded_day(request, spark):
     """One product set with 100,000 observation and 100,000 navigation files: 10^10 job inputs, too many to list."""
+    step = int(request.param == "distinct spans")
+    later, end = f"{step} * (id % 100)", f"{LAST_SECOND} - {step} * (id DIV 100 % 100)"
     return (
-        _many(spark, 100_000, "obs", MIDNIGHT, LAST_SECOND, "'rover.obs'")
-        .union(_many(spark, 99_999, "rinex", MIDNIGHT, LAST_SECOND))
+        _many(spark, 100_000, "obs", f"{MIDNIGHT} + {later}", end, "'rover.obs'")
+        .union(_many(spark, 99_999, "rinex", f"{MIDNIGHT} - {later}", end))
         .union(frame(spark, samples.products(), CATALOG))
     )
 
 
+@pytest.fixture
+def profile(spark):
+    return frame(spark, [("a.conf", "")], PROFILES)
+
+
 def test_a_crowded_day_is_counted_even_with_repeated_products(spark, crowded_day):
     catalog = crowded_day.union(frame(spark, samples.products()[1:] * 99, CATALOG))
     counts = planning.plan_counts(catalog, frame(spark, [("a.conf", ""), ("b.conf", "")], PROFILES))
@@ -98,14 +136,14 @@ def test_best_inputs_of_a_crowded_day(crowded_day):
     assert rows_of(best) == [("/rinex/0", 100_000, 100_000)]
 
 
-def test_staging_of_a_crowded_day(crowded_day):
-    staging = planning.input_staging(crowded_day, ["a.conf"]).groupBy("role", "jobs", "observations").count()
+def test_staging_of_a_crowded_day(crowded_day, profile):
+    staging = planning.input_staging(crowded_day, profile).groupBy("role", "jobs", "observations").count()
     products = [(role, 10**10, 100_000, 1) for role in ("clk", "sp3", "ionex")]
     assert_rows(staging, [("obs", 100_000, 1, 100_000), ("nav", 100_000, 100_000, 100_000), *products])
 
 
-def test_result_names_of_a_crowded_day(crowded_day):
-    collisions = planning.result_name_collisions(crowded_day, ["a.conf"])
+def test_result_names_of_a_crowded_day(crowded_day, profile):
+    collisions = planning.result_name_collisions(crowded_day, profile)
     assert rows_of(collisions) == [("rover_a.conf", 10**10, 10**10, 100_000, MIDNIGHT, LAST_SECOND)]
 
 
@@ -124,11 +162,25 @@ def test_the_pairs_of_one_span_are_listed_by_all_tasks(spark):
 
 def test_the_spans_of_one_hour_are_compared_by_all_tasks(spark):
     observations = _many(spark, 60_000, "obs", f"{MIDNIGHT} + id", LAST_SECOND)
-    shares = rows_per_task(matching.paired_spans(observations.union(_many(spark, 5, "rinex", "id", LAST_SECOND))))
+    shares = rows_per_task(matching.rover_pairs(observations.union(_many(spark, 5, "rinex", "id", LAST_SECOND))))
     assert sum(shares) == 300_000
     assert max(shares) < 0.4 * sum(shares)
 
 
+def test_the_sets_of_products_that_were_registered_again_and_again_are_listed_by_all_tasks(spark):
+    shares = rows_per_task(matching.product_sets(frame(spark, samples.products() * 250, CATALOG)))
+    assert sum(shares) == 250**3
+    assert max(shares) < 0.4 * sum(shares)
+
+
+def test_the_windows_of_one_day_meet_their_sets_in_all_tasks(strained):
+    windows = strained.range(20_000, numPartitions=1).selectExpr("id AS opens", "id + 5 AS closes")
+    sets = strained.range(10).selectExpr("0 AS sat_time_start", "30000 + id AS sat_time_end")
+    shares = rows_per_task(matching.containment_join(windows, "opens", "closes", sets))
+    assert sum(shares) == 200_000
+    assert max(shares) < 0.4 * sum(shares)
+
+
 def test_the_pairs_of_one_stem_are_listed_by_all_tasks(spark):
     observations = _many(spark, 60_000, "obs", "id", "id + 1", "'rover.obs'")
     catalog = observations.union(_many(spark, 5, "rinex", MIDNIGHT, LAST_SECOND, "'rover.nav'"))
@@ -139,7 +191,8 @@ def test_the_pairs_of_one_stem_are_listed_by_all_tasks(spark):
 
 def test_solver_arguments(strained):
     catalog = frame(strained, [*samples.products(), catalog_row("a b$.24o", "obs", MIDNIGHT + 5, LAST_SECOND)], CATALOG)
-    (job,) = jobs.with_commands(jobs.under_profiles(matching.job_inputs(catalog), ["PPP.conf"])).collect()
+    profiles = frame(strained, [("PPP.conf", "")], PROFILES)
+    (job,) = jobs.with_commands(jobs.under_profiles(matching.job_inputs(catalog), profiles)).collect()
     assert job.result_name == "a b$_PPP.conf"
     assert job.argv == [
         *("-k", "xx/PPP.conf", "-ts", "2024/03/08 00:00:05", "-te", "2024/03/08 23:59:59", "-o", "xx/a b$_PPP.pos"),

@@ -66,6 +66,7 @@ def test_failures_and_bad_lines_are_kept_apart_from_the_results(warehouse, solve
         ("untried.24o", "unrecorded", None, "unrecorded"),
     ]
     assert_rows(journal.failed_jobs().select("name", "status", "exit_code", "reason"), failures)
+    assert all(job.argv[-1] == f"xx/{job.ionex_path.rpartition('/')[2]}" for job in journal.failed_jobs().collect())
     assert_rows(journal.rejected_lines().select("line_no", "line", "reason"), [(4, "cut", "token_count")] * 2)
 
 
@@ -107,6 +108,21 @@ def test_jobs_are_dealt_evenly_into_tasks_of_the_asked_size(spark, warehouse, so
     assert shares == pytest.approx([100] * 6, abs=4)
 
 
+def test_a_large_run_is_cut_into_waves_without_being_told(spark, warehouse, solver, profiles):
+    warehouse.catalog.append(frame(spark, [TWICE] * 20_000, CATALOG))
+    run = ProcessingRun(warehouse)
+    run.plan(profiles)
+    assert run.pending_waves() == [0, 1, 2]
+
+
+def test_the_jobs_of_one_recording_get_its_lines_in_all_tasks(spark, solver):
+    labels = "id AS job_id", "'a' AS name", f"'{TWICE[2]}' AS obs_path", "'PPP.conf' AS config"
+    jobs = spark.range(60_000, numPartitions=1).selectExpr(*labels)
+    shares = rows_per_task(solver(jobs).where("line IS NOT NULL"))
+    assert sum(shares) == 240_000
+    assert max(shares) < 0.4 * sum(shares)
+
+
 def test_a_run_on_recent_files_keeps_older_results_even_when_resumed_by_name_alone(spark, warehouse, solver, profiles):
     day_before = [*samples.products(MIDNIGHT - DAY), daily_observation("older.24o", MIDNIGHT - DAY)]
     warehouse.catalog.append(frame(spark, day_before, CATALOG))

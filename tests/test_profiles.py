@@ -1,27 +1,29 @@
 """Rewriting profiles and shipping their side files."""
 
-from pathlib import Path
-
+import pyarrow as pa
 import pytest
 
-from orbitloom.operators.jobs import with_profile_texts
-from orbitloom.operators.profiles import MAX_PROFILES, Profile, config_names, load_profiles, localise
+from orbitloom.operators.jobs import with_own_ionosphere
+from orbitloom.operators.profiles import localise
+from orbitloom.queries import all_queries, planning_sql, processing_sql
+from orbitloom.queries.planning import localised_profiles
 from orbitloom.schemas import PROFILES, SIDE_FILES
-from orbitloom.sources.side_files import read_local_profiles, ship, shipped_location
-from tests import awkward
-from tests.support import files_in, frame, rows_of
+from orbitloom.sources.files import fetch
+from orbitloom.sources.side_files import read_local_profiles, ship, with_side_files
+from tests import awkward, samples
+from tests.support import assert_matches_sql, assert_rows, files_in, frame, rows_of, write_dataset
 
 
 def test_only_the_first_assignment_of_an_existing_file_is_localised(spark):
     localised = localise(frame(spark, awkward.PROFILES, PROFILES), frame(spark, awkward.SIDE_FILES, SIDE_FILES))
-    assert load_profiles(localised) == [
-        Profile(".conf", "file-satantfile\t=/aux/a.atx\nfile-dcbfile=\nfile-dcbfile=/aux/a.atx", []),
-        Profile(
+    assert sorted(rows_of(localised)) == [
+        (".conf", "file-satantfile\t=/aux/a.atx\nfile-dcbfile=\nfile-dcbfile=/aux/a.atx", []),
+        (
             "PPP.conf",
             "file-satantfile=a.atx\nfile-rcvantfile=a.atx\nfile-dcbfile=$1\\b\nfile-ionofile=",
             ["/aux/$1\\b", "/aux/a.atx"],
         ),
-        Profile(
+        (
             "S_PP.conf",
             "#file-rcvantfile=a.atx\nfile-rcvantfile=a.atx\n# file-ionofile, höjd\r\nend\r\n",
             ["/other/a.atx"],
@@ -30,18 +32,31 @@ def test_only_the_first_assignment_of_an_existing_file_is_localised(spark):
 
 
 def test_each_job_points_at_its_own_ionosphere_file(spark):
-    profiles = [Profile("a.conf", "x=1\r\n#file-ionofile old\r\ny=2", []), Profile("b.conf", "x=1", [])]
-    jobs = frame(spark, [("a.conf", "/maps/$0\\.24i"), ("b.conf", "/maps/m.24i")], "config STRING, ionex_path STRING")
-    texts = dict(rows_of(with_profile_texts(jobs, profiles).select("config", "content")))
+    rows = [("a.conf", "/maps/$0\\.24i", "x=1\r\n#file-ionofile old\r\ny=2"), ("b.conf", "/maps/m.24i", "x=1")]
+    jobs = frame(spark, rows, "config STRING, ionex_path STRING, content STRING")
+    texts = dict(rows_of(with_own_ionosphere(jobs).select("config", "content")))
     assert texts == {"a.conf": "x=1\r\n#file-ionofile=xx/$0\\.24i\ny=2", "b.conf": "x=1"}
 
 
 def test_side_files_of_one_name_are_shipped_apart_and_once(spark, folder):
-    paths = ["/aux/a.atx", "/other/a.atx", "/aux/a.atx", "/no/name/"]
-    ship(paths, frame(spark, [*awkward.SIDE_FILES, ("/no/name/", b"")], SIDE_FILES), folder)
-    copies = [Path(shipped_location(path, folder).removeprefix("file:")) for path in paths[:2]]
-    assert [(copy.name, copy.read_bytes()) for copy in copies] == [("a.atx", b"first"), ("a.atx", b"second")]
-    assert len(files_in(folder)) == 2
+    rows = [(["/aux/a.atx", "/other/a.atx"],), (["/aux/a.atx", "/no/name/"],)]
+    profiles = frame(spark, rows, "shipped ARRAY<STRING>")
+    ship(profiles, frame(spark, [*awkward.SIDE_FILES, ("/no/name/", b"")], SIDE_FILES), folder)
+    copies = sorted((path.partition("/")[2], content) for path, content in files_in(folder).items())
+    assert copies == [("a.atx", b"first"), ("a.atx", b"second")]
+
+
+def test_a_task_opens_the_shipped_files_by_their_base_names(spark, datasets, tmp_path):
+    def read_on_worker(batches):
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            directory = tmp_path / file["config"]
+            directory.mkdir(exist_ok=True)
+            fetch(file.pop("uri"), directory / file["local_name"])
+            yield pa.RecordBatch.from_pylist([file | {"data": (directory / file["local_name"]).read_bytes()}])
+
+    files = with_side_files(localised_profiles(spark, datasets["awkward"])).selectExpr("config", "inline(side_files)")
+    expected = [("PPP.conf", "a.atx", b"first"), ("PPP.conf", "$1\\b", b""), ("S_PP.conf", "a.atx", b"second")]
+    assert_rows(files.mapInArrow(read_on_worker, "config STRING, local_name STRING, data BINARY"), expected)
 
 
 def test_profiles_and_side_files_are_read_from_the_submitting_machine(spark, tmp_path):
@@ -61,6 +76,13 @@ def test_different_profiles_of_one_name_are_refused(spark, tmp_path):
         read_local_profiles(spark, [f"{tmp_path}/{name}/PPP.conf" for name in "ab"])
 
 
-def test_too_many_profiles_are_refused_and_not_cut_off(spark):
-    with pytest.raises(ValueError, match="at most"):
-        config_names(spark.range(MAX_PROFILES + 1).selectExpr("id || '.conf' AS config"))
+@pytest.mark.parametrize("name", ["localised_profiles", "job_commands", "job_profile_texts", "process_resume"])
+def test_any_number_of_profiles_is_taken(spark, tmp_path, name):
+    data_dir = write_dataset(
+        tmp_path,
+        gnss_files=[*samples.products(), samples.daily_observation("abcd.24o")],
+        profiles=[(f"{number}.conf", f"file-dcbfile=/aux/a.atx\nfile-ionofile\nx={number}") for number in range(1_001)],
+        side_files=awkward.SIDE_FILES,
+    )
+    sql = getattr(processing_sql if name.startswith("process") else planning_sql, name.upper())
+    assert assert_matches_sql(all_queries()[name](spark, data_dir), sql, data_dir) == 1_001

@@ -71,6 +71,7 @@ def test_query_matches_sql(comparisons, name, case):
 def test_only_queries_with_tests_of_their_own_lack_sql():
     assert QUERIES.keys() - SQL.keys() == {
         *("unpack_archives", "ingest_deliveries", "deliveries_to_results", "stage_timings"),
+        *("ingest_receipts", "splice_observations", "stream_ingest_archives"),
         *("single_point_fixes", "single_point_offsets", "network_common_mode"),
         *("approx_active_stations", "approx_error_percentiles"),
         *("solver_runtime_model", "solver_failure_model", "position_error_model", "station_noise_clusters"),

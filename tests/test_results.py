@@ -1,13 +1,17 @@
 """Replacing the results table and merging into it."""
 
+from itertools import count
+
 import pytest
+from pyspark.sql import SparkSession
 
 from orbitloom.plans.merge import merge_output_files, merge_positions
 from orbitloom.schemas import POSITIONS
+from orbitloom.sources import results as results_module
 from orbitloom.sources.folders import Folder
 from orbitloom.sources.results import Results
 from tests.samples import DAY, MIDNIGHT, position, solution_line
-from tests.support import Stopped, assert_rows, frame, stop
+from tests.support import Stopped, assert_rows, frame, rows_of, stop
 
 COVERED = [position("a", MIDNIGHT, height=1), position("a", MIDNIGHT, height=2)]
 UNCOVERED = [position("A", MIDNIGHT), position("a", MIDNIGHT + 1), position("a", -1)]
@@ -22,12 +26,12 @@ def results(spark, warehouse) -> Results:
 
 def test_replacing_leaves_an_orc_table_of_only_the_new_rows_even_if_there_are_none(spark, results):
     results.replace(frame(spark, NEW, POSITIONS))
-    assert_rows(spark.table(results.table).select(POSITIONS.names), NEW)
+    assert_rows(spark.table(results.table), NEW)
     assert all(file.endswith(".orc") for file in results.read().inputFiles())
 
     results.replace(frame(spark, [], POSITIONS))
     assert results.read().isEmpty()
-    assert results.read().schema == POSITIONS
+    assert spark.table(results.table).schema == POSITIONS
 
 
 def test_merging_replaces_what_it_covers_and_leaves_other_days_files_alone(spark, results):
@@ -36,6 +40,7 @@ def test_merging_replaces_what_it_covers_and_leaves_other_days_files_alone(spark
         revision = merge_positions(results, frame(spark, NEW, POSITIONS))
         marked = [(*row, False) for row in UNCOVERED] + [(*row, True) for row in NEW]
         assert_rows(results.read_marked(revision), marked)
+        assert_rows(spark.table(results.table), UNCOVERED + NEW)
     assert results.files.partitions()[-1] == untouched
 
 
@@ -59,11 +64,54 @@ def test_a_results_table_of_other_origin_is_not_touched(spark, warehouse):
     assert spark.table(table).count() == 3
 
 
+@pytest.mark.parametrize("maker", ["this library", "another program"])
+def test_wherever_a_replacement_stops_readers_see_all_old_or_all_new_rows(spark, warehouse, monkeypatch, maker):
+    old, new = [position("old", day * DAY) for day in range(4)], [position("new", day * DAY) for day in range(1, 6)]
+    table, folder, run_sql = warehouse.table_name("results"), warehouse.folder / "positions", SparkSession.sql
+    if maker == "this library":
+        Results(table, folder).replace(frame(spark, old, POSITIONS))
+    else:
+        frame(spark, old, POSITIONS).write.saveAsTable(table, "orc")
+
+    for allowed in count():
+        statements = iter([run_sql] * allowed)
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(SparkSession, "sql", lambda *arguments, left=statements: next(left, stop)(*arguments))
+                Results(table, folder, take_over=True).replace(frame(spark, new, POSITIONS))
+            break
+        except Stopped:
+            spark.catalog.refreshTable(table)
+            assert sorted(rows_of(spark.table(table))) in (old, new)
+    assert_rows(spark.table(table), new)
+
+
+def test_a_table_of_another_layout_is_set_aside_and_its_rows_survive_a_merge(spark, warehouse):
+    table = warehouse.table_name("results")
+    frame(spark, COVERED + UNCOVERED, POSITIONS).write.saveAsTable(table, "parquet", partitionBy="name")
+    merge_positions(Results(table, warehouse.folder / "positions", take_over=True), frame(spark, NEW, POSITIONS))
+    assert_rows(spark.table(table), UNCOVERED + NEW)
+    assert spark.table(f"{table}_before_0").count() == len(COVERED + UNCOVERED)
+
+
+def test_merges_keep_the_location_short_without_losing_a_day(spark, results, monkeypatch):
+    monkeypatch.setattr(results_module, "_LONG_LOCATION", 0)
+    heights = dict.fromkeys([-10, -1, 1, 2, 10, 11, 12, 100, 101, 110], 0)
+    results.replace(frame(spark, [position("a", day * DAY) for day in heights], POSITIONS))
+    for day in (10, 1, -1):
+        merge_positions(results, frame(spark, [position("a", day * DAY, height=1)], POSITIONS))
+        heights[day] = 1
+        assert_rows(results.read(), [position("a", day * DAY, height=height) for day, height in heights.items()])
+    assert results.files.pattern().count("part=") == 2
+
+
 def test_output_files_are_merged_under_the_names_they_stand_for(warehouse, tmp_path):
-    output = tmp_path / "output"
-    output.mkdir()
-    (output / "a b+%20_PPP.pos").write_text(f"% made up\r\n{solution_line(MIDNIGHT, 5)}\r\ncut line\n")
+    output = tmp_path / "output" / "_kept.pos"
+    output.mkdir(parents=True)
+    (output / "_a: b+%20_PPP.pos").write_text(f"% made up\r\n{solution_line(MIDNIGHT, 5)}\r\ncut line\n")
     (output / "notes.txt").write_text(solution_line(MIDNIGHT))
-    merge_output_files(warehouse, [str(output)])
-    assert_rows(warehouse.results.read().select("name", "timestamp", "height"), [("a b+%20_PPP.conf", MIDNIGHT, 5.0)])
-    assert_rows(warehouse.rejected_lines.read(), [("a b+%20_PPP.conf", "cut line", 2, "token_count")])
+    merge_output_files(warehouse, [str(output.parent)])
+    name = "_a: b+%20_PPP.conf"
+    assert_rows(warehouse.results.read().select("name", "timestamp", "height"), [(name, MIDNIGHT, 5.0)])
+    path = f"file:{output}/_a: b+%20_PPP.pos"
+    assert_rows(warehouse.rejected_lines.read(), [(path, name, 3, "cut line", 2, "token_count")])

@@ -78,6 +78,37 @@ def test_a_job_is_released_with_its_last_file_and_never_again(warehouse):
     assert_rows(queue.select("name"), [("abcd.24o",), ("efgh.24o",)])
 
 
+def test_a_registration_meets_only_the_history_near_it(warehouse):
+    job, distant = JobQueue(warehouse.folder), MIDNIGHT - 30 * DAY
+    feed = Feed(job)
+    feed([daily_observation("old.24o", distant), *samples.products(distant)])
+    feed([OBSERVATION, *samples.products()])
+    batch = job.prepare(frame(warehouse.spark, [daily_observation("efgh.24o")], TABLES["gnss_files"]))
+    rovers = job.history_for(batch, 2).where("type IN ('obs', 'rinex')").drop("week")
+    assert_rows(rovers, [OBSERVATION, samples.products()[0]])
+
+
+def test_the_lines_that_wait_for_distant_runs_are_not_rewritten(warehouse):
+    job, line = PositionStream(warehouse.folder), solution_line(MIDNIGHT)
+    feed = Feed(job)
+    feed([(1, 1, line), (1_000_000, 1, line)], [])
+    before = job.waiting.partitions()
+    assert_rows(feed([], [solver_run(1, OBSERVATION)]).select("run_id"), [(1,)])
+    assert job.waiting.partitions() == {shelf: place for shelf, place in before.items() if shelf}
+    assert_rows(job.waiting.read(), [(1_000_000, 1, line)])
+
+
+def test_a_fix_leaves_the_alerts_of_other_stations_where_they_are(warehouse):
+    stations = [(code, *STATION[1:]) for code in ("abcd", "efgh", "ijkl", "mnop")]
+    job = DisplacementAlerts(warehouse.folder, frame(warehouse.spark, stations, STATIONS))
+    feed = Feed(job)
+    feed([position(f"{code}_P", time, latitude=1) for code, *_ in stations for time in range(3)])
+    before = set(job.alerts.partitions().values())
+    alerts = feed([position("abcd_P", 3, latitude=1)])
+    assert_rows(alerts.select("station", "readings"), [("abcd", 4), ("efgh", 3), ("ijkl", 3), ("mnop", 3)])
+    assert len(before) > len(before - set(job.alerts.partitions().values())) == 1
+
+
 def test_lines_wait_for_their_run_to_succeed(warehouse):
     job = PositionStream(warehouse.folder)
     feed, line = Feed(job), solution_line(MIDNIGHT)

@@ -6,7 +6,6 @@ series are clipped together, with one aggregate over the cluster for each pass.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from orbitloom.analytics.offsets import DIRECTIONS, labelled, offsets
 from orbitloom.operators.skew import lookup, split_by_group_size
 from orbitloom.schemas import DOUBLE, INT, LONG, STRING, schema_of
-from orbitloom.sources.scratch import materialise
+from orbitloom.sources.scratch import Passes
 
 MAX_DEVIATIONS = 3
 # Keeps floating-point errors from clipping a series of equal values.
@@ -80,19 +79,20 @@ def _clip_in_passes(rows: DataFrame) -> DataFrame:
     outside = " OR ".join(f"{name} < low_{name} OR {name} > high_{name}" for name in DIRECTIONS)
     state = rows.groupBy(_SERIES).agg(*_statistics())
     state = state.selectExpr("*", "kept AS fixes", "0 AS rounds", "true AS unsettled", *no_bounds)
-    finished = []
+    passes = Passes()
     while True:
-        state = materialise(state)
-        finished.append(state.where("NOT unsettled").select(_CLIPPED.names))
+        state = passes.advance(state)
         boxes = state.where("unsettled").selectExpr(*_SERIES, "fixes", "rounds", "kept AS before", *_smaller_box())
         if boxes.isEmpty():
-            return reduce(DataFrame.union, finished)
+            return state.select(_CLIPPED.names)
         state = (
             lookup(rows, boxes, _SERIES)
             .where(f"({outside}) IS NOT TRUE")
             .groupBy(boxes.columns)
             .agg(*_statistics())
             .withColumns({"unsettled": F.expr("kept < before"), "rounds": F.expr("rounds + int(kept < before)")})
+            .select(state.columns)
+            .union(state.where("NOT unsettled"))
         )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orbitloom.analytics.offsets import DIRECTIONS, daily_offsets
 from orbitloom.operators.skew import lookup, split_by_group_size
 from orbitloom.schemas import DATE, DOUBLE, LONG, STRING, schema_of
-from orbitloom.sources.scratch import materialise
+from orbitloom.sources.scratch import Passes, materialise
 
 TOLERANCE_M = 1e-8
 
@@ -92,9 +92,10 @@ def _advance(state: DataFrame, station_days: DataFrame) -> DataFrame:
 def _solve_in_passes(daily: DataFrame) -> DataFrame:
     values = daily.unpivot(["network", "station", "day"], list(DIRECTIONS), "direction", "value")
     start = ("total AS residual", "0D AS common", "0D AS heading", "1D AS weight")
-    state = materialise(_turn(_centred_sums(values).selectExpr(*_SYSTEM, "day", "stations", *start)))
+    passes = Passes()
+    state = passes.advance(_turn(_centred_sums(values).selectExpr(*_SYSTEM, "day", "stations", *start)))
     while not state.where("unsolved").isEmpty():
-        state = materialise(_turn(_advance(state, values.drop("value"))))
+        state = passes.advance(_turn(_advance(state, values.drop("value"))))
     wide = state.groupBy("network", "day", "stations").pivot("direction", list(DIRECTIONS)).sum("common")
     return wide.withColumnsRenamed(_COMMON)
 

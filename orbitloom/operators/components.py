@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.operators.skew import lookup
-from orbitloom.sources.scratch import materialise
+from orbitloom.sources.scratch import Passes, materialise
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,8 +40,9 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     rows = rows.withColumn("component", F.col(node))
     edges = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    passes = Passes()
     while True:
-        edges = materialise(edges.where("source != target").select("source", "target").distinct())
+        edges = passes.advance(edges.where("source != target").select("source", "target").distinct())
         if edges.isEmpty():
             return rows
         roots = materialise(edges.repartitionByRange("source").mapInArrow(_contract, "node BIGINT, root BIGINT"))

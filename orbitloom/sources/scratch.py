@@ -22,13 +22,6 @@ def _shared_root(spark: SparkSession) -> Folder:
     return Folder(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A newly made shared folder, which is removed when the application ends."""
-    folder = (_shared_root(spark) / f"{label}-{uuid.uuid4().hex}").create()
-    folder._system.deleteOnExit(folder._path)
-    return folder
-
-
 class Steps(Folder):
     """A newly made folder for intermediate tables.
 
@@ -36,7 +29,9 @@ class Steps(Folder):
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, scratch_folder(spark, "steps").location)
+        super().__init__(spark, (_shared_root(spark) / f"steps-{uuid.uuid4().hex}").location)
+        self.create()
+        self._system.deleteOnExit(self._path)
 
     def __enter__(self) -> "Steps":
         return self
@@ -60,6 +55,26 @@ class Steps(Folder):
         self._system.delete(self._path, True)
 
 
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A shared folder that doesn't exist yet, and that is removed when the application ends."""
+    return Steps(spark) / label
+
+
+class Passes:
+    """The state of a loop as a table. Only the latest is kept, for as long as the application lasts."""
+
+    def __init__(self) -> None:
+        self._latest: Steps | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the last, and then remove the last."""
+        last, self._latest = self._latest, Steps(rows.sparkSession)
+        stored = self._latest.materialise(rows)
+        if last:
+            last.release()
+        return stored
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table that lasts as long as the application. See `Steps.materialise`."""
     return Steps(rows.sparkSession).materialise(rows)

@@ -20,7 +20,7 @@ from orbitloom.llm.quality_classifier import drop_low_quality
 from orbitloom.llm.tables import read_corpus_table
 from orbitloom.llm.tokenizing import tokenizer_file
 from orbitloom.session import build_session
-from orbitloom.sources.scratch import Steps
+from orbitloom.sources.scratch import Passes
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,13 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the shared checkpoint folder and read again, so a lost executor costs only
     part of one stage. It is removed once the next one is complete.
     """
-    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    docs, passes = read_corpus_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        folder = Steps(spark)
-        docs = folder.materialise(stage(spark, docs, sf_dir))
-        if previous:
-            previous.release()
-        previous = folder
+        docs = passes.advance(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -30,9 +30,14 @@ class Shared:
         return held["model"]
 
 
+def as_text(value: Column) -> Column:
+    """A string that tasks can decode: bytes that aren't UTF-8 become replacement characters."""
+    return F.make_valid_utf8(value.cast("string"))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, so that no other column is read or can clash with a name used later."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), as_text(F.col("text")).alias("text"))
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str, row_bytes: Column | int = 16) -> DataFrame:

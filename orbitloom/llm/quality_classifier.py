@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.llm.arrays import to_lists, to_matrix
+from orbitloom.llm.frames import as_text
 from orbitloom.llm.learning import FOLDS, Isotonic, labelled_sample
 from orbitloom.llm.statistics import STATISTICS, document_statistics
 from orbitloom.llm.text import batch_chunks, text_chunks
@@ -78,7 +79,7 @@ class QualityModel:
             raw = [self.features(document_statistics(chunk)) @ self.weights for chunk in text_chunks(texts)]
             return pa.array(self.calibration(np.concatenate([[], *raw])))
 
-        return quality_score(text.cast("string"))
+        return quality_score(as_text(text))
 
 
 def _with_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,7 +58,7 @@ def test_tokenizers_that_it_cannot_follow_are_refused():
         Codec(Tokenizer(BPE({"a": 0}, [], dropout=0.5)))
 
 
-@given(texts=st.lists(st.text() | st.text("ab '́ \n.Σİ1<|>"), min_size=1, max_size=5))
+@given(texts=st.lists(st.text() | st.text("aSÉ, '́ \n.Σİ1<|>"), min_size=1, max_size=5))
 @settings(deadline=None, max_examples=200)
 def test_any_text_is_encoded_and_decoded_as_by_the_library(both, texts):
     tokenizer, codec = both
@@ -73,6 +73,8 @@ def test_awkward_rows_each_give_a_row(spark):
     expected = [(doc_id, *by_library(tokenizer, text)) for doc_id, text in rows]
     assert_rows(encoding.encode(documents(spark, rows), with_decoded=True), expected)
     assert_rows(encoding.decode(encoding.encode(documents(spark, rows))), [row[::2] for row in expected])
+    damaged = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert_rows(encoding.encode(damaged, with_decoded=True), [(1, *by_library(tokenizer, "a\ufffd"))])
 
 
 def test_the_digests_of_a_generated_corpus(spark):

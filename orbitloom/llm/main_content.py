@@ -85,12 +85,17 @@ def _headlines(page: Outline) -> list[bool]:
 
 
 def furniture(page: Outline) -> list[Element]:
-    """The elements that the markup calls furniture, unless they wrap the main part or an article with its headline."""
+    """The elements that the markup calls furniture, unless they wrap the content.
+
+    That is the main part, an article with a headline, or any element with a headline and most of the text.
+    """
     marked, headlines = in_marked_content(page), BlockTotals(_headlines(page))
+    length = BlockTotals(0 if block.all_links else len(block.text) for block in page.blocks)
     # Elements come after those within them, so the last content seen is the only one that matters.
     found, last_content = [], -1
     for element in page.elements:
-        if _is_main(element) or (element.tag == "article" and headlines.within(element)):
+        is_large = element.end > element.first + 1 and 2 * length.within(element) > length.total
+        if _is_main(element) or (headlines.within(element) and (element.tag == "article" or is_large)):
             last_content = element.first
         elif last_content < element.first and _is_furniture(element, marked[element.first]):
             found.append(element)
@@ -101,28 +106,29 @@ def article_text(page: Outline, deleted: Iterable[Element]) -> str:
     """The blocks of the article that are left once some elements are deleted, one on each line.
 
     The article is the `article` element with a headline, or else the longest, unless it is just a teaser. Failing
-    that it is the main part, or the smallest element that holds a headline and most of the text. Outside
-    `article` elements, blocks of nothing but links are menus.
+    that it is the main part, or the smallest element that holds a headline and over a quarter of the other
+    text. Outside `article` elements, blocks of nothing but links are menus.
     """
     left = [not gone for gone in covered(page, deleted)]
     is_headline, in_article = _headlines(page), covered(page, (e for e in page.elements if e.tag == "article"))
     for place, block in enumerate(page.blocks):
         left[place] &= not block.all_links or in_article[place] or is_headline[place]
-    length = BlockTotals(len(block.text) * kept for block, kept in zip(page.blocks, left, strict=True))
+    counted = (kept and not headline for headline, kept in zip(is_headline, left, strict=True))
+    length = BlockTotals(len(block.text) * counts for block, counts in zip(page.blocks, counted, strict=True))
     headlines = BlockTotals(headline and kept for headline, kept in zip(is_headline, left, strict=True))
 
     def has_headline(element: Element) -> bool:
         return headlines.within(element) > 0
 
-    def is_teaser(article: Element) -> bool:
-        return not has_headline(article) and 4 * length.within(article) <= length.total
+    def is_substantial(element: Element) -> bool:
+        return 4 * length.within(element) > length.total
 
-    articles = [element for element in page.elements if element.tag == "article" and not is_teaser(element)]
+    articles = [e for e in page.elements if e.tag == "article" and (has_headline(e) or is_substantial(e))]
     if articles:
         chosen = max(articles, key=lambda article: (has_headline(article), length.within(article)))
     else:
         mains = (e for e in page.elements if _is_main(e) and length.within(e))
-        around = (e for e in page.elements if e.tag != "h1" and has_headline(e) and 2 * length.within(e) > length.total)
+        around = (e for e in page.elements if has_headline(e) and is_substantial(e))
         chosen = next(mains, None) or next(around, None)
     places = range(chosen.first, chosen.end) if chosen else range(len(left))
     return "\n".join(page.blocks[place].text for place in places if left[place])

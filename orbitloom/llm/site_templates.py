@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.llm.arrays import bounds_of
-from orbitloom.llm.frames import attach
+from orbitloom.llm.frames import as_text, attach
 from orbitloom.llm.html_tree import Element, Outline, read_html
 from orbitloom.llm.main_content import BlockTotals, article_text, furniture, in_marked_content, names_of
 from orbitloom.llm.text import batch_chunks
@@ -31,8 +31,9 @@ class Recurrence:
         rotating_share: Adverts and teasers take turns in a *slot*, a place in the tree with a class name. This
             smaller share is enough for them,
         slot_share: provided that subtrees which reach it make up this share of all that is seen in their slot.
-        content_min_pages: Inside an `article` or `main` element it takes this many pages
-        content_share: and this share of them, since passages that many articles quote are still part of them.
+        content_min_pages: Passages that many articles quote are still part of them. So inside an `article` or
+            `main` element, all but boxes with a class or id of their own take this many pages
+        content_share: and this share of them.
     """
 
     min_pages: int = 3
@@ -50,8 +51,8 @@ def host_of(url: Column) -> Column:
 
 
 def _located(pages: DataFrame) -> DataFrame:
-    url, html = F.col("url").cast("string"), F.col("html").cast("string")
-    return pages.select(F.col("page_id").cast("long"), url, html, host_of(url).alias("host"))
+    url, html = as_text(F.col("url")), as_text(F.col("html"))
+    return pages.select(F.col("page_id").cast("long"), url, html, host_of(url)).toDF("page_id", "url", "html", "host")
 
 
 def _slot(element: Element) -> int:
@@ -113,6 +114,10 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
         return materialise(templates)
 
 
+def _is_box(element: Element) -> bool:
+    return element.tag in ("div", "section") and bool(names_of(element))
+
+
 def _template_elements(page: Outline, subtrees: pa.ListScalar, content_subtrees: pa.ListScalar) -> list[Element]:
     if not subtrees.is_valid:
         return []
@@ -120,8 +125,8 @@ def _template_elements(page: Outline, subtrees: pa.ListScalar, content_subtrees:
     lists = (hashes.values.to_numpy() for hashes in (subtrees, content_subtrees))
     outside, inside = (hashes.searchsorted(own) < hashes.searchsorted(own, "right") for hashes in lists)
     marked = BlockTotals(in_marked_content(page))
-    unmarked = [not marked.within(element) for element in page.elements]
-    return list(compress(page.elements, np.where(unmarked, outside, inside)))
+    is_content = [marked.within(element) and not _is_box(element) for element in page.elements]
+    return list(compress(page.elements, np.where(is_content, inside, outside)))
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,6 +48,7 @@ def extracted(spark, rows):
         ("<article><header><h1>T</h1></header><p><a href=x>link</a></article><article>teaser</article>", "T\nlink"),
         ('<div><a href="/">Home</a> | <a href="/b">Blog</a></div><p>see <a href=x>this</a>', "see this"),
         ("<div><h1>T</h1><p>a long enough text</div><div>other</div>", "T\na long enough text"),
+        ('<form class="sidebar-left"><h1>T</h1><p>most of the text<p class=ad>ad</form>', "T\nmost of the text"),
         ("<svg/><p>after an empty element", "after an empty element"),
     ],
 )
@@ -79,6 +80,7 @@ def test_what_recurs_on_a_host_goes_and_what_articles_share_stays(shuffling):
         expected.append((number, "\n".join(blocks)))
     for number in range(50, 60):
         html = f"<article><p>{paragraph(number)}<p>{quoted * (number < 57)}<p>Tell a friend"
+        html += f"<div class=d>Offer {number % 2}</div>"
         rows.append((number, "//marked.example", html))
         expected.append((number, "\n".join([paragraph(number), *[quoted] * (number < 57)])))
     # Elsewhere, the same subtrees are not known as template.

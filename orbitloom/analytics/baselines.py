@@ -38,21 +38,17 @@ def nearest_reference_station(
 ) -> DataFrame:
     """For each name and day: the other surveyed stations within the radius of its first fix, and the nearest."""
     known = surveyed(stations)
-    places = materialise(_session_starts(positions, known, radius_m))
-    near = stations_near(places, _SESSION, known, radius_m, max_sites)
-    # One more row per session takes its own station out of the count, and keeps sessions that have none near.
-    corrections = places.selectExpr(*_SESSION, "-bigint(own_in_reach) AS stations")
-    tallies = near.select(corrections.columns).union(corrections)
-    nearest = (
-        near.withColumn("code", F.expr("if(site.code = station, site.second_code, site.code)"))
-        .where("may_be_nearest AND code IS NOT NULL")
-        .groupBy(_SESSION)
-        .agg(F.expr("min(struct(distance_m, code)) AS nearest"))
-    )
+    sessions = materialise(_session_starts(positions, known, radius_m))
+    # Sessions that start at one place share its search. Of the two nearest stations, at most one is their own.
+    both_codes = "struct(distance_m, site.code), struct(distance_m, site.second_code AS code)"
+    rivals = f"if(may_be_nearest, filter(array({both_codes}), rival -> rival.code IS NOT NULL), NULL)"
+    two_nearest = f"slice(array_distinct(sort_array(flatten(collect_list({rivals})))), 1, 2) AS nearest"
+    near = stations_near(sessions.select(_PLACE).distinct(), _PLACE, known, radius_m, max_sites)
+    by_place = near.groupBy(_PLACE).agg(F.sum("stations").alias("stations"), F.expr(two_nearest))
     return (
-        tallies.groupBy(_SESSION)
-        .agg(F.sum("stations").alias("candidates"))
-        .join(nearest, _SESSION, "left")
+        lookup(sessions, by_place, _PLACE, "left")
+        .withColumn("nearest", F.expr("get(filter(nearest, rival -> rival.code != station), 0)"))
+        .withColumn("candidates", F.expr("coalesce(stations, 0) - bigint(own_in_reach)"))
         .selectExpr(*_SESSION, "candidates", "nearest.code AS reference_station", "nearest.distance_m")
     )
 

@@ -10,10 +10,11 @@ import pytest
 from orbitloom.cli import main
 from orbitloom.schemas import POSITIONS
 from orbitloom.sources.folders import Folder
+from orbitloom.streaming import replay
 from orbitloom.streaming.monitors import LatestPositions
 from tests import samples
 from tests.samples import DAY, MIDNIGHT
-from tests.support import assert_rows, write_rows
+from tests.support import assert_rows, stop, write_rows
 
 SPAN = (MIDNIGHT, MIDNIGHT + DAY - 30)
 
@@ -111,6 +112,16 @@ def test_a_stream_follows_a_table_folder(spark, command, tmp_path):
     assert_rows(latest.select("station", "timestamp"), [("abcd", MIDNIGHT)])
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, folder, tmp_path, monkeypatch):
+    for time in range(6):
+        rows = [samples.position("abcd_P", time)]
+        write_rows(tmp_path / "stored_positions.parquet" / f"{time}.parquet", rows, POSITIONS)
+    monkeypatch.setattr(replay, "Inbox", stop)
+    job = LatestPositions(folder)
+    assert_rows(replay.replay(job, str(tmp_path)).select("timestamp", "fixes"), [(5, 6)])
+    assert job.table.version() >= 2
+
+
 def test_a_query_writes_its_rows(spark, command, datasets, tmp_path):
     command("query", "plan_counts", "--data", datasets["empty"], "--output", tmp_path / "counts")
     assert_rows(spark.read.parquet(str(tmp_path / "counts")), [(0, 0, 0, 0, 0, 0, 0, 16)])

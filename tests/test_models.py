@@ -20,14 +20,15 @@ def large() -> str:
     return given_dataset("sf0.1")
 
 
-def _error_ratio(scored: DataFrame, held_out_sql: str, data_dir: str) -> float:
+def _error_ratio(scored: DataFrame, held_out_sql: str, data_dir: str, cap: float = math.inf) -> float:
     """Check that exactly the held-out rows are scored; return the mean error relative to that of a constant."""
     *labels, actual, predicted = scored.toArrow().columns
     *expected_labels, expected, constant = run_sql(held_out_sql, data_dir).columns
     names = scored.columns[:-1]
     assert_rows(pa.table([*labels, actual], names), rows_of(pa.table([*expected_labels, expected], names)))
     assert np.isfinite(predicted).all() and np.greater(predicted, 0).all()
-    return np.abs(np.subtract(actual, predicted)).mean() / np.abs(np.subtract(expected, constant)).mean()
+    errors, constant_errors = np.abs(np.subtract(actual, predicted)), np.abs(np.subtract(expected, constant))
+    return np.minimum(errors, cap).mean() / np.minimum(constant_errors, cap).mean()
 
 
 def test_runtimes(spark, large):
@@ -44,7 +45,9 @@ def test_failures(spark, large):
 
 
 def test_position_errors(spark, large):
-    assert _error_ratio(models.position_error_model(spark, large), models_sql.HELD_OUT_POSITION_ERRORS, large) <= 0.85
+    scored = models.position_error_model(spark, large)
+    for cap_m in (10, math.inf):
+        assert _error_ratio(scored, models_sql.HELD_OUT_POSITION_ERRORS, large, cap_m) <= 0.85
 
 
 def test_awkward_fixes_all_get_a_finite_prediction(spark, datasets):

@@ -6,9 +6,12 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from orbitloom.analytics.availability import span_hours
 from orbitloom.operators.quantiles import median, percentile, summarise
 from orbitloom.operators.skew import lookup, salted_join, split_by_group_size
-from tests.support import assert_rows, final_plan, frame, settings
+from orbitloom.schemas import POSITIONS
+from tests.samples import position
+from tests.support import assert_rows, final_plan, frame, rows_per_task, settings
 
 
 def test_a_hot_key_is_split_in_a_lookup_between_aggregates_on_that_key(spark):
@@ -63,3 +66,10 @@ def test_quantiles_are_exact_for_any_size_and_spread_of_a_group(strained):
         key: (len(values), statistics.median(values), sorted(values)[math.ceil(len(values) * 95 / 100) - 1])
         for key, values in groups.items()
     }
+
+
+def test_the_spans_of_one_stem_and_hour_meet_its_positions_in_all_tasks(spark):
+    files = spark.range(60_000, numPartitions=1).selectExpr("'rover' AS stem", "-id AS time_start", "50 AS time_end")
+    shares = rows_per_task(span_hours(files, frame(spark, [position("rover_P", 7)], POSITIONS)))
+    assert sum(shares) == 60_000
+    assert max(shares) < 0.4 * sum(shares)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from orbitloom.llm.arrays import from_binary, to_binary
@@ -20,6 +21,12 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
 
+# Latin letters that need no normalising, and perhaps a full stop or comma.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+
+# Shows whether a tokenizer minds white space, or the capitals and punctuation of plain words.
+_PROBE = " To\tDAY,\n1\v2\f.\r.  it 's Été. Mr. etc., I, "
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -34,23 +41,34 @@ def load_tokenizer(path: Path | str) -> Tokenizer:
     return tokenizer
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Plain words with A to Z in lower case and a space before their punctuation. Other words stay as they are."""
+    spaced = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words)
+
+
+def _encodes_alike(tokenizer: Tokenizer, text: str, words: Sequence[str]) -> bool:
+    whole, *parts = (tokenizer.encode(part, add_special_tokens=False).ids for part in (text, *words))
+    return whole == [token for part in parts for token in part]
+
 
-    probe = " to\tday\n1\v2\f.\r.  it 's "
-    return ids(probe) == [token for word in probe.split() for token in ids(word)]
+def _joined(words: Words, ids_of_distinct: pa.Array) -> pa.Array:
+    ids, word_bounds = from_binary(ids_of_distinct.take(words.codes), TOKEN_ID)
+    return to_binary(ids, word_bounds[words.bounds])
 
 
 class TextEncoder:
     """Applies `encode`, a function from strings to their ids, to batches of text.
 
     If the tokenizer drops white space, no token reaches across it, and a text's ids are those of its
-    words. `encode` then sees only words that are new. Otherwise it is given the whole texts.
+    words. `encode` then sees only words that are new, and only their plain forms if that makes no difference
+    to the tokenizer. Otherwise it is given the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[Sequence[str]], Sequence[bytes]]):
-        self._by_word = _drops_white_space(tokenizer)
+        plain_probe = " ".join(_plain_forms(pa.array(_PROBE.split())).to_pylist())
+        self._by_word = _encodes_alike(tokenizer, _PROBE, _PROBE.split())
+        self._by_plain_form = _encodes_alike(tokenizer, _PROBE, plain_probe.split())
         self._encode = encode
         self._known: dict[str, bytes] = {}
 
@@ -59,8 +77,8 @@ class TextEncoder:
         if not self._by_word:
             return pa.array(self._encode(texts.fill_null("").to_pylist()), pa.binary())
         words = Words.of(texts)
-        ids, word_bounds = from_binary(self._ids_of_words(words.distinct).take(words.codes), TOKEN_ID)
-        return to_binary(ids, word_bounds[words.bounds])
+        forms = Words.of(_plain_forms(words.distinct) if self._by_plain_form else words.distinct)
+        return _joined(words, _joined(forms, self._ids_of_words(forms.distinct)))
 
     def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
         words = distinct.to_numpy(zero_copy_only=False).tolist()

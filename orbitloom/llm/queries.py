@@ -135,3 +135,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group at a cosine of 0.9."""
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+QUERIES = (
+    toxicity_scores,
+    quality_scores,
+    near_duplicate_texts,
+    token_file_checksums,
+    archived_pages,
+    rule_verdicts,
+    token_digests,
+    page_texts,
+    source_mix,
+    near_duplicate_embeddings,
+)

@@ -3,6 +3,7 @@
 import pytest
 
 from orbitloom.llm import queries, queries_sql
+from orbitloom.llm.__main__ import main
 from tests.llm.corpus import AWKWARD_TEXTS, as_documents, assert_matches_sql, given_rows, write_corpus
 
 COLUMNS = {
@@ -41,3 +42,9 @@ def test_empty_tables_give_the_same_columns_and_no_rows(spark, tmp_path, name):
     found = getattr(queries, name)(spark, write_corpus(tmp_path))
     assert found.schema.simpleString().startswith(f"struct<{COLUMNS[name]}")
     assert found.collect() == []
+
+
+def test_the_command_line_offers_every_query_and_stores_its_result(spark, corpus, tmp_path):
+    assert {query.__name__ for query in queries.QUERIES} == COLUMNS.keys()
+    main(["rule_verdicts", corpus, str(tmp_path / "verdicts")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "verdicts")), queries_sql.RULE_VERDICTS, corpus)

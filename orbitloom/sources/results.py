@@ -42,7 +42,7 @@ class Results:
             if take_over:
                 return
             raise ValueError(f"table {table} belongs to something else; take it over or use another database")
-        if self.files.version() >= 0:
+        if self._location() != self._current_files():
             self._point_at_files()
 
     def _create(self) -> None:
@@ -54,9 +54,16 @@ class Results:
     def _description(self) -> dict[str, str]:
         return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.table}").collect()}
 
-    def _is_foreign(self) -> bool:
+    def _location(self) -> str:
+        """Where the SQL table points; nowhere if it is a view."""
         location = self._description().get("Location")
-        return not location or not Folder(self.spark, location).uri.startswith(f"{self.files.folder.uri}/")
+        return Folder(self.spark, location).uri if location else ""
+
+    def _current_files(self) -> str:
+        return self.files.pattern() or self._no_files
+
+    def _is_foreign(self) -> bool:
+        return not self._location().startswith(f"{self.files.folder.uri}/")
 
     def _has_plain_layout(self) -> bool:
         """Whether the table is one of ORC files with the 15 columns, and neither partitioned nor bucketed."""
@@ -66,7 +73,7 @@ class Results:
         return is_orc and same_columns and facts.keys().isdisjoint({_PARTITIONED, _BUCKETED})
 
     def _point_at_files(self) -> None:
-        self._alter(f"SET LOCATION {quoted(self.files.pattern() or self._no_files)}")
+        self._alter(f"SET LOCATION {quoted(self._current_files())}")
 
     def _set_aside(self, name: str) -> None:
         was_partitioned = _PARTITIONED in self._description()

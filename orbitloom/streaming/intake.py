@@ -98,8 +98,11 @@ class JobQueue(StreamJob):
         unfiled = known.where("week IS NULL").unionByName(batch.where("week IS NULL"))
         new_starts = batch.where(f"type IN {matching.PRODUCT_TYPES}").select("time_start")
         maps = unfiled.where("type = 'ionex'").join(new_starts, "time_start", "left_semi")
-        rovers = batch.unionByName(unfiled).where("type IN ('obs', 'rinex')")
-        ends = maps.select("time_start", "time_end").union(rovers.selectExpr("time_end AS time_start", "time_end"))
+        sets = maps.select("time_start", "time_end").toDF(*matching.SET_SPAN)
+        inverted = unfiled.where("type = 'obs'").select("time_start", "time_end").toDF("obs_start", "obs_end")
+        rover_ends = batch.where("type IN ('obs', 'rinex')").select("time_end")
+        rover_ends = rover_ends.union(matching.under_sets(inverted, sets).select("obs_end"))
+        ends = sets.union(rover_ends.select("time_end", "time_end"))
         first, last = F.least(*ends.columns).cast("long") - _NEAR_S, F.greatest(*ends.columns).cast("long") + _NEAR_S
         touched = ends.select(F.explode(periods_between(first, last, DAY)).alias("day"))
         days = touched.agg(F.collect_set("day")).first()[0]

@@ -28,6 +28,10 @@ from orbitloom.sources.scratch import Steps
 # Examples that share one of these few, long bands are taken for copies of each other.
 _COPIES = Similarity(bands=8, band_size=4)
 
+# Among many examples even the slightest leaning of a common word is significant. To be telling, a term must
+# also be this many times as frequent in toxic examples as in clean ones.
+_MIN_LIFT = 3
+
 # A vote weighs 1 / (cosine distance + this), so that one equal example doesn't silence all others.
 _DISTANCE_FLOOR = 0.1
 
@@ -149,12 +153,12 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
 
 
 def _telling_terms(holders: DataFrame, sizes: dict[str, int], folds: list[int], level: float, limit: int) -> list[str]:
-    """The terms that the toxic examples of some folds have more often than chance allows, by a G-test."""
+    """The terms that the toxic examples of some folds have far more often, and by a G-test not just by chance."""
     toxic, clean = (sum(F.col(_cell(fold, label)) for fold in folds) for label in (1, 0))
     all_toxic, all_clean = (F.lit(sum(sizes.get(_cell(fold, label), 0) for fold in folds)) for label in (1, 0))
     apart = _log_likelihood(toxic, clean) + _log_likelihood(all_toxic - toxic, all_clean - clean)
     tested = holders.withColumn("g", 2 * (apart - _log_likelihood(all_toxic, all_clean)))
-    telling = tested.where((toxic * all_clean > clean * all_toxic) & (F.col("g") >= level))
+    telling = tested.where((toxic * all_clean > _MIN_LIFT * clean * all_toxic) & (F.col("g") >= level))
     return [row.term for row in telling.orderBy(F.desc("g"), "term").select("term").take(limit)]
 
 

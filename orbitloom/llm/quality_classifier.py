@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitloom.llm.arrays import to_lists, to_matrix
+from orbitloom.llm.document_statistics import STATISTICS, document_statistics
 from orbitloom.llm.frames import as_text
 from orbitloom.llm.learning import FOLDS, Isotonic, labelled_sample
-from orbitloom.llm.statistics import STATISTICS, document_statistics
 from orbitloom.llm.text import batch_chunks, text_chunks
 from orbitloom.sources.scratch import Steps
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from orbitloom.llm import queries
 from orbitloom.llm.arrays import bounds_of
 from orbitloom.llm.block_max import BlockMaxIndex, SparseRows
+from orbitloom.llm.document_statistics import STATISTICS, document_statistics
 from orbitloom.llm.learning import Isotonic, labelled_sample
 from orbitloom.llm.quality_classifier import FourierMap, drop_low_quality, fit_quality_model
-from orbitloom.llm.statistics import STATISTICS, document_statistics
 from orbitloom.llm.toxicity import fit_toxicity_model
 from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, given_rows, prose, write_corpus
 from tests.support import assert_rows, frame, given_dataset, rows_of
@@ -95,6 +95,13 @@ def test_toxicity_evidence_has_the_exact_cosines_and_copies_teach_nothing(shuffl
     assert [example.cosine for example in evidence] == pytest.approx([cosines[example.doc_id] for example in evidence])
 
 
+def test_a_common_word_that_leans_a_little_towards_toxic_texts_is_not_indexed(spark):
+    toxic = [(n, f"{prose(n, 12)} blorp {'the' * (n % 10 > 0)}") for n in range(400)]
+    clean = [(n, f"{prose(n, 12)} {'the' * (n % 10 > 3)}") for n in range(400, 800)]
+    labels = frame(spark, [(n, int(n < 400)) for n in range(800)], LABELS)
+    assert fit_toxicity_model(documents(spark, toxic + clean), labels).vocabulary.to_pylist() == ["blorp"]
+
+
 def test_statistics_depend_on_a_text_alone():
     together = document_statistics(pa.array([*AWKWARD_TEXTS, "Go go go NOW!\n$5 now."]))
     alone = [document_statistics(pa.array([text], pa.string()))[0] for text in AWKWARD_TEXTS]

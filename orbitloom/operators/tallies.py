@@ -88,10 +88,10 @@ class FileTallies:
         self._listed = self._list_ambiguous(sets)
 
     def _in_role(self, role: str, condition: str = "true") -> DataFrame:
-        own = {"path": "path", "time_start": "start", "time_end": "end", "copies": "copies"}
+        own = {"name": "name", "path": "path", "time_start": "start", "time_end": "end", "copies": "copies"}
         columns = (f"{column} AS {role}_{name}" for column, name in own.items())
         files = self._files.where(f"type = '{matching.TYPE_OF_ROLE[role]}' AND {condition}")
-        return files.selectExpr(*columns, *["name"] * (role == "obs"))
+        return files.selectExpr(*columns).withColumnRenamed("obs_name", "name")
 
     def _navigation(self) -> DataFrame:
         return self._in_role("nav", "NOT ambiguous").withColumnsRenamed({"nav_start": "start", "nav_end": "end"})

@@ -55,8 +55,8 @@ class Recipe:
 
 def _identity() -> Column:
     """A digest of a row's id, source and text. It names the document and draws its place in line."""
-    parts = (F.col(name).cast("string") for name in ("doc_id", "source", "text"))
-    return F.unhex(F.md5(F.concat_ws(",", *(F.coalesce(F.xxhash64(part).cast("string"), F.lit("")) for part in parts))))
+    hashes = (F.xxhash64(F.col(name).cast("string")).cast("string") for name in ("doc_id", "source", "text"))
+    return F.unhex(F.md5(F.concat_ws(",", *hashes)))
 
 
 def _sized(docs: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ class SplittingTree:
     """Splits `blocks` blocks among `shards` shards whose sizes differ by one at most.
 
     A node's draw depends only on the seed and its range of shards, so any task can work on any node.
-    One Spark stage works out `levels_per_stage` levels.
+    A node is three numbers for each source, whatever their sizes. One Spark stage works out
+    `levels_per_stage` levels.
     """
 
     blocks: int

@@ -173,6 +173,13 @@ def under_sets(observations: DataFrame, sets: DataFrame) -> DataFrame:
     return covered.withColumn("last_end", F.when(covers_whole_file, last).otherwise(F.col("sat_time_end")))
 
 
+def set_spans_using(wanted: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The spans that a catalog's product sets can have if one of their files is in `wanted`."""
+    starts = wanted.where(f"type IN {PRODUCT_TYPES}").select("time_start")
+    maps = catalog.where("type = 'ionex'").join(starts, "time_start", "left_semi")
+    return maps.select("time_start", "time_end").distinct().toDF(*SET_SPAN)
+
+
 def _jobs_using(wanted: DataFrame, others: DataFrame, steps: Steps) -> DataFrame:
     """The job inputs of two catalogs together in which at least one file is from `wanted`.
 
@@ -180,12 +187,12 @@ def _jobs_using(wanted: DataFrame, others: DataFrame, steps: Steps) -> DataFrame
     all navigation spans. The rest meet just the wanted ones, so unrelated history is never paired.
     """
     entries = _entries(others).unionByName(_entries(wanted, is_new=True))
-    sets, spans = _product_lots(entries), _spans(entries, "obs")
-    newly_covered = under_sets(spans, sets.where("set_new")).selectExpr("obs_start", "obs_end", "true AS affected")
-    observations = lookup(spans, newly_covered.distinct(), ["obs_start", "obs_end"], "left")
+    spans, key = _spans(entries, "obs"), ["obs_start", "obs_end"]
+    covered = under_sets(spans, set_spans_using(wanted, entries)).selectExpr(*key, "true AS affected")
+    observations = lookup(spans, covered.distinct(), key, "left")
     observations = steps.materialise(observations.withColumn("affected", F.coalesce("affected", "obs_new")))
     navigation = _spans(entries, "nav").selectExpr("*", "explode(array_distinct(array(true, NOT nav_new))) AS affected")
-    matches = containment_join(band_join(observations, navigation, "affected"), *WINDOW, sets)
+    matches = containment_join(band_join(observations, navigation, "affected"), *WINDOW, _product_lots(entries))
     return _with_products(_with_files(matches.where("obs_new OR nav_new OR set_new"), entries)).select(*JOB_INPUT)
 
 

@@ -96,9 +96,7 @@ class JobQueue(StreamJob):
         """The rows of earlier batches that could be in one job with a row of this one."""
         known = self.registered.read(before=batch_id)
         unfiled = known.where("week IS NULL").unionByName(batch.where("week IS NULL"))
-        new_starts = batch.where(f"type IN {matching.PRODUCT_TYPES}").select("time_start")
-        maps = unfiled.where("type = 'ionex'").join(new_starts, "time_start", "left_semi")
-        sets = maps.select("time_start", "time_end").toDF(*matching.SET_SPAN)
+        sets = matching.set_spans_using(batch, unfiled)
         inverted = unfiled.where("type = 'obs'").select("time_start", "time_end").toDF("obs_start", "obs_end")
         rover_ends = batch.where("type IN ('obs', 'rinex')").select("time_end")
         rover_ends = rover_ends.union(matching.under_sets(inverted, sets).select("obs_end"))

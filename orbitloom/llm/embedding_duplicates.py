@@ -1,8 +1,8 @@
 """Groups of nearly equal embeddings, by collision counting (see `projections`) and union-find.
 
-Equal vectors become one *node* first. A cell with too many nodes is cut into lots, and each task compares
-one lot with itself or with one other. Tasks return counts and a spanning forest, never the pairs, and a
-pair counts only in the first round in which its nodes share a cell.
+Equal vectors become one *node* first. A region with too many nodes, or too many pairs in its cells, is cut
+into lots, and each task compares one lot with itself or with one other. Tasks return counts and a spanning
+forest, never the pairs, and a pair counts only in the first round in which its nodes share a cell.
 """
 
 from collections.abc import Iterator
@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from orbitloom.llm.arrays import to_lists, to_matrix
 from orbitloom.llm.grouping import group_roots, union_find
-from orbitloom.llm.projections import CollisionSearch
+from orbitloom.llm.projections import CollisionSearch, Pairs
 from orbitloom.operators.skew import lookup
 from orbitloom.sources.scratch import Steps, materialise
 
+_REGION = ["dimension", "sweep", "region"]
+
+# What a task holds for each vector besides its components, counted in doubles.
+_OVERHEAD_DOUBLES = 32
+
 
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -33,44 +38,59 @@ def _doubles(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _with_cells(search: CollisionSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each node's `cells` in the first round of every sweep."""
     for batch in batches:
         dimensions = pc.list_value_length(batch["embedding"])
         for dimension in dimensions.unique():
             nodes = batch.filter(pc.equal(dimensions, dimension))
-            yield nodes.append_column("cells", to_lists(search.cells(_doubles(nodes["embedding"]))))
+            cells = search.cells(_doubles(nodes["embedding"]))[:, :: search.rounds_per_sweep]
+            yield nodes.append_column("cells", to_lists(cells))
 
 
-def _deal_out(nodes: DataFrame, lot_nodes: int) -> DataFrame:
-    """Each node once for every round and every lot of its cell. `low_lot` and `high_lot` name the two that meet."""
-    cell = ["dimension", "round", "cell"]
-    placed = nodes.select("*", F.size("embedding").alias("dimension"), F.posexplode("cells").alias("round", "cell"))
-    crowded = materialise(placed.groupBy(*cell).agg(F.ceil(F.count("*") / lot_nodes).alias("lots")).where("lots > 1"))
+def _deal_out(nodes: DataFrame, region_bits: int, lot_nodes: int, lot_pairs: int, steps: Steps) -> DataFrame:
+    """Each node once for every sweep and every lot of its region. `low_lot` and `high_lot` name the two that meet."""
+    placed = nodes.select("*", F.size("embedding").alias("dimension"), F.posexplode("cells").alias("sweep", "cell"))
+    placed = placed.withColumn("region", F.col("cell") % (1 << region_bits))
+    needed = F.greatest(F.sum("count") / lot_nodes, F.sqrt(F.sum(F.pow("count", 2)) / lot_pairs))
+    cuts = placed.groupBy(*_REGION, "cell").count().groupBy(*_REGION).agg(F.ceil(needed).alias("lots"))
     lots = F.coalesce("lots", F.lit(1))
-    dealt = lookup(placed, crowded, cell, "left").withColumns(
+    dealt = lookup(placed, steps.materialise(cuts.where("lots > 1")), _REGION, "left").withColumns(
         {"lot": F.pmod(F.xxhash64("node"), lots), "partner": F.explode(F.sequence(F.lit(0), lots - 1))}
     )
-    return dealt.withColumns({"low_lot": F.least("lot", "partner"), "high_lot": F.greatest("lot", "partner")})
+    meeting = F.least("lot", "partner").alias("low_lot"), F.greatest("lot", "partner").alias("high_lot")
+    return dealt.select(*_REGION, *meeting, "lot", "node", "copies", "embedding")
+
+
+def _tally(links: Iterator[Pairs], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each node: the vectors that some links join it to, and its root. Few links are held at a time."""
+    linked, roots = np.zeros(len(copies), np.int64), np.arange(len(copies))
+    waiting, held = [], 0
+
+    def merged() -> np.ndarray:
+        return union_find(len(roots), *np.hstack([(np.arange(len(roots)), roots), *waiting]))
+
+    for left, right in links:
+        np.add.at(linked, left, copies[right])
+        np.add.at(linked, right, copies[left])
+        waiting.append((left, right))
+        held += len(left)
+        if held > len(roots):
+            roots, waiting, held = merged(), [], 0
+    return linked, merged()
 
 
 def _compare(dealt: DataFrame, search: CollisionSearch) -> DataFrame:
     """For each linked `node` of each meeting of lots: the vectors newly `linked` to it, and its `root` there."""
 
     def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        _, this_round, _, low_lot, high_lot = (part.as_py() for part in key)
+        _, sweep, _, low_lot, high_lot = (part.as_py() for part in key)
         members = members.sort_by("node")
         nodes, copies, lots = (members[name].to_numpy() for name in ("node", "copies", "lot"))
-        low, high = np.flatnonzero(lots == low_lot), np.flatnonzero(lots == high_lot)
-        vectors = _doubles(members["embedding"])
-        left, right = search.links(vectors[low], vectors[high], same=low_lot == high_lot)
-        left, right = low[left], high[right]
-        for earlier in to_matrix(members["cells"]).T[:this_round]:
-            new = earlier[left] != earlier[right]
-            left, right = left[new], right[new]
-        linked = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-        roots = nodes[union_find(len(nodes), left, right)]
-        return pa.table({"node": nodes, "root": roots, "linked": linked.astype(np.int64)}).filter(linked > 0)
-
-    meetings = dealt.drop("lots", "partner").groupBy("dimension", "round", "cell", "low_lot", "high_lot")
+        low, high = np.flatnonzero(lots == low_lot), np.flatnonzero(lots == high_lot) if low_lot < high_lot else None
+        linked, roots = _tally(search.links(_doubles(members["embedding"]), sweep, low, high), copies)
+        return pa.table({"node": nodes, "root": nodes[roots], "linked": linked}).filter(linked > 0)
+
+    meetings = dealt.groupBy(*_REGION, "low_lot", "high_lot")
     return meetings.applyInArrow(compare, "node BIGINT, root BIGINT, linked BIGINT")
 
 
@@ -78,15 +98,16 @@ def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.9,
     recall: float = 0.995,
-    cell_vectors: int = 1_024,
+    cell_vectors: int = 512,
     projections: int = 48,
     seed: int = 0,
+    region_bytes: int = 64 << 20,
 ) -> DataFrame:
     """For each `vec_id`: `n_links` (other vectors linked directly), `component_id` (its group's smallest id), `kept`.
 
     Two `embedding`s are linked only if their cosine, in double precision, is at least `threshold` (above 0). A pair
     right at the threshold is found with the chance `recall`, and equal vectors always. Cells hold up to about
-    `cell_vectors` vectors, and a task at most some four times as many.
+    `cell_vectors` vectors and regions about `region_bytes` of them. A task is given at most some four times that.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, nor do vectors of
     different lengths. Rows with the same id are one vector, the greatest of theirs; those without an id give
@@ -100,10 +121,13 @@ def embedding_groups(
         distinct = linkable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         distinct = steps.materialise(distinct)
 
-        search = CollisionSearch.calibrate(distinct.count(), threshold, recall, cell_vectors, projections, seed)
+        n_nodes, dimension = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()
+        region_vectors = max(1, region_bytes // (8 * (dimension + _OVERHEAD_DOUBLES)))
+        search = CollisionSearch.calibrate(n_nodes, threshold, recall, cell_vectors, projections, seed, region_vectors)
         schema = distinct.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
         nodes = steps.materialise(distinct.mapInArrow(partial(_with_cells, search), schema))
-        found = steps.materialise(_compare(_deal_out(nodes, 2 * cell_vectors), search))
+        dealt = _deal_out(nodes, search.region_bits, 2 * region_vectors, 2 * region_vectors * cell_vectors, steps)
+        found = steps.materialise(_compare(dealt, search))
 
         roots = group_roots(found.where("root < node"), steps)
         degrees = found.groupBy("node").agg(F.sum("linked").alias("linked")).join(roots, "node", "left")

@@ -6,19 +6,36 @@ unrelated ones on few, so the number of collisions decides which pairs are worth
 
 A window holds a fixed share of all vectors, so counting over a whole corpus would take quadratic time.
 Pairs are therefore counted within *cells*: the vectors on the same side of a few more projections. There
-are more cells for more vectors, and as many independent *rounds* of cells as the recall requires.
+are more cells for more vectors, and as many *rounds* of cells as the recall requires.
+
+Moving every vector for every round would cost more than the counting. So the rounds of one *sweep* share
+their first few projections, which cut out *regions* that fit into a task, and a vector moves once per sweep.
 """
 
 import math
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import accumulate, combinations_with_replacement, islice, product
 
 import numpy as np
 
+from orbitloom.llm.arrays import run_starts
+
 # Half the width of a window, in distances of a pair at the threshold.
 _WINDOW_RADIUS = 1.5
 _MIN_WINDOW = 1e-6
 
+# The rounds of a sweep bring at least this share of a region's near pairs into one cell.
+_SWEEP_RECALL = 0.9
+
+# Even vectors that would all fit into one task are shared among several.
+_MIN_REGION_BITS = 2
+
+# The most vectors on either side of a matrix of collision counts.
+_TILE_VECTORS = 1_024
+
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def _binomial_floor(trials: int, chance: float, risk: float) -> int:
     """The largest count that a binomial variable falls short of with at most this risk."""
@@ -26,6 +43,28 @@ def _binomial_floor(trials: int, chance: float, risk: float) -> int:
     return sum(below <= risk for below in accumulate(masses))
 
 
+def _attempts(chance: float, risk: float) -> int:
+    """How many independent attempts with this chance all fail with at most this risk."""
+    return math.ceil(math.log(risk) / math.log1p(-chance)) if chance < 1 else 1
+
+
+def _halvings(vectors: int, limit: int) -> int:
+    return math.ceil(math.log2(max(vectors, 1) / limit))
+
+
+def _tiles_by_cell(cells: np.ndarray, lot: np.ndarray) -> dict[int, list[np.ndarray]]:
+    lot = lot[np.argsort(cells[lot], kind="stable")]
+    groups = np.split(lot, np.flatnonzero(run_starts(cells[lot])))[1:]
+    return {cells[group[0]]: np.array_split(group, -(-len(group) // _TILE_VECTORS)) for group in groups}
+
+
+def _tile_pairs(cells: np.ndarray, lot: np.ndarray, other_lot: np.ndarray | None) -> Iterator[Pairs]:
+    """Pieces of two lots, or of one, that between them hold each of their pairs that shares a cell."""
+    others = None if other_lot is None else _tiles_by_cell(cells, other_lot)
+    for cell, tiles in _tiles_by_cell(cells, lot).items():
+        yield from combinations_with_replacement(tiles, 2) if others is None else product(tiles, others.get(cell, ()))
+
+
 @dataclass(frozen=True)
 class CollisionSearch:
     """How pairs with a cosine of `threshold` or more are searched for."""
@@ -34,13 +73,23 @@ class CollisionSearch:
     projections: int
     window: float
     min_collisions: int
+    region_bits: int
+    sweeps: int
     cell_bits: int
-    rounds: int
+    rounds_per_sweep: int
     seed: int
+    _directions: dict[tuple[int, int], np.ndarray] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def calibrate(
-        cls, vectors: int, threshold: float, recall: float, cell_vectors: int, projections: int, seed: int
+        cls,
+        vectors: int,
+        threshold: float,
+        recall: float,
+        cell_vectors: int,
+        projections: int,
+        seed: int,
+        region_vectors: int = 1 << 17,
     ) -> "CollisionSearch":
         """A search that finds a pair right at the threshold with the chance `recall`, and nearer pairs more surely.
 
@@ -49,18 +98,35 @@ class CollisionSearch:
         risk = (1 - recall) / 2
         window = max(_WINDOW_RADIUS * math.sqrt(2 - 2 * threshold), _MIN_WINDOW)
         min_collisions = _binomial_floor(projections, math.erf(_WINDOW_RADIUS / math.sqrt(2)), risk)
-        cell_bits = max(1, math.ceil(math.log2(max(vectors, 1) / cell_vectors)))
-        parted = 1 - (1 - math.acos(threshold) / math.pi) ** cell_bits
-        rounds = math.ceil(math.log(risk) / math.log(parted)) if parted else 1
-        return cls(threshold, projections, window, min_collisions, cell_bits, rounds, seed)
-
-    def _project(self, units: np.ndarray, purpose: int, count: int) -> np.ndarray:
-        return units @ np.random.default_rng([self.seed, purpose]).standard_normal((units.shape[1], count))
 
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector, its cell in each round."""
-        sides = self._project(units, 0, self.rounds * self.cell_bits) > 0
-        return sides.reshape(len(units), self.rounds, self.cell_bits) @ (1 << np.arange(self.cell_bits))
+        all_bits = max(1, _halvings(vectors, min(cell_vectors, region_vectors)))
+        region_bits = min(all_bits, max(_MIN_REGION_BITS, _halvings(vectors, region_vectors)))
+        cell_bits, same_side = all_bits - region_bits, 1 - math.acos(threshold) / math.pi
+        rounds = _attempts(same_side**cell_bits, 1 - _SWEEP_RECALL)
+        sweeps = _attempts(same_side**region_bits * (1 - (1 - same_side**cell_bits) ** rounds), risk)
+        return cls(threshold, projections, window, min_collisions, region_bits, sweeps, cell_bits, rounds, seed)
+
+    def _project(self, vectors: np.ndarray, purpose: int, count: int) -> np.ndarray:
+        dimension = vectors.shape[1]
+        if (purpose, dimension) not in self._directions:
+            chance = np.random.default_rng([self.seed, purpose])
+            self._directions[purpose, dimension] = chance.standard_normal((dimension, count))
+        return vectors @ self._directions[purpose, dimension]
+
+    def _sweep_cells(self, vectors: np.ndarray, sweep: int) -> np.ndarray:
+        """For each round of a sweep, the cell of each vector."""
+        sides = self._project(vectors, 2 + sweep, self.region_bits + self.rounds_per_sweep * self.cell_bits) > 0
+        shared, own = np.split(sides, [self.region_bits], axis=1)
+        within = own.reshape(len(vectors), self.rounds_per_sweep, self.cell_bits) @ (1 << np.arange(self.cell_bits))
+        return (within.T << self.region_bits) + shared @ (1 << np.arange(self.region_bits))
+
+    def _rounds(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        for sweep in range(self.sweeps):
+            yield from self._sweep_cells(vectors, sweep)
+
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, its cell in each round of each sweep. The lowest `region_bits` bits name its region."""
+        return np.column_stack(list(self._rounds(vectors)))
 
     def positions(self, units: np.ndarray) -> np.ndarray:
         """For each unit vector, where it lies on each of the projections on which collisions are counted."""
@@ -82,16 +148,30 @@ class CollisionSearch:
             counts += np.less(distances, (end - first)[:, None], out=inside).view(np.uint8)
         return counts
 
-    def links(self, queries: np.ndarray, others: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and another vector that collide often enough and whose exact cosine passes.
-
-        If both are the `same` vectors, each pair comes once.
-        """
+    def _new_links(self, queries: np.ndarray, others: np.ndarray, same: bool, earlier_rounds: int) -> Pairs:
+        """The pairs that collide often enough, whose exact cosine passes, and that shared no earlier cell."""
         lengths, other_lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(others, axis=1)
         passed = self.collisions(queries / lengths[:, None], others / other_lengths[:, None]) >= self.min_collisions
         if same:
             passed = np.triu(passed, 1)
         rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
-        cosines = queries[rows] @ others[columns].T / np.outer(lengths[rows], other_lengths[columns])
+        queries, others = queries[rows], others[columns]
+        cosines = queries @ others.T / np.outer(lengths[rows], other_lengths[columns])
         left, right = np.nonzero(passed[np.ix_(rows, columns)] & (cosines >= self.threshold))
+        for cells, other_cells in islice(zip(self._rounds(queries), self._rounds(others), strict=True), earlier_rounds):
+            if not len(left):
+                break
+            new = cells[left] != other_cells[right]
+            left, right = left[new], right[new]
         return rows[left], columns[right]
+
+    def links(self, vectors: np.ndarray, sweep: int, lot: np.ndarray, other_lot: np.ndarray | None) -> Iterator[Pairs]:
+        """The links that a sweep is the first to find within a lot of one region, or between two, tile by tile.
+
+        Lots and links are positions in `vectors`.
+        """
+        for earlier_rounds, cells in enumerate(self._sweep_cells(vectors, sweep), sweep * self.rounds_per_sweep):
+            for queries, others in _tile_pairs(cells, lot, other_lot):
+                left, right = self._new_links(vectors[queries], vectors[others], queries is others, earlier_rounds)
+                if len(left):
+                    yield queries[left], others[right]

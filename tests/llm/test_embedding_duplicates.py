@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from orbitloom.llm import projections
 from orbitloom.llm.embedding_duplicates import embedding_groups
 from orbitloom.llm.projections import CollisionSearch
 from tests.llm.corpus import smallest_reachable, with_clashes
@@ -59,15 +60,40 @@ def test_recall_against_brute_force_with_the_default_settings(spark):
     assert sum(found.values()) >= 0.98 * sum(expected.values()) > 0
 
 
-def test_a_crowded_cell_is_cut_up_without_losing_or_doubling_links(shuffling):
+def crowded_vectors():
     chance = np.random.default_rng(3)
     scattered = unit(chance.standard_normal((60, 32)))
     crowd = at_cosine(np.repeat(scattered[:1], 70, axis=0), 0.95, chance)
-    vectors = chance.permutation(np.vstack([scattered, crowd, np.repeat(crowd[:2], 25, axis=0)]))
-    found = embedding_groups(embeddings(shuffling, enumerate(vectors.tolist())), recall=1 - 1e-6, cell_vectors=12)
+    return chance.permutation(np.vstack([scattered, crowd, np.repeat(crowd[:2], 25, axis=0)]))
+
+
+@pytest.mark.parametrize("region_bytes", [6_000, 20_000])
+def test_a_crowded_region_is_cut_up_without_losing_or_doubling_links(shuffling, region_bytes):
+    vectors = crowded_vectors()
+    rows = embeddings(shuffling, enumerate(vectors.tolist()))
+    found = embedding_groups(rows, recall=1 - 1e-6, cell_vectors=12, region_bytes=region_bytes)
     assert_rows(found, brute_force(vectors))
 
 
+def test_sweeps_rounds_and_tiles_give_each_link_once(monkeypatch):
+    monkeypatch.setattr(projections, "_TILE_VECTORS", 40)
+    vectors, found = crowded_vectors(), []
+    search = CollisionSearch.calibrate(len(vectors), 0.9, 1 - 1e-6, 12, 48, seed=0)
+    assert search.rounds_per_sweep > 1
+    low, high = np.split(np.arange(len(vectors)), [70])
+    for sweep in range(search.sweeps):
+        for lots in ((low, None), (high, None), (low, high)):
+            found += [sorted(pair) for tile in search.links(vectors, sweep, *lots) for pair in np.transpose(tile)]
+    assert sorted(found) == np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.9, 1)).tolist()
+
+
+def test_a_vector_stays_in_one_region_for_all_rounds_of_a_sweep():
+    search = CollisionSearch.calibrate(100_000_000, 0.9, 0.995, 512, 48, seed=0)
+    cells = search.cells(np.random.default_rng(4).standard_normal((50, 64)))
+    regions = (cells % (1 << search.region_bits)).reshape(50, search.sweeps, search.rounds_per_sweep)
+    assert (regions == regions[:, :, :1]).all() and search.sweeps < 30
+
+
 def test_awkward_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(1, [1e300, 1e300]), (2, [1e-310, 1e-310]), (3, [1.0, 1.0, 0.0]), (4, [1.0, 1.0, -0.0]), (5, [-1.0, -1.0])]

@@ -36,7 +36,12 @@ def _eight_cubes(lowest: Iterable[str]) -> Column:
 
 
 def _length(components: Iterable[str]) -> str:
-    return f"sqrt({' + '.join(f'pow({component}, 2)' for component in components)})"
+    # Products, as Spark's `pow` is a call into native code.
+    return f"sqrt({' + '.join(f'({component}) * ({component})' for component in components)})"
+
+
+def _chord_to_site() -> str:
+    return _length(f"site_{axis} - {axis}" for axis in _AXES)
 
 
 def _distance_to_site() -> Column:
@@ -63,9 +68,13 @@ def _in_cubes(sites: DataFrame, side_m: float) -> DataFrame:
 
 
 def _against_sites(probes: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
-    """Pair probes with the sites of their cubes that are still to be counted, or may be among the nearest."""
-    apart = _length(f"site_{axis} - {axis}" for axis in _AXES)
-    pairs = probes.join(sites, _CUBE).selectExpr("*", f"{apart} <= horizon AS may_be_nearest")
+    """Pair probes with the sites of their cubes that are still to be counted, or may be among the nearest.
+
+    A site is `inside` if it lies clearly within the radius, which spares it the great-circle distance.
+    """
+    apart = _chord_to_site()
+    verdicts = f"{apart} <= horizon AS may_be_nearest", f"{apart} <= {chord_m(radius_m) - _MARGIN_M} AS inside"
+    pairs = probes.join(sites, _CUBE).selectExpr("*", *verdicts)
     return pairs.where(f"(may_be_nearest OR NOT counted) AND {apart} <= {chord_m(radius_m) + _MARGIN_M}")
 
 
@@ -102,6 +111,15 @@ def _with_closer_horizon(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return boxes.withColumn("horizon", F.least("horizon", *(bound.over(place) for bound in bounds)))
 
 
+def _with_horizon_of_sites(boxes: DataFrame, keys: Sequence[str], sites: DataFrame) -> DataFrame:
+    """Two sites lie within the nearest of either half of the sites. Plain minima find that, and few others pass it."""
+    halved = sites.withColumn("half", F.pmod(F.hash("site.code"), F.lit(2)))
+    minima = (F.expr(f"min(if(half = {half}, {_chord_to_site()}, double('infinity')))") for half in (0, 1))
+    pairs = boxes.where("nearest <= horizon").select(*keys, *_AXES, *_CUBE).join(halved, _CUBE)
+    bounds = pairs.groupBy(*keys).agg((F.greatest(*minima) + _MARGIN_M).alias("bound"))
+    return boxes.join(bounds, list(keys), "left").withColumn("horizon", F.least("horizon", "bound"))
+
+
 def _descend(
     probes: DataFrame, keys: Sequence[str], sites: DataFrame, radius_m: float, max_sites: int
 ) -> Iterator[DataFrame]:
@@ -113,7 +131,8 @@ def _descend(
 
         opened = boxes.where("NOT inside OR nearest <= horizon").withColumn("counted", F.col("inside"))
         is_crowded = (F.col("sites") > max_sites) & F.lit(side_m > _MARGIN_M)
-        yield _against_sites(opened.where(~is_crowded).select(probes.columns), sites, radius_m)
+        leaves = _with_horizon_of_sites(opened.where(~is_crowded), keys, sites)
+        yield _against_sites(leaves.select(probes.columns), sites, radius_m)
 
         crowded, side_m = opened.where(is_crowded), side_m / 2
         if crowded.isEmpty():
@@ -122,6 +141,18 @@ def _descend(
         sites = materialise(_in_cubes(lookup(sites, crowded.select(_CUBE).distinct(), _CUBE, "left_semi"), side_m))
 
 
+def _within_radius(parts: Iterable[DataFrame], carried: Sequence[str], radius_m: float) -> DataFrame:
+    in_reach = F.col("inside") | (_distance_to_site() <= radius_m)
+    columns = [*carried, "site", "if(counted, 0, stations) AS stations", "may_be_nearest"]
+    return reduce(DataFrame.union, (part.where(in_reach).selectExpr(*columns) for part in parts))
+
+
+def _sum_farther_sites(found: DataFrame) -> DataFrame:
+    """Add up each place's sites that can't be nearest, in the task that finds them, as one row without a `site`."""
+    unnamed = found.withColumn("site", F.when(F.col("may_be_nearest"), F.col("site")))
+    return unnamed.groupBy(unnamed.drop("stations").columns).agg(F.sum("stations").alias("stations"))
+
+
 def stations_near(
     places: DataFrame,
     keys: Sequence[str],
@@ -136,15 +167,15 @@ def stations_near(
     that it stands for, which are all within the radius of each other too, and one `site` among them
     (code, second_code, latitude, longitude) with its `distance_m`. With `find_nearest`, a place's two
     nearest sites always get a row marked `may_be_nearest`, with `stations` 0 if another row has counted them.
+    The farther sites of crowded cubes are then just counted, in one row without a site or distance.
     """
     side_m = 2 * radius_m
     start = {"horizon": F.lit(math.inf if find_nearest else -math.inf), "counted": F.lit(False)}
     around = _eight_cubes(f"floor({axis} / {side_m} - 0.5)" for axis in _AXES)
     probes = places.withColumns(cartesian(*_PLACE) | start).select("*", around)
     sparse, crowded = split_by_group_size(materialise(_in_cubes(_sites(stations), side_m)), _CUBE, max_sites)
-    found = [_against_sites(probes, sparse, radius_m)]
+    rows = _within_radius([_against_sites(probes, sparse, radius_m)], places.columns, radius_m)
     if crowded is not None:
-        found += _descend(probes, keys, crowded, radius_m, max_sites)
-    columns = [*places.columns, "site", "if(counted, 0, stations) AS stations", "may_be_nearest"]
-    rows = reduce(DataFrame.union, (part.selectExpr(*columns) for part in found))
-    return rows.withColumn("distance_m", _distance_to_site()).where(f"distance_m <= {radius_m}")
+        more = _within_radius(_descend(probes, keys, crowded, radius_m, max_sites), places.columns, radius_m)
+        rows = rows.unionByName(_sum_farther_sites(more) if find_nearest else more)
+    return rows.withColumn("distance_m", F.when(F.col("site").isNotNull(), _distance_to_site()))

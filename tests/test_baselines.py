@@ -51,7 +51,7 @@ def test_a_dense_cluster_is_counted_without_listing_its_pairs(spark):
     near = stations_near(stations, ["station"], stations, 20_000, max_sites=16)
     rows, pairs = near.selectExpr("count(*)", "sum(stations)").first()
     assert pairs == size * size
-    assert rows < pairs / 20
+    assert rows < 10 * size
 
 
 def test_components_of_long_chains_in_random_order(strained):

@@ -115,6 +115,14 @@ def test_a_large_run_is_cut_into_waves_without_being_told(spark, warehouse, solv
     assert run.pending_waves() == [0, 1, 2]
 
 
+@pytest.mark.parametrize(("asked", "planned"), [(None, 20), (50, 50)])
+def test_a_very_large_run_reads_its_plan_in_few_waves_unless_told(spark, warehouse, solver, profiles, asked, planned):
+    warehouse.catalog.append(frame(spark, [TWICE] * 1_595, CATALOG))
+    run = ProcessingRun(warehouse, RunOptions(waves=asked, jobs_per_task=1))
+    run.plan(profiles)
+    assert run.pending_waves() == list(range(planned))
+
+
 def test_the_jobs_of_one_recording_get_its_lines_in_all_tasks(spark, solver):
     labels = "id AS job_id", "'a' AS name", f"'{TWICE[2]}' AS obs_path", "'PPP.conf' AS config"
     jobs = spark.range(60_000, numPartitions=1).selectExpr(*labels)

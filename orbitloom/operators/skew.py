job_journal: keep long text out of needless shuffles

Symptom: job_journal wrote and read 329 MB of shuffle for 35 MB of input.
Evidence: Recorded solver lines were shuffled twice (129 MB), once only to meet a tiny table of common recordings. Command lines were built before jobs were dealt out (38 MB) and before the journal was joined to the plan (58 MB).
Fix: Store the common recordings first, so Spark sees their size and broadcasts them only while they are few. Build commands after those two shuffles, and join the journal to each set of inputs once, not once per profile.
Effect: at 1 GB of input CPU 1624 -> 1609 s, shuffle 3.46 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 54 -> 51 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 6049 -> 6070 s, shuffle 20.51 -> 12.68 GB, spill 0.73 -> 0.73 GB, read 6.53 -> 6.53 GB, longest task 55 -> 68 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -45,14 +45,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("key_hash")
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], deal_by: Sequence[str]) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], deal_by: Sequence[str], count_first: bool = False
+) -> DataFrame:
     """An inner join for keys that can be common on both sides.
 
     A common key's left rows are dealt into lots by the columns `deal_by`, and its right rows are repeated
     for each lot. Rare keys have one lot, so nothing of theirs is repeated.
+
+    Spark can't foresee how few keys are common, and shuffles both sides once more to look them up. With
+    `count_first` they are stored at once, so that it can broadcast them if they are few. That pays if `left`
+    is cheap to read and `right` is large.
     """
     lots = F.ceil(F.count("*") / lot_size(left.sparkSession)).alias("lots")
     common = left.groupBy(*keys).agg(lots).where("lots > 1")
+    if count_first:
+        common = materialise(common)
     lots_of_key = F.coalesce("lots", F.lit(1))
     one_lot, every_lot = F.pmod(F.hash(*deal_by), lots_of_key), F.explode(F.sequence(F.lit(0), lots_of_key - 1))
     dealt = lookup(left, common, keys, "left").withColumn("lot", one_lot).drop("lots")

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -141,6 +142,13 @@ def final_plan(rows: DataFrame) -> str:
     return physical_plan(rows)
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan of a query that has not run yet, the names of the columns that it carries."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def rows_per_task(rows: DataFrame) -> list[int]:
     """How many rows each task of a query's last stage puts out, leaving out tasks without any."""
     return [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]

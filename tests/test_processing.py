@@ -1,5 +1,7 @@
 """The processing job with recorded solver runs: its results, side outputs, report and restart."""
 
+from dataclasses import replace
+
 import pytest
 
 from orbitloom.operators.matching import job_inputs, observed_since
@@ -19,6 +21,8 @@ from tests.support import (
     read_rows,
     rows_of,
     rows_per_task,
+    settings,
+    shuffled_columns,
     stop,
     write_dataset,
 )
@@ -131,6 +135,52 @@ def test_the_jobs_of_one_recording_get_its_lines_in_all_tasks(spark, solver):
     assert max(shares) < 0.4 * sum(shares)
 
 
+def test_recorded_lines_are_shuffled_once_although_the_jobs_are_too_many_to_broadcast(spark, solver):
+    labels = "id AS job_id", "'a' AS name", f"'{TWICE[2]}' AS obs_path", "'PPP.conf' AS config"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        shuffles = shuffled_columns(solver(spark.range(60_000).selectExpr(*labels)))
+    assert sum("line" in columns for columns in shuffles) == 1
+
+
+def test_commands_are_built_after_jobs_are_dealt_out_and_after_they_meet_their_outcomes(
+    spark, warehouse, solver, profiles
+):
+    shuffles = []
+
+    def watched_solver(jobs):
+        shuffles.extend(shuffled_columns(jobs))
+        return solver(jobs)
+
+    journal = ProcessingRun(warehouse, RunOptions(process(warehouse, watched_solver, profiles).run)).journal
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        read_back = shuffled_columns(journal.entries()) + shuffled_columns(journal.failed_jobs())
+    assert shuffles and read_back
+    assert not any(columns & {"argv", "files"} for columns in shuffles + read_back)
+    assert not any(columns >= {"nav_path", "config"} for columns in read_back)
+
+
+@pytest.mark.parametrize("configs", [[], ["A.conf", "PPP.conf", "PPP.conf", "Z.conf"]], ids=["no profile", "several"])
+def test_the_journal_has_each_job_once_whatever_is_null_or_repeated(spark, warehouse, solver, configs):
+    # Made-up recordings: one without a path, one without a profile, one twice; and lines without a run or a text.
+    runs = [solver_run(6, ("untried.24o", "obs", None)), solver_run(7, UNTRIED, None), solver_run(2, TWICE)]
+    lines = [(None, 1, solution_line(MIDNIGHT)), (2, 5, None), (2, 6, ""), (2, 4, "cut")]
+    odd = replace(
+        solver,
+        runs=solver.runs.union(frame(spark, runs, SOLVER_RUNS)),
+        lines=solver.lines.union(frame(spark, lines, SOLVER_LINES)),
+    )
+    report = process(warehouse, odd, frame(spark, [(config, "") for config in configs], PROFILES))
+    entries = ProcessingRun(warehouse, RunOptions(report.run)).journal.entries()
+
+    recorded = {"twice_PPP": ("ok", 2, 2), "fails_PPP": ("failed", 0, 0), "lost_PPP": ("failed", 0, 0)}
+    expected = [
+        (f"{stem}.24o", f"xx/{stem}_{profile}.pos", *recorded.get(f"{stem}_{profile}", ("unrecorded", 0, 0)))
+        for stem in ("twice", "twice", "fails", "lost", "untried")
+        for profile in {config.removesuffix(".conf") for config in configs}
+    ]
+    assert_rows(entries.selectExpr("name", "argv[7]", "status", "result_rows", "invalid_lines"), expected)
+
+
 def test_a_run_on_recent_files_keeps_older_results_even_when_resumed_by_name_alone(spark, warehouse, solver, profiles):
     day_before = [*samples.products(MIDNIGHT - DAY), daily_observation("older.24o", MIDNIGHT - DAY)]
     warehouse.catalog.append(frame(spark, day_before, CATALOG))
